@@ -7,11 +7,11 @@ from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.queries import archive, catalog, dashboards, exports, ingestion, media, reports, streams, zones
+from earshot.queries import archive, catalog, dashboards, exports, ingestion, media, models, reports, streams, zones
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (catalog, ingestion, zones, dashboards, reports, archive, media, exports, streams)
+MODULES = (catalog, ingestion, zones, dashboards, reports, archive, media, exports, streams, models)
 
 
 def all_queries() -> dict[str, Query]:
