@@ -1,0 +1,326 @@
+"""The command line: one command per job, for a scheduler or ``spark-submit`` to call."""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot import schemas
+from earshot.operators import dashboard
+from earshot.operators.catalog import NETWORKS, tracking_plan
+from earshot.operators.cleaning import RULES
+from earshot.operators.responses import latest_video_stats
+from earshot.operators.sentiment import Lexicon
+from earshot.operators.unify import POST_TABLES
+from earshot.plans import warehouse
+from earshot.plans.batch import run_batch
+from earshot.plans.ingest import Responses
+from earshot.plans.lake import KEYWORD, Lake
+from earshot.plans.landing import land
+from earshot.plans.media import copy_folder, run_media
+from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
+from earshot.queries.registry import all_queries
+from earshot.session import build_session
+from earshot.sources.catalog_file import read_catalog
+from earshot.sources.dataset import Dataset
+from earshot.sources.jsonl import jsonl_table
+from earshot.sources.tables import Table
+from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing
+from earshot.streaming.runs import STARTS, StreamRun
+from earshot.streaming.topics import ConsoleTopics, FileTopics, KafkaTopics, stream_files
+
+KAFKA = "kafka://"
+
+CHARTS = {
+    "kpis": dashboard.engagement_kpis,
+    "volume": dashboard.daily_volume,
+    "platforms": dashboard.platform_share,
+    "momentum": dashboard.engagement_momentum,
+    "top-posts": dashboard.top_liked_posts,
+    "recent-posts": dashboard.recent_posts,
+    "sentiment-trend": dashboard.sentiment_trend,
+    "sentiments": dashboard.sentiment_distribution,
+    "sentiment-vs-engagement": dashboard.sentiment_vs_engagement,
+}
+
+OPTIONS = {
+    "name": {"help": "a query, as the list command names it"},
+    "table": {"choices": list(RULES)},
+    "chart": {"choices": list(CHARTS)},
+    "--buffer": {"help": "a folder of JSON Lines files"},
+    "--catalog": {"help": "the tracking catalog: a .json file or a Parquet table"},
+    "--checkpoint": {"help": "a shared folder for this stream's progress"},
+    "--company": {"help": "a company's id"},
+    "--data": {"help": "a folder of collected tables, each named <table>.parquet"},
+    "--exploitation": {"help": "the table of product snapshots"},
+    "--first-date": {"type": date.fromisoformat},
+    "--format": {"default": "parquet", "help": "the file format of the zone tables"},
+    "--interval": {"help": "such as '10 seconds'; without it, the stream ends when it has caught up"},
+    "--lake": {"help": "the lake's root folder"},
+    "--landing": {"help": "a landing table"},
+    "--last-date": {"type": date.fromisoformat},
+    "--lexicon": {"help": "a Parquet table of token, kind and valence"},
+    "--networks": {"nargs": "+", "choices": NETWORKS, "default": NETWORKS},
+    "--output": {"help": "a folder for the result"},
+    "--prefix": {"default": "", "help": "only files whose path starts with this"},
+    "--product": {"help": "a product's id"},
+    "--query-hashes": {"nargs": "+", "help": "only these keywords"},
+    "--rescore-all": {"action": "store_true", "help": "score all snapshots again, not just the new ones"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "now if not given; repeat it to resume a stopped run"},
+    "--schema-of": {"choices": list(RULES), "help": "the record type; without it, the schema is inferred"},
+    "--sink": {"help": f"topics to publish to: a folder, {KAFKA}host:port or console"},
+    "--source": {"help": f"where to read from: a folder or, for topics, {KAFKA}host:port"},
+    "--start": {"choices": STARTS, "default": STARTS[0]},
+    "--target": {"help": "a folder to copy to"},
+    "--trusted": {"help": "a trusted table"},
+    "--warehouse": {"help": "the sentiment warehouse"},
+}
+
+COMMANDS: dict[str, tuple[Callable, str, str]] = {}
+
+
+def command(required: str = "", optional: str = "") -> Callable:
+    """Register a function as the command of its name, with the given ``OPTIONS``."""
+
+    def register(function: Callable) -> Callable:
+        COMMANDS[function.__name__.strip("_").replace("_", "-")] = (function, required, optional)
+        return function
+
+    return register
+
+
+class Call:
+    """A command's arguments, and the things that they name."""
+
+    def __init__(self, spark: SparkSession, args: Namespace) -> None:
+        self.spark, self.args = spark, args
+        self.run_time = getattr(args, "run_time", None) or datetime.now(UTC)
+
+    def catalog(self) -> DataFrame:
+        if self.args.catalog.endswith(".json"):
+            return read_catalog(self.spark, self.args.catalog)
+        return self.spark.read.schema(schemas.ddl(schemas.CATALOG)).parquet(self.args.catalog)
+
+    def lexicon(self) -> Lexicon:
+        return Lexicon(self.spark.read.schema(schemas.ddl(schemas.LEXICON)).parquet(self.args.lexicon))
+
+    def data(self) -> Dataset:
+        return Dataset(self.spark, self.args.data)
+
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.args.lake, self.args.format)
+
+    def table(self, path: str, columns: schemas.Columns | None, partition_by: tuple[str, ...]) -> Table:
+        return Table(self.spark, path, columns, partition_by, self.args.format)
+
+    def landing(self) -> Table:
+        return self.table(self.args.landing, schemas.LANDING[self.args.table], KEYWORD)
+
+    def trusted(self) -> Table:
+        return self.table(self.args.trusted, RULES[self.args.table].trusted_columns, KEYWORD)
+
+    def source(self) -> FileTopics | KafkaTopics:
+        return self._topics(self.args.source)
+
+    def sink(self) -> FileTopics | KafkaTopics | ConsoleTopics:
+        return ConsoleTopics() if self.args.sink == "console" else self._topics(self.args.sink)
+
+    def run(self) -> StreamRun:
+        return StreamRun(self.args.checkpoint, self.args.interval, self.args.start)
+
+    def deliver(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
+        else:
+            result.show(truncate=60)
+
+    def _topics(self, place: str) -> FileTopics | KafkaTopics:
+        if place.startswith(KAFKA):
+            return KafkaTopics(self.spark, place.removeprefix(KAFKA))
+        return FileTopics(self.spark, place)
+
+
+@command("name --data", "--output")
+def _query(call: Call) -> None:
+    """Run a ready-made query over a folder of collected tables."""
+    call.deliver(all_queries()[call.args.name](call.spark, call.args.data))
+
+
+@command("--lake --catalog --lexicon", "--data --run-time --rescore-all --format")
+def _batch(call: Call) -> None:
+    """Ingest any archived responses in --data, then land, clean, unify and score all products."""
+    archived = Responses(call.data().read("api_pages"), call.data().read("caption_tracks")) if call.args.data else None
+    run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, call.args.rescore_all)
+
+
+@command("--buffer --landing", "--schema-of --format")
+def _land(call: Call) -> None:
+    """Append a buffer's new files to a landing table, and print the files that may now be removed."""
+    columns = schemas.LANDING.get(call.args.schema_of)
+    partition_by = KEYWORD if columns else ()
+    buffer = jsonl_table(call.spark, call.args.buffer, columns, KEYWORD)
+    print(*land(buffer, call.table(call.args.landing, columns, partition_by)), sep="\n")
+
+
+@command("table --landing --trusted", "--query-hashes --format")
+def _clean(call: Call) -> None:
+    """Rebuild a trusted table from its landing table."""
+    rebuild_trusted(call.landing(), call.trusted(), RULES[call.args.table], call.args.query_hashes)
+
+
+@command("table --landing --trusted", "--format")
+def _merge(call: Call) -> None:
+    """Merge a table of newly landed rows into a trusted table."""
+    merge_into_trusted(call.landing().read(), call.trusted(), RULES[call.args.table]).groupBy("outcome").count().show()
+
+
+@command("--lake --catalog", "--exploitation --run-time --networks --format")
+def _unify(call: Call) -> None:
+    """Append every product's snapshot of the lake's trusted posts."""
+    lake = call.lake()
+    output = call.table(call.args.exploitation or lake.exploitation.path, schemas.EXPLOITATION, schemas.PRODUCT)
+    trusted = {name: lake.trusted(name).read() for name in POST_TABLES}
+    warehouse.append_snapshot(trusted, tracking_plan(call.catalog()), output, call.run_time, call.args.networks)
+
+
+@command("--exploitation --warehouse --lexicon", "--run-time --rescore-all --format")
+def _score(call: Call) -> None:
+    """Label new snapshots and append them to the warehouse."""
+    snapshots = call.table(call.args.exploitation, schemas.EXPLOITATION, schemas.PRODUCT)
+    scored = call.table(call.args.warehouse, schemas.WAREHOUSE, schemas.PRODUCT)
+    warehouse.load_warehouse(snapshots, scored, call.lexicon(), call.run_time, call.args.rescore_all)
+
+
+@command("--lake --catalog --lexicon", "--format")
+def _backfill(call: Call) -> None:
+    """Add the daily snapshots that the warehouse lacks, from the lake's landing zone."""
+    lake = call.lake()
+    landing = {name: lake.landing(name).read() for name in POST_TABLES}
+    warehouse.backfill_warehouse(landing, tracking_plan(call.catalog()), lake.warehouse, call.lexicon())
+
+
+@command("chart --lake --company --product", "--networks --first-date --last-date --output --format")
+def _dashboard(call: Call) -> None:
+    """Work out one chart for one product from the warehouse."""
+    args = call.args
+    rows = dashboard.filter_valid_time(warehouse.read_product(call.lake().warehouse, args.company, args.product))
+    chosen = dashboard.filter_date_range(dashboard.filter_platforms(rows, args.networks), args.first_date, args.last_date)
+    call.deliver(CHARTS[args.chart](chosen))
+
+
+@command("--data --lake --catalog")
+def _media(call: Call) -> None:
+    """Carry the downloads in --data through the lake to each product's folders."""
+    run_media(call.data().read("media_blobs"), call.catalog(), call.args.lake).groupBy("status").count().show()
+
+
+@command("--source --target", "--prefix --output")
+def _copy_files(call: Call) -> None:
+    """Copy all files under a folder to another, flattened to their base names."""
+    call.deliver(copy_folder(call.spark, call.args.source, call.args.target, call.args.prefix, keep_levels=0))
+
+
+def stream(required: str) -> Callable:
+    return command(f"{required} --checkpoint", "--interval --start")
+
+
+@stream("--source --catalog --sink")
+def _capture_firehose(call: Call) -> None:
+    """Forward the firehose's new posts to their keywords' topics."""
+    firehose.capture_firehose(call.source(), call.catalog(), call.sink(), call.run()).awaitTermination()
+
+
+@stream("--data --sink")
+def _capture_videos(call: Call) -> None:
+    """Publish the videos that are new in the polls arriving in --data."""
+    data = call.data()
+    pages = stream_files(call.spark, data.path("api_pages"), schemas.API_PAGES)
+    stats, tracks = lambda: latest_video_stats(data.read("api_pages")), lambda: data.read("caption_tracks")
+    polls.capture_videos(pages, stats, tracks, call.sink(), call.run()).awaitTermination()
+
+
+@stream("--source --sink")
+def _parse_topics(call: Call) -> None:
+    """Republish the author, time and text of the events on Bluesky keyword topics."""
+    firehose.parse_topics(call.source(), call.sink(), call.run()).awaitTermination()
+
+
+@stream("--source --catalog --sink")
+def _normalize_products(call: Call) -> None:
+    """Merge keyword topics into a topic per product."""
+    normalize.normalize_products(call.source(), call.catalog(), call.sink(), call.run()).awaitTermination()
+
+
+@stream("--source --lexicon --sink")
+def _route_sentiment(call: Call) -> None:
+    """Send normalized events to their product's topic, keyed by sentiment."""
+    routing.route_sentiment(call.source(), call.lexicon(), call.sink(), call.run()).awaitTermination()
+
+
+@stream("--source --catalog --lexicon --sink")
+def _live_sentiment(call: Call) -> None:
+    """Run the whole live path, from the firehose to labelled product topics."""
+    routing.live_sentiment(call.source(), call.catalog(), call.lexicon(), call.sink(), call.run()).awaitTermination()
+
+
+@stream("--source --output")
+def _count_events(call: Call) -> None:
+    """Keep a count of all messages."""
+    monitors.EventCounter(call.spark, call.args.output).start(call.source(), call.run()).awaitTermination()
+
+
+@stream("--source --output")
+def _recent_feed(call: Call) -> None:
+    """Keep a feed of the newest messages."""
+    monitors.RecentFeed(call.spark, call.args.output).start(call.source(), call.run()).awaitTermination()
+
+
+@stream("--source --output")
+def _latest_videos(call: Call) -> None:
+    """Keep one current row per announced video."""
+    monitors.LatestVideos(call.spark, call.args.output).start(call.source(), call.run()).awaitTermination()
+
+
+@stream("--source --catalog --lexicon --output")
+def _sentiment_alerts(call: Call) -> None:
+    """Keep each product's hourly sentiment, with alerts."""
+    hours = alerts.SentimentAlerts(call.spark, call.args.output)
+    hours.start(call.source(), call.catalog(), call.lexicon(), call.run()).awaitTermination()
+
+
+@stream("--source --output")
+def _engagement_spikes(call: Call) -> None:
+    """Keep each post's hourly likes and reposts, with spikes."""
+    alerts.EngagementSpikes(call.spark, call.args.output).start(call.source(), call.run()).awaitTermination()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("earshot", description="Social listening on Apache Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("list", help="List the ready-made queries.")
+    for name, (function, required, optional) in COMMANDS.items():
+        options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for flag in required.split():
+            options.add_argument(flag, **OPTIONS[flag], **({"required": True} if flag.startswith("-") else {}))
+        for flag in optional.split():
+            options.add_argument(flag, **OPTIONS[flag])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        for name, query in sorted(all_queries().items()):
+            print(f"{name:32}{inspect.getdoc(query)}")
+        return
+    if args.command == "query" and args.name not in all_queries():
+        parser.error(f"unknown query {args.name!r}; the list command names them all")
+    logging.basicConfig()
+    logging.getLogger("earshot").setLevel(logging.INFO)
+    function, _, _ = COMMANDS[args.command]
+    function(Call(spark or build_session(), args))

@@ -1,7 +1,8 @@
 """The filters, views and figures behind the dashboards, over warehouse rows.
 
 Figures are grouped ``by`` product, so one pass serves all of them; pass ``by=()`` for a single figure. Charts over time
-use the load time unless ``time`` names another column, such as ``created_at``.
+use the load time unless ``time`` names another column, such as ``created_at``. Where rows are already summed, ``weight``
+names the column that says how many posts each stands for.
 """
 
 from collections.abc import Sequence
@@ -27,6 +28,10 @@ def total(counter: str) -> Column:
     return F.coalesce(F.sum(counter), F.lit(0)).alias(counter)
 
 
+def _posts_per_row(weight: str | None) -> Column:
+    return F.col(weight) if weight else F.lit(1)
+
+
 def filter_valid_time(rows: DataFrame, time: str = LOAD_TIME) -> DataFrame:
     """Keep the rows that have a time, reading it first if it is ISO 8601 text."""
     if dict(rows.dtypes)[time] == "string":
@@ -82,9 +87,12 @@ def engagement_kpis(rows: DataFrame, products: DataFrame | None = None) -> DataF
     return figures.withColumns({name: F.when(no_posts, value).otherwise(F.col(name)) for name, value in idle.items()})
 
 
-def daily_volume(rows: DataFrame, time: str = LOAD_TIME, by: Sequence[str] = PRODUCT) -> DataFrame:
-    """Rows per day and platform. Empty days are not filled in."""
-    return rows.groupBy(*by, utc_date(time).alias("load_date"), "source").agg(F.count("*").alias("post_count"))
+def daily_volume(
+    rows: DataFrame, time: str = LOAD_TIME, by: Sequence[str] = PRODUCT, weight: str | None = None
+) -> DataFrame:
+    """Posts per day and platform. Empty days are not filled in."""
+    days = rows.groupBy(*by, utc_date(time).alias("load_date"), "source")
+    return days.agg(F.sum(_posts_per_row(weight)).alias("post_count"))
 
 
 def platform_share(rows: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:
@@ -110,10 +118,13 @@ def engagement_momentum(
     return engagement_totals(rows, time, by).withColumns(means)
 
 
-def sentiment_trend(rows: DataFrame, time: str = LOAD_TIME, by: Sequence[str] = PRODUCT) -> DataFrame:
+def sentiment_trend(
+    rows: DataFrame, time: str = LOAD_TIME, by: Sequence[str] = PRODUCT, weight: str | None = None
+) -> DataFrame:
     """The mean sentiment score per day; null on a day with only unknown sentiments."""
-    days = rows.groupBy(*by, utc_date(time).alias("load_date"))
-    return days.agg(F.avg(sentiment_score("sentiment")).alias("avg_score"))
+    score, posts = sentiment_score("sentiment"), _posts_per_row(weight)
+    mean = F.sum(score * posts) / F.sum(F.when(score.isNotNull(), posts))
+    return rows.groupBy(*by, utc_date(time).alias("load_date")).agg(mean.alias("avg_score"))
 
 
 def sentiment_distribution(rows: DataFrame, by: Sequence[str] = PRODUCT) -> DataFrame:

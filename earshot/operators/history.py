@@ -5,7 +5,7 @@ spans, the stretches of runs in which it did not change. Shuffling and scoring a
 out to its runs only at the end. Runs are given in epoch seconds.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from earshot.functions.times import DAY, period_start
 from earshot.operators.cleaning import RULES, CleaningRule, blank_out, deciding_order, valid_captures
 from earshot.operators.frames import union_all
 from earshot.operators.ranking import keep_greatest
-from earshot.operators.unify import COPY_ORDER, POST_TABLES, align_to_unified, route_to_products
+from earshot.operators.unify import COPY_ORDER, FIELDS, NETWORK_TABLES, POST_TABLES, align_to_unified, route_to_products
 from earshot.schemas import PRODUCT_POST
 
 _FOREVER = 2**63 - 1
@@ -35,11 +35,10 @@ def post_spans(
     landing: Mapping[str, DataFrame], plan: DataFrame, period: int = DAY, omit: Collection[str] = ()
 ) -> DataFrame:
     """Each product's posts, with the values that runs from ``valid_from`` up to before ``valid_until`` saw."""
-    likes = _first_likes(landing["bluesky_likes"], period)
+    likes = {"bluesky": _new_likes(landing["bluesky_likes"], period)}
     by_network = {
-        "bluesky": _versions(landing["bluesky_posts"], RULES["bluesky_posts"], period, omit, likes),
-        "twitter": _versions(landing["twitter_posts"], RULES["twitter_posts"], period, omit),
-        "youtube": _versions(landing["youtube_videos"], RULES["youtube_videos"], period, omit),
+        network: _versions(landing[table], RULES[table], period, omit, likes.get(network))
+        for network, table in NETWORK_TABLES.items()
     }
     versions = union_all(align_to_unified(rows, name, ["run", "next_run"]) for name, rows in by_network.items())
 
@@ -53,6 +52,34 @@ def post_spans(
     return keep_greatest(pieces, [*PRODUCT_POST, "valid_from", "valid_until"], COPY_ORDER)
 
 
+def post_lifetimes(landing: Mapping[str, DataFrame], plan: DataFrame, period: int = DAY) -> DataFrame:
+    """One span per product and post, without its values. No post ever leaves a snapshot, so this is enough to count."""
+    sightings = route_to_products(post_sightings(landing, period), plan)
+    return sightings.groupBy(*PRODUCT_POST).agg(F.min("run").alias("valid_from"), F.lit(_FOREVER).alias("valid_until"))
+
+
+def post_sightings(landing: Mapping[str, DataFrame], period: int = DAY) -> DataFrame:
+    """The keyword, source and uri of every valid capture of a post, with the ``run`` that first saw it."""
+    return union_all(
+        valid_captures(landing[table], RULES[table]).select(
+            "query_hash",
+            F.lit(network).alias("source"),
+            F.col(FIELDS[network]["uri"]).alias("uri"),
+            _first_run(period).alias("run"),
+        )
+        for network, table in NETWORK_TABLES.items()
+    )
+
+
+def condense(spans: DataFrame, by: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
+    """Add up the spans that cover the same runs, so that charts of the history never copy single posts to each run.
+
+    ``weight`` is the number of posts that a row stands for.
+    """
+    alike = spans.groupBy(*by, "valid_from", "valid_until")
+    return alike.agg(F.count("*").alias("weight"), *(F.sum(name).alias(name) for name in counters))
+
+
 def covered_runs(runs: Column) -> Column:
     """Those of an array of runs that fall in a row's span."""
     return _between(runs, "valid_from", "valid_until")
@@ -69,26 +96,25 @@ def _between(runs: Column, start: str, end: str) -> Column:
     return F.filter(runs, lambda run: (run >= F.col(start)) & (run < F.col(end)))
 
 
-def _first_likes(likes: DataFrame, period: int) -> DataFrame:
-    """One row per trusted like, at the run that first saw it."""
+def _new_likes(likes: DataFrame, period: int) -> DataFrame:
+    """How many trusted likes each run adds, per keyword and post."""
     rule = RULES["bluesky_likes"]
     firsts = valid_captures(likes, rule).groupBy(*rule.keys).agg(F.min(_first_run(period)).alias("run"))
-    return firsts.select("query_hash", F.col("post_uri").alias("uri"), "run", F.lit(1).alias("new_likes"))
+    return firsts.groupBy("query_hash", F.col("post_uri").alias("uri"), "run").agg(F.count("*").alias("new_likes"))
 
 
 def _versions(
-    landed: DataFrame, rule: CleaningRule, period: int, omit: Collection[str], likes: DataFrame | None = None
+    landed: DataFrame, rule: CleaningRule, period: int, omit: Collection[str], likes: DataFrame | None
 ) -> DataFrame:
     """The trusted row and like count of each keyword and record, at each run that brought news of it."""
     news = valid_captures(landed, rule).select(
         *rule.keys,
         _first_run(period).alias("run"),
         F.struct(*deciding_order(rule, omit)).alias("capture"),
-        F.lit(None).cast("int").alias("new_likes"),
+        F.lit(None).cast("bigint").alias("new_likes"),
     )
     if likes is not None:
-        counted = likes.groupBy(*rule.keys, "run").agg(F.sum("new_likes").alias("new_likes"))
-        news = news.unionByName(counted, allowMissingColumns=True)
+        news = news.unionByName(likes, allowMissingColumns=True)
     per_run = news.groupBy(*rule.keys, "run").agg(F.max("capture").alias("capture"), F.sum("new_likes").alias("likes"))
 
     in_order = Window.partitionBy(*rule.keys).orderBy("run")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.skew import HotKeys
 from earshot.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -12,7 +13,8 @@ LINKS_PER_ROW = 10_000
 def like_links(posts: DataFrame, likes: DataFrame) -> DataFrame:
     """One ``(liker, author)`` link for each account that liked any post of another account."""
     authors = posts.select(F.col("uri").alias("post_uri"), F.col("author_did").alias("author")).dropna().distinct()
-    liked = likes.select("post_uri", F.col("actor_did").alias("liker")).join(authors, "post_uri")
+    given = likes.select("post_uri", F.col("actor_did").alias("liker")).dropna()
+    liked = HotKeys(likes, ["post_uri"]).join(given, authors)
     return liked.where(F.col("liker") != F.col("author")).select("liker", "author").distinct()
 
 

@@ -21,6 +21,7 @@ SAFE_NAME = r"(?=.{1,200}\z)(?:[\w-]+/)*[\w-]+\.[\w-]+"
 MAX_BROADCAST_IDS = 2_000_000
 
 _RECENCY = ("fetched_at", "download_id")
+_VERSION = ("size_bytes", "last_modified")
 
 
 def usable_downloads(downloads: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def plan_copies(files: DataFrame, keep_levels: int) -> DataFrame:
     parts = F.split("path", "/")
     folders = F.slice(parts, 1, F.least(F.size(parts) - 1, F.lit(keep_levels)))
     target = F.concat_ws("/", folders, base_name("path"))
-    copies = files.select(F.col("path").alias("source_path"), target.alias("target_path"))
+    copies = files.withColumn("target_path", target).withColumnRenamed("path", "source_path")
     shared = copies.groupBy("target_path").agg((F.count("*") > 1).alias("collides")).where("collides")
     return lookup_join(copies, shared, ["target_path"]).fillna({"collides": False})
 
@@ -73,6 +74,7 @@ def plan_publication(files: DataFrame, listings: DataFrame) -> DataFrame:
     layout = r"\Atrusted/youtube-([^/]+)/([^/]+)/[^/]+\z"
     offered = files.select(
         F.col("path").alias("source_path"),
+        *_VERSION,
         F.regexp_extract("path", layout, 1).alias("query_hash"),
         F.regexp_extract("path", layout, 2).alias("folder"),
     ).replace(KIND_FOLDERS, subset="folder")
@@ -81,7 +83,15 @@ def plan_publication(files: DataFrame, listings: DataFrame) -> DataFrame:
     takers = listings.where(F.col("network") == "youtube").select(*PRODUCT, "query_hash", *position)
     target = F.concat_ws("/", product_folder(), "folder", F.lit("youtube"), base_name("source_path"))
     claims = offered.join(broadcast_if_small(takers), "query_hash").withColumn("target_path", target)
-    return keep_greatest(claims, ["target_path"], [*position, *PRODUCT, "query_hash", "source_path"]).drop(*position)
+    winners = keep_greatest(claims, ["target_path"], [*position, *PRODUCT, "query_hash", "source_path", *_VERSION])
+    return winners.drop(*position)
+
+
+def still_to_copy(copies: DataFrame, done: DataFrame) -> DataFrame:
+    """The planned copies whose target was not last written from the same source, of the same size and time."""
+    origin = ["source_path", *_VERSION]
+    last = keep_greatest(done, ["target_path"], ["copied_at", *origin])
+    return copies.join(last, ["target_path", *origin], "left_anti")
 
 
 def describe_files(files: DataFrame) -> DataFrame:

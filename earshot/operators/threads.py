@@ -8,6 +8,9 @@ from earshot.operators.joins import lookup_join
 from earshot.operators.ranking import number_within, top_per_group
 from earshot.sources.scratch import materialize
 
+# How far a post's walk to its root has got. The status is null until it has arrived.
+_WALK = ("uri", "root_uri", "depth", "status")
+
 
 def conversation_replies(posts: DataFrame, limit: int | None = None) -> DataFrame:
     """For each conversation, the posts addressed to the author who started it, numbered from the newest."""
@@ -68,14 +71,18 @@ def thread_roots(posts: DataFrame) -> DataFrame:
         "roots",
     )
 
-    resolved = []
+    resolved, reachable = [], progress
     while True:
-        resolved.append(progress.where(F.col("status").isNotNull()))
+        resolved.append(progress.where(F.col("status").isNotNull()).select(*_WALK))
         pending = progress.where(F.col("status").isNull())
         walked, arrived = progress.agg(F.count("*"), F.count("status")).first()
         if arrived in (0, walked):
             break
-        progress = materialize(_jump(pending, union_all([pending, *resolved])), "roots")
+        progress = materialize(_jump(pending, reachable), "roots")
+        # A jump only ever leads to a post that some walker had reached before. Of the posts that were resolved
+        # earlier, just those are carried on, so a pass costs as much as its walkers and not as the whole archive.
+        landmarks = progress.where(F.col("status").isNotNull()).select("via.*").distinct()
+        reachable = progress.select(*_WALK).unionByName(landmarks)
 
     rooted = union_all(resolved)
     sized = lookup_join(rooted, rooted.groupBy("root_uri").agg(F.count("*").alias("thread_size")), ["root_uri"])
@@ -84,8 +91,8 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     return everything.select("uri", "root_uri", "depth", "thread_size", "status")
 
 
-def _jump(pending: DataFrame, everyone: DataFrame) -> DataFrame:
-    walkers = pending.select(F.col("uri").alias("walker"), F.col("root_uri").alias("uri"), F.col("depth").alias("way"))
-    return walkers.join(everyone, "uri").select(
-        F.col("walker").alias("uri"), "root_uri", (F.col("way") + F.col("depth")).alias("depth"), "status"
-    )
+def _jump(pending: DataFrame, reachable: DataFrame) -> DataFrame:
+    """Move each pending post on to where the ancestor that it has reached, ``via``, has got."""
+    ancestors = reachable.select(F.col("uri").alias("root_uri"), F.struct(*_WALK).alias("via"))
+    met = pending.select("uri", "root_uri", "depth").join(ancestors, "root_uri")
+    return met.select("uri", "via.root_uri", (F.col("depth") + F.col("via.depth")).alias("depth"), "via.status", "via")

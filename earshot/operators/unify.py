@@ -14,7 +14,8 @@ from earshot.operators.ranking import keep_greatest
 from earshot.schemas import EXPLOITATION, PRODUCT, PRODUCT_POST, UNIFIED_POST
 
 # The trusted tables that snapshots are made of. Comments are reactions to a post, not posts.
-POST_TABLES = ("bluesky_posts", "bluesky_likes", "twitter_posts", "youtube_videos")
+NETWORK_TABLES = {"bluesky": "bluesky_posts", "twitter": "twitter_posts", "youtube": "youtube_videos"}
+POST_TABLES = (*NETWORK_TABLES.values(), "bluesky_likes")
 
 PRODUCT_FOLDER = "exploitation/{company_id}/{product_id}"
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.text import matches_whole
-from earshot.operators.ranking import number_within, top_per_group
+from earshot.operators.ranking import top_per_group
 from earshot.schemas import RECORDS
 from earshot.sources import documents
 
@@ -42,5 +42,4 @@ def export_comments(comments: DataFrame, folder: str) -> DataFrame:
 
 def read_comments(spark: SparkSession, folder: str) -> DataFrame:
     """One row per exported comment, with its ``place`` in its video's array."""
-    elements = documents.read_array_elements(spark, folder, COMMENT_DOCUMENT)
-    return number_within(elements, ["document"], ["position"]).drop("document", "position")
+    return documents.read_arrays(spark, folder, COMMENT_DOCUMENT)

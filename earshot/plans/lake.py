@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from earshot.operators.cleaning import RULES
 from earshot.schemas import EXPLOITATION, LANDING, PRODUCT, WAREHOUSE
+from earshot.sources.dataset import Dataset
 from earshot.sources.jsonl import MAX_FILE_BYTES, jsonl_table
 from earshot.sources.tables import Table
 
@@ -27,10 +28,13 @@ RECORD_BYTES = {
 
 @dataclass(frozen=True)
 class Lake:
+    """A lake's landing zone may go on from the ``earlier`` landing tables of a dataset, which stay where they are."""
+
     spark: SparkSession
     root: str
     format: str = "parquet"
     buffer_file_bytes: int = MAX_FILE_BYTES
+    earlier: Dataset | None = None
 
     def buffer(self, name: str) -> Table:
         """Collected records waiting to be landed."""
@@ -39,7 +43,8 @@ class Lake:
 
     def landing(self, name: str) -> Table:
         """Every capture ever made, unchanged."""
-        return Table(self.spark, f"{self.root}/landing/{name}", LANDING[name], KEYWORD, self.format)
+        path, predecessor = f"{self.root}/landing/{name}", self.earlier.landing(name) if self.earlier else None
+        return Table(self.spark, path, LANDING[name], KEYWORD, self.format, predecessor=predecessor)
 
     def trusted(self, name: str) -> Table:
         """One typed row per keyword and record."""

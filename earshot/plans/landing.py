@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import Table
+from earshot.sources.tables import Table, in_load
 
 LOADED_FILES = {"file": "string"}
 
@@ -29,7 +29,8 @@ def land(buffer: Table, landing: Table) -> list[str]:
         new = unseen.toArrow()["file"].to_pylist()
     if new:
         rows = waiting if buffer.columns and len(new) == len(listed) else buffer.read_paths(new)
-        landing.append(rows, manifest=_names(buffer.spark, new).coalesce(1))
+        # Loads are in large files by keyword already. Other writers' files may be tiny, and are merged on the way.
+        landing.append(rows, manifest=_names(buffer.spark, new).coalesce(1), balanced=all(map(in_load, new)))
     return listed
 
 

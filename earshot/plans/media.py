@@ -4,34 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.catalog import tracked_listings
-from earshot.operators.media import latest_downloads, plan_copies, plan_publication
+from earshot.operators.media import latest_downloads, plan_copies, plan_publication, still_to_copy
+from earshot.operators.skew import is_single_wave
+from earshot.schemas import PRODUCT
 from earshot.sources import files
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, new_folder
 from earshot.sources.storage import OwnFolder
+from earshot.sources.tables import Table
 
 # Within a zone, media lie in youtube-<query_hash>/<kind>/, next to the zone's tables.
 MEDIA_PREFIX = "youtube-"
 MEDIA_LEVELS = 2
 
+COPY_LOG = {
+    "target_path": "string",
+    "source_path": "string",
+    "size_bytes": "bigint",
+    "last_modified": "timestamp",
+    "copied_at": "timestamp",
+}
+
 
 def store_downloads(downloads: DataFrame, lake_root: str) -> DataFrame:
     """Write the last good download of each file into its keyword's buffer folder, and return the stored files."""
-    return files.write_files(latest_downloads(downloads), lake_root)
+    latest = latest_downloads(downloads)
+    return files.write_files(files.spread(latest) if is_single_wave(downloads) else latest, lake_root)
 
 
 def copy_folder(
-    spark: SparkSession, source: str, target: str, prefix: str = MEDIA_PREFIX, keep_levels: int = MEDIA_LEVELS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    prefix: str = MEDIA_PREFIX,
+    keep_levels: int = MEDIA_LEVELS,
+    log: Table | None = None,
 ) -> DataFrame:
     """Copy the files under ``prefix`` at any depth, flattening all but their first ``keep_levels`` folders.
 
     Files that would share a target are all refused, since any choice would lose one. Returns every source file with
-    its target, checksum and ``status``, which is ``'copied'`` or ``'collision'``.
+    its target, checksum and ``status``, which is ``'copied'`` or ``'collision'``. With a ``log`` of earlier copies,
+    files that have not changed since are left out.
     """
-    listing = materialize(files.list_files(spark, source, prefix).select("path"), "listing")
-    planned = plan_copies(listing, keep_levels).withColumnRenamed("target_path", "wanted_path")
-    allowed = planned.withColumn("target_path", F.when(~F.col("collides"), F.col("wanted_path")))
+    planned = plan_copies(materialize(files.list_files(spark, source, prefix), "listing"), keep_levels)
+    allowed = {"wanted_path": F.col("target_path"), "target_path": F.when(~F.col("collides"), F.col("target_path"))}
     status = F.when(F.col("collides"), "collision").otherwise("copied")
-    return files.copy_files(allowed, source, target).select(
+    return _copy(planned.withColumns(allowed), source, target, log).select(
         "source_path", F.col("wanted_path").alias("target_path"), status.alias("status"), "size_bytes", "sha256"
     )
 
@@ -56,8 +73,31 @@ def move_folder(
     return report.replace("copied", "moved", "status")
 
 
-def publish_media(catalog: DataFrame, lake_root: str) -> DataFrame:
+def publish_media(catalog: DataFrame, lake_root: str, log: Table | None = None) -> DataFrame:
     """Copy the trusted media of each product's keywords to where its attachment paths point, and return the copies."""
     trusted = files.list_files(catalog.sparkSession, lake_root, f"trusted/{MEDIA_PREFIX}")
-    copies = files.copy_files(plan_publication(trusted, tracked_listings(catalog)), lake_root, lake_root)
-    return copies.withColumnRenamed("target_path", "path").drop("source_path")
+    copies = _copy(plan_publication(trusted, tracked_listings(catalog)), lake_root, lake_root, log)
+    return copies.select(F.col("target_path").alias("path"), *PRODUCT, "query_hash", "size_bytes", "sha256")
+
+
+def run_media(downloads: DataFrame, catalog: DataFrame, lake_root: str) -> DataFrame:
+    """The scheduled run: carry downloads through all zones, copying on only what is new or changed.
+
+    Returns the report of :func:`move_folder`, which names any downloads that were refused.
+    """
+    spark = downloads.sparkSession
+    to_trusted, to_products = (Table(spark, f"{lake_root}/copies/{name}", COPY_LOG) for name in ("trusted", "products"))
+    staging = new_folder(spark, "media")
+    store_downloads(downloads, staging.path)
+    report = move_folder(spark, f"{staging.path}/buffer", f"{lake_root}/landing", staging)
+    copy_folder(spark, f"{lake_root}/landing", f"{lake_root}/trusted", log=to_trusted)
+    publish_media(catalog, lake_root, to_products)
+    return report
+
+
+def _copy(copies: DataFrame, source: str, target: str, log: Table | None) -> DataFrame:
+    if log is None:
+        return files.copy_files(copies, source, target)
+    done = files.copy_files(still_to_copy(copies, log.read()), source, target)
+    log.append(done.dropna(subset="target_path").withColumn("copied_at", F.current_timestamp()))
+    return done

@@ -15,7 +15,8 @@ from earshot.operators import history
 from earshot.operators.catalog import NETWORKS
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.sentiment import Lexicon, score_posts
-from earshot.operators.unify import normalize_posts, product_posts, stamp_snapshot, with_attachments
+from earshot.operators.skew import HotKeys, is_single_wave
+from earshot.operators.unify import normalize_posts, product_posts, route_to_products, stamp_snapshot, with_attachments
 from earshot.schemas import PRODUCT
 from earshot.sources.scratch import materialize
 from earshot.sources.tables import Table
@@ -71,8 +72,12 @@ def load_warehouse(
     snapshots = due.select(*SNAPSHOT).distinct()
     candidates = exploitation.read_loads(sorted(loads - {None})).unionByName(exploitation.read_unlisted())
     posts = candidates.join(broadcast_if_small(snapshots), list(SNAPSHOT), "left_semi")
+    # The snapshots are stored by product already, so large ones go from file to file without a shuffle.
+    if is_single_wave(candidates):
+        posts = HotKeys(candidates, PRODUCT).balance(posts)
     scored = score_posts(posts, lexicon).withColumn("transaction_timestamp", instant(load_time))
-    warehouse.append(scored, f"{run_name(load_time)}-rescored" if rescore_all else None, manifest=snapshots)
+    name = f"{run_name(load_time)}-rescored" if rescore_all else None
+    warehouse.append(scored, name, manifest=snapshots, balanced=True)
 
 
 def backfill_warehouse(
@@ -88,7 +93,8 @@ def backfill_warehouse(
     needed = spans.withColumn("runs", history.covered_runs(F.col("runs"))).where(F.size("runs") > 0)
 
     # Spans are balanced for writing before they are copied out to their runs, so the copies are never shuffled.
-    scored = warehouse.balance(score_posts(needed, lexicon))
+    hot_products = HotKeys(route_to_products(history.post_sightings(landing, period), plan), PRODUCT)
+    scored = hot_products.balance(score_posts(needed, lexicon))
     rows = history.at_runs(with_attachments(scored), F.col("runs"))
     stamped = rows.withColumn("extraction_id", F.col("transaction_timestamp"))
     warehouse.append(stamped, manifest=due.select(*SNAPSHOT), balanced=True)

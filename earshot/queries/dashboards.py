@@ -47,22 +47,22 @@ def sentiment_vs_engagement(spark: SparkSession, data_dir: str, run_time: dateti
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each product's snapshot per load day and platform."""
-    return dashboard.daily_volume(Inputs(spark, data_dir).daily_snapshots(omit=DETAILS))
+    return dashboard.daily_volume(Inputs(spark, data_dir).daily_history(["source"]), weight="weight")
 
 
 def engagement_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's likes and replies per load, with their mean over seven loads."""
-    return dashboard.engagement_momentum(Inputs(spark, data_dir).daily_snapshots(omit=DETAILS))
+    return dashboard.engagement_momentum(Inputs(spark, data_dir).daily_history(counters=["likes", "replies"]))
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's mean sentiment per load day."""
-    return dashboard.sentiment_trend(Inputs(spark, data_dir).daily_snapshots(labelled=True))
+    return dashboard.sentiment_trend(Inputs(spark, data_dir).daily_history(["sentiment"]), weight="weight")
 
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have data, with the platforms and dates to pick from."""
-    return dashboard.filter_options(Inputs(spark, data_dir).daily_snapshots(omit=DETAILS))
+    return dashboard.filter_options(Inputs(spark, data_dir).daily_history(["source"]))
 
 
 def recent_posts(

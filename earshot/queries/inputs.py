@@ -1,6 +1,6 @@
 """The later zones worked out on the fly from a folder's landing tables, for queries that store nothing."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from earshot.functions.times import instant
 from earshot.operators import history
 from earshot.operators.catalog import tracking_plan
-from earshot.operators.cleaning import RULES, clean
+from earshot.operators.cleaning import DETAILS, RULES, clean
 from earshot.operators.sentiment import Lexicon, with_overall_sentiment
 from earshot.operators.unify import POST_TABLES, normalize_posts, product_posts
 from earshot.plans.lake import Lake
+from earshot.schemas import PRODUCT
 from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import new_folder
 
@@ -55,10 +56,13 @@ class Inputs(Dataset):
     def labelled_posts(self) -> DataFrame:
         return with_overall_sentiment(self.posts(), self.lexicon())
 
-    def daily_snapshots(self, omit: Collection[str] = (), labelled: bool = False) -> DataFrame:
-        """Every product's posts as each past daily run saw them."""
+    def daily_history(self, by: Sequence[str] = (), counters: Sequence[str] = ()) -> DataFrame:
+        """What each past daily run saw of every product, condensed to the ``by`` columns, counters and a weight."""
         landing = self.post_tables()
-        spans = history.post_spans(landing, self.plan(), omit=omit)
-        if labelled:
-            spans = with_overall_sentiment(spans, self.lexicon())
-        return history.at_runs(spans, history.past_runs(landing))
+        if "sentiment" in by:
+            spans = with_overall_sentiment(history.post_spans(landing, self.plan()), self.lexicon())
+        elif counters:
+            spans = history.post_spans(landing, self.plan(), omit=DETAILS)
+        else:
+            spans = history.post_lifetimes(landing, self.plan())
+        return history.at_runs(history.condense(spans, [*PRODUCT, *by], counters), history.past_runs(landing))

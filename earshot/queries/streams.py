@@ -72,9 +72,9 @@ def stream_video_capture(spark: SparkSession, data_dir: str, watch_url: str = WA
     """Publish the new videos, with their statistics and captions, to their keywords' topics."""
     replay = _Replay(spark, data_dir)
     stats, tracks = responses.latest_video_stats(replay.inputs.read("api_pages")), replay.inputs.read("caption_tracks")
-    sent = replay.published(polls.capture_videos(replay.pages(), stats, tracks, replay.sink, replay.run, watch_url))
+    query = polls.capture_videos(replay.pages(), lambda: stats, lambda: tracks, replay.sink, replay.run, watch_url)
     statistics = ddl({name: RECORDS["youtube_videos"][name] for name in responses.VIDEO_STATS})
-    return _decoded(sent, polls.VIDEO_EVENT).select(
+    return _decoded(replay.published(query), polls.VIDEO_EVENT).select(
         *(_header("page_id", "bigint"), _header("list_index", "int"), "out_topic"),
         *(F.col("videoId").alias("video_id"), "title", "description", "url", "channel"),
         *(F.col("publishedAt").alias("published_at"), "tags", "thumbnail"),

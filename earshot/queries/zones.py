@@ -1,6 +1,7 @@
 """Queries that build the lake's zones from the collected tables and return what was stored."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,8 +133,7 @@ def batch_run_all_products(
 ) -> DataFrame:
     """Run the whole scheduled batch on a lake whose landing zone continues the collected tables."""
     inputs = Inputs(spark, data_dir)
-    lake = scratch_lake(spark)
-    for_each_table(spark, LANDING, lambda table: lake.landing(table).append(inputs.read(table)))
+    lake = replace(scratch_lake(spark), earlier=inputs)
     archived = Responses(inputs.read("api_pages"), inputs.read("caption_tracks"), watch_url)
     run_batch(lake, inputs.catalog(), inputs.lexicon(), run_time, archived)
     return lake.warehouse.read().select(

@@ -11,6 +11,8 @@ from earshot.sources import storage
 _DIALECT = {
     "header": "false",
     "escape": '"',
+    # Left unset, this would be the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,23 +1,25 @@
 """JSON documents, one file per key, for readers that do not run Spark."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
 from earshot.functions.payloads import to_object
 from earshot.schemas import Columns, ddl
-from earshot.sources.files import Checksum, Folder, for_each_file, spread, write_files
-from earshot.sources.scratch import new_folder
-from earshot.sources.tables import Table
+from earshot.sources import storage
+from earshot.sources.files import Checksum, Folder, for_each_file, list_files, spread, write_files
+from earshot.sources.scratch import materialize, new_folder
 
-_ANY_DEPTH = {"recursiveFileLookup": "true"}
+BLOCK_BYTES = 16 * 1024**2
+
+_LINES_PER_BATCH = 4096
 _SEPARATOR = b",\n"
 _PIECE = "path string, slice bigint, batch bigint, spool string, start bigint, length bigint"
 
@@ -34,7 +36,8 @@ def write_objects(rows: DataFrame, root: str, path: Column) -> DataFrame:
 
 
 def read_objects(spark: SparkSession, root: str, columns: Columns) -> DataFrame:
-    return Table(spark, root, columns, format="json", read_options={**_ANY_DEPTH, "mode": "FAILFAST"}).read()
+    """The documents of :func:`write_objects`, one row each."""
+    return _lines(_blocks(spark, root, BLOCK_BYTES), root).select(_decoded(columns))
 
 
 def write_arrays(rows: DataFrame, root: str, path: Column, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -79,13 +82,47 @@ def _join_pieces(document: dict, spools: Folder, target: Folder) -> Checksum:
     return target.write(document["path"], chunks())
 
 
-def read_array_elements(spark: SparkSession, root: str, columns: Columns) -> DataFrame:
-    """The elements of the arrays of :func:`write_arrays`, with their ``document`` and a ``position`` to sort by.
+def read_arrays(spark: SparkSession, root: str, columns: Columns, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The elements of the documents of :func:`write_arrays`, each with its ``place`` in its array, from 1.
 
-    The files are read by line, so a long array is split over many tasks.
+    A long array is read by many tasks. Only such arrays are read twice, first to count the elements of each block.
     """
-    lines = Table(spark, root, {"value": "string"}, format="text", read_options=_ANY_DEPTH).read()
-    position = F.struct(F.input_file_block_start().alias("block"), F.monotonically_increasing_id().alias("line"))
-    placed = lines.select(F.input_file_name().alias("document"), position.alias("position"), "value")
-    element = F.from_json(F.btrim("value", F.lit(",")), ddl(columns), {"mode": "FAILFAST"})
-    return placed.where(F.col("value").startswith("{")).select("document", "position", F.inline(F.array(element)))
+    blocks = materialize(_blocks(spark, root, block_bytes), "blocks")
+    counts = _lines(blocks.where(F.col("size_bytes") > block_bytes), root).groupBy("path", "start").count()
+    earlier = F.sum("count").over(Window.partitionBy("path").orderBy("start")) - F.col("count")
+    offsets = materialize(counts.select("path", "start", earlier.alias("earlier")), "offsets")
+    place = F.zeroifnull("earlier") + F.col("index") + 1
+    return _lines(blocks, root).join(offsets, ["path", "start"], "left").select(_decoded(columns), place.alias("place"))
+
+
+def _decoded(columns: Columns) -> Column:
+    return F.inline(F.array(F.from_json("line", ddl(columns), {"mode": "FAILFAST"})))
+
+
+def _blocks(spark: SparkSession, root: str, block_bytes: int) -> DataFrame:
+    """The documents cut into ranges of bytes. Spark's file sources would list millions of them in one process."""
+    documents = list_files(spark, root).where(F.col("path").endswith(".json") & (F.col("size_bytes") > 0))
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes)))
+    return documents.select("path", "size_bytes", starts.alias("start")).withColumn("end", F.col("start") + block_bytes)
+
+
+def _lines(blocks: DataFrame, root: str) -> DataFrame:
+    """The JSON objects that begin in each block, each as a ``line`` with its ``index`` in the block."""
+    root = storage.qualified(blocks.sparkSession, root)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(root)
+        lines = (
+            {"path": block["path"], "start": block["start"], "index": index, "line": line}
+            for batch in batches
+            for block in batch.to_pylist()
+            for index, line in enumerate(_objects(folder.lines(block["path"], block["start"], block["end"])))
+        )
+        while some := list(islice(lines, _LINES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    return spread(blocks).mapInArrow(run, "path string, start bigint, index bigint, line string")
+
+
+def _objects(lines: Iterator[bytes]) -> Iterator[str]:
+    return (line.rstrip(_SEPARATOR).decode() for line in lines if line.startswith(b"{"))

@@ -6,6 +6,7 @@ A file appears under its name only when it is complete, so a task that is lost c
 """
 
 import hashlib
+import io
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,7 +24,7 @@ from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import discard
 
 CHUNK_BYTES = 1024**2
-UNFINISHED = ".unfinished"
+DRAFT = ".draft-"
 
 Checksum = tuple[int, str]
 
@@ -43,21 +44,35 @@ class Folder:
             for offset in range(start, end, CHUNK_BYTES):
                 yield file.read_at(min(CHUNK_BYTES, end - offset), offset)
 
+    def lines(self, path: str, start: int, end: int) -> Iterator[bytes]:
+        """The whole lines that begin in a range of a file's bytes."""
+        with io.BufferedReader(self._filesystem.open_input_file(self._locate(path)), 64 * 1024) as file:
+            position = start
+            if start:
+                file.seek(start - 1)
+                position += len(file.readline()) - 1
+            while position < end and (line := file.readline()):
+                position += len(line)
+                yield line
+
     def write(self, path: str, chunks: Iterable[bytes]) -> Checksum:
         """Write or replace a file, all or nothing."""
-        target = self._locate(path)
-        draft = f"{posixpath.dirname(target)}/.{uuid4().hex}{UNFINISHED}"
+        target, draft = self._locate(path), posixpath.join(posixpath.dirname(path), DRAFT + uuid4().hex)
         self._filesystem.create_dir(posixpath.dirname(target))
-        with self._filesystem.open_output_stream(draft, compression=None) as file:
-            written = checksum(chunks, file.write)
-        self._filesystem.move(draft, target)
+        try:
+            with self._filesystem.open_output_stream(self._locate(draft), compression=None) as file:
+                written = checksum(chunks, file.write)
+            self._filesystem.move(self._locate(draft), target)
+        except OSError:
+            self.remove(draft)
+            raise
         return written
 
     def entries(self, path: str, recursive: bool) -> Iterator[dict]:
         """The files and folders under a folder. Only files have a size."""
-        selector = fs.FileSelector(self._locate(path) if path else self._base, allow_not_found=True, recursive=recursive)
-        for info in self._filesystem.get_file_info(selector):
-            if not info.path.endswith(UNFINISHED):
+        folder = self._locate(path) if path else self._base
+        for info in self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
+            if not info.base_name.startswith(DRAFT):
                 yield {"path": info.path[len(self._base) + 1 :], "size_bytes": info.size, "modified_ns": info.mtime_ns}
 
     def remove(self, path: str) -> None:

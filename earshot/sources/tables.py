@@ -6,13 +6,14 @@ says what it covers, which is how jobs remember their progress without a second
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from earshot.schemas import Columns, ddl
 from earshot.sources import storage
@@ -33,9 +34,16 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def in_load(path: str) -> bool:
+    return f"/{LOAD}" in path
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's place and layout. Without ``columns`` its schema is inferred from the files."""
+    """A table's place and layout. Without ``columns`` its schema is inferred from the files.
+
+    A table may continue a ``predecessor``, whose rows then count as its own without being copied or ever changed.
+    """
 
     spark: SparkSession
     path: str
@@ -44,9 +52,12 @@ class Table:
     format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    predecessor: "Table | None" = None
 
     def read(self) -> DataFrame:
         """All committed loads, and any files that other writers put beside them. A missing table reads as empty."""
+        if self.predecessor:
+            return replace(self, predecessor=None).read().unionByName(self.predecessor.read())
         if not storage.exists(self.spark, self.path):
             return self.read_paths([])
         if not storage.glob(self.spark, f"{self.path}/{LOAD}*"):
@@ -64,8 +75,8 @@ class Table:
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """Read some of the table's files or folders."""
         # Spark cannot discover partitions over two folder depths in one scan.
-        loaded = [path for path in paths if f"/{LOAD}" in path]
-        foreign = [path for path in paths if f"/{LOAD}" not in path]
+        loaded = [path for path in paths if in_load(path)]
+        foreign = [path for path in paths if not in_load(path)]
         scans = [self._scan(group, nested=True) for group in (loaded, foreign) if group]
         if not scans:
             return empty_frame(self.spark, self.columns or {})
@@ -96,13 +107,13 @@ class Table:
         """Add rows as one load, all or nothing, creating the table on first use.
 
         Returns the folder that was made, or None if a load of that name is committed already, in which case nothing
-        is written. Pass ``balanced`` if the rows already went through :meth:`balance`.
+        is written. Pass ``balanced`` if the rows are grouped by partition already.
         """
         name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         if self.has_load(name):
             return None
         path = self.load_path(name)
-        self._write(rows if balanced else self.balance(rows), path, "static")
+        self._write(rows if balanced else self._balance(rows), path, "static")
         if manifest is not None:
             manifest.write.parquet(f"{path}/{MANIFEST}/rows")
         storage.touch(self.spark, f"{path}/{COMMITTED}")
@@ -112,9 +123,9 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
         if storage.glob(self.spark, f"{self.path}/{LOAD}*"):
             raise ValueError(f"{self.path} is an append-only table")
-        self._write(self.balance(rows), self.path, "dynamic")
+        self._write(self._balance(rows), self.path, "dynamic")
 
-    def balance(self, rows: DataFrame) -> DataFrame:
+    def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
@@ -123,19 +134,18 @@ class Table:
         return [path.split("/")[-2].removeprefix(LOAD) for path in found]
 
     def _foreign_paths(self) -> list[str]:
-        visible = storage.glob(self.spark, f"{self.path}/[^_.]*")
-        return [path for path in visible if not path.rsplit("/", 1)[-1].startswith(LOAD)]
+        return [path for path in storage.glob(self.spark, f"{self.path}/[^_.]*") if not in_load(path)]
 
     def _scan(self, paths: list[str], nested: bool) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**self.read_options)
         if nested:
             reader = reader.option("basePath", self.path)
-        # Partition values are always declared, or a keyword hash such as 00123456 would come back as a number.
-        columns = self.columns or {
-            name: "string" if name in self.partition_by else kind
-            for name, kind in reader.load(paths).drop("load").dtypes
-        }
-        return reader.schema(ddl(columns)).load(paths).selectExpr(*(f"`{name}`" for name in columns))
+        if self.columns:
+            return reader.schema(ddl(self.columns)).load(paths).selectExpr(*(f"`{name}`" for name in self.columns))
+        # Partition values are text even here, or a keyword hash such as 00123456 would come back as a number.
+        inferred = reader.load(paths).drop("load").schema
+        fields = [StructField(f.name, StringType()) if f.name in self.partition_by else f for f in inferred]
+        return reader.schema(StructType(fields)).load(paths).drop("load")
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         if self.columns:

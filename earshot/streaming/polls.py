@@ -86,13 +86,16 @@ def enrich_videos(videos: DataFrame, stats: DataFrame, tracks: DataFrame) -> Dat
 
 def capture_videos(
     pages: DataFrame,
-    stats: DataFrame,
-    tracks: DataFrame,
+    stats: Callable[[], DataFrame],
+    tracks: Callable[[], DataFrame],
     sink: Sink,
     run: StreamRun,
     watch_url: str = responses.WATCH_URL,
 ) -> StreamingQuery:
-    """Publish each new video, with its statistics and English captions, to its keyword's topic."""
+    """Publish each new video, with its statistics and English captions, to its keyword's topic.
+
+    ``stats`` and ``tracks`` are called for each batch, because those of a new video are new as well.
+    """
     origin = {"page_id": "page_id", "list_index": "list_index"}
     event = to_object(
         F.col("video_id").alias("videoId"),
@@ -106,6 +109,6 @@ def capture_videos(
     def announce(found: DataFrame, batch_id: int) -> None:
         videos = found.select("query_hash", *origin, *responses.video_fields(F.col("item"), watch_url))
         topic = F.concat(F.lit("youtube-"), "query_hash")
-        sink.send(to_messages(enrich_videos(videos, stats, tracks), topic, event, headers=origin), run, batch_id)
+        sink.send(to_messages(enrich_videos(videos, stats(), tracks()), topic, event, headers=origin), run, batch_id)
 
     return _watch(pages, run, announce)

@@ -1,22 +1,28 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from hypothesis import settings
+from hypothesis import Phase, settings
 
+from earshot import schemas
+from earshot.operators.sentiment import Lexicon
 from earshot.session import local_session
+from tests.odd_tables import LEXICON, OddRows, write_tables
+from tests.support import Stop, frame
 
-# Each example is a Spark job over many generated rows, so a few are enough.
-settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
+# Each example is a Spark job over many generated rows, so a few are enough and shrinking would take minutes.
+settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate])
 settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an awkward time zone, since no result may depend on it."""
+    """A session that retries a failed task, in an awkward time zone, since no result may depend on either."""
     session = local_session(
         8,
         {
+            "spark.master": "local[8,2]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -35,3 +41,44 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), OddRows(seed=1).tables())
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark) -> Lexicon:
+    return Lexicon(frame(spark, schemas.LEXICON, LEXICON))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for key, value in changes.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which a job must run into a stop when it calls the named function."""
+
+    def stop(*args, **kwargs):
+        raise Stop
+
+    @contextmanager
+    def stopping(function: str):
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(function, stop)
+            yield
+
+    return stopping

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,25 @@ from pyspark.sql.types import StructType
 from earshot.schemas import Columns, ddl
 
 
+class Stop(Exception):
+    """A stop of the application, made up for a test."""
+
+
+def local_path(qualified: str) -> Path:
+    return Path(qualified.removeprefix("file:"))
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that are all lost at the end of their first attempt."""
+
+    def run(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("A lost task, made up for the test")
+
+    return rows.mapInArrow(run, rows.schema)
+
+
 def at(text: str) -> datetime:
     """A UTC time from ISO 8601 text without a zone."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

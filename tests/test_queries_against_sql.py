@@ -1,15 +1,41 @@
-"""Every query that can be stated in SQL must return exactly what DuckDB makes of that statement."""
+"""Every query must return exactly what DuckDB makes of its SQL statement, on collected, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from earshot.queries.registry import all_queries, sql_statement
+from tests.odd_tables import write_tables
 from tests.support import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_statement(query)}
 
 
+@pytest.fixture(scope="module")
+def folders(data_dir, odd_dir, tmp_path_factory):
+    return {"collected": data_dir, "odd": odd_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"), {})}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Start all selected queries at once: on tables this small, one at a time leaves the cores idle."""
+
+    def run(name, tables):
+        return STATED[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as batch, ThreadPoolExecutor(1) as live:
+        yield {
+            (case["name"], case["tables"]): (live if case["name"].startswith("stream") else batch).submit(run, **case)
+            for case in cases
+        }
+        batch.shutdown(cancel_futures=True)
+        live.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["collected", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_collected_tables(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_statement(STATED[name]))
-    assert expected.num_rows > 0
-    assert_same_rows(STATED[name](spark, data_dir), expected)
+def test_query_matches_its_statement(results, folders, name, tables):
+    expected = run_sql(folders[tables], sql_statement(STATED[name]))
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(results[name, tables].result(), expected)
