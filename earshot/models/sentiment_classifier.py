@@ -26,7 +26,7 @@ def is_labelled() -> Column:
 
 @dataclass(frozen=True)
 class SentimentClassifier:
-    """Logistic regression on which words a text has, with negated words apart. Untrained, it always says ``fallback``."""
+    """Logistic regression on which words a text has, with negated words apart. Untrained, it says ``fallback``."""
 
     fallback: str = NEUTRAL
     vocabulary: CountVectorizerModel | None = None

@@ -1,13 +1,16 @@
-"""Checks that no record goes missing between the zones, per table and keyword."""
+"""Accounts of what the jobs skip without complaint, so that nothing goes missing unnoticed."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.times import parse_iso
+from earshot.functions.files import ATTACHMENTS
+from earshot.functions.times import parse_iso, utc_date
 from earshot.operators.cleaning import RULES, CleaningRule, all_present, sentinel_to_null
 from earshot.operators.frames import union_all
+from earshot.operators.responses import ENDPOINTS, page_items
+from earshot.schemas import PRODUCT
 
 
 def profile_landing(landing: Mapping[str, DataFrame]) -> DataFrame:
@@ -45,3 +48,36 @@ def _audit(landed: DataFrame, rule: CleaningRule) -> DataFrame:
         F.count_if(complete).alias("rows_out"),
         F.count_if(complete & F.col("time").isNull()).alias("null_times"),
     )
+
+
+def audit_responses(pages: DataFrame) -> DataFrame:
+    """Per endpoint and day: the pages fetched, those whose list of results is unusable or empty, and the results."""
+    results = F.coalesce(*(F.when(F.col("endpoint") == name, F.array_size(page_items(name))) for name in ENDPOINTS))
+    counted = pages.select("endpoint", utc_date("fetched_at").alias("fetch_date"), results.alias("results"))
+    return counted.groupBy("endpoint", "fetch_date").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("results").isNull()).alias("unusable_pages"),
+        F.count_if(F.col("results") == 0).alias("empty_pages"),
+        F.zeroifnull(F.sum("results")).alias("results"),
+    )
+
+
+def untracked_rows(landing: Mapping[str, DataFrame], plan: DataFrame) -> DataFrame:
+    """The landed rows that reach no product, because nobody tracks their keyword or no tier allows their network."""
+    landed = union_all(rows.select(F.lit(name).alias("table_name"), "query_hash") for name, rows in landing.items())
+    counts = landed.groupBy("table_name", "query_hash").agg(F.count("*").alias("row_count"))
+    allowed = plan.groupBy("query_hash").agg(F.collect_set("network").alias("networks"))
+    reason = F.when(F.col("networks").isNull(), "keyword_not_tracked").when(
+        ~F.array_contains("networks", F.substring_index("table_name", "_", 1)), "network_not_allowed"
+    )
+    return counts.join(allowed, "query_hash", "left").select(*counts.columns, reason.alias("reason")).dropna()
+
+
+def audit_attachments(posts: DataFrame, published: DataFrame) -> DataFrame:
+    """Per product and kind of attachment, how many paths its posts name and how many of them have no file."""
+    lists = posts.unpivot(list(PRODUCT), list(ATTACHMENTS), "kind", "paths")
+    named = lists.select(*PRODUCT, "kind", F.explode("paths").alias("path"))
+    looked_up = named.join(published.select("path", F.lit(True).alias("found")), "path", "left")
+    return looked_up.groupBy(*PRODUCT, "kind").agg(
+        F.count("*").alias("attachments"), F.count_if(F.col("found").isNull()).alias("missing")
+    )

@@ -1,8 +1,8 @@
 """The filters, views and figures behind the dashboards, over warehouse rows.
 
 Figures are grouped ``by`` product, so one pass serves all of them; pass ``by=()`` for a single figure. Charts over time
-use the load time unless ``time`` names another column, such as ``created_at``. Where rows are already summed, ``weight``
-names the column that says how many posts each stands for.
+use the load time unless ``time`` names another column, such as ``created_at``. Where rows are already summed,
+``weight`` names the column that says how many posts each stands for.
 """
 
 from collections.abc import Sequence

@@ -34,7 +34,8 @@ class Contract:
 def conform_to_contract(rows: DataFrame, contract: Contract) -> DataFrame:
     """Exactly the contract's columns, in its order and types. Missing columns and values that do not fit are null."""
     present = {field.name: field.dataType for field in rows.schema}
-    return rows.select(*(_convert(name, present.get(name), kind).alias(name) for name, kind in contract.columns.items()))
+    converted = (_convert(name, present.get(name), kind).alias(name) for name, kind in contract.columns.items())
+    return rows.select(*converted)
 
 
 def _convert(name: str, found: DataType | None, wanted: str) -> Column:

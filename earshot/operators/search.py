@@ -33,7 +33,7 @@ class TermSearch:
     until: date | datetime | None = None
 
     def condition(self) -> Column:
-        return _created_between(self.since, self.until) & F.lower("text").contains(F.lower(F.lit(self.term)))
+        return _between("created_at", self.since, self.until) & F.lower("text").contains(F.lower(F.lit(self.term)))
 
 
 @dataclass(frozen=True)
@@ -72,16 +72,16 @@ class Lookback:
     def since(self) -> datetime:
         return as_utc(self.as_of) - timedelta(hours=LOOKBACK_HOURS[self.schedule])
 
-    def condition(self) -> Column:
-        return _created_between(self.since, self.as_of)
+    def condition(self, time: str = "created_at") -> Column:
+        return _between(time, self.since, self.as_of)
 
 
 Search = TermSearch | Facets | Lookback
 
 
-def _created_between(since: date | datetime | None, until: date | datetime | None) -> Column:
-    after = F.col("created_at") >= instant(since) if since else F.lit(True)
-    before = F.col("created_at") < instant(until) if until else F.lit(True)
+def _between(time: str, since: date | datetime | None, until: date | datetime | None) -> Column:
+    after = F.col(time) >= instant(since) if since else F.lit(True)
+    before = F.col(time) < instant(until) if until else F.lit(True)
     return after & before
 
 

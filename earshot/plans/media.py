@@ -67,6 +67,7 @@ def move_folder(
     and moving again finishes the job. The source must lie in ``own``, a folder that this run made; for anyone else's
     files, copy them and leave their removal to the owner.
     """
+    own.check_holds(source)
     report = copy_folder(spark, source, target, prefix, keep_levels)
     copied = report.where(F.col("status") == "copied")
     files.remove_files(copied.select(F.col("source_path").alias("path")), source, own)

@@ -18,7 +18,7 @@ from earshot.operators.sentiment import Lexicon, score_posts
 from earshot.operators.skew import HotKeys, is_single_wave
 from earshot.operators.unify import normalize_posts, product_posts, route_to_products, stamp_snapshot, with_attachments
 from earshot.schemas import PRODUCT
-from earshot.sources.scratch import materialize
+from earshot.sources import scratch
 from earshot.sources.tables import Table
 
 SNAPSHOT = {"company_id": "string", "product_id": "string", "extraction_id": "timestamp"}
@@ -35,9 +35,10 @@ def stored_snapshots(table: Table) -> DataFrame:
 
 
 def _not_in(table: Table, snapshots: DataFrame) -> DataFrame:
-    return materialize(snapshots.join(stored_snapshots(table), list(SNAPSHOT), "left_anti"), "due")
+    return scratch.materialize(snapshots.join(stored_snapshots(table), list(SNAPSHOT), "left_anti"), "due")
 
 
+@scratch.scope()
 def append_snapshot(
     trusted: Mapping[str, DataFrame],
     plan: DataFrame,
@@ -56,6 +57,7 @@ def append_snapshot(
         exploitation.append(snapshot, manifest=due.select(*SNAPSHOT).distinct())
 
 
+@scratch.scope()
 def load_warehouse(
     exploitation: Table, warehouse: Table, lexicon: Lexicon, load_time: datetime, rescore_all: bool = False
 ) -> None:
@@ -80,6 +82,7 @@ def load_warehouse(
     warehouse.append(scored, name, manifest=snapshots, balanced=True)
 
 
+@scratch.scope()
 def backfill_warehouse(
     landing: Mapping[str, DataFrame], plan: DataFrame, warehouse: Table, lexicon: Lexicon, period: int = DAY
 ) -> None:
@@ -102,4 +105,4 @@ def backfill_warehouse(
 
 def read_product(warehouse: Table, company_id: str, product_id: str) -> DataFrame:
     """One product's rows, from its own files only. A missing warehouse or product gives no rows."""
-    return warehouse.read().where((F.col("company_id") == company_id) & (F.col("product_id") == product_id))
+    return warehouse.read_partition(company_id, product_id)

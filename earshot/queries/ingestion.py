@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import responses
+from earshot.operators.audits import audit_responses
 from earshot.plans.ingest import Responses, ingest
 from earshot.queries.inputs import WATCH_URL, Inputs, scratch_lake
 from earshot.schemas import RECORDS
@@ -57,3 +58,8 @@ def pick_caption_track(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records ingestion would produce per network and keyword, without writing any."""
     return responses.ingest_counts(_pages(spark, data_dir))
+
+
+def response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many responses were unusable or empty, per endpoint and day."""
+    return audit_responses(_pages(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the ingestion queries, in DuckDB SQL."""
 
-from earshot.queries.common_sql import json_object
+from earshot.queries.common_sql import json_object, utc
 
 
 def items(endpoint: str, array: str) -> str:
@@ -59,7 +59,8 @@ LATEST_VIDEO_STATS = f"""
 
 PICK_CAPTION_TRACK = """
     SELECT * FROM caption_tracks WHERE code = 'a.en' OR starts_with(code, 'en')
-    QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY code <> 'a.en', track_no, code, srt DESC NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY video_id
+                               ORDER BY code <> 'a.en', track_no, code, srt DESC NULLS LAST) = 1"""
 
 INGEST_YOUTUBE_VIDEOS = f"""
     SELECT videos.*, stats.* EXCLUDE (video_id), srt AS captions
@@ -89,3 +90,13 @@ INGEST_COUNTS = f"""
     FROM (SELECT DISTINCT split_part(endpoint, '_', 1) AS network, query_hash FROM api_pages
           WHERE endpoint IN ('bluesky_search', 'twitter_search', 'youtube_search'))
     LEFT JOIN records USING (network, query_hash) GROUP BY network, query_hash"""
+
+RESPONSE_AUDIT = f"""
+    SELECT endpoint, {utc("fetched_at")}::DATE AS fetch_date, count(*) AS pages, count(*) - count(n) AS unusable_pages,
+           count(*) FILTER (n = 0) AS empty_pages, coalesce(sum(n), 0)::BIGINT AS results
+    FROM (SELECT *, CASE endpoint WHEN 'bluesky_search' THEN 'posts' WHEN 'bluesky_likes' THEN 'likes'
+                                  WHEN 'twitter_search' THEN 'data' ELSE 'items' END AS field,
+                 json_extract({json_object("body")}, field) AS found,
+                 CASE WHEN json_type(found) = 'ARRAY' THEN json_array_length(found) END AS n
+          FROM api_pages)
+    GROUP BY ALL"""

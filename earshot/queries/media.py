@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import media
+from earshot.operators.audits import audit_attachments
+from earshot.operators.cleaning import DETAILS
+from earshot.operators.unify import normalize_youtube, product_posts, with_attachments
 from earshot.plans.media import copy_folder, move_folder, publish_media, store_downloads
 from earshot.queries.inputs import Inputs
 from earshot.sources import files
@@ -52,6 +55,13 @@ def publish_product_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_media(Inputs(spark, data_dir).catalog(), lake.path)
 
 
+def attachment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product's attachment paths point at no published file."""
+    inputs = Inputs(spark, data_dir)
+    videos = product_posts(normalize_youtube(inputs.trusted("youtube_videos", DETAILS)), inputs.plan())
+    return audit_attachments(with_attachments(videos), publish_product_media(spark, data_dir))
+
+
 def lake_inventory(spark: SparkSession, data_dir: str, prefix: str = "buffer/", recursive: bool = True) -> DataFrame:
     """The stored files under a prefix, with their sizes, types and modification times."""
     lake = new_folder(spark, "lake")

@@ -1,6 +1,7 @@
 """The results of the media queries, in DuckDB SQL."""
 
 from earshot.queries.catalog_sql import LISTED_KEYWORDS
+from earshot.queries.zones_sql import UNIFY_PRODUCT_POSTS
 
 _STORED = r"""(
     SELECT 'buffer/youtube-' || query_hash || '/' || kind || '/' || file_name AS path, query_hash, kind,
@@ -34,6 +35,14 @@ PUBLISH_PRODUCT_MEDIA = f"""
     QUALIFY row_number() OVER (PARTITION BY company_id, product_id, kind, base_name
                                ORDER BY entry_no DESC, product_index DESC, keyword_index DESC) = 1"""
 
+ATTACHMENT_AUDIT = f"""
+    SELECT company_id, product_id, kind, count(*) AS attachments,
+           count(*) FILTER (named NOT IN (SELECT path FROM ({PUBLISH_PRODUCT_MEDIA}))) AS missing
+    FROM (SELECT *, unnest(['video_attachments', 'image_attachments', 'audio_attachments']) AS kind,
+                 unnest(video_attachments || image_attachments || audio_attachments) AS named
+          FROM ({UNIFY_PRODUCT_POSTS}) WHERE source = 'youtube')
+    GROUP BY ALL"""
+
 FOLDER_LISTING = f"""
     SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY NOT is_folder, name) AS place
     FROM (SELECT DISTINCT if(level = 1, '', array_to_string(parts[:level - 1], '/') || '/') AS prefix,

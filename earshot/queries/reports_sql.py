@@ -55,8 +55,9 @@ KEYWORD_YIELD = f"""
         FROM plan JOIN ({zones.NORMALIZE_POSTS}) n ON n.query_hash = plan.query_hash AND source = network)
     SELECT company_id, product_id, keyword, count(uri) AS posts, count(*) FILTER (NOT shared) AS exclusive_posts
     FROM (SELECT DISTINCT company_id, product_id, keyword FROM plan) LEFT JOIN (
-        SELECT *, EXISTS (FROM caught o WHERE o.company_id = c.company_id AND o.product_id = c.product_id
-                                          AND o.source = c.source AND o.uri = c.uri AND o.keyword <> c.keyword) AS shared
+        SELECT *, EXISTS (
+            FROM caught o WHERE o.company_id = c.company_id AND o.product_id = c.product_id
+                            AND o.source = c.source AND o.uri = c.uri AND o.keyword <> c.keyword) AS shared
         FROM caught c) USING (company_id, product_id, keyword)
     GROUP BY ALL"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.times import instant
-from earshot.operators.audits import audit_cleaning, profile_landing
+from earshot.operators.audits import audit_cleaning, profile_landing, untracked_rows
 from earshot.operators.cleaning import RULES
 from earshot.operators.unify import POST_TABLES
 from earshot.plans.batch import run_batch
@@ -104,6 +104,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_cleaning({table: inputs.read(table) for table in LANDING})
 
 
+def untracked_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows that no product receives, per table and keyword, with the reason."""
+    inputs = Inputs(spark, data_dir)
+    return untracked_rows({table: inputs.read(table) for table in LANDING}, inputs.plan())
+
+
 def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted posts of all networks in one schema."""
     return Inputs(spark, data_dir).normalized()

@@ -170,6 +170,15 @@ TRUSTED_INCREMENTAL_UPSERT = f"""
     FROM ({CLEAN_BLUESKY_POSTS}) merged
     LEFT JOIN (SELECT * EXCLUDE (run) FROM {_trusted("bluesky_posts", earlier_run)}) earlier USING (query_hash, uri)"""
 
+UNTRACKED_DATA = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, query_hash, count(*) AS row_count,
+               if(query_hash IN (SELECT query_hash FROM ({TRACKING_PLAN})), 'network_not_allowed',
+                  'keyword_not_tracked') AS reason
+        FROM {table} ANTI JOIN (FROM ({TRACKING_PLAN}) WHERE starts_with('{table}', network)) USING (query_hash)
+        GROUP BY query_hash"""
+    for table in TABLES
+)
+
 NORMALIZE_POSTS = f"SELECT * EXCLUDE (run) FROM {_normalized(last_run)}"
 UNIFY_PRODUCT_POSTS = snapshots(last_run)
 LOAD_SENTIMENT_WAREHOUSE = _warehouse(last_run)

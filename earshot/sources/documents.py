@@ -1,7 +1,7 @@
 """JSON documents, one file per key, for readers that do not run Spark."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -14,12 +14,11 @@ from earshot.functions.columns import ColumnOrName
 from earshot.functions.payloads import to_object
 from earshot.schemas import Columns, ddl
 from earshot.sources import storage
-from earshot.sources.files import Checksum, Folder, for_each_file, list_files, spread, write_files
+from earshot.sources.files import Checksum, Folder, for_each_file, in_batches, list_files, spread, write_files
 from earshot.sources.scratch import materialize, new_folder
 
 BLOCK_BYTES = 16 * 1024**2
 
-_LINES_PER_BATCH = 4096
 _SEPARATOR = b",\n"
 _PIECE = "path string, slice bigint, batch bigint, spool string, start bigint, length bigint"
 
@@ -112,14 +111,12 @@ def _lines(blocks: DataFrame, root: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root)
-        lines = (
+        return in_batches(
             {"path": block["path"], "start": block["start"], "index": index, "line": line}
             for batch in batches
             for block in batch.to_pylist()
             for index, line in enumerate(_objects(folder.lines(block["path"], block["start"], block["end"])))
         )
-        while some := list(islice(lines, _LINES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
 
     return spread(blocks).mapInArrow(run, "path string, start bigint, index bigint, line string")
 

@@ -10,6 +10,7 @@ import io
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from earshot.sources.scratch import materialize
 from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import discard
 
+BATCH_ROWS = 4096
 CHUNK_BYTES = 1024**2
 DRAFT = ".draft-"
 
@@ -97,6 +99,11 @@ def checksum(chunks: Iterable[bytes], copy_to: Callable[[bytes], object] | None
     return size, digest.hexdigest()
 
 
+def in_batches(rows: Iterator[dict], schema: pa.Schema | None = None) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, BATCH_ROWS)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
 def spread(paths: DataFrame) -> DataFrame:
     """Deal rows out to all cores. Spark sizes tasks by bytes, but a path is tiny next to the work it stands for."""
     spark = paths.sparkSession
@@ -116,8 +123,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool
             folder = Folder(root)
             for batch in batches:
                 yield batch.filter(batch["size_bytes"].is_valid())
-                for path in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(folder.entries(path, to_any_depth)), batch.schema)
+                paths = batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()
+                yield from in_batches((e for path in paths for e in folder.entries(path, to_any_depth)), batch.schema)
 
         return entries.mapInArrow(run, entries.schema)
 
@@ -178,9 +185,8 @@ def checksum_files(paths: DataFrame, root: str) -> DataFrame:
 
 def remove_files(paths: DataFrame, root: str, own: OwnFolder) -> None:
     """Remove each row's ``path`` under a root that lies in a folder that this run made."""
+    own.check_holds(root)
     root = storage.qualified(paths.sparkSession, root)
-    if not own.holds(f"{root}/"):
-        raise PermissionError(f"{root} was not made by this run")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(root)

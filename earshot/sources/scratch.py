@@ -1,6 +1,9 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from earshot.sources.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on the machine's temporary folder."""
@@ -23,13 +28,30 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """Make an empty folder under the shared one. It is removed when the application ends."""
+    """Make an empty folder under the shared one. It is removed when its :func:`scope` or the application ends."""
     folder = OwnFolder(spark, storage.qualified(spark, f"{shared_root(spark)}/earshot-{label}-{uuid4().hex}"))
     storage.make_folder(spark, folder.path)
-    folder.remove_at_exit()
+    made = _made_in_scope.get()
+    if made is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Free the folders made inside when the block ends, so that a long-lived application does not pile them up."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute rows now and read them back from shared storage.
 

@@ -66,6 +66,11 @@ class OwnFolder:
         """Whether a qualified path lies inside the folder."""
         return path.startswith(f"{self.path}/") and ".." not in path.split("/")
 
+    def check_holds(self, folder: str) -> None:
+        """Raise ``PermissionError`` unless a folder is this one or lies inside it."""
+        if not self.holds(f"{qualified(self.spark, folder)}/"):
+            raise PermissionError(f"{folder} was not made by this run")
+
     def remove_files(self, paths: Sequence[str]) -> list[str]:
         """Remove those of the files that lie inside the folder, and sub-folders left empty. Returns the others."""
 

@@ -5,10 +5,12 @@ folder of its own, ``load=<name>``, and counts only once its commit mark is ther
 says what it covers, which is how jobs remember their progress without a second store that could fall out of step.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
+from operator import and_
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +66,17 @@ class Table:
             return self._scan([self.path], nested=False)
         return self.read_paths([*map(self.load_path, self.loads()), *self._foreign_paths()])
 
+    def read_partition(self, *values: str) -> DataFrame:
+        """The rows with the given partition values. Unlike a filter, this does not even list the other partitions."""
+        wanted = list(zip(self.partition_by, values, strict=True))
+        # Spark escapes some characters in folder names, so those are matched loosely here and exactly by the filter.
+        folder = "/".join(f"{name}={re.sub('[^A-Za-z0-9_]+', '*', value)}" for name, value in wanted)
+        parents = [self.path, *map(self.load_path, self.loads())]
+        rows = self.read_paths([path for parent in parents for path in storage.glob(self.spark, f"{parent}/{folder}")])
+        if self.predecessor:
+            rows = rows.unionByName(self.predecessor.read())
+        return rows.where(reduce(and_, (F.col(name) == value for name, value in wanted)))
+
     def read_loads(self, names: Iterable[str]) -> DataFrame:
         return self.read_paths([self.load_path(name) for name in names])
 
@@ -87,6 +100,8 @@ class Table:
         return self._loads_with(COMMITTED)
 
     def load_path(self, name: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", name):
+            raise ValueError(f"{name!r} cannot name a load")
         return f"{self.path}/{LOAD}{name}"
 
     def has_load(self, name: str) -> bool:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.sources import scratch
+
 STARTS = ("earliest", "latest")
 
 
@@ -14,7 +16,8 @@ STARTS = ("earliest", "latest")
 class StreamRun:
     """Without an ``interval`` such as ``'10 seconds'``, the stream works off what has arrived and then ends.
 
-    ``start`` only matters the first time; after that the checkpoint knows where to go on.
+    ``start`` only matters the first time; after that the checkpoint knows where to go on. Outputs recognize a
+    replayed batch by its number, so starting over takes both a new checkpoint and a new output.
     """
 
     checkpoint: str
@@ -35,4 +38,4 @@ class StreamRun:
         """Start the stream. After a stop the last batch may be handled again, under the same id."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**trigger).foreachBatch(handle).start()
+        return writer.trigger(**trigger).foreachBatch(scratch.scope()(handle)).start()

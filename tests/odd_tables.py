@@ -73,6 +73,7 @@ UNREADABLE_TIMES = [
 HASHES = [*map(keyword_hash, ("zelphi", "zelphi", "zelphi pro", "velk", "зорвик", "stray")), "00123456", "1e500000"]
 IDS = [None, "", "a", "A", "_b", "-c", "d/e", "é", "+12", "9223372036854775808", " 7"]
 NAMES = [None, "", "ann", "Ann", "bob", "Unknown", "newsbot.social.example"]
+ROOTS = [f"post:{number}" for number in range(6)]
 COUNTS = [None, 0, 0, 1, 5, 100, -1, 3_000_000_000]
 FETCH_TIMES = [
     at(f"2025-03-{day:02}") + timedelta(microseconds=shift) for day in (3, 10, 14, 17, 19, 22) for shift in (-1, 0)
@@ -133,7 +134,7 @@ class OddRows:
         person = {"did": pick(NAMES), "handle": pick(NAMES), "display_name": pick(NAMES), "displayName": pick(NAMES)}
         created = {"created_at": self.time(), "createdAt": self.time()}
         if endpoint == "bluesky_search":
-            spellings = ("like_count likeCount repost_count repostCount replyCount quote_count").split()
+            spellings = "like_count likeCount repost_count repostCount replyCount quote_count".split()
             counters = {name: pick(COUNTS) for name in spellings}
             return {"uri": pick(IDS), "record": {"text": self.text(), **created}, "author": person, **counters}
         if endpoint == "bluesky_likes":
@@ -156,7 +157,8 @@ class OddRows:
 
     def api_page(self, number: int) -> tuple:
         arrays = {"bluesky_search": "posts", "bluesky_likes": "likes", "twitter_search": "data"}
-        endpoint = self.pick([*arrays, *(f"youtube_{kind}" for kind in ("search", "poll", "poll", "stats", "comments"))])
+        youtube = [f"youtube_{kind}" for kind in ("search", "poll", "poll", "stats", "comments")]
+        endpoint = self.pick([*arrays, *youtube])
         body = self.json({arrays.get(endpoint, "items"): self.some(lambda: self.item(endpoint), 4), "extra": [{}]})
         return (number - 5, endpoint, self.pick(HASHES), self.pick(IDS), body, self.pick(FETCH_TIMES))
 
@@ -197,7 +199,7 @@ class OddRows:
             "mentions": pick([None, ["helpdesk.social.example"] * 2, [None]]),
             "links": pick([None, self.some(lambda: pick(links), 3)]),
             "parent_uri": f"post:{number - 1}" if number > 150 else None if number == 150 else parent,
-            "conversation_id": pick([None, "gone", *(f"post:{root}" for root in range(6))]) if number > 5 else f"post:{number}",
+            "conversation_id": pick([None, "gone", *ROOTS]) if number >= len(ROOTS) else ROOTS[number],
             "reply_to_author": pick(NAMES),
             "reviewed_label": pick([None, "positive", "neutral", "negative", "Positive"]),
         }
@@ -210,14 +212,17 @@ class OddRows:
         hashed = self.pick([*HASHES, "../../.."])
         return (number, hashed, kind, self.pick(names * 3 + unsafe), content, self.pick(FETCH_TIMES[:2]))
 
-    def tables(self) -> dict[str, list]:
+    def caption_track(self) -> tuple:
         codes = [None, "a.en", "en", "en-GB", "EN", " en", "a.en-US", "de"]
+        return (self.pick(IDS[1:]), self.pick([0, 1]), self.pick(codes), self.text())
+
+    def tables(self) -> dict[str, list]:
         return {
             "companies": CATALOG,
             "sentiment_lexicon": LEXICON,
             **{table: self.landing(table) for table in LANDING},
             "api_pages": [self.api_page(number) for number in range(400)],
-            "caption_tracks": [(self.pick(IDS[1:]), self.pick([0, 1]), self.pick(codes), self.text()) for _ in range(60)],
+            "caption_tracks": [self.caption_track() for _ in range(60)],
             "media_blobs": [self.download(number) for number in range(300)],
             "topic_records": [self.message(number) for number in range(1500)],
             "post_archive": [self.post(number) for number in range(190)],

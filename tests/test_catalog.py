@@ -39,7 +39,8 @@ def test_each_listing_pairs_its_own_keywords_with_its_own_tier(companies):
 def test_tiers_and_routes_are_parameters(companies):
     plan = catalog.tracking_plan(companies, {"Premium": catalog.Tier("@daily", ("twitter",))})
     assert rows_of(plan) == [("007", "gilded", "zelphi", "twitter", keyword_hash("zelphi"), "@daily")]
-    routes = catalog.stream_routes(companies, {"raw": catalog.Route("{stage|live}-{keyword}", "{handler}.{product_id}")})
+    raw = catalog.Route("{stage|live}-{keyword}", "{handler}.{product_id}")
+    routes = catalog.stream_routes(companies, {"raw": raw})
     assert rows_of(routes.where("product_id = 'gilded'"), "in_topic", "out_topic") == [("live-zelphi", "raw.gilded")]
 
 

@@ -1,4 +1,4 @@
-from pathlib import Path
+import os
 
 import pytest
 
@@ -7,7 +7,7 @@ from earshot.plans.lake import Lake
 from earshot.queries import streams_sql, zones_sql
 from earshot.queries.registry import all_queries
 from earshot.streaming.topics import FileTopics
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, rows_of, run_sql
 
 
 @pytest.fixture
@@ -49,6 +49,30 @@ def test_the_batch_commands_build_a_lake_that_the_dashboard_reads(spark, earshot
     earshot(f"dashboard kpis --lake {{work}} {chosen} --output {{work}}/kpis")
     assert posts > 0 and spark.read.parquet(f"{tmp_path}/kpis").first().total_posts == 2 * posts
 
+    earshot("tenants --lake {work} --company quorvane_labs --output {work}/tenants")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/tenants")) == [("zelphi_buds",), ("zelphi_phone",)]
+    earshot("export-documents --lake {work} --target {work}/documents")
+    earshot("export-csv twitter_posts --trusted {work}/trusted/twitter_posts --target {work}/csv")
+    assert all(any(tmp_path.glob(files)) for files in ("documents/videos/*/*", "documents/comments/*/*", "csv/*.csv"))
+
+
+def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, tmp_path):
+    earshot("batch --lake {work} {catalog} --data {data} --lookback @daily --run-time 2025-03-14")
+    landed = Lake(spark, str(tmp_path)).landing("bluesky_posts").read()
+    assert set(rows_of(landed, "fetched_at")) == {(at("2025-03-13T23:59:59.999999"),)}
+
+
+def test_a_faulty_catalog_fails_its_check(earshot, capsys):
+    with pytest.raises(SystemExit, match="12 problems"):
+        earshot("check-catalog {catalog}")
+    assert "unknown_tier" in capsys.readouterr().out
+
+
+def test_a_table_is_conformed_to_a_contract_file(spark, earshot, tmp_path):
+    (tmp_path / "contract.yaml").write_text("table: posts\ncolumns: [{name: uri, type: int}]")
+    earshot("conform --contract {work}/contract.yaml --source {data}/twitter_posts.parquet --output {work}/shaped")
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/shaped"))) == {(None,), (12,)}
+
 
 def test_landing_names_the_files_that_their_owner_may_remove(spark, earshot, tmp_path, capsys):
     file = tmp_path / "buffer" / "a.jsonl"
@@ -60,11 +84,15 @@ def test_landing_names_the_files_that_their_owner_may_remove(spark, earshot, tmp
     assert rows_of(landed, "uri", "query_hash") == [("p", "00123456")]
 
 
-def test_media_reach_the_product_folders(earshot, tmp_path):
+def test_media_reach_the_product_folders(earshot, tmp_path, capsys):
     earshot("media --data {data} --lake {work} {catalog}")
     earshot("copy-files --source {work}/exploitation/007 --prefix 1e5/videos/ --target {work}/flat")
-    names = lambda folder: sorted(path.name for path in Path(folder).iterdir())
-    assert names(tmp_path / "flat") == names(tmp_path / "exploitation/007/1e5/videos/youtube") != []
+    published = sorted(os.listdir(tmp_path / "exploitation/007/1e5/videos/youtube"))
+    assert sorted(os.listdir(tmp_path / "flat")) == published != []
+    earshot("browse --lake {work} --prefix exploitation/007/1e5/")
+    earshot("inventory --lake {work} --prefix flat/")
+    shown = capsys.readouterr().out
+    assert "images" in shown and "video/mp4" in shown
 
 
 @pytest.mark.parametrize(
@@ -85,7 +113,8 @@ def test_stream_commands_publish(spark, earshot, odd_dir, tmp_path, line, statem
 
 
 @pytest.mark.parametrize(
-    "line", ["count-events", "recent-feed", "latest-videos", "sentiment-alerts {catalog} {lexicon}", "engagement-spikes"]
+    "line",
+    ["count-events", "recent-feed", "latest-videos", "sentiment-alerts {catalog} {lexicon}", "engagement-spikes"],
 )
 def test_monitor_commands_store_their_table(earshot, tmp_path, line):
     earshot(line + " {source} --output {work}/table --checkpoint {work}/checkpoint")

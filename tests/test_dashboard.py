@@ -8,7 +8,7 @@ from tests.support import at, frame, rows_of, values_of
 
 
 def warehouse(spark, *rows):
-    usual = {"company_id": "acme", "product_id": "phone", "source": "bluesky", "transaction_timestamp": at("2025-03-10")}
+    usual = {"company_id": "acme", "product_id": "phone", "source": "bluesky", dashboard.LOAD_TIME: at("2025-03-10")}
     return frame(spark, WAREHOUSE, [{**usual, "uri": str(number), **row} for number, row in enumerate(rows)])
 
 
@@ -54,7 +54,8 @@ def test_platform_and_time_filters(spark):
 
 
 def test_pickers_are_sorted_and_distinct(spark):
-    rows = warehouse(spark, {"source": "youtube"}, {}, {}, {"product_id": "lamp", "source": None}, {"company_id": "abc"})
+    others = [{"product_id": "lamp", "source": None}, {"company_id": "abc"}]
+    rows = warehouse(spark, {"source": "youtube"}, {}, {}, *others)
     assert [row[0] for row in dashboard.list_tenants(rows).collect()] == ["abc", "acme"]
     assert [row[0] for row in dashboard.list_tenants(rows, "acme").collect()] == ["lamp", "phone"]
     assert [row[0] for row in dashboard.distinct_platforms(rows, by=()).collect()] == ["bluesky", "youtube"]

@@ -35,7 +35,8 @@ def test_query_hash(check):
 
 
 def test_slugify_knows_unicode_white_space(check):
-    check(text.slugify, {" Pell \t Lamp\n": "pell_lamp", "Ö\u3000Küche\u00a0": "ö_küche", " ": "", "_a_": "_a_", None: None})
+    slugs = {" Pell \t Lamp\n": "pell_lamp", "Ö\u3000Küche\u00a0": "ö_küche", " ": "", "_a_": "_a_", None: None}
+    check(text.slugify, slugs)
 
 
 def test_blank_and_filled(check):
@@ -48,17 +49,18 @@ def test_tokens_keep_inner_punctuation(check):
 
 
 def test_link_host(check):
-    check(text.link_host, {"HTTP://Shop.Example:80/x": "shop.example", "a://b?c://d": "b", "shop.example": None, "://": ""})
+    hosts = {"HTTP://Shop.Example:80/x": "shop.example", "a://b?c://d": "b", "shop.example": None, "://": ""}
+    check(text.link_host, hosts)
 
 
 def test_parse_iso_takes_only_whole_real_times(check):
-    unreadable = ("2025", "2025-03-10", "2025-03-10 10:00:00", "2025-02-30T00:00:00Z", " 2025-03-10T10:00:00Z", "", None)
+    unreadable = ["2025", "2025-03-10", "2025-03-10 10:00:00", "2025-02-30T00:00:00Z", " 2025-03-10T10:00:00Z"]
     readable = {
         "2025-03-10T10:00:00": at("2025-03-10T10:00:00"),
         "2025-03-10T10:00:00-05:00": at("2025-03-10T15:00:00"),
         "2025-03-10T10:00:00.123456789Z": at("2025-03-10T10:00:00.123456"),
     }
-    check(times.parse_iso, readable | dict.fromkeys(unreadable))
+    check(times.parse_iso, readable | dict.fromkeys([*unreadable, "", None]))
     check(times.iso_to_epoch, {"1970-01-01T00:00:01.5Z": 1.5, "1970-01-01T00:00:00+01:00": -3600.0, "1970": None})
 
 
@@ -82,7 +84,8 @@ def test_file_kinds(check):
 
 
 def test_templates_fill_slots_literally_and_use_defaults(check):
-    check(lambda name: render_template("{zone|raw}/{name|none}-{name|}", name=name), {"{zone}$1": "raw/{zone}$1-{zone}$1", None: "raw/none-"})
+    rendered = {"{zone}$1": "raw/{zone}$1-{zone}$1", None: "raw/none-"}
+    check(lambda name: render_template("{zone|raw}/{name|none}-{name|}", name=name), rendered)
     check(lambda topic: text.matches_whole(topic, template_pattern("a.b-{x|1}-c")), {"a.b-7-c": True, "axb-7-c": False})
 
 
@@ -105,7 +108,11 @@ def test_only_one_whole_object_is_parsed(check):
     check(lambda body: parse_object(body, "nested: struct<b: string>, a: int")["a"], whole | dict.fromkeys(broken))
 
 
-@given(st.lists(st.tuples(st.integers(0, 70), st.integers(0, 2), st.text('{}[]",:x ', max_size=2)), min_size=200, max_size=200))
+# Where to cut a text, how many characters to take out, and what to put in.
+DAMAGE = st.tuples(st.integers(0, 70), st.integers(0, 2), st.text('{}[]",:x ', max_size=2))
+
+
+@given(st.lists(DAMAGE, min_size=200, max_size=200))
 def test_damaged_json_is_rejected_exactly_when_python_rejects_it(evaluate, edits):
     sound = '{"a":"x","items":[{"id":{"v":"1"},"t":["p"]},{"id":null}],"z":{"k":[true]}}'
     bodies = [sound[:start] + insert + sound[start + cut :] for start, cut, insert in edits]

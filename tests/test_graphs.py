@@ -26,7 +26,8 @@ def test_a_thread_stops_at_its_limits_and_leaves_out_siblings(spark):
     posts = archive(spark, {"a": None, "b": "a", "c": "b", "sibling": "b", "d": "c", "e": "d", "f": "e"})
     anchors = frame(spark, {"uri": "string"}, [("c",), ("c",), ("unknown",)])
     thread = threads.post_thread(posts, anchors, depth=2, parent_height=1)
-    assert rows_of(thread, "anchor_uri", "level", "uri") == [("c", -1, "b"), ("c", 0, "c"), ("c", 1, "d"), ("c", 2, "e")]
+    expected = [("c", level, uri) for level, uri in enumerate("bcde", -1)]
+    assert rows_of(thread, "anchor_uri", "level", "uri") == expected
 
 
 def test_a_post_in_a_loop_takes_the_nearest_level_and_the_negative_on_a_tie(spark):
@@ -44,7 +45,7 @@ def test_a_limit_keeps_the_newest_replies(spark):
 
 def test_influence_equals_matrix_pagerank_when_a_liker_is_split_over_rows(spark):
     count = 20
-    links = sorted({(0, author) for author in range(1, count)} | {(liker, liker * 3 % 7 + 12) for liker in range(1, 12)})
+    links = [(0, author) for author in range(1, count)] + [(liker, liker * 3 % 7 + 12) for liker in range(1, 12)]
     matrix = np.zeros((count, count))
     for liker, author in links:
         matrix[author, liker] = 1

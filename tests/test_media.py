@@ -16,6 +16,7 @@ from tests.support import at, failing_once, frame, local_path, rows_of, run_sql,
 
 HASH = keyword_hash("one")
 VIDEOS = f"youtube-{HASH}/videos"
+FILE_CONTENTS = {"path": "string", "content": "binary"}
 
 
 def fill(root: Path, contents: dict[str, bytes]) -> None:
@@ -43,12 +44,12 @@ def test_the_last_good_download_is_stored_and_unsafe_names_are_not(spark, tmp_pa
 
 def test_no_path_can_leave_its_root(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a plain path"):
-        files.write_files(frame(spark, {"path": "string", "content": "binary"}, [("../x", b"x")]), str(tmp_path / "lake"))
+        files.write_files(frame(spark, FILE_CONTENTS, [("../x", b"x")]), str(tmp_path / "lake"))
     assert contents(tmp_path) == {}
 
 
 def test_files_come_out_the_same_when_tasks_are_lost(spark, tmp_path):
-    rows = frame(spark, {"path": "string", "content": "binary"}, [(f"d/{n}", bytes([n])) for n in range(20)])
+    rows = frame(spark, FILE_CONTENTS, [(f"d/{n}", bytes([n])) for n in range(20)])
     assert files.write_files(failing_once(rows), str(tmp_path)).count() == 20
     assert contents(tmp_path) == {f"d/{n}": bytes([n]) for n in range(20)}
 
@@ -56,7 +57,10 @@ def test_files_come_out_the_same_when_tasks_are_lost(spark, tmp_path):
 def test_listing_finds_every_file_and_can_stay_at_one_level(spark, tmp_path):
     names = ["a/.hidden", "a/_empty", "a/b/c/d/e/deep", "ab", "b/other"]
     fill(tmp_path, dict.fromkeys([*names, f"a/{files.DRAFT}1"], b""))
-    listed = lambda *arguments: values_of(files.list_files(spark, str(tmp_path), *arguments), "path")
+
+    def listed(*arguments):
+        return values_of(files.list_files(spark, str(tmp_path), *arguments), "path")
+
     assert listed() == names
     assert listed("a") == names[:4]
     assert listed("a/", False) == names[:2]
@@ -105,15 +109,16 @@ def test_scheduled_runs_publish_where_attachments_point_and_copy_only_what_chang
 
 
 def test_one_folder_can_be_browsed(spark):
-    listing = frame(spark, {"path": "string", "size_bytes": "bigint"}, [("a/z/1", 1), ("a/z/2", 2), ("a/b", 3), ("c", 4)])
+    sizes = {"a/z/1": 1, "a/z/2": 2, "a/b": 3, "c": 4}
+    listing = frame(spark, {"path": "string", "size_bytes": "bigint"}, sizes.items())
     assert rows_of(folder_listing(listing, "a/")) == [("a/", "b", False, 3, 2), ("a/", "z", True, None, 1)]
 
 
 def test_the_inventory_describes_exactly_the_stored_files(spark, odd_dir):
     started = datetime.now(UTC).replace(microsecond=0)
     inventory = media.lake_inventory(spark, odd_dir).toArrow().to_pylist()
-    stored = run_sql(odd_dir, media_sql.STORE_MEDIA_FILES).to_pylist()
-    assert sorted((f["path"], f["size_bytes"]) for f in inventory) == sorted((f["path"], f["size_bytes"]) for f in stored)
+    stored = run_sql(odd_dir, media_sql.STORE_MEDIA_FILES).select(["path", "size_bytes"])
+    assert sorted((file["path"], file["size_bytes"]) for file in inventory) == rows_of(stored)
     sizes = {0: "0B", 1: "1.0 B", 500: "500.0 B", 1152: "1.12 KB", 1536: "1.5 KB"}
     kinds = {"mp4": "video/mp4", "jpg": "image/jpeg", "mp3": "audio/mpeg"}
     for file in inventory:

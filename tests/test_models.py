@@ -31,7 +31,8 @@ def test_held_out_labels_change_no_prediction(spark, data_dir, tmp_path):
 
 def test_every_post_with_a_text_gets_a_label_that_depends_on_the_text_alone(spark, odd_dir):
     predicted = {uri: (held, label) for uri, held, label in rows_of(models.learned_sentiment(spark, odd_dir))}
-    posts = rows_of(run_sql(odd_dir, f"SELECT uri, sha256(uri)[1] <= '3', text FROM post_archive WHERE NOT {blank('text')}"))
+    with_text = f"SELECT uri, sha256(uri)[1] <= '3', text FROM post_archive WHERE NOT {blank('text')}"
+    posts = rows_of(run_sql(odd_dir, with_text))
     assert {uri: held for uri, (held, _) in predicted.items()} == {uri: held for uri, held, _ in posts}
     pairs = {(text, predicted[uri][1]) for uri, _, text in posts}
     assert len(pairs) == len({text for text, _ in pairs}) and {label for _, label in pairs} <= set(LABELS)
@@ -70,27 +71,34 @@ def test_every_video_gets_a_finite_estimate(spark, odd_dir):
 
 @pytest.mark.parametrize(("likes", "expected"), [([], 0), ([None, -1], 0), ([7], 7), ([0, 0], 0)])
 def test_the_likes_model_copes_with_little_to_learn_from(spark, likes, expected):
-    videos = lambda counts: frame(spark, schemas.LANDING["youtube_videos"], [{"view_count": 9, "like_count": n} for n in counts])
-    assert values_of(LikesModel.train(videos(likes)).predict(videos([None])), "predicted_likes") == [pytest.approx(expected)]
+    def videos(counts):
+        return frame(spark, schemas.LANDING["youtube_videos"], [{"view_count": 9, "like_count": n} for n in counts])
+
+    estimated = LikesModel.train(videos(likes)).predict(videos([None]))
+    assert values_of(estimated, "predicted_likes") == [pytest.approx(expected)]
 
 
 def test_planted_topics_are_found_with_their_words_and_sentiment(spark):
     themes = {"negative": ["battery", "charger", "cable"], "positive": ["courier", "parcel", "delivery"]}
+    phone = {"company_id": "acme", "product_id": "phone"}
     rows = [
-        {"product_id": "phone", "company_id": "acme", "sentiment": label, "text": f"the Zelphi {words[n % 3]} {words[n % 2]}"}
+        {**phone, "sentiment": label, "text": f"the Zelphi {words[n % 3]} {words[n % 2]}"}
         for label, words in themes.items()
         for n in range(12)
     ]
-    posts = frame(spark, POSTS, [*rows, {"product_id": "phone", "company_id": "acme", "sentiment": "unknown"}])
+    posts = frame(spark, POSTS, [*rows, {**phone, "sentiment": "unknown"}])
     placed = topics.assign_topics(posts, frame(spark, {"word": "string"}, [("zelphi",)]), topics=2)
     found = rows_of(topics.summarize_topics(placed), "avg_score", "posts", F.sort_array("leading_words"))
     assert found == [(None, 1, []), (-1.0, 12, sorted(themes["negative"])), (1.0, 12, sorted(themes["positive"]))]
 
 
 def test_topics_account_for_every_post(spark, odd_dir):
-    sizes = models.discussion_topics(spark, odd_dir).groupBy(*schemas.PRODUCT)
-    expected = f"SELECT company_id, product_id, count(*) AS posts, 1e0 AS share FROM ({zones_sql.UNIFY_PRODUCT_POSTS}) GROUP BY ALL"
-    assert_same_rows(sizes.agg(F.sum("posts").alias("posts"), F.sum("post_share").alias("share")), run_sql(odd_dir, expected))
+    products = models.discussion_topics(spark, odd_dir).groupBy(*schemas.PRODUCT)
+    totals = products.agg(F.sum("posts").alias("posts"), F.sum("post_share").alias("share"))
+    expected = f"""
+        SELECT company_id, product_id, count(*) AS posts, 1e0 AS share
+        FROM ({zones_sql.UNIFY_PRODUCT_POSTS}) GROUP BY ALL"""
+    assert_same_rows(totals, run_sql(odd_dir, expected))
 
 
 def test_emotions_follow_the_most_cues_and_negation(spark):

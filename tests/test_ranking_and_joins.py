@@ -77,7 +77,8 @@ def test_only_hot_keys_are_salted(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_is_even(spark, skewed, configure, how):
     configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    other = frame(spark, {"group": "string", "owner": "int"}, [("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("absent", 5)])
+    owners = [("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("absent", 5)]
+    other = frame(spark, {"group": "string", "owner": "int"}, owners)
     salted = HotKeys(skewed, ["group"], min_piece_rows=10).join(skewed, other, how)
     assert_same_rows(salted, skewed.join(other, "group", how))
     assert largest_share(salted) < 0.4

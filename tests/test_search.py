@@ -44,7 +44,10 @@ def test_a_keyword_at_the_end_of_a_long_text_is_found(matches):
     assert [keyword for _, keyword in matches(["velk", "abab"], ["ab" * 100_000 + "velk"])] == ["abab", "velk"]
 
 
-@given(st.sets(st.text("abé😀 ", min_size=1, max_size=6), min_size=15, max_size=30), st.lists(st.text("abABéÉ😀 ", max_size=25), min_size=40))
+@given(
+    st.sets(st.text("abé😀 ", min_size=1, max_size=6), min_size=15, max_size=30),
+    st.lists(st.text("abABéÉ😀 ", max_size=25), min_size=40),
+)
 def test_matches_equal_brute_force(matches, keywords, texts):
     expected = [(text, keyword) for text in texts for keyword in keywords if keyword in text.lower()]
     assert matches(keywords, texts) == in_order(expected)
@@ -60,7 +63,10 @@ def test_searches_combine_and_bound_time_half_open(spark):
             {"uri": "undated", "text": "zelphi", "links": [None, "https://Shop.example/x"]},
         ],
     )
-    found = lambda *searches: values_of(search.find_posts(posts, *searches), "uri")
+
+    def found(*searches):
+        return values_of(search.find_posts(posts, *searches), "uri")
+
     assert found(search.TermSearch("Zelphi")) == ["end", "start", "undated"]
     assert found(search.TermSearch("zelphi", date(2025, 3, 10), date(2025, 3, 11))) == ["start"]
     assert found(search.Facets(tags=("a", "b")), search.Lookback("@daily", at("2025-03-11"))) == ["start"]
@@ -90,11 +96,17 @@ def test_paging_neither_skips_nor_repeats(spark, sort):
 
 
 def test_relevance_prefers_whole_repeated_mentions_in_short_posts(spark):
-    texts = ["velk+ boots by Velk+", "velk+ boots, much liked", "velk+ boots, not liked", "velk+ " + "and so on " * 9, "travelk+it"]
-    rows = [{"uri": str(place), "text": text, "likes": 9 if "much" in text else None} for place, text in enumerate(texts, 1)]
+    texts = [
+        "velk+ boots by Velk+",
+        "velk+ boots, much liked",
+        "velk+ boots, not liked",
+        "velk+ " + "and so on " * 9,
+        "travelk+it",
+    ]
+    rows = [{"uri": str(9 - n), "text": text, "likes": 9 if "much" in text else None} for n, text in enumerate(texts)]
     rated = search.with_relevance(frame(spark, POST_ARCHIVE, rows).withColumn("keyword", F.lit("velk+")))
     page = search.search_page(rated, ["keyword"], "relevance", 5)
-    assert rows_of(page, "place", "uri") == [(place, str(place)) for place in range(1, 6)]
+    assert rows_of(page, "place", "text") == list(enumerate(texts, 1))
 
 
 def test_relevance_pages_are_full_ordered_and_hold_only_matches(spark, odd_dir):

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from earshot import schemas
 from earshot.operators.sentiment import Lexicon, score_posts, sentiment_compound, with_overall_sentiment
+from earshot.sources.lexicons import read_lexicon, starter_lexicon
 from tests.odd_tables import LEXICON, WORDS
 from tests.support import executed_plan, frame, rows_of, values_of
 
@@ -86,6 +87,15 @@ def test_an_empty_lexicon_scores_everything_zero(spark):
     assert values_of(sentiment_compound(rows, "text", Lexicon(frame(spark, schemas.LEXICON, []))), "compound") == [0.0]
 
 
+def test_the_starter_lexicon_and_word_lists_come_with_modifiers(spark, tmp_path):
+    path = tmp_path / "words.txt"
+    path.write_text('Good\t1.0\t0.5\t[1, 1]\ngood\t3.0\nnot\t-1.0\n"odd\t1.0\nno valence\n')
+    rows = frame(spark, {"text": "string"}, [("not very good",)])
+    for table in (starter_lexicon(spark), read_lexicon(spark, str(path))):
+        assert table.count() == table.select("token").distinct().count()
+        assert values_of(sentiment_compound(rows, "text", Lexicon(table)), "compound") == [squash(2.293 * -0.74)]
+
+
 def test_scoring_needs_no_shuffle_join_or_python(spark, lexicon):
     plan = executed_plan(sentiment_compound(spark.range(9).selectExpr("string(id) AS text"), "text", lexicon))
     assert not any(step in plan for step in ("Exchange", "Join", "Python"))
@@ -93,7 +103,8 @@ def test_scoring_needs_no_shuffle_join_or_python(spark, lexicon):
 
 def test_the_title_decides_and_nulls_are_filled_only_after_scoring(spark, lexicon):
     columns = {"uri": "string", "title": "string", "text": "string", "description": "string", "likes": "bigint"}
-    posts = frame(spark, columns, [("a", "plain", "bad", "good", 1), ("b", None, " ", None, None), ("c", "", None, "good", 2)])
+    rows = [("a", "plain", "bad", "good", 1), ("b", None, " ", None, None), ("c", "", None, "good", 2)]
+    posts = frame(spark, columns, rows)
     assert rows_of(score_posts(posts, lexicon), "uri", "title", "text", "likes", "text_sentiment", "sentiment") == [
         ("a", "plain", "bad", 1, "negative", "neutral"),
         ("b", "unknown", " ", None, "unknown", "unknown"),

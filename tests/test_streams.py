@@ -17,7 +17,7 @@ from earshot.streaming import alerts, firehose, monitors, normalize, polls, rout
 from earshot.streaming.live_tables import LiveTable
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import FileTopics, Subscription
-from tests.odd_tables import keyword_hash, product
+from tests.odd_tables import TABLES, keyword_hash, product
 from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, run_sql, values_of
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
@@ -61,8 +61,9 @@ def catalog(spark):
 
 def event(collection: str = firehose.POST, rkey: str = "key", **record) -> dict:
     """A firehose event, made up for the tests."""
-    commit = {"operation": "create", "collection": collection, "rkey": rkey}
-    return {"did": "ann", "kind": "commit", "commit": {**commit, "record": {"createdAt": "1970-01-01T00:00:01Z", **record}}}
+    record = {"createdAt": "1970-01-01T00:00:01Z", **record}
+    commit = {"operation": "create", "collection": collection, "rkey": rkey, "record": record}
+    return {"did": "ann", "kind": "commit", "commit": commit}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -79,10 +80,10 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
     pages = pq.read_table(f"{odd_dir}/api_pages.parquet").to_pylist()
     pages.sort(key=lambda page: (page["endpoint"] != "youtube_stats", page["fetched_at"], page["page_id"]))
     for wave in range(3):
-        for table, columns, rows in (("topic_records", schemas.TOPIC_RECORDS, messages), ("api_pages", schemas.API_PAGES, pages)):
+        for table, rows in (("topic_records", messages), ("api_pages", pages)):
             (data / f"{table}.parquet").mkdir(exist_ok=True)
             arrived = rows[len(rows) * wave // 3 : len(rows) * (wave + 1) // 3]
-            pq.write_table(arrow_table(columns, arrived), data / f"{table}.parquet" / f"{wave}.parquet")
+            pq.write_table(arrow_table(TABLES[table], arrived), data / f"{table}.parquet" / f"{wave}.parquet")
         result = STREAMS[name](spark, str(data))
         if wave == 1:
             forget_last_commit(work / "checkpoint")
@@ -91,17 +92,17 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
 
 def test_the_stages_chained_through_topics_equal_the_single_job(spark, broker, catalog, lexicon, tmp_path):
     broker.send(*(("firehose", event(text=text), "10:00:00") for text in ("good Zelphi", "bad zelphi", "good other")))
-    run = lambda name: StreamRun(str(tmp_path / name))
+    runs = {name: StreamRun(str(tmp_path / name)) for name in ("live", "capture", "normalize", "route")}
     direct, chained = (FileTopics(spark, str(tmp_path / name)) for name in ("direct", "chained"))
-    routing.live_sentiment(broker.topics, catalog, lexicon, direct, run("live")).awaitTermination()
-    firehose.capture_firehose(broker.topics, catalog, broker.topics, run("capture")).awaitTermination()
-    normalize.normalize_products(broker.topics, catalog, broker.topics, run("normalize")).awaitTermination()
+    routing.live_sentiment(broker.topics, catalog, lexicon, direct, runs["live"]).awaitTermination()
+    firehose.capture_firehose(broker.topics, catalog, broker.topics, runs["capture"]).awaitTermination()
+    normalize.normalize_products(broker.topics, catalog, broker.topics, runs["normalize"]).awaitTermination()
     inbox = Subscription("acme-phone-posts")
-    routing.route_sentiment(broker.topics, lexicon, chained, run("route"), inbox).awaitTermination()
+    routing.route_sentiment(broker.topics, lexicon, chained, runs["route"], inbox).awaitTermination()
 
     sent = rows_of(direct.read(), "topic", "msg_key", "msg_value")
     assert sent == rows_of(chained.read(), "topic", "msg_key", "msg_value")
-    assert [message[:2] for message in sent] == [("product-phone-posts", "negative"), ("product-phone-posts", "positive")]
+    assert [message[:2] for message in sent] == [("product-phone-posts", key) for key in ("negative", "positive")]
     meta = {"source": "bluesky-posts", "company_id": "acme", "product_id": "phone", "type": "posts"}
     expected = {"uri": "ann", "text": "bad zelphi", "created_at": 1.0}
     assert json.loads(sent[0][2]) == {**expected, "_meta": {**meta, "query_hash": keyword_hash("zelphi")}}
@@ -189,7 +190,7 @@ def test_faulty_settings_are_rejected_before_a_stream_starts(spark, broker, cata
 def test_messages_map_to_and_from_kafkas_columns_and_options(spark):
     kafka = topics.KafkaTopics(spark, "broker.example:9092")
     options = kafka.source_options(Subscription(("a", "b")), StreamRun("checkpoint", start="latest"))
-    assert options == {"kafka.bootstrap.servers": "broker.example:9092", "subscribe": "a,b", "startingOffsets": "latest"}
+    assert options == {"kafka.bootstrap.servers": kafka.servers, "subscribe": "a,b", "startingOffsets": "latest"}
     assert kafka.source_options(Subscription(pattern="a-.*"), StreamRun("checkpoint"))["subscribePattern"] == "a-.*"
 
     columns = {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint"}

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from earshot.sources.jsonl import jsonl_table
-from earshot.sources.scratch import materialize, new_folder, shared_root
+from earshot.sources.scratch import materialize, new_folder, scope, shared_root
 from earshot.sources.tables import COMMITTED, Table, discard
 from tests.support import frame, local_path, rows_of
 
@@ -38,6 +38,11 @@ def test_a_named_load_is_written_once(spark, table):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_a_load_name_cannot_point_outside_the_table(spark, table):
+    with pytest.raises(ValueError, match="cannot name a load"):
+        table.append(frame(spark, COLUMNS, []), "x/../..")
+
+
 def test_a_load_that_did_not_commit_is_invisible_and_can_be_retried(spark, table, tmp_path):
     rows = frame(spark, COLUMNS, [("a", 1)])
     table.append(rows, "stopped", manifest=rows)
@@ -80,6 +85,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_frees_only_the_folders_made_inside_it(spark):
+    before = new_folder(spark, "before")
+    with scope():
+        inside = new_folder(spark, "inside")
+        assert local_path(inside.path).exists()
+    assert local_path(before.path).exists() and not local_path(inside.path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

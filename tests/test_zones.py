@@ -20,7 +20,7 @@ from earshot.queries.inputs import RUN_TIME, WATCH_URL, Inputs
 from earshot.sources.jsonl import jsonl_table
 from earshot.sources.tables import Table
 from tests.odd_tables import keyword_hash, product
-from tests.support import Stop, assert_same_rows, at, executed_plan, frame, rows_of, run_sql, values_of
+from tests.support import Stop, assert_same_rows, at, frame, rows_of, run_sql, values_of
 
 POSTS = RULES["bluesky_posts"]
 ONE, TWO = keyword_hash("one"), keyword_hash("two")
@@ -211,7 +211,8 @@ def test_snapshots_of_other_writers_are_scored_once_too(spark, lake, lexicon):
 def test_a_backfill_adds_only_missing_runs_and_never_changes_the_past(spark, lake, shared_post, lexicon, stop_at):
     plan = plan_of(spark, product("phone", ["one"]))
     warehouse.backfill_warehouse(shared_post, plan, lake.warehouse, lexicon)
-    like = captures(spark, {"post_uri": "p", "actor_did": "c", "fetched_at": at("2025-03-05T23:59:59")}, table="bluesky_likes")
+    new_like = {"post_uri": "p", "actor_did": "c", "fetched_at": at("2025-03-05T23:59:59")}
+    like = captures(spark, new_like, table="bluesky_likes")
     later = {**shared_post, "bluesky_likes": shared_post["bluesky_likes"].union(like)}
     with stop_at("earshot.sources.storage.touch"):
         warehouse.backfill_warehouse(later, plan, lake.warehouse, lexicon)
@@ -223,12 +224,13 @@ def test_a_backfill_adds_only_missing_runs_and_never_changes_the_past(spark, lak
 
 def test_reading_one_product_opens_no_other_products_files(spark, lake):
     assert warehouse.read_product(lake.warehouse, "acme", "phone").isEmpty()
-    rows = [{"company_id": "acme", "product_id": name, "uri": name} for name in ("phone", "lamp")]
+    rows = [{"company_id": "acme", "product_id": name, "uri": name} for name in ("phone", "lamp", "é/[1]", "1")]
     lake.warehouse.append(frame(spark, schemas.WAREHOUSE, rows))
     for file in files_in(lake.warehouse, "product_id=lamp/*.parquet"):
         file.write_text("deliberately corrupted for the test")
     phone = warehouse.read_product(lake.warehouse, "acme", "phone")
-    assert values_of(phone, "uri") == ["phone"] and "PartitionFilters: [isnotnull(company_id" in executed_plan(phone)
+    assert values_of(phone, "uri") == ["phone"] and len(phone.inputFiles()) == 1
+    assert values_of(warehouse.read_product(lake.warehouse, "acme", "é/[1]"), "uri") == ["é/[1]"]
     assert warehouse.read_product(lake.warehouse, "acme", "absent").isEmpty()
 
 
