@@ -1,11 +1,15 @@
 """What people discuss about each product: its battery, its price, its delivery.
 
-Posts are clustered by the words they share. The clusters are learned over all products together, so a topic means the
-same for each of them and a small product borrows strength from the large ones; the leading words are the product's own.
+Short posts on one subject often share no word, so they are first projected on the main directions in which words occur
+together, and clustered there. The clusters are learned over all products, so a topic means the same for each of them
+and a small product borrows strength from the large ones; the leading words are the product's own.
 """
 
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from earshot.operators.sentiment import POST_TEXTS
 from earshot.schemas import PRODUCT
 from earshot.sources.scratch import materialize
 
-MAX_VOCABULARY = 2000
+MAX_VOCABULARY = 500
+LEADING_WORDS = 6
 
 # A word in more than this share of the posts is small talk rather than a topic, unless there are very few posts.
 MAX_SHARE, NEVER_TOO_COMMON = 0.1, 20
@@ -27,27 +32,32 @@ FILLERS = """
     think thought well hmm honestly fwiw imo tbh lol""".split()
 
 
-def assign_topics(posts: DataFrame, ignored_words: DataFrame, topics: int = 12, seed: int = 7) -> DataFrame:
+def assign_topics(posts: DataFrame, ignored_words: DataFrame, max_topics: int = 16, seed: int = 7) -> DataFrame:
     """Replace each post's texts by its ``topic`` and the ``words`` that placed it there.
 
     ``ignored_words`` has a ``word`` column, typically product names and opinion words. A post without any telling word
     stays, with a null topic.
     """
     words = F.array_distinct(tokens(F.lower(F.concat_ws(" ", *POST_TEXTS))))
-    spelled = F.filter(words, lambda word: word.rlike(r"^\p{L}{3}"))
-    worded = materialize(posts.withColumn("words", spelled).drop(*POST_TEXTS), "words")
+    worded = materialize(posts.withColumn("words", words).drop(*POST_TEXTS), "words")
     vocabulary = _vocabulary(worded, ignored_words)
     no_topic = {"topic": F.lit(None).cast("int"), "words": F.array().cast("array<string>")}
     if not vocabulary:
         return worded.withColumns(no_topic)
 
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(worded)
-    present = F.unwrap_udt("features")["indices"]
-    telling = vectors.where(F.size(present) > 0)
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=15, seed=seed, predictionCol="topic").fit(telling)
     spelling = F.split(F.lit(" ".join(vocabulary)), " ")
-    placed = model.transform(telling).withColumn("words", F.transform(present, lambda index: F.get(spelling, index)))
-    return placed.unionByName(vectors.where(F.size(present) == 0).withColumns(no_topic)).drop("features")
+    known_words = F.transform(F.unwrap_udt("counts")["indices"], lambda index: F.get(spelling, index))
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(worded)
+    vectors = materialize(counted.withColumn("words", known_words), "vectors")
+    telling = vectors.where(F.size("words") > 0)
+    steps = [
+        PCA(k=min(max_topics, len(vocabulary)), inputCol="counts", outputCol="projection"),
+        Normalizer(inputCol="projection", outputCol="direction"),
+        KMeans(k=max_topics, maxIter=10, seed=seed, featuresCol="direction", predictionCol="topic"),
+    ]
+    clustered = Pipeline(stages=steps).fit(telling).transform(telling).select(*worded.columns, "topic")
+    placed = _merge_lookalikes(materialize(clustered, "topics"))
+    return placed.unionByName(vectors.where(F.size("words") == 0).drop("counts").withColumns(no_topic))
 
 
 def _vocabulary(worded: DataFrame, ignored_words: DataFrame) -> list[str]:
@@ -55,31 +65,42 @@ def _vocabulary(worded: DataFrame, ignored_words: DataFrame) -> list[str]:
     counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
     candidates = counts.where(
         F.col("count").between(2, too_common)
+        & F.col("word").rlike(r"^\p{L}{3}")
         & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english") + FILLERS)
     ).join(ignored_words, "word", "left_anti")
     return [row.word for row in candidates.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect()]
 
 
-def summarize_topics(placed: DataFrame, leading: int = 6) -> DataFrame:
+def _merge_lookalikes(clustered: DataFrame) -> DataFrame:
+    """k-means cuts a dominant topic into several clusters. Those that share half their leading words are one topic."""
+    themes, topic_of = [], {}
+    for cluster, words in sorted(_leading_words(clustered, []).collect()):
+        alike = (topic for topic, theme in enumerate(themes) if 2 * len(theme.intersection(words)) >= len(words))
+        topic_of[cluster] = next(alike, len(themes))
+        if topic_of[cluster] == len(themes):
+            themes.append(set(words))
+    return clustered.replace(topic_of, subset="topic")
+
+
+def _leading_words(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each topic in a group, the words that are frequent there and rare in the group's other topics."""
+    topic = [*by, "topic"]
+    uses = placed.select(*topic, F.explode("words").alias("word")).groupBy(*topic, "word").count()
+    in_all_topics = F.sum("count").over(Window.partitionBy(*by, "word"))
+    weighed = uses.withColumn("weight", F.col("count") / in_all_topics * F.col("count"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    leaders = top_per_group(weighed, topic, [F.desc("weight"), "word"], LEADING_WORDS)
+    return leaders.groupBy(*topic).agg(in_order.alias("leading_words"))
+
+
+def summarize_topics(placed: DataFrame) -> DataFrame:
     """Each product's topics, with their ``leading_words``, size, share of its posts and mean ``sentiment`` score."""
-    # Posts without a topic form a group too, so the key must be one that joins when its topic is null.
-    group = F.struct(*PRODUCT, "topic").alias("group")
-    sizes = placed.groupBy(group).agg(F.count("*").alias("posts"), F.avg(sentiment_score("sentiment")).alias("score"))
-
-    uses = placed.select(group, F.explode("words").alias("word")).groupBy("group", "word").count()
-    over_all_topics = F.sum("count").over(Window.partitionBy(*(f"group.{name}" for name in PRODUCT), "word"))
-    # A word leads a topic if it is frequent there and rare in the product's other topics.
-    weighed = uses.withColumn("weight", F.col("count") / over_all_topics * F.col("count"))
-    leaders = (
-        top_per_group(weighed, ["group"], [F.desc("weight"), "word"], leading)
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
+    topic = [*PRODUCT, "topic"]
+    sizes = placed.groupBy(*topic).agg(
+        F.count("*").alias("posts"), F.avg(sentiment_score("sentiment")).alias("avg_score")
     )
-    product_posts = F.sum("posts").over(Window.partitionBy(*(f"group.{name}" for name in PRODUCT)))
-    return sizes.join(leaders, "group", "left").select(
-        "group.*",
-        F.coalesce("words", F.array()).alias("leading_words"),
-        "posts",
-        (F.col("posts") / product_posts).alias("post_share"),
-        F.col("score").alias("avg_score"),
+    share = F.col("posts") / F.sum("posts").over(Window.partitionBy(*PRODUCT))
+    leading_words = F.coalesce("leading_words", F.array())
+    return sizes.join(_leading_words(placed, PRODUCT), topic, "left").select(
+        *topic, leading_words.alias("leading_words"), "posts", share.alias("post_share"), "avg_score"
     )

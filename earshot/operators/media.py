@@ -44,9 +44,10 @@ def latest_downloads(downloads: DataFrame) -> DataFrame:
     usable = usable_downloads(downloads)
     claims = materialize(usable.select("path", *_RECENCY), "downloads")
     winners = keep_greatest(claims, ["path"], _RECENCY)
-    losers = claims.join(winners, "download_id", "left_anti").select("download_id")
-    latest = usable.join(broadcast_if_small(losers, MAX_BROADCAST_IDS), "download_id", "left_anti")
-    return latest.select("path", "content")
+    losers = materialize(claims.join(winners, "download_id", "left_anti").select("download_id"), "outdated")
+    if losers.count() <= MAX_BROADCAST_IDS:
+        losers = F.broadcast(losers)
+    return usable.join(losers, "download_id", "left_anti").select("path", "content")
 
 
 def buffered_sizes(downloads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from earshot.operators.media import latest_downloads, plan_copies, plan_publicat
 from earshot.operators.skew import is_single_wave
 from earshot.schemas import PRODUCT
 from earshot.sources import files
-from earshot.sources.scratch import materialize, new_folder
+from earshot.sources.scratch import new_folder
 from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import Table
 
@@ -45,7 +45,7 @@ def copy_folder(
     its target, checksum and ``status``, which is ``'copied'`` or ``'collision'``. With a ``log`` of earlier copies,
     files that have not changed since are left out.
     """
-    planned = plan_copies(materialize(files.list_files(spark, source, prefix), "listing"), keep_levels)
+    planned = plan_copies(files.list_files(spark, source, prefix), keep_levels)
     allowed = {"wanted_path": F.col("target_path"), "target_path": F.when(~F.col("collides"), F.col("target_path"))}
     status = F.when(F.col("collides"), "collision").otherwise("copied")
     return _copy(planned.withColumns(allowed), source, target, log).select(

@@ -20,7 +20,8 @@ def rebuild_trusted(
 ) -> None:
     """Replace the trusted rows of the landed keywords, or of the given ones. Other keywords are left alone."""
     finish_merges(trusted)
-    trusted.overwrite_partitions(clean(_of_keywords(landing, query_hashes), rule))
+    landed = _of_keywords(landing, query_hashes)
+    trusted.overwrite_partitions(clean(landed, rule), covering=landed)
 
 
 def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) -> DataFrame:

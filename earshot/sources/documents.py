@@ -86,7 +86,7 @@ def read_arrays(spark: SparkSession, root: str, columns: Columns, block_bytes: i
 
     A long array is read by many tasks. Only such arrays are read twice, first to count the elements of each block.
     """
-    blocks = materialize(_blocks(spark, root, block_bytes), "blocks")
+    blocks = _blocks(spark, root, block_bytes)
     counts = _lines(blocks.where(F.col("size_bytes") > block_bytes), root).groupBy("path", "start").count()
     earlier = F.sum("count").over(Window.partitionBy("path").orderBy("start")) - F.col("count")
     offsets = materialize(counts.select("path", "start", earlier.alias("earlier")), "offsets")
@@ -118,7 +118,7 @@ def _lines(blocks: DataFrame, root: str) -> DataFrame:
             for index, line in enumerate(_objects(folder.lines(block["path"], block["start"], block["end"])))
         )
 
-    return spread(blocks).mapInArrow(run, "path string, start bigint, index bigint, line string")
+    return spread(blocks, "path", "start").mapInArrow(run, "path string, start bigint, index bigint, line string")
 
 
 def _objects(lines: Iterator[bytes]) -> Iterator[str]:

@@ -104,17 +104,21 @@ def in_batches(rows: Iterator[dict], schema: pa.Schema | None = None) -> Iterato
         yield pa.RecordBatch.from_pylist(some, schema)
 
 
-def spread(paths: DataFrame) -> DataFrame:
-    """Deal rows out to all cores. Spark sizes tasks by bytes, but a path is tiny next to the work it stands for."""
-    spark = paths.sparkSession
+def spread(files: DataFrame, *keys: str) -> DataFrame:
+    """Deal files out to all cores. Spark sizes tasks by bytes, but a path is tiny next to the work it stands for.
+
+    They are dealt by ``path``, or by other keys, so a stage that is run again sends each file to the same task.
+    """
+    spark = files.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks)
+    return files.repartition(tasks, *(keys or ["path"]))
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool = True) -> DataFrame:
     """The ``path``, ``size_bytes`` and ``last_modified`` of the files whose path starts with a prefix.
 
     The top two levels of folders are dealt out to the executors, which list what lies below. No content is read.
+    The listing is taken now and stored, so it holds still while files come and go, and Spark knows how large it is.
     """
     root = storage.qualified(spark, root)
 
@@ -136,7 +140,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool
     if recursive:
         entries = open_folders(spread(open_folders(spread(entries), False)), True)
     modified = F.timestamp_micros(F.expr("modified_ns div 1000"))
-    return entries.where(F.col("size_bytes").isNotNull()).select("path", "size_bytes", modified.alias("last_modified"))
+    found = entries.where(F.col("size_bytes").isNotNull()).select("path", "size_bytes", modified.alias("last_modified"))
+    return materialize(found, "listing")
 
 
 def for_each_file(
@@ -175,7 +180,7 @@ def copy_files(copies: DataFrame, source_root: str, target_root: str) -> DataFra
         chunks = source.read(row["source_path"])
         return checksum(chunks) if row["target_path"] is None else target.write(row["target_path"], chunks)
 
-    return for_each_file(spread(copies), [source_root, target_root], copy)
+    return for_each_file(spread(copies, "source_path"), [source_root, target_root], copy)
 
 
 def checksum_files(paths: DataFrame, root: str) -> DataFrame:

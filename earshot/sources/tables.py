@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,11 +135,25 @@ class Table:
         storage.touch(self.spark, f"{path}/{COMMITTED}")
         return OwnFolder(self.spark, storage.qualified(self.spark, path))
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
+    def overwrite_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others as they are.
+
+        Partitions that occur in ``covering`` are replaced even if no row falls in them.
+        """
         if storage.glob(self.spark, f"{self.path}/{LOAD}*"):
             raise ValueError(f"{self.path} is an append-only table")
+        old_files = set(self.read().inputFiles()) if covering is not None else set()
         self._write(self._balance(rows), self.path, "dynamic")
+        if old_files and (left_alone := old_files.intersection(self.read().inputFiles())):
+            self._empty_partitions([unquote(file) for file in left_alone], covering)
+
+    def _empty_partitions(self, files: list[str], covering: DataFrame) -> None:
+        folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "").alias("folder")
+        partitions = self.read_paths(files).select(*self.partition_by, folder).distinct()
+        covered = partitions.join(covering.select(*self.partition_by).distinct(), list(self.partition_by))
+        nothing = empty_frame(self.spark, self.columns).drop(*self.partition_by)
+        for partition in covered.collect():
+            nothing.write.format(self.format).mode("overwrite").save(unquote(partition.folder))
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""

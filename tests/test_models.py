@@ -87,7 +87,7 @@ def test_planted_topics_are_found_with_their_words_and_sentiment(spark):
         for n in range(12)
     ]
     posts = frame(spark, POSTS, [*rows, {**phone, "sentiment": "unknown"}])
-    placed = topics.assign_topics(posts, frame(spark, {"word": "string"}, [("zelphi",)]), topics=2)
+    placed = topics.assign_topics(posts, frame(spark, {"word": "string"}, [("zelphi",)]), max_topics=2)
     found = rows_of(topics.summarize_topics(placed), "avg_score", "posts", F.sort_array("leading_words"))
     assert found == [(None, 1, []), (-1.0, 12, sorted(themes["negative"])), (1.0, 12, sorted(themes["positive"]))]
 

@@ -131,6 +131,14 @@ def test_rebuilding_leaves_other_keywords_alone(spark, lake):
     assert dict(rows_of(trusted.read(), "query_hash", "like_count")) == {ONE: 5, TWO: 0}
 
 
+def test_a_keyword_with_no_valid_row_left_loses_its_trusted_rows(spark, lake):
+    landing, trusted = lake.landing("bluesky_posts"), lake.trusted("bluesky_posts")
+    trusted.overwrite_partitions(clean(captures(spark, {}, {"query_hash": TWO}), POSTS))
+    landing.append(captures(spark, {"text": None}))
+    rebuild_trusted(landing, trusted, POSTS)
+    assert values_of(trusted.read(), "query_hash") == [TWO]
+
+
 def test_a_merge_rewrites_only_its_keywords_and_only_once(spark, lake):
     trusted = lake.trusted("bluesky_posts")
     trusted.overwrite_partitions(clean(captures(spark, {"like_count": 2}, {"uri": "q"}, {"query_hash": TWO}), POSTS))
