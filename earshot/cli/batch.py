@@ -66,12 +66,13 @@ def _score(call: Call) -> None:
     warehouse.load_warehouse(snapshots, scored, call.lexicon(), call.run_time, call.args.rescore_all)
 
 
-@command("--lake --catalog", "--lexicon --format")
+@command("--lake --catalog", "--lexicon --run-time --format")
 def _backfill(call: Call) -> None:
     """Add the daily snapshots that the warehouse lacks, from the lake's landing zone."""
     lake = call.lake()
     landing = {name: lake.landing(name).read() for name in POST_TABLES}
-    warehouse.backfill_warehouse(landing, tracking_plan(call.catalog()), lake.warehouse, call.lexicon())
+    plan = tracking_plan(call.catalog())
+    warehouse.backfill_warehouse(landing, plan, lake.warehouse, call.lexicon(), until=call.run_time)
 
 
 @command("--data --lake --catalog")

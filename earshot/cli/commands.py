@@ -93,7 +93,7 @@ class Call:
         return ConsoleTopics() if self.args.sink == "console" else self._topics(self.args.sink)
 
     def run(self) -> StreamRun:
-        return StreamRun(self.args.checkpoint, self.args.interval, self.args.start)
+        return StreamRun(self.args.checkpoint, self.args.interval, getattr(self.args, "start", STARTS[0]))
 
     def deliver(self, result: DataFrame) -> None:
         if self.args.output:

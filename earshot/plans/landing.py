@@ -1,37 +1,29 @@
 """Landing: from the buffer to the append-only record of everything that was captured."""
 
 from collections.abc import Iterable
-from dataclasses import replace
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import Table, in_load
-
-LOADED_FILES = {"file": "string"}
+from earshot.sources.tables import FILES, Table, in_load
 
 
 def land(buffer: Table, landing: Table) -> list[str]:
     """Append the buffer files that have not landed yet, unchanged. Returns the files that are now safe to remove.
 
-    A load commits together with the names of the files it came from, so no stop can lose a file or load it twice.
-    Files that arrive meanwhile wait for the next load, and an empty or missing buffer changes nothing.
+    A load commits together with the names, sizes and times of the files it came from, so no stop can lose a file or
+    load it twice, and a name that is used again counts as a new file. Files that arrive meanwhile wait for the next
+    load, and an empty or missing buffer changes nothing.
     """
-    # Any schema will do for listing, and spares inferring one from files that have landed already.
-    waiting = replace(buffer, columns=buffer.columns or LOADED_FILES).read()
-    listed = [unquote(file) for file in waiting.inputFiles()]
-    new = listed
-    if listed and landing.loads():
-        unseen = _names(buffer.spark, listed).join(landing.manifests(LOADED_FILES), "file", "left_anti")
-        # No more than Spark's own index of the buffer, which is in this process already.
-        new = unseen.toArrow()["file"].to_pylist()
-    if new:
-        rows = waiting if buffer.columns and len(new) == len(listed) else buffer.read_paths(new)
+    landed = landing.manifests(FILES).select(*FILES, F.lit(True).alias("landed"))
+    # One row per buffer file: no more than the index that Spark itself keeps in this process to read them.
+    listed = buffer.files().join(landed, list(FILES), "left").toArrow()
+    new = listed.filter(listed["landed"].is_null()).select(list(FILES))
+    if paths := new["file"].to_pylist():
+        manifest = buffer.spark.createDataFrame(new).coalesce(1)
         # Loads are in large files by keyword already. Other writers' files may be tiny, and are merged on the way.
-        landing.append(rows, manifest=_names(buffer.spark, new).coalesce(1), balanced=all(map(in_load, new)))
-    return listed
+        landing.append(buffer.read_paths(paths), manifest=manifest, balanced=all(map(in_load, paths)))
+    return listed["file"].to_pylist()
 
 
 def drain(buffer: Table, landing: Table, own: Iterable[OwnFolder] = ()) -> list[str]:
@@ -43,7 +35,3 @@ def drain(buffer: Table, landing: Table, own: Iterable[OwnFolder] = ()) -> list[
     for folder in own:
         landed = folder.remove_files(landed)
     return landed
-
-
-def _names(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"file": files}))

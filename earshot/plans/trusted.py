@@ -18,10 +18,12 @@ APPLIED = "_APPLIED"
 def rebuild_trusted(
     landing: Table, trusted: Table, rule: CleaningRule, query_hashes: Sequence[str] | None = None
 ) -> None:
-    """Replace the trusted rows of the landed keywords, or of the given ones. Other keywords are left alone."""
+    """Replace the trusted rows of the landed keywords, or of the given ones. Other keywords are left alone.
+
+    So is a keyword without any valid row; as landing only grows, it cannot have had trusted rows either.
+    """
     finish_merges(trusted)
-    landed = _of_keywords(landing, query_hashes)
-    trusted.overwrite_partitions(clean(landed, rule), covering=landed)
+    trusted.overwrite_partitions(clean(_of_keywords(landing, query_hashes), rule))
 
 
 def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) -> DataFrame:

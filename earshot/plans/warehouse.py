@@ -84,11 +84,20 @@ def load_warehouse(
 
 @scratch.scope()
 def backfill_warehouse(
-    landing: Mapping[str, DataFrame], plan: DataFrame, warehouse: Table, lexicon: Lexicon, period: int = DAY
+    landing: Mapping[str, DataFrame],
+    plan: DataFrame,
+    warehouse: Table,
+    lexicon: Lexicon,
+    period: int = DAY,
+    until: datetime | None = None,
 ) -> None:
-    """Append the missing snapshots of past runs, one run per ``period`` seconds, each as known at its time."""
-    wanted = plan.select(*PRODUCT).distinct().withColumn("run", F.explode(history.past_runs(landing, period)))
-    due = _not_in(warehouse, wanted.withColumn("extraction_id", F.timestamp_seconds("run")))
+    """Append the missing snapshots of past runs, one run per ``period`` seconds, each as known at its time.
+
+    While rows are still being collected, stop at ``until``, or the current period would be stored unfinished for good.
+    """
+    runs = plan.select(*PRODUCT).distinct().withColumn("run", F.explode(history.past_runs(landing, period)))
+    wanted = runs.withColumn("extraction_id", F.timestamp_seconds("run"))
+    due = _not_in(warehouse, wanted.where(F.col("extraction_id") <= instant(until)) if until else wanted)
     if due.isEmpty():
         return
     due_runs = broadcast_if_small(due.groupBy(*PRODUCT).agg(F.sort_array(F.collect_list("run")).alias("runs")))

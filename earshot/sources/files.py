@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from earshot.session import is_local
 from earshot.sources import storage
 from earshot.sources.scratch import materialize
 from earshot.sources.storage import OwnFolder
@@ -110,7 +111,10 @@ def spread(files: DataFrame, *keys: str) -> DataFrame:
     They are dealt by ``path``, or by other keys, so a stage that is run again sends each file to the same task.
     """
     spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may still grow, and loses less work with shorter tasks.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return files.repartition(tasks, *(keys or ["path"]))
 
 

@@ -10,8 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import groupby
 from operator import and_
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ LOAD = "load="
 COMMITTED = "_COMMITTED"
 MANIFEST = "_manifest"
 
+FILES = {"file": "string", "size_bytes": "bigint", "last_modified": "timestamp"}
+
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -65,7 +67,7 @@ class Table:
             return self.read_paths([])
         if not storage.glob(self.spark, f"{self.path}/{LOAD}*"):
             return self._scan([self.path], nested=False)
-        return self.read_paths([*map(self.load_path, self.loads()), *self._foreign_paths()])
+        return self.read_paths(self._visible_paths())
 
     def read_partition(self, *values: str) -> DataFrame:
         """The rows with the given partition values. Unlike a filter, this does not even list the other partitions."""
@@ -86,12 +88,19 @@ class Table:
         bare = sorted(set(self.loads()) - set(self._loads_with(MANIFEST)))
         return self.read_paths([*map(self.load_path, bare), *self._foreign_paths()])
 
+    def files(self) -> DataFrame:
+        """The ``FILES`` of the committed loads, and those of other writers at any depth. No content is read."""
+        paths = self._visible_paths()
+        if not paths:
+            return empty_frame(self.spark, FILES)
+        listing = self.spark.read.format("binaryFile").options(**{**self.read_options, "recursiveFileLookup": "true"})
+        return listing.load(_literal(paths)).select("path", "length", "modificationTime").toDF(*FILES)
+
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """Read some of the table's files or folders."""
-        # Spark cannot discover partitions over two folder depths in one scan.
-        loaded = [path for path in paths if in_load(path)]
-        foreign = [path for path in paths if not in_load(path)]
-        scans = [self._scan(group, nested=True) for group in (loaded, foreign) if group]
+        # In one scan over several layouts, Spark would fail or silently skip the files outside partition folders.
+        layouts = groupby(sorted(paths, key=_layout), _layout)
+        scans = [self._scan(_literal(alike), nested=True) for _, alike in layouts]
         if not scans:
             return empty_frame(self.spark, self.columns or {})
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
@@ -135,25 +144,13 @@ class Table:
         storage.touch(self.spark, f"{path}/{COMMITTED}")
         return OwnFolder(self.spark, storage.qualified(self.spark, path))
 
-    def overwrite_partitions(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others as they are.
-
-        Partitions that occur in ``covering`` are replaced even if no row falls in them.
-        """
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions")
         if storage.glob(self.spark, f"{self.path}/{LOAD}*"):
             raise ValueError(f"{self.path} is an append-only table")
-        old_files = set(self.read().inputFiles()) if covering is not None else set()
         self._write(self._balance(rows), self.path, "dynamic")
-        if old_files and (left_alone := old_files.intersection(self.read().inputFiles())):
-            self._empty_partitions([unquote(file) for file in left_alone], covering)
-
-    def _empty_partitions(self, files: list[str], covering: DataFrame) -> None:
-        folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "").alias("folder")
-        partitions = self.read_paths(files).select(*self.partition_by, folder).distinct()
-        covered = partitions.join(covering.select(*self.partition_by).distinct(), list(self.partition_by))
-        nothing = empty_frame(self.spark, self.columns).drop(*self.partition_by)
-        for partition in covered.collect():
-            nothing.write.format(self.format).mode("overwrite").save(unquote(partition.folder))
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""
@@ -166,12 +163,17 @@ class Table:
     def _foreign_paths(self) -> list[str]:
         return [path for path in storage.glob(self.spark, f"{self.path}/[^_.]*") if not in_load(path)]
 
+    def _visible_paths(self) -> list[str]:
+        return [*map(self.load_path, self.loads()), *self._foreign_paths()]
+
     def _scan(self, paths: list[str], nested: bool) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**self.read_options)
         if nested:
             reader = reader.option("basePath", self.path)
         if self.columns:
-            return reader.schema(ddl(self.columns)).load(paths).selectExpr(*(f"`{name}`" for name in self.columns))
+            rows = reader.schema(ddl(self.columns)).load(paths).selectExpr(*(f"`{name}`" for name in self.columns))
+            # Partition values are never null, but Spark stores an empty one as if it were.
+            return rows.fillna("", list(self.partition_by)) if self.partition_by else rows
         # Partition values are text even here, or a keyword hash such as 00123456 would come back as a number.
         inferred = reader.load(paths).drop("load").schema
         fields = [StructField(f.name, StringType()) if f.name in self.partition_by else f for f in inferred]
@@ -182,3 +184,13 @@ class Table:
             rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
         writer = rows.write.format(self.format).options(partitionOverwriteMode=overwrite_mode, **self.write_options)
         writer.mode("overwrite").partitionBy(*self.partition_by).save(path)
+
+
+def _layout(path: str) -> str:
+    """A path up to its last partition folder, without the partition values."""
+    return re.sub("=[^/]*", "=", path).rpartition("=")[0]
+
+
+def _literal(paths: Iterable[str]) -> list[str]:
+    """Escape what Spark's readers would take for a pattern."""
+    return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]

@@ -4,10 +4,10 @@ import pytest
 
 from earshot import cli
 from earshot.plans.lake import Lake
-from earshot.queries import streams_sql, zones_sql
+from earshot.queries import ingestion_sql, streams_sql, zones_sql
 from earshot.queries.registry import all_queries
 from earshot.streaming.topics import FileTopics
-from tests.support import assert_same_rows, at, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -56,10 +56,16 @@ def test_the_batch_commands_build_a_lake_that_the_dashboard_reads(spark, earshot
     assert all(any(tmp_path.glob(files)) for files in ("documents/videos/*/*", "documents/comments/*/*", "csv/*.csv"))
 
 
-def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, tmp_path):
-    earshot("batch --lake {work} {catalog} --data {data} --lookback @daily --run-time 2025-03-14")
+def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, odd_dir, tmp_path):
+    earshot("batch --lake {work} {catalog} --data {data} --lookback @weekly --run-time 2025-03-17")
+    expected = run_sql(
+        odd_dir,
+        f"""SELECT item->>'uri' AS uri, fetched_at FROM {ingestion_sql.items("bluesky_search", "posts")}
+            WHERE fetched_at >= '2025-03-10 00:00:00Z' AND fetched_at < '2025-03-17 00:00:00Z'""",
+    )
     landed = Lake(spark, str(tmp_path)).landing("bluesky_posts").read()
-    assert set(rows_of(landed, "fetched_at")) == {(at("2025-03-13T23:59:59.999999"),)}
+    assert expected.num_rows > 0
+    assert_same_rows(landed.select("uri", "fetched_at"), expected)
 
 
 def test_a_faulty_catalog_fails_its_check(earshot, capsys):
@@ -79,7 +85,7 @@ def test_landing_names_the_files_that_their_owner_may_remove(spark, earshot, tmp
     file.parent.mkdir()
     file.write_text('{"uri": "p", "query_hash": "00123456"}\n')
     earshot("land --buffer {work}/buffer --landing {work}/landing/twitter_posts --schema-of twitter_posts")
-    assert capsys.readouterr().out.strip() == file.as_uri() and file.exists()
+    assert capsys.readouterr().out.strip() == f"file:{file}" and file.exists()
     landed = Lake(spark, str(tmp_path)).landing("twitter_posts").read()
     assert rows_of(landed, "uri", "query_hash") == [("p", "00123456")]
 

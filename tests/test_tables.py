@@ -26,7 +26,7 @@ def test_a_missing_table_reads_as_empty_with_its_schema(table):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_appends_add_up_and_partition_values_stay_text(spark, table, file_format):
     table = replace(table, format=file_format)
-    rows = [("00123456", 1), ("1e5", None), ("a/b=c%20 é*", 3)]
+    rows = [("", 0), ("00123456", 1), ("1e5", None), ("a/b=c%20 é*", 3)]
     table.append(frame(spark, COLUMNS, rows))
     table.append(frame(spark, COLUMNS, rows[:1]))
     assert rows_of(table.read()) == [rows[0], *rows]
@@ -60,7 +60,9 @@ def test_other_writers_files_and_a_predecessor_are_read_along(spark, table, tmp_
     assert rows_of(table.read()) == [("new", 3), ("old", 2), ("plain", 1)]
 
 
-def test_an_append_only_table_cannot_be_overwritten(spark, table):
+def test_only_partitions_of_plain_tables_can_be_overwritten(spark, table):
+    with pytest.raises(ValueError, match="no partitions"):
+        replace(table, partition_by=()).overwrite_partitions(frame(spark, COLUMNS, []))
     table.append(frame(spark, COLUMNS, [("a", 1)]))
     with pytest.raises(ValueError, match="append-only"):
         table.overwrite_partitions(frame(spark, COLUMNS, [("a", 2)]))

@@ -59,13 +59,25 @@ def test_draining_removes_only_own_files_that_were_loaded(spark, lake, monkeypat
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "append", append_as_a_file_arrives)
-        assert drain(buffer, landing, [own]) == [f"file://{foreign}"]
+        assert drain(buffer, landing, [own]) == [f"file:{foreign}"]
     assert files_in(buffer, "[!.]*.json*") == {foreign, late}
     drain(buffer, landing)
     drain(buffer, landing)
     assert rows_of(landing.read(), "uri", "query_hash") == [("foreign", TWO), ("late", ONE), ("own", ONE)]
 
 
+def test_files_land_from_any_layout_and_a_name_may_be_used_again(spark, lake):
+    buffer, landing = lake.buffer("bluesky_posts"), lake.landing("bluesky_posts")
+    names = ["flat.jsonl", "odd [1]{a,b}*%20.json", "query_hash=1/a.jsonl", "x/query_hash=1/a.json", "y/a.json"]
+    for name in names:
+        Path(buffer.path, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(buffer.path, name).write_text(json.dumps({"uri": name}))
+    assert len(land(buffer, landing)) == len(names)
+    Path(buffer.path, names[0]).write_text(json.dumps({"uri": "same name, other record"}))
+    land(buffer, landing)
+    assert values_of(landing.read(), "uri") == sorted([*names, "same name, other record"])
+
+
 def test_a_failed_append_leaves_the_buffer_full(spark, lake, stop_at):
     buffer, landing = lake.buffer("bluesky_posts"), lake.landing("bluesky_posts")
     own = buffer.append(captures(spark, {}, {}))
@@ -131,14 +143,6 @@ def test_rebuilding_leaves_other_keywords_alone(spark, lake):
     assert dict(rows_of(trusted.read(), "query_hash", "like_count")) == {ONE: 5, TWO: 0}
 
 
-def test_a_keyword_with_no_valid_row_left_loses_its_trusted_rows(spark, lake):
-    landing, trusted = lake.landing("bluesky_posts"), lake.trusted("bluesky_posts")
-    trusted.overwrite_partitions(clean(captures(spark, {}, {"query_hash": TWO}), POSTS))
-    landing.append(captures(spark, {"text": None}))
-    rebuild_trusted(landing, trusted, POSTS)
-    assert values_of(trusted.read(), "query_hash") == [TWO]
-
-
 def test_a_merge_rewrites_only_its_keywords_and_only_once(spark, lake):
     trusted = lake.trusted("bluesky_posts")
     trusted.overwrite_partitions(clean(captures(spark, {"like_count": 2}, {"uri": "q"}, {"query_hash": TWO}), POSTS))
@@ -222,6 +226,8 @@ def test_a_backfill_adds_only_missing_runs_and_never_changes_the_past(spark, lak
     new_like = {"post_uri": "p", "actor_did": "c", "fetched_at": at("2025-03-05T23:59:59")}
     like = captures(spark, new_like, table="bluesky_likes")
     later = {**shared_post, "bluesky_likes": shared_post["bluesky_likes"].union(like)}
+    warehouse.backfill_warehouse(later, plan, lake.warehouse, lexicon, until=at("2025-03-05T23:59:59"))
+    assert lake.warehouse.read().count() == 1
     with stop_at("earshot.sources.storage.touch"):
         warehouse.backfill_warehouse(later, plan, lake.warehouse, lexicon)
     for _ in range(2):
