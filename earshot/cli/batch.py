@@ -16,7 +16,7 @@ from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.sources.jsonl import jsonl_table
 
 
-@command("--lake --catalog", "--lexicon --data --lookback --run-time --rescore-all --format")
+@command("--lake --catalog", "--lexicon --data --lookback --run-time --rescore-all --incremental --format")
 def _batch(call: Call) -> None:
     """Ingest any archived responses in --data, then land, clean, unify and score all products."""
     archived = None
@@ -25,7 +25,8 @@ def _batch(call: Call) -> None:
         if call.args.lookback:
             pages = pages.where(Lookback(call.args.lookback, call.run_time).condition("fetched_at"))
         archived = Responses(pages, call.data().read("caption_tracks"))
-    run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, call.args.rescore_all)
+    modes = {"rescore_all": call.args.rescore_all, "incremental": call.args.incremental}
+    run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, **modes)
 
 
 @command("--buffer --landing", "--schema-of --format")

@@ -32,6 +32,7 @@ OPTIONS = {
     "--exploitation": {"help": "the table of product snapshots"},
     "--first-date": {"type": date.fromisoformat},
     "--format": {"default": "parquet", "help": "the file format of the zone tables"},
+    "--incremental": {"action": "store_true", "help": "merge new loads instead of cleaning all of landing"},
     "--interval": {"help": "such as '10 seconds'; without it, the stream ends when it has caught up"},
     "--lake": {"help": "the lake's root folder"},
     "--landing": {"help": "a landing table"},

@@ -49,7 +49,8 @@ def compound_score(text: Column, lookup: Lookup) -> Column:
 
 
 def _in_capitals(text: Column) -> Column:
-    return (F.upper(text) == text) & (F.lower(text) != text)
+    # The first test settles nearly every text without converting its case, which is slow beyond ASCII.
+    return ~text.rlike("[a-z]") & (F.upper(text) == text) & (F.lower(text) != text)
 
 
 def _valence_sum(words: Column, shouted: Column, lookup: Lookup) -> Column:

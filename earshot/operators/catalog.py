@@ -116,20 +116,16 @@ def tracked_keywords(catalog: DataFrame) -> DataFrame:
     return listed_keywords(catalog).select("keyword").distinct()
 
 
-def tracked_listings(catalog: DataFrame, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
-    """Each row of :func:`listed_keywords` once per ``network`` that its own tier allows, with the ``schedule``."""
+def tracking_plan(catalog: DataFrame, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
+    """Which keywords and networks each product receives. A listing goes by its own tier; an unknown one allows none."""
     grants = [
         F.struct(F.lit(name).alias("tier"), F.lit(network).alias("network"), F.lit(tier.schedule).alias("schedule"))
         for name, tier in tiers.items()
         for network in tier.networks
     ]
-    granted = listed_keywords(catalog).select("*", F.inline(F.array(*grants)))
-    return granted.where(F.col("tier") == F.col("tracking_tier")).drop("tier")
-
-
-def tracking_plan(catalog: DataFrame, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
-    """Which keywords and networks each product receives. An unknown tier allows nothing."""
-    return tracked_listings(catalog, tiers).select(*PRODUCT, "keyword", "network", "query_hash", "schedule").distinct()
+    offered = listed_keywords(catalog).select("*", F.inline(F.array(*grants)))
+    granted = offered.where(F.col("tier") == F.col("tracking_tier"))
+    return granted.select(*PRODUCT, "keyword", "network", "query_hash", "schedule").distinct()
 
 
 def stream_routes(catalog: DataFrame, routes: Mapping[str, Route] = ROUTES) -> DataFrame:

@@ -16,12 +16,21 @@ def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Ta
     return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
 
 
+def _as_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    table = fetch_if_small(rows, max_rows)
+    return None if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a dimension for a join: broadcast if its measured size allows, else fit for a skew-proof shuffle."""
-    table = fetch_if_small(rows, max_rows)
-    if table is None:
-        return _reshuffled(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    small = _as_broadcast(rows, max_rows)
+    return _reshuffled(rows) if small is None else small
+
+
+def narrow_if_few(tables: Sequence[DataFrame], keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
+    """Cut large tables down to some keys before they are shuffled, if the keys are few enough to broadcast."""
+    few = _as_broadcast(keys, max_keys)
+    return [table if few is None else table.join(few, keys.columns, "left_semi") for table in tables]
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

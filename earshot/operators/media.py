@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.files import base_name, extension, human_size, mime_type
 from earshot.functions.templates import render_template
 from earshot.functions.text import matches_whole
+from earshot.operators.catalog import listed_keywords, tracking_plan
 from earshot.operators.joins import broadcast_if_small, lookup_join
 from earshot.operators.ranking import keep_greatest, number_within
 from earshot.operators.unify import product_folder
@@ -66,11 +67,10 @@ def plan_copies(files: DataFrame, keep_levels: int) -> DataFrame:
     return lookup_join(copies, shared, ["target_path"]).fillna({"collides": False})
 
 
-def plan_publication(files: DataFrame, listings: DataFrame) -> DataFrame:
+def plan_publication(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decide which trusted file goes to which place in a product's folders.
 
-    ``listings`` are the catalog's tracked listings. If several keywords of a product offer the same name, the one that
-    the catalog lists last wins.
+    If several keywords of a product offer the same name, the one that the catalog lists last wins.
     """
     layout = r"\Atrusted/youtube-([^/]+)/([^/]+)/[^/]+\z"
     offered = files.select(
@@ -81,7 +81,9 @@ def plan_publication(files: DataFrame, listings: DataFrame) -> DataFrame:
     ).replace(KIND_FOLDERS, subset="folder")
 
     position = ("entry_no", "product_index", "keyword_index")
-    takers = listings.where(F.col("network") == "youtube").select(*PRODUCT, "query_hash", *position)
+    tracked = tracking_plan(catalog).where(F.col("network") == "youtube")
+    listings = listed_keywords(catalog).join(tracked, [*PRODUCT, "keyword"], "left_semi")
+    takers = listings.select(*PRODUCT, "query_hash", *position)
     target = F.concat_ws("/", product_folder(), "folder", F.lit("youtube"), base_name("source_path"))
     claims = offered.join(broadcast_if_small(takers), "query_hash").withColumn("target_path", target)
     winners = keep_greatest(claims, ["target_path"], [*position, *PRODUCT, "query_hash", "source_path", *_VERSION])

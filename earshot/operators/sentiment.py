@@ -1,7 +1,7 @@
 """Scoring the texts of a DataFrame against a lexicon table."""
 
 import json
-import zlib
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ class Lexicon:
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_TOKENS) -> None:
         self._effects = table.select("token", token_effect(F.col("kind"), F.col("valence")).alias("effect"))
-        small = fetch_if_small(self._effects, max_inline)
+        small = fetch_if_small(self._effects.withColumn("hash", F.hash("token")), max_inline)
         self._lookup = None if small is None else self._inline(small)
 
     def score(self, rows: DataFrame, texts: Sequence[ColumnOrName], output: str) -> DataFrame:
@@ -39,14 +39,16 @@ class Lexicon:
         return with_costly_column(prepared, output, scores).drop("_effects")
 
     def _inline(self, effects: pa.Table) -> Lookup:
-        # Spark searches a map from end to end, so the tokens are spread over many tiny maps by checksum.
-        buckets = [{} for _ in range(effects.num_rows // 4 + 1)]
+        # Spark searches a map from end to end, so the tokens are spread over many tiny maps by their hash.
+        mask = 2 ** effects.num_rows.bit_length() - 1
+        buckets = defaultdict(dict)
         for entry in effects.to_pylist():
             effect = {name: value for name, value in entry["effect"].items() if value is not None}
-            buckets[zlib.crc32(entry["token"].encode()) % len(buckets)][entry["token"]] = effect
+            buckets[entry["hash"] & mask][entry["token"]] = effect
         effect_type = self._effects.schema["effect"].dataType.simpleString()
-        constant = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {effect_type}>>")
-        return lambda word: F.get(constant, (F.crc32(word.cast("binary")) % len(buckets)).cast("int"))[word]
+        spelled = json.dumps([buckets.get(number) for number in range(mask + 1)])
+        constant = F.from_json(F.lit(spelled), f"array<map<string, {effect_type}>>")
+        return lambda word: F.get(constant, F.hash(word).bitwiseAND(mask))[word]
 
     def _joined(self, rows: DataFrame, text: Column) -> tuple[DataFrame, Lookup]:
         keyed = rows.withColumn("_digest", F.sha2(text, 256))

@@ -58,19 +58,7 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     the way up never ends. Each pass lets an unresolved post jump to wherever its known ancestor has got, which doubles
     its reach, so a chain of n replies takes log2(n) passes. A pass that resolves nothing leaves only loops.
     """
-    archived = posts.select(F.col("uri").alias("parent_uri"), F.lit(True).alias("has_parent"))
-    has_parent = F.col("has_parent").isNotNull()
-    first_step = posts.select("uri", "parent_uri").join(archived, "parent_uri", "left")
-    progress = materialize(
-        first_step.select(
-            "uri",
-            F.when(has_parent, F.col("parent_uri")).otherwise(F.col("uri")).alias("root_uri"),
-            has_parent.cast("bigint").alias("depth"),
-            F.when(F.col("parent_uri").isNull(), "complete").when(~has_parent, "orphan").alias("status"),
-        ),
-        "roots",
-    )
-
+    progress = materialize(_first_step(posts), "roots")
     resolved, reachable = [], progress
     while True:
         resolved.append(progress.where(F.col("status").isNotNull()).select(*_WALK))
@@ -91,6 +79,21 @@ def thread_roots(posts: DataFrame) -> DataFrame:
     return everything.select("uri", "root_uri", "depth", "thread_size", "status")
 
 
+def _first_step(posts: DataFrame) -> DataFrame:
+    """Move each post to its parent if that is archived. The others are roots and have arrived."""
+    # Posts that are no replies stay out of the join, where their null keys would all meet in one task.
+    is_reply = F.col("parent_uri").isNotNull()
+    parents = posts.select(F.col("uri").alias("parent_uri"), F.col("uri").alias("parent"))
+    replies = posts.where(is_reply).select("uri", "parent_uri").join(parents, "parent_uri", "left")
+    everyone = replies.unionByName(posts.where(~is_reply).select("uri"), allowMissingColumns=True)
+    return everyone.select(
+        "uri",
+        F.coalesce("parent", "uri").alias("root_uri"),
+        F.col("parent").isNotNull().cast("bigint").alias("depth"),
+        F.when(~is_reply, "complete").when(F.col("parent").isNull(), "orphan").alias("status"),
+    )
+
+
 def _jump(pending: DataFrame, reachable: DataFrame) -> DataFrame:
     """Move each pending post on to where the ancestor that it has reached, ``via``, has got."""
     ancestors = reachable.select(F.col("uri").alias("root_uri"), F.struct(*_WALK).alias("via"))

@@ -12,7 +12,7 @@ from earshot.plans.ingest import Responses, ingest
 from earshot.plans.lake import Lake
 from earshot.plans.landing import drain
 from earshot.plans.parallel import for_each_table
-from earshot.plans.trusted import rebuild_trusted
+from earshot.plans.trusted import rebuild_trusted, update_trusted
 from earshot.plans.warehouse import append_snapshot, load_warehouse, run_name
 
 
@@ -23,18 +23,21 @@ def run_batch(
     run_time: datetime,
     archived: Responses | None = None,
     rescore_all: bool = False,
+    incremental: bool = False,
 ) -> None:
     """Ingest, land, clean, unify, score and publish. Without ``archived`` responses, it starts from the buffer.
 
     Every step recognizes its own earlier work for this ``run_time``, so a run that is stopped anywhere and started
-    again, or simply repeated, leaves the same rows.
+    again, or simply repeated, leaves the same rows. With ``incremental``, only new loads are cleaned and merged in,
+    which pays once landing holds many captures of each record.
     """
+    clean = update_trusted if incremental else rebuild_trusted
 
     def refresh(table: str) -> None:
         buffer, landing = lake.buffer(table), lake.landing(table)
         made = ingest(archived, table, buffer, run_name(run_time)) if archived else None
         drain(buffer, landing, [made] if made else [])
-        rebuild_trusted(landing, lake.trusted(table), RULES[table])
+        clean(landing, lake.trusted(table), RULES[table])
 
     for_each_table(lake.spark, RULES, refresh)
     trusted = {name: lake.trusted(name).read() for name in POST_TABLES}

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.catalog import tracked_listings
 from earshot.operators.media import latest_downloads, plan_copies, plan_publication, still_to_copy
 from earshot.operators.skew import is_single_wave
 from earshot.schemas import PRODUCT
@@ -77,7 +76,7 @@ def move_folder(
 def publish_media(catalog: DataFrame, lake_root: str, log: Table | None = None) -> DataFrame:
     """Copy the trusted media of each product's keywords to where its attachment paths point, and return the copies."""
     trusted = files.list_files(catalog.sparkSession, lake_root, f"trusted/{MEDIA_PREFIX}")
-    copies = _copy(plan_publication(trusted, tracked_listings(catalog)), lake_root, lake_root, log)
+    copies = _copy(plan_publication(trusted, catalog), lake_root, lake_root, log)
     return copies.select(F.col("target_path").alias("path"), *PRODUCT, "query_hash", "size_bytes", "sha256")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def rebuild_trusted(
     trusted.overwrite_partitions(clean(_of_keywords(landing, query_hashes), rule))
 
 
+def update_trusted(landing: Table, trusted: Table, rule: CleaningRule) -> None:
+    """Merge in just the landing loads that are new since the last update. The first update is a rebuild."""
+    seen = Table(trusted.spark, f"{trusted.path}.seen", {"landing_load": "string"})
+    new = sorted(set(landing.loads()) - {row.landing_load for row in seen.read().collect()})
+    if not seen.loads():
+        rebuild_trusted(landing, trusted, rule)
+    elif new:
+        merge_into_trusted(landing.read_loads(new), trusted, rule)
+    else:
+        return
+    # A stop before this line only means that the same loads are merged once more, which changes nothing.
+    seen.append(trusted.spark.createDataFrame(pa.table({"landing_load": pa.array(new, pa.string())})).coalesce(1))
+
+
 def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) -> DataFrame:
     """Merge newly landed rows into a trusted table. Returns the keys that changed, with their ``outcome``.
 

@@ -1,6 +1,6 @@
 """The results of the media queries, in DuckDB SQL."""
 
-from earshot.queries.catalog_sql import LISTED_KEYWORDS
+from earshot.queries.catalog_sql import LISTED_KEYWORDS, TRACKING_PLAN
 from earshot.queries.zones_sql import UNIFY_PRODUCT_POSTS
 
 _STORED = r"""(
@@ -31,7 +31,7 @@ PUBLISH_PRODUCT_MEDIA = f"""
                      base_name) AS path,
            company_id, product_id, query_hash, size_bytes, sha256
     FROM {_LANDED} JOIN ({LISTED_KEYWORDS}) USING (query_hash)
-    WHERE tracking_tier IN ('basic', 'standard', 'premium')
+    SEMI JOIN (FROM ({TRACKING_PLAN}) WHERE network = 'youtube') USING (company_id, product_id, keyword)
     QUALIFY row_number() OVER (PARTITION BY company_id, product_id, kind, base_name
                                ORDER BY entry_no DESC, product_index DESC, keyword_index DESC) = 1"""
 

@@ -1,4 +1,4 @@
-"""Queries that run a live job over the archived messages until it has caught up, and return what it produced."""
+"""Queries on the archived messages. Most run a live job until it has caught up, and return what it produced."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,6 +147,12 @@ def stream_engagement_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.read()
 
 
+def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each keyword topic are rejected, and how many products receive the others."""
+    inputs = Inputs(spark, data_dir)
+    return normalize.audit_messages(inputs.read("topic_records"), inputs.catalog())
+
+
 def cumulative_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of messages per second, for the last 2,000 seconds that had any."""
     return activity.cumulative_events(Inputs(spark, data_dir).read("topic_records"))

@@ -115,6 +115,17 @@ STREAM_ENGAGEMENT_SPIKES = f"""
            h.likes + h.reposts >= greatest(10, 3 * previous_total) AS spike
     FROM hours h LEFT JOIN hours p ON p.post_uri = h.post_uri AND p.hour_start = h.hour_start - INTERVAL 1 HOUR"""
 
+MESSAGE_AUDIT = f"""
+    SELECT topic, if(is_post, 'bluesky-posts', 'youtube-videos') AS handler, count(*) AS messages,
+           count(*) - count({iso_time("sent_time")}) FILTER (filled) AS rejected,
+           (SELECT count(*) FROM ({STREAM_ROUTES}) WHERE in_topic = topic) AS products
+    FROM (SELECT topic, topic LIKE 'bluesky-%' AS is_post,
+                 if(is_post, event->>'$.commit.record.createdAt', event->>'publishedAt') AS sent_time,
+                 if(is_post, (event->>'did') <> '' AND (event->>'$.commit.record.text') <> '',
+                    (event->>'videoId') <> '') AS filled
+          FROM {_MESSAGES} WHERE is_post OR topic LIKE 'youtube-%')
+    GROUP BY topic, is_post"""
+
 CUMULATIVE_EVENTS = f"""
     SELECT tick, events, (sum(events) OVER (ORDER BY tick))::BIGINT AS cumulative_events
     FROM (SELECT date_trunc('second', {utc("msg_time")}) AS tick, count(*) AS events FROM topic_records GROUP BY ALL)

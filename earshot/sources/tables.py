@@ -5,6 +5,7 @@ folder of its own, ``load=<name>``, and counts only once its commit mark is ther
 says what it covers, which is how jobs remember their progress without a second store that could fall out of step.
 """
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,6 +23,8 @@ from earshot.schemas import Columns, ddl
 from earshot.sources import storage
 from earshot.sources.storage import OwnFolder
 
+log = logging.getLogger(__name__)
+
 LOAD = "load="
 COMMITTED = "_COMMITTED"
 MANIFEST = "_manifest"
@@ -114,9 +117,6 @@ class Table:
             raise ValueError(f"{name!r} cannot name a load")
         return f"{self.path}/{LOAD}{name}"
 
-    def has_load(self, name: str) -> bool:
-        return storage.exists(self.spark, f"{self.load_path(name)}/{COMMITTED}")
-
     def manifests(self, columns: Columns) -> DataFrame:
         """The manifest rows of all committed loads, each with the name of its ``load``."""
         listed = sorted(set(self.loads()) & set(self._loads_with(MANIFEST)))
@@ -135,13 +135,15 @@ class Table:
         is written. Pass ``balanced`` if the rows are grouped by partition already.
         """
         name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
-        if self.has_load(name):
-            return None
         path = self.load_path(name)
+        if storage.exists(self.spark, f"{path}/{COMMITTED}"):
+            log.info("Skipped %s, which is committed already", path)
+            return None
         self._write(rows if balanced else self._balance(rows), path, "static")
         if manifest is not None:
             manifest.write.parquet(f"{path}/{MANIFEST}/rows")
         storage.touch(self.spark, f"{path}/{COMMITTED}")
+        log.info("Committed %s", path)
         return OwnFolder(self.spark, storage.qualified(self.spark, path))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -151,6 +153,7 @@ class Table:
         if storage.glob(self.spark, f"{self.path}/{LOAD}*"):
             raise ValueError(f"{self.path} is an append-only table")
         self._write(self._balance(rows), self.path, "dynamic")
+        log.info("Replaced partitions of %s", self.path)
 
     def _balance(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""

@@ -50,6 +50,10 @@ Handler = Callable[[DataFrame], DataFrame]
 HANDLERS = {"bluesky-posts": clean_bluesky_events, "youtube-videos": clean_youtube_events}
 
 
+def _inbox(route: Route) -> Subscription:
+    return Subscription(pattern=template_pattern(route.in_topic))
+
+
 def product_events(
     source: Source,
     catalog: DataFrame,
@@ -64,7 +68,7 @@ def product_events(
     unknown = sorted(set(routes) - set(handlers))
     if unknown:
         raise ValueError(f"Unknown handlers {unknown}; choose from {sorted(handlers)}")
-    inboxes = {name: Subscription(pattern=template_pattern(route.in_topic)) for name, route in routes.items()}
+    inboxes = {name: _inbox(route) for name, route in routes.items()}
     messages = source.subscribe(Subscription(pattern="|".join(inbox.pattern for inbox in inboxes.values())), run)
     events = union_all(
         handlers[name](messages.where(inbox.condition())).select(
@@ -93,3 +97,17 @@ def normalize_products(
     """Merge the keyword topics into a topic per product. A post with two of a product's keywords arrives twice."""
     events = product_events(source, catalog, run, routes, handlers)
     return publish(to_messages(events, "out_topic", normalized_event()), sink, run)
+
+
+def audit_messages(messages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per keyword topic: its archived messages, how many its handler rejects, and how many products get the rest."""
+    tallies = []
+    for name, route in ROUTES.items():
+        received = messages.where(_inbox(route).condition()).withColumn("handler", F.lit(name))
+        for rows, accepted in ((received, False), (HANDLERS[name](received), True)):
+            tallies.append(rows.select("topic", "handler", F.lit(accepted).alias("accepted")))
+    received, accepted = F.count_if(~F.col("accepted")), F.count_if("accepted")
+    topics = union_all(tallies).groupBy("topic", "handler")
+    counts = topics.agg(received.alias("messages"), (received - accepted).alias("rejected"))
+    takers = stream_routes(catalog).groupBy(F.col("in_topic").alias("topic")).agg(F.count("*").alias("products"))
+    return counts.join(takers, "topic", "left").fillna({"products": 0})

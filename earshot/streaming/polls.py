@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.functions.payloads import to_object
 from earshot.operators import responses
 from earshot.operators.frames import with_costly_column
+from earshot.operators.joins import narrow_if_few
 from earshot.operators.ranking import keep_greatest, with_previous
 from earshot.sources.tables import Table
 from earshot.streaming.live_tables import LiveTable
@@ -108,7 +109,8 @@ def capture_videos(
 
     def announce(found: DataFrame, batch_id: int) -> None:
         videos = found.select("query_hash", *origin, *responses.video_fields(F.col("item"), watch_url))
+        enriched = enrich_videos(videos, *narrow_if_few([stats(), tracks()], videos.select("video_id")))
         topic = F.concat(F.lit("youtube-"), "query_hash")
-        sink.send(to_messages(enrich_videos(videos, stats(), tracks()), topic, event, headers=origin), run, batch_id)
+        sink.send(to_messages(enriched, topic, event, headers=origin), run, batch_id)
 
     return _watch(pages, run, announce)

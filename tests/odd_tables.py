@@ -44,6 +44,7 @@ CATALOG = [
     (5, " ", None),
     (6, "ossiqen", [product(" ", ["nameless"]), product("Pell Lamp", None, None), product("pell lamp", [])]),
     (0, "Tarnwyck", []),
+    (7, "quorvane labs", [product("zelphi phone", ["zelphi"], "")]),
 ]
 
 LEXICON = [

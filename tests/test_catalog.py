@@ -28,6 +28,7 @@ def test_all_violations_are_reported_at_once(companies):
         (6, 1, "missing_keywords"),
         (6, 1, "missing_tier"),
         (6, 2, "duplicate_product"),
+        (7, 0, "unknown_tier"),
     ]
 
 
@@ -58,7 +59,7 @@ def test_exporting_an_export_changes_nothing(spark, companies, tmp_path):
     write_catalog(catalog.nest_catalog(catalog.flatten_catalog(companies)), str(first))
     write_catalog(catalog.nest_catalog(catalog.flatten_catalog(read_catalog(spark, str(first)))), str(second))
     assert first.read_bytes() == second.read_bytes()
-    assert [entry["entry_no"] for entry in json.loads(first.read_bytes())] == list(range(7))
+    assert [entry["entry_no"] for entry in json.loads(first.read_bytes())] == list(range(len(CATALOG)))
 
 
 def test_a_hand_written_file_is_numbered_by_position(spark, tmp_path):

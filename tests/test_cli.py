@@ -57,7 +57,7 @@ def test_the_batch_commands_build_a_lake_that_the_dashboard_reads(spark, earshot
 
 
 def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, odd_dir, tmp_path):
-    earshot("batch --lake {work} {catalog} --data {data} --lookback @weekly --run-time 2025-03-17")
+    earshot("batch --lake {work} {catalog} --data {data} --incremental --lookback @weekly --run-time 2025-03-17")
     expected = run_sql(
         odd_dir,
         f"""SELECT item->>'uri' AS uri, fetched_at FROM {ingestion_sql.items("bluesky_search", "posts")}
@@ -69,7 +69,7 @@ def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, odd_d
 
 
 def test_a_faulty_catalog_fails_its_check(earshot, capsys):
-    with pytest.raises(SystemExit, match="12 problems"):
+    with pytest.raises(SystemExit, match="13 problems"):
         earshot("check-catalog {catalog}")
     assert "unknown_tier" in capsys.readouterr().out
 

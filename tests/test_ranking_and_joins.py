@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import broadcast_if_small, lookup_join
+from earshot.operators.joins import broadcast_if_small, lookup_join, narrow_if_few
 from earshot.operators.ranking import keep_greatest, number_within, top_per_group, with_previous
 from earshot.operators.skew import SALT, HotKeys
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
@@ -56,6 +56,11 @@ def test_a_dimension_is_broadcast_only_within_its_bound(spark, skewed, configure
     assert_same_rows(small, large)
 
 
+def test_tables_are_narrowed_only_to_few_keys(spark, skewed):
+    [narrowed], [whole] = (narrow_if_few([skewed], spark.range(10), bound) for bound in (10, 9))
+    assert (narrowed.count(), whole.count()) == (10, 6000)
+
+
 def test_a_lookup_join_lets_spark_split_the_hot_key(skewed, configure):
     configure(
         {

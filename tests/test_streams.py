@@ -20,8 +20,7 @@ from earshot.streaming.topics import FileTopics, Subscription
 from tests.odd_tables import TABLES, keyword_hash, product
 from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, run_sql, values_of
 
-STREAMS = {name: query for name, query in all_queries().items() if query.__module__ == streams.__name__}
-del STREAMS["cumulative_events"]
+STREAMS = {name: query for name, query in vars(streams).items() if name.startswith("stream_") and name in all_queries()}
 
 
 def forget_last_commit(checkpoint: Path) -> None:

@@ -14,7 +14,7 @@ from earshot.plans import batch, warehouse
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import KEYWORD, Lake
 from earshot.plans.landing import drain, land
-from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
+from earshot.plans.trusted import merge_into_trusted, rebuild_trusted, update_trusted
 from earshot.queries import zones_sql
 from earshot.queries.inputs import RUN_TIME, WATCH_URL, Inputs
 from earshot.sources.jsonl import jsonl_table
@@ -154,6 +154,19 @@ def test_a_merge_rewrites_only_its_keywords_and_only_once(spark, lake):
     assert untouched < merged == files_in(trusted, "*")
 
 
+def test_updates_read_each_load_once_and_equal_a_rebuild(spark, lake, odd_dir):
+    landing, trusted = lake.landing("bluesky_posts"), lake.trusted("bluesky_posts")
+    posts = Inputs(spark, odd_dir).read("bluesky_posts")
+    update_trusted(landing, trusted, POSTS)
+    for wave in range(2):
+        landing.append(posts.where(F.pmod(F.hash("fetched_at"), F.lit(2)) == wave))
+        update_trusted(landing, trusted, POSTS)
+        for file in files_in(landing, "*.parquet"):
+            file.write_text("deliberately corrupted for the test")
+    update_trusted(landing, trusted, POSTS)
+    assert_same_rows(trusted.read(), clean(posts, POSTS))
+
+
 def test_a_merge_that_stops_with_a_partition_gone_loses_no_row(spark, lake, monkeypatch):
     trusted = lake.trusted("bluesky_posts")
     trusted.overwrite_partitions(clean(captures(spark, {"uri": "stored"}), POSTS))
