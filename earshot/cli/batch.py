@@ -33,9 +33,8 @@ def _batch(call: Call) -> None:
 def _land(call: Call) -> None:
     """Append a buffer's new files to a landing table, and print the files that may now be removed."""
     columns = schemas.LANDING.get(call.args.schema_of)
-    partition_by = KEYWORD if columns else ()
     buffer = jsonl_table(call.spark, call.args.buffer, columns, KEYWORD)
-    print(*land(buffer, call.table(call.args.landing, columns, partition_by)), sep="\n")
+    print(*land(buffer, call.table(call.args.landing, columns)), sep="\n")
 
 
 @command("--landing --trusted", "--query-hashes --format", table=list(RULES))

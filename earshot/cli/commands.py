@@ -30,16 +30,16 @@ OPTIONS = {
     "--contract": {"help": "a governance contract in YAML"},
     "--data": {"help": "a folder of collected tables, each named <table>.parquet"},
     "--exploitation": {"help": "the table of product snapshots"},
-    "--first-date": {"type": date.fromisoformat},
+    "--first-date": {"type": date.fromisoformat, "help": "the first load date to show"},
     "--format": {"default": "parquet", "help": "the file format of the zone tables"},
     "--incremental": {"action": "store_true", "help": "merge new loads instead of cleaning all of landing"},
     "--interval": {"help": "such as '10 seconds'; without it, the stream ends when it has caught up"},
     "--lake": {"help": "the lake's root folder"},
     "--landing": {"help": "a landing table"},
-    "--last-date": {"type": date.fromisoformat},
+    "--last-date": {"type": date.fromisoformat, "help": "the last load date to show"},
     "--lexicon": {"help": "a Parquet table or a .txt word list; without it, a small English one is used"},
     "--lookback": {"choices": list(LOOKBACK_HOURS), "help": "only the responses fetched in this span before the run"},
-    "--networks": {"nargs": "+", "choices": NETWORKS, "default": NETWORKS},
+    "--networks": {"nargs": "+", "choices": NETWORKS, "default": NETWORKS, "help": "all if not given"},
     "--output": {"help": "a folder for the result"},
     "--prefix": {"default": "", "help": "only files whose path starts with this"},
     "--product": {"help": "a product's id"},
@@ -78,11 +78,11 @@ class Call:
     def lake(self) -> Lake:
         return Lake(self.spark, self.args.lake, self.args.format)
 
-    def table(self, path: str, columns: schemas.Columns | None, partition_by: tuple[str, ...]) -> Table:
+    def table(self, path: str, columns: schemas.Columns | None, partition_by: tuple[str, ...] = ()) -> Table:
         return Table(self.spark, path, columns, partition_by, self.args.format)
 
     def landing(self) -> Table:
-        return self.table(self.args.landing, schemas.LANDING[self.args.table], KEYWORD)
+        return self.table(self.args.landing, schemas.LANDING[self.args.table])
 
     def trusted(self) -> Table:
         return self.table(self.args.trusted, RULES[self.args.table].trusted_columns, KEYWORD)

@@ -68,7 +68,8 @@ def _inventory(call: Call) -> None:
 @command("--lake", "--prefix --output")
 def _browse(call: Call) -> None:
     """List the sub-folders and files directly under a folder of the lake, given with its final slash."""
-    call.deliver(folder_listing(list_files(call.spark, call.args.lake, call.args.prefix), call.args.prefix))
+    children = list_files(call.spark, call.args.lake, call.args.prefix, recursive=False, with_folders=True)
+    call.deliver(folder_listing(children, call.args.prefix).orderBy("place"))
 
 
 @command("--lake --target", "--format")
@@ -89,4 +90,4 @@ def _export_csv(call: Call) -> None:
 def _conform(call: Call) -> None:
     """Shape the table in --source to a governance contract."""
     contract = Contract.from_yaml(Path(call.args.contract).read_text())
-    call.deliver(conform_to_contract(call.table(call.args.source, None, ()).read(), contract))
+    call.deliver(conform_to_contract(call.table(call.args.source, None).read(), contract))

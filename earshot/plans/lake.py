@@ -1,7 +1,7 @@
 """The layout of the lake.
 
-Keywords and products are partitions of shared tables rather than tables of their own, so one job serves all of them,
-and a reader of one product still touches only that product's files.
+Keywords and products share tables rather than having their own, so one job serves all of them. Thanks to partitions,
+a reader of one product still touches only that product's files.
 """
 
 from dataclasses import dataclass
@@ -42,9 +42,12 @@ class Lake:
         return jsonl_table(self.spark, path, LANDING[name], KEYWORD, self.buffer_file_bytes, RECORD_BYTES[name])
 
     def landing(self, name: str) -> Table:
-        """Every capture ever made, unchanged."""
+        """Every capture ever made, unchanged.
+
+        It is read whole, so it has no partitions: a folder per keyword in every load would be millions of tiny files.
+        """
         path, predecessor = f"{self.root}/landing/{name}", self.earlier.landing(name) if self.earlier else None
-        return Table(self.spark, path, LANDING[name], KEYWORD, self.format, predecessor=predecessor)
+        return Table(self.spark, path, LANDING[name], format=self.format, predecessor=predecessor)
 
     def trusted(self, name: str) -> Table:
         """One typed row per keyword and record."""

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import functions as F
 
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import FILES, Table, in_load
+from earshot.sources.tables import FILES, Table
 
 
 def land(buffer: Table, landing: Table) -> list[str]:
@@ -20,9 +20,7 @@ def land(buffer: Table, landing: Table) -> list[str]:
     listed = buffer.files().join(landed, list(FILES), "left").toArrow()
     new = listed.filter(listed["landed"].is_null()).select(list(FILES))
     if paths := new["file"].to_pylist():
-        manifest = buffer.spark.createDataFrame(new).coalesce(1)
-        # Loads are in large files by keyword already. Other writers' files may be tiny, and are merged on the way.
-        landing.append(buffer.read_paths(paths), manifest=manifest, balanced=all(map(in_load, paths)))
+        landing.append(buffer.read_paths(paths), manifest=buffer.spark.createDataFrame(new).coalesce(1))
     return listed["file"].to_pylist()
 
 

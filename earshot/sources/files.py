@@ -118,11 +118,14 @@ def spread(files: DataFrame, *keys: str) -> DataFrame:
     return files.repartition(tasks, *(keys or ["path"]))
 
 
-def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool = True) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, prefix: str = "", recursive: bool = True, with_folders: bool = False
+) -> DataFrame:
     """The ``path``, ``size_bytes`` and ``last_modified`` of the files whose path starts with a prefix.
 
     The top two levels of folders are dealt out to the executors, which list what lies below. No content is read.
     The listing is taken now and stored, so it holds still while files come and go, and Spark knows how large it is.
+    ``with_folders`` adds the sub-folders of a listing that does not descend, with a final slash and no size.
     """
     root = storage.qualified(spark, root)
 
@@ -144,8 +147,10 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", recursive: bool
     if recursive:
         entries = open_folders(spread(open_folders(spread(entries), False)), True)
     modified = F.timestamp_micros(F.expr("modified_ns div 1000"))
-    found = entries.where(F.col("size_bytes").isNotNull()).select("path", "size_bytes", modified.alias("last_modified"))
-    return materialize(found, "listing")
+    is_file = F.col("size_bytes").isNotNull()
+    path = F.when(is_file, F.col("path")).otherwise(F.concat("path", F.lit("/")))
+    found = entries if with_folders and not recursive else entries.where(is_file)
+    return materialize(found.select(path.alias("path"), "size_bytes", modified.alias("last_modified")), "listing")
 
 
 def for_each_file(

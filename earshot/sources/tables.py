@@ -42,10 +42,6 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def in_load(path: str) -> bool:
-    return f"/{LOAD}" in path
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's place and layout. Without ``columns`` its schema is inferred from the files.
@@ -164,7 +160,8 @@ class Table:
         return [path.split("/")[-2].removeprefix(LOAD) for path in found]
 
     def _foreign_paths(self) -> list[str]:
-        return [path for path in storage.glob(self.spark, f"{self.path}/[^_.]*") if not in_load(path)]
+        children = storage.glob(self.spark, f"{self.path}/[^_.]*")
+        return [path for path in children if not path.rpartition("/")[2].startswith(LOAD)]
 
     def _visible_paths(self) -> list[str]:
         return [*map(self.load_path, self.loads()), *self._foreign_paths()]

@@ -64,6 +64,7 @@ def test_listing_finds_every_file_and_can_stay_at_one_level(spark, tmp_path):
     assert listed() == names
     assert listed("a") == names[:4]
     assert listed("a/", False) == names[:2]
+    assert listed("a/", False, True) == [*names[:2], "a/b/"]
     assert listed("absent/") == []
 
 
