@@ -8,27 +8,41 @@ from earshot.operators.search import Lookback
 from earshot.operators.unify import POST_TABLES
 from earshot.plans import warehouse
 from earshot.plans.batch import run_batch
-from earshot.plans.ingest import Responses
-from earshot.plans.lake import KEYWORD
+from earshot.plans.ingest import Responses, ingest
+from earshot.plans.lake import KEYWORD, Lake
 from earshot.plans.landing import land
 from earshot.plans.media import copy_folder, run_media
 from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.sources.jsonl import jsonl_table
+from earshot.sources.tables import discard
+
+
+def _archived(call: Call) -> Responses:
+    pages = call.data().read("api_pages")
+    if call.args.lookback:
+        pages = pages.where(Lookback(call.args.lookback, call.run_time).condition("fetched_at"))
+    return Responses(pages, call.data().read("caption_tracks"))
 
 
 @command("--lake --catalog", "--lexicon --data --lookback --run-time --rescore-all --incremental --format")
 def _batch(call: Call) -> None:
     """Ingest any archived responses in --data, then land, clean, unify and score all products."""
-    archived = None
-    if call.args.data:
-        pages = call.data().read("api_pages")
-        if call.args.lookback:
-            pages = pages.where(Lookback(call.args.lookback, call.run_time).condition("fetched_at"))
-        archived = Responses(pages, call.data().read("caption_tracks"))
+    archived = _archived(call) if call.args.data else None
     modes = {"rescore_all": call.args.rescore_all, "incremental": call.args.incremental}
     run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, **modes)
 
 
+@command("--data", "--lake --lookback --run-time", table=list(RULES))
+def _ingest(call: Call) -> None:
+    """Buffer one record type from archived responses. Without --lake, it is a dry run that discards the records."""
+    table = call.args.table
+    if call.args.lake:
+        buffer = Lake(call.spark, call.args.lake).buffer(table)
+        ingest(_archived(call), table, buffer, warehouse.run_name(call.run_time))
+    else:
+        discard(_archived(call).records(table))
+
+
 @command("--buffer --landing", "--schema-of --format")
 def _land(call: Call) -> None:
     """Append a buffer's new files to a landing table, and print the files that may now be removed."""

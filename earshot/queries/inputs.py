@@ -57,7 +57,10 @@ class Inputs(Dataset):
         return with_overall_sentiment(self.posts(), self.lexicon())
 
     def daily_history(self, by: Sequence[str] = (), counters: Sequence[str] = ()) -> DataFrame:
-        """What each past daily run saw of every product, condensed to the ``by`` columns, counters and a weight."""
+        """What each past daily run saw of every product, condensed to the ``by`` columns, counters and a weight.
+
+        Texts are carried only for ``sentiment``, and likes are recounted only if some value is asked for.
+        """
         landing = self.post_tables()
         if "sentiment" in by:
             spans = with_overall_sentiment(history.post_spans(landing, self.plan()), self.lexicon())

@@ -59,6 +59,8 @@ class LiveTable:
 
     def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         name = f"{batch_id:012d}-{kind}"
+        if max(self._log.loads(), default=name) > name:
+            raise ValueError(f"{self._log.path} is ahead of this stream; a new checkpoint needs a new table")
         folder = self._log.append(rows, name)
         if folder is None:
             # The stream's own state moves on only when its batch is computed.

@@ -74,7 +74,7 @@ def detect_new_videos(pages: DataFrame, output: Table, run: StreamRun) -> Stream
     """Append the ``NEW_VIDEOS`` of a stream of API pages, which arrive in the order in which they were fetched."""
 
     def store(found: DataFrame, batch_id: int) -> None:
-        output.append(found.withColumn("video_id", F.col("item.id.videoId")), run.batch_name(batch_id))
+        output.append(found.withColumn("video_id", F.col("item.id.videoId")), run.batch_name(output.spark, batch_id))
 
     return _watch(pages, run, store)
 

@@ -1,13 +1,13 @@
 """How a stream is run: where it keeps its progress, where it starts and how often it works."""
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.sources import scratch
+from earshot.sources import scratch, storage
 
 STARTS = ("earliest", "latest")
 
@@ -16,8 +16,7 @@ STARTS = ("earliest", "latest")
 class StreamRun:
     """Without an ``interval`` such as ``'10 seconds'``, the stream works off what has arrived and then ends.
 
-    ``start`` only matters the first time; after that the checkpoint knows where to go on. Outputs recognize a
-    replayed batch by its number, so starting over takes both a new checkpoint and a new output.
+    ``start`` only matters the first time; after that the checkpoint knows where to go on.
     """
 
     checkpoint: str
@@ -28,9 +27,13 @@ class StreamRun:
         if self.start not in STARTS:
             raise ValueError(f"Unknown start {self.start!r}; choose from {STARTS}")
 
-    def batch_name(self, batch_id: int) -> str:
-        """A name that is the same when a batch is replayed, and differs between streams."""
-        return f"{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:12]}-{batch_id:012d}"
+    def batch_name(self, spark: SparkSession, batch_id: int) -> str:
+        """A name that is the same when a batch is replayed, and differs between checkpoints."""
+        marks = f"{self.checkpoint}/identity"
+        if not storage.glob(spark, f"{marks}/*"):
+            storage.make_folder(spark, f"{marks}/{uuid4().hex}")
+        identity = storage.glob(spark, f"{marks}/*")[0].rpartition("/")[2]
+        return f"{identity}-{batch_id:012d}"
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

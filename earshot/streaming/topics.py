@@ -21,6 +21,9 @@ from earshot.streaming.runs import StreamRun
 # The headers by which a published message names the message it was made from.
 ORIGIN = {"origin_topic": "topic", "origin_partition": "msg_partition", "origin_offset": "msg_offset"}
 
+# A long backlog is worked off in batches of this size, so that a stop loses only one of them.
+BYTES_PER_BATCH = 1024**4
+
 _ANY_DEPTH = {"recursiveFileLookup": "true"}
 _ROW_BITS = 33
 
@@ -83,11 +86,11 @@ def publish(
     return run.each_batch(stream, send)
 
 
-def stream_files(spark: SparkSession, path: str, columns: Columns, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, columns: Columns, bytes_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving them, as a stream, oldest file first."""
     reader = spark.readStream.schema(ddl(columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if storage.is_file(spark, path):
         # The file source takes only folders and patterns.
         folder, name = storage.qualified(spark, path).rsplit("/", 1)
@@ -104,10 +107,10 @@ class FileTopics:
 
     spark: SparkSession
     path: str
-    files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def subscribe(self, subscription: Subscription, run: StreamRun) -> DataFrame:
-        messages = stream_files(self.spark, self.path, TOPIC_RECORDS, self.files_per_batch)
+        messages = stream_files(self.spark, self.path, TOPIC_RECORDS, self.bytes_per_batch)
         if run.start == "latest":
             named = messages.withColumn("file", F.col("_metadata.file_path"))
             messages = named.join(self._files_at_first_start(run), "file", "left_anti").drop("file")
@@ -115,7 +118,7 @@ class FileTopics:
 
     def send(self, messages: DataFrame, run: StreamRun, batch_id: int) -> None:
         """Write a batch under a name that readers ignore, then reveal it whole. A replayed batch is not sent again."""
-        name = run.batch_name(batch_id)
+        name = run.batch_name(self.spark, batch_id)
         if storage.exists(self.spark, f"{self.path}/{name}"):
             return
         row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)

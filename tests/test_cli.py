@@ -56,6 +56,15 @@ def test_the_batch_commands_build_a_lake_that_the_dashboard_reads(spark, earshot
     assert all(any(tmp_path.glob(files)) for files in ("documents/videos/*/*", "documents/comments/*/*", "csv/*.csv"))
 
 
+def test_a_dry_run_writes_nothing_and_a_run_is_ingested_once(spark, earshot, odd_dir, tmp_path):
+    earshot("ingest twitter_posts --data {data}")
+    for _ in range(2):
+        earshot("ingest twitter_posts --data {data} --lake {work} --run-time 2025-04-01")
+    expected = run_sql(odd_dir, ingestion_sql.INGEST_TWITTER_POSTS)
+    buffered = Lake(spark, str(tmp_path)).buffer("twitter_posts").read()
+    assert_same_rows(buffered.select(*expected.schema.names), expected)
+
+
 def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, odd_dir, tmp_path):
     earshot("batch --lake {work} {catalog} --data {data} --incremental --lookback @weekly --run-time 2025-03-17")
     expected = run_sql(

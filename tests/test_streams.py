@@ -116,6 +116,16 @@ def test_starting_from_the_latest_skips_only_what_was_there_at_first(spark, brok
     assert parsed == [(f"{topic}-parsed", text) for topic in "ab" for text in ("after", "later")]
 
 
+def test_a_backlog_goes_in_batches_and_a_replay_is_known_under_another_spelling(spark, broker, tmp_path):
+    source, sink = FileTopics(spark, broker.topics.path, bytes_per_batch=1), FileTopics(spark, str(tmp_path / "sink"))
+    for text in ("first", "second"):
+        broker.send(("a", event(text=text), "10:00:00"))
+    for checkpoint in (f"{tmp_path}/checkpoint", f"file://{tmp_path}/checkpoint/"):
+        firehose.parse_topics(source, sink, StreamRun(checkpoint), Subscription("a")).awaitTermination()
+        forget_last_commit(tmp_path / "checkpoint")
+    assert sink.read().count() == len(list((tmp_path / "sink").iterdir())) == 2
+
+
 def test_a_continuous_run_publishes_after_each_batch(spark, broker, tmp_path):
     counter = monitors.EventCounter(spark, str(tmp_path / "count"))
     query = counter.start(broker.topics, StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds"))
@@ -174,6 +184,8 @@ def test_a_live_table_stays_right_and_small_through_replays_and_compaction(spark
     assert rows_of(table.read()) == [(-1, -7), *((key, 0) for key in range(8))]
     assert rows_of(table.read(before=7)) == [(-1, -6), *((key, 0) for key in range(7))]
     assert len(list(tmp_path.iterdir())) == 2
+    with pytest.raises(ValueError, match="needs a new table"):
+        table.upsert(table.read(), 0)
 
 
 def test_faulty_settings_are_rejected_before_a_stream_starts(spark, broker, catalog, tmp_path):
