@@ -2,7 +2,6 @@
 
 from earshot import schemas
 from earshot.cli.commands import Call, command
-from earshot.operators.catalog import tracking_plan
 from earshot.operators.cleaning import RULES
 from earshot.operators.search import Lookback
 from earshot.operators.unify import POST_TABLES
@@ -24,12 +23,12 @@ def _archived(call: Call) -> Responses:
     return Responses(pages, call.data().read("caption_tracks"))
 
 
-@command("--lake --catalog", "--lexicon --data --lookback --run-time --rescore-all --incremental --format")
+@command("--lake --catalog", "--tiers --lexicon --data --lookback --run-time --rescore-all --incremental --format")
 def _batch(call: Call) -> None:
     """Ingest any archived responses in --data, then land, clean, unify and score all products."""
     archived = _archived(call) if call.args.data else None
     modes = {"rescore_all": call.args.rescore_all, "incremental": call.args.incremental}
-    run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, **modes)
+    run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, call.tiers(), **modes)
 
 
 @command("--data", "--lake --lookback --run-time", table=list(RULES))
@@ -63,13 +62,13 @@ def _merge(call: Call) -> None:
     merge_into_trusted(call.landing().read(), call.trusted(), RULES[call.args.table]).groupBy("outcome").count().show()
 
 
-@command("--lake --catalog", "--exploitation --run-time --networks --format")
+@command("--lake --catalog", "--tiers --exploitation --run-time --networks --format")
 def _unify(call: Call) -> None:
     """Append every product's snapshot of the lake's trusted posts."""
     lake = call.lake()
     output = call.table(call.args.exploitation or lake.exploitation.path, schemas.EXPLOITATION, schemas.PRODUCT)
     trusted = {name: lake.trusted(name).read() for name in POST_TABLES}
-    warehouse.append_snapshot(trusted, tracking_plan(call.catalog()), output, call.run_time, call.args.networks)
+    warehouse.append_snapshot(trusted, call.plan(), output, call.run_time, call.args.networks)
 
 
 @command("--exploitation --warehouse", "--lexicon --run-time --rescore-all --format")
@@ -80,19 +79,19 @@ def _score(call: Call) -> None:
     warehouse.load_warehouse(snapshots, scored, call.lexicon(), call.run_time, call.args.rescore_all)
 
 
-@command("--lake --catalog", "--lexicon --run-time --format")
+@command("--lake --catalog", "--tiers --lexicon --run-time --format")
 def _backfill(call: Call) -> None:
     """Add the daily snapshots that the warehouse lacks, from the lake's landing zone."""
     lake = call.lake()
     landing = {name: lake.landing(name).read() for name in POST_TABLES}
-    plan = tracking_plan(call.catalog())
-    warehouse.backfill_warehouse(landing, plan, lake.warehouse, call.lexicon(), until=call.run_time)
+    warehouse.backfill_warehouse(landing, call.plan(), lake.warehouse, call.lexicon(), until=call.run_time)
 
 
-@command("--data --lake --catalog")
+@command("--data --lake --catalog", "--tiers")
 def _media(call: Call) -> None:
     """Carry the downloads in --data through the lake to each product's folders."""
-    run_media(call.data().read("media_blobs"), call.catalog(), call.args.lake).groupBy("status").count().show()
+    report = run_media(call.data().read("media_blobs"), call.catalog(), call.args.lake, call.tiers())
+    report.groupBy("status").count().show()
 
 
 @command("--source --target", "--prefix --output")

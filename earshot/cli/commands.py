@@ -4,11 +4,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from pathlib import Path
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot import schemas
-from earshot.operators.catalog import NETWORKS
+from earshot.operators.catalog import NETWORKS, ROUTES, TIERS, Route, Tier, tracking_plan
 from earshot.operators.cleaning import RULES
 from earshot.operators.search import LOOKBACK_HOURS
 from earshot.operators.sentiment import Lexicon
@@ -45,17 +47,23 @@ OPTIONS = {
     "--product": {"help": "a product's id"},
     "--query-hashes": {"nargs": "+", "help": "only these keywords"},
     "--rescore-all": {"action": "store_true", "help": "score all snapshots again, not just the new ones"},
+    "--routes": {"help": "a YAML file with each handler's in_topic and out_topic, instead of the built-in ones"},
     "--run-time": {"type": datetime.fromisoformat, "help": "now if not given; repeat it to resume a stopped run"},
     "--schema-of": {"choices": list(RULES), "help": "the record type; without it, the schema is inferred"},
     "--sink": {"help": f"topics to publish to: a folder, {KAFKA}host:port or console"},
     "--source": {"help": f"where to read from: a folder or, for topics, {KAFKA}host:port"},
     "--start": {"choices": STARTS, "default": STARTS[0]},
     "--target": {"help": "a folder to write to"},
+    "--tiers": {"help": "a YAML file with each tier's schedule and networks, instead of the built-in ones"},
     "--trusted": {"help": "a trusted table"},
     "--warehouse": {"help": "the sentiment warehouse"},
 }
 
 
+def _settings(path: str, kind: type) -> dict:
+    return {name: kind(**fields) for name, fields in yaml.safe_load(Path(path).read_text()).items()}
+
+
 class Call:
     """A command's arguments, and the things that they name."""
 
@@ -68,6 +76,15 @@ class Call:
             return read_catalog(self.spark, self.args.catalog)
         return self.spark.read.schema(schemas.ddl(schemas.CATALOG)).parquet(self.args.catalog)
 
+    def tiers(self) -> Mapping[str, Tier]:
+        return _settings(self.args.tiers, Tier) if self.args.tiers else TIERS
+
+    def routes(self) -> Mapping[str, Route]:
+        return _settings(self.args.routes, Route) if self.args.routes else ROUTES
+
+    def plan(self) -> DataFrame:
+        return tracking_plan(self.catalog(), self.tiers())
+
     def lexicon(self) -> Lexicon:
         path = self.args.lexicon
         return Lexicon(read_lexicon(self.spark, path) if path else starter_lexicon(self.spark))

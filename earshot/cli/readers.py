@@ -35,10 +35,10 @@ def _query(call: Call) -> None:
     call.deliver(all_queries()[call.args.name](call.spark, call.args.data))
 
 
-@command("--catalog")
+@command("--catalog", "--tiers")
 def _check_catalog(call: Call) -> None:
     """Show the catalog's problems, and fail if it has any."""
-    problems = catalog_violations(call.catalog())
+    problems = catalog_violations(call.catalog(), call.tiers())
     if count := problems.count():
         problems.orderBy(*problems.columns).show(count, truncate=False)
         raise SystemExit(f"The catalog has {count} problems")

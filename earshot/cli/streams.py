@@ -6,6 +6,7 @@ from earshot import schemas
 from earshot.cli.commands import Call, command
 from earshot.operators.responses import latest_video_stats
 from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing
+from earshot.streaming.live_catalog import LiveCatalog
 from earshot.streaming.topics import stream_files
 
 
@@ -16,7 +17,7 @@ def stream(required: str, optional: str = "") -> Callable:
 @stream("--source --catalog --sink")
 def _capture_firehose(call: Call) -> None:
     """Forward the firehose's new posts to their keywords' topics."""
-    firehose.capture_firehose(call.source(), call.catalog(), call.sink(), call.run()).awaitTermination()
+    firehose.capture_firehose(call.source(), LiveCatalog(call.catalog), call.sink(), call.run()).awaitTermination()
 
 
 @command("--data --sink --checkpoint", "--interval")
@@ -38,10 +39,11 @@ def _parse_topics(call: Call) -> None:
     firehose.parse_topics(call.source(), call.sink(), call.run()).awaitTermination()
 
 
-@stream("--source --catalog --sink")
+@stream("--source --catalog --sink", "--routes")
 def _normalize_products(call: Call) -> None:
     """Merge keyword topics into a topic per product."""
-    normalize.normalize_products(call.source(), call.catalog(), call.sink(), call.run()).awaitTermination()
+    catalog = LiveCatalog(call.catalog)
+    normalize.normalize_products(call.source(), catalog, call.sink(), call.run(), call.routes()).awaitTermination()
 
 
 @stream("--source --sink", "--lexicon")
@@ -53,7 +55,8 @@ def _route_sentiment(call: Call) -> None:
 @stream("--source --catalog --sink", "--lexicon")
 def _live_sentiment(call: Call) -> None:
     """Run the whole live path, from the firehose to labelled product topics."""
-    routing.live_sentiment(call.source(), call.catalog(), call.lexicon(), call.sink(), call.run()).awaitTermination()
+    catalog = LiveCatalog(call.catalog)
+    routing.live_sentiment(call.source(), catalog, call.lexicon(), call.sink(), call.run()).awaitTermination()
 
 
 @stream("--source --output")
@@ -78,7 +81,7 @@ def _latest_videos(call: Call) -> None:
 def _sentiment_alerts(call: Call) -> None:
     """Keep each product's hourly sentiment, with alerts."""
     hours = alerts.SentimentAlerts(call.spark, call.args.output)
-    hours.start(call.source(), call.catalog(), call.lexicon(), call.run()).awaitTermination()
+    hours.start(call.source(), LiveCatalog(call.catalog), call.lexicon(), call.run()).awaitTermination()
 
 
 @stream("--source --output")

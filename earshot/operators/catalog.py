@@ -1,6 +1,6 @@
 """The tracking catalog: companies own products, and products have keywords and a tier."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +26,7 @@ class Tier:
     """How often a product's posts are collected, and from where."""
 
     schedule: str
-    networks: tuple[str, ...]
+    networks: Sequence[str]
 
     def __post_init__(self) -> None:
         check_networks(self.networks)

@@ -1,12 +1,14 @@
 """Where media files belong in the lake. These operators only look at paths; ``plans.media`` moves the bytes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.files import base_name, extension, human_size, mime_type
 from earshot.functions.templates import render_template
 from earshot.functions.text import matches_whole
-from earshot.operators.catalog import listed_keywords, tracking_plan
+from earshot.operators.catalog import TIERS, Tier, listed_keywords, tracking_plan
 from earshot.operators.joins import broadcast_if_small, lookup_join
 from earshot.operators.ranking import keep_greatest, number_within
 from earshot.operators.unify import product_folder
@@ -67,7 +69,7 @@ def plan_copies(files: DataFrame, keep_levels: int) -> DataFrame:
     return lookup_join(copies, shared, ["target_path"]).fillna({"collides": False})
 
 
-def plan_publication(files: DataFrame, catalog: DataFrame) -> DataFrame:
+def plan_publication(files: DataFrame, catalog: DataFrame, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
     """Decide which trusted file goes to which place in a product's folders.
 
     If several keywords of a product offer the same name, the one that the catalog lists last wins.
@@ -81,7 +83,7 @@ def plan_publication(files: DataFrame, catalog: DataFrame) -> DataFrame:
     ).replace(KIND_FOLDERS, subset="folder")
 
     position = ("entry_no", "product_index", "keyword_index")
-    tracked = tracking_plan(catalog).where(F.col("network") == "youtube")
+    tracked = tracking_plan(catalog, tiers).where(F.col("network") == "youtube")
     listings = listed_keywords(catalog).join(tracked, [*PRODUCT, "keyword"], "left_semi")
     takers = listings.select(*PRODUCT, "query_hash", *position)
     target = F.concat_ws("/", product_folder(), "folder", F.lit("youtube"), base_name("source_path"))

@@ -1,10 +1,11 @@
 """The scheduled run: from archived responses to the warehouse, for all products in one application."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.catalog import tracking_plan
+from earshot.operators.catalog import TIERS, Tier, tracking_plan
 from earshot.operators.cleaning import RULES
 from earshot.operators.sentiment import Lexicon
 from earshot.operators.unify import POST_TABLES
@@ -22,6 +23,7 @@ def run_batch(
     lexicon: Lexicon,
     run_time: datetime,
     archived: Responses | None = None,
+    tiers: Mapping[str, Tier] = TIERS,
     rescore_all: bool = False,
     incremental: bool = False,
 ) -> None:
@@ -41,5 +43,5 @@ def run_batch(
 
     for_each_table(lake.spark, RULES, refresh)
     trusted = {name: lake.trusted(name).read() for name in POST_TABLES}
-    append_snapshot(trusted, tracking_plan(catalog), lake.exploitation, run_time)
+    append_snapshot(trusted, tracking_plan(catalog, tiers), lake.exploitation, run_time)
     load_warehouse(lake.exploitation, lake.warehouse, lexicon, run_time, rescore_all)

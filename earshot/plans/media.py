@@ -1,8 +1,11 @@
 """The way of videos, thumbnails and audio through the lake: buffer, landing, trusted, and each product's folders."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.catalog import TIERS, Tier
 from earshot.operators.media import latest_downloads, plan_copies, plan_publication, still_to_copy
 from earshot.operators.skew import is_single_wave
 from earshot.schemas import PRODUCT
@@ -73,14 +76,16 @@ def move_folder(
     return report.replace("copied", "moved", "status")
 
 
-def publish_media(catalog: DataFrame, lake_root: str, log: Table | None = None) -> DataFrame:
+def publish_media(
+    catalog: DataFrame, lake_root: str, tiers: Mapping[str, Tier] = TIERS, log: Table | None = None
+) -> DataFrame:
     """Copy the trusted media of each product's keywords to where its attachment paths point, and return the copies."""
     trusted = files.list_files(catalog.sparkSession, lake_root, f"trusted/{MEDIA_PREFIX}")
-    copies = _copy(plan_publication(trusted, catalog), lake_root, lake_root, log)
+    copies = _copy(plan_publication(trusted, catalog, tiers), lake_root, lake_root, log)
     return copies.select(F.col("target_path").alias("path"), *PRODUCT, "query_hash", "size_bytes", "sha256")
 
 
-def run_media(downloads: DataFrame, catalog: DataFrame, lake_root: str) -> DataFrame:
+def run_media(downloads: DataFrame, catalog: DataFrame, lake_root: str, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
     """The scheduled run: carry downloads through all zones, copying on only what is new or changed.
 
     Returns the report of :func:`move_folder`, which names any downloads that were refused.
@@ -91,7 +96,7 @@ def run_media(downloads: DataFrame, catalog: DataFrame, lake_root: str) -> DataF
     store_downloads(downloads, staging.path)
     report = move_folder(spark, f"{staging.path}/buffer", f"{lake_root}/landing", staging)
     copy_folder(spark, f"{lake_root}/landing", f"{lake_root}/trusted", log=to_trusted)
-    publish_media(catalog, lake_root, to_products)
+    publish_media(catalog, lake_root, tiers, to_products)
     return report
 
 

@@ -14,8 +14,9 @@ from earshot.operators.frames import all_of
 from earshot.operators.sentiment import Lexicon, sentiment_labels
 from earshot.schemas import PRODUCT
 from earshot.streaming.firehose import FIREHOSE, LIKE, REPOST, creates, decode_events
+from earshot.streaming.live_catalog import Catalog
 from earshot.streaming.live_tables import LiveTable
-from earshot.streaming.normalize import product_events
+from earshot.streaming.normalize import keyword_events, product_router
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import Source
 
@@ -77,13 +78,15 @@ class SentimentAlerts:
         alert = (F.least(posts, old_posts) >= min_posts) & (swing >= posts * old_posts * min_change.numerator)
         self._hours = HourlyCounters(spark, path, PRODUCT, ("posts", "net"), {"alert": alert})
 
-    def start(self, source: Source, catalog: DataFrame, lexicon: Lexicon, run: StreamRun) -> StreamingQuery:
+    def start(self, source: Source, catalog: Catalog, lexicon: Lexicon, run: StreamRun) -> StreamingQuery:
+        to_products = product_router(catalog)
+
         def update(events: DataFrame, batch_id: int) -> None:
-            scored = sentiment_labels(events, {"label": "text"}, lexicon).withColumn("net", sentiment_score("label"))
-            self._hours.add(scored.where(F.col("net").isNotNull()).withColumn("posts", F.lit(1)), batch_id)
+            labelled = sentiment_labels(to_products(events), {"label": "text"}, lexicon)
+            counters = {"hour": period_start("msg_time", HOUR), "posts": F.lit(1), "net": sentiment_score("label")}
+            self._hours.add(labelled.withColumns(counters).dropna(subset="net"), batch_id)
 
-        events = product_events(source, catalog, run)
-        return run.each_batch(events.select(*PRODUCT, period_start("msg_time", HOUR).alias("hour"), "text"), update)
+        return run.each_batch(keyword_events(source, run).select("topic", "handler", "msg_time", "text"), update)
 
     def read(self) -> DataFrame:
         busy = self._hours.read().where(F.col("posts") > 0)

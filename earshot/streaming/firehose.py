@@ -8,6 +8,7 @@ from earshot.functions.payloads import parse_object, to_object
 from earshot.operators.catalog import tracked_keywords
 from earshot.operators.frames import with_costly_column
 from earshot.operators.keywords import KeywordIndex
+from earshot.streaming.live_catalog import Catalog, follow
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import ORIGIN, Sink, Source, Subscription, publish, to_messages
 
@@ -46,13 +47,13 @@ def new_posts(messages: DataFrame) -> DataFrame:
     return parse_posts(messages).where(creates(POST)).drop("event")
 
 
-def capture_firehose(source: Source, catalog: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
+def capture_firehose(source: Source, catalog: Catalog, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Forward each new post, unchanged, to the topic of every tracked keyword in it. The firehose is read only once."""
-    keywords = KeywordIndex(tracked_keywords(catalog))
+    keywords = follow(catalog, lambda current: KeywordIndex(tracked_keywords(current)))
 
     def forward(posts: DataFrame) -> DataFrame:
         topic = F.concat(F.lit("bluesky-"), "query_hash")
-        return to_messages(keywords.match(posts), topic, "msg_value", headers={**ORIGIN, "keyword": "keyword"})
+        return to_messages(keywords().match(posts), topic, "msg_value", headers={**ORIGIN, "keyword": "keyword"})
 
     posts = new_posts(source.subscribe(FIREHOSE, run)).select(*ORIGIN.values(), "msg_value", "text")
     return publish(posts, sink, run, forward)

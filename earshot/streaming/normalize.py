@@ -15,6 +15,7 @@ from earshot.operators.frames import union_all, with_costly_column
 from earshot.operators.joins import broadcast_if_small
 from earshot.schemas import PRODUCT
 from earshot.streaming.firehose import parse_posts
+from earshot.streaming.live_catalog import Catalog, follow
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import ORIGIN, Sink, Source, Subscription, publish, to_messages
 
@@ -54,30 +55,27 @@ def _inbox(route: Route) -> Subscription:
     return Subscription(pattern=template_pattern(route.in_topic))
 
 
-def product_events(
-    source: Source,
-    catalog: DataFrame,
-    run: StreamRun,
-    routes: Mapping[str, Route] = ROUTES,
-    handlers: Mapping[str, Handler] = HANDLERS,
+def keyword_events(
+    source: Source, run: StreamRun, routes: Mapping[str, Route] = ROUTES, handlers: Mapping[str, Handler] = HANDLERS
 ) -> DataFrame:
-    """A stream of the accepted messages of all keyword topics, once per product that has the keyword.
-
-    A message is decoded once and only then copied to its products. An unknown handler raises ``ValueError``.
-    """
+    """A stream of the accepted messages of all keyword topics. An unknown handler raises ``ValueError``."""
     unknown = sorted(set(routes) - set(handlers))
     if unknown:
         raise ValueError(f"Unknown handlers {unknown}; choose from {sorted(handlers)}")
     inboxes = {name: _inbox(route) for name, route in routes.items()}
     messages = source.subscribe(Subscription(pattern="|".join(inbox.pattern for inbox in inboxes.values())), run)
-    events = union_all(
+    return union_all(
         handlers[name](messages.where(inbox.condition())).select(
             *ORIGIN.values(), "msg_time", "uri", "text", "created_at", F.lit(name).alias("handler")
         )
         for name, inbox in inboxes.items()
     )
-    wiring = stream_routes(catalog, routes).withColumnRenamed("in_topic", "topic").drop("keyword", "route_id")
-    return events.join(broadcast_if_small(wiring), ["topic", "handler"])
+
+
+def product_router(catalog: Catalog, routes: Mapping[str, Route] = ROUTES) -> Callable[[DataFrame], DataFrame]:
+    """A step that copies each of the :func:`keyword_events` to the products that have its keyword."""
+    wiring = follow(catalog, lambda current: broadcast_if_small(stream_routes(current, routes)))
+    return lambda events: events.withColumn("in_topic", F.col("topic")).join(wiring(), ["in_topic", "handler"])
 
 
 def normalized_event() -> Column:
@@ -88,15 +86,15 @@ def normalized_event() -> Column:
 
 def normalize_products(
     source: Source,
-    catalog: DataFrame,
+    catalog: Catalog,
     sink: Sink,
     run: StreamRun,
     routes: Mapping[str, Route] = ROUTES,
     handlers: Mapping[str, Handler] = HANDLERS,
 ) -> StreamingQuery:
     """Merge the keyword topics into a topic per product. A post with two of a product's keywords arrives twice."""
-    events = product_events(source, catalog, run, routes, handlers)
-    return publish(to_messages(events, "out_topic", normalized_event()), sink, run)
+    events, to_products = keyword_events(source, run, routes, handlers), product_router(catalog, routes)
+    return publish(events, sink, run, lambda batch: to_messages(to_products(batch), "out_topic", normalized_event()))
 
 
 def audit_messages(messages: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from earshot.operators.keywords import KeywordIndex
 from earshot.operators.sentiment import Lexicon, sentiment_labels
 from earshot.schemas import PRODUCT
 from earshot.streaming.firehose import FIREHOSE, new_posts
+from earshot.streaming.live_catalog import Catalog, follow
 from earshot.streaming.normalize import EVENT_TYPE, NORMALIZED_EVENT, accept_events, normalized_event
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import ORIGIN, Sink, Source, Subscription, publish, to_messages
@@ -49,12 +50,17 @@ def route_sentiment(
     return publish(addressed_events(source.subscribe(subscription, run)), sink, run, label)
 
 
-def live_sentiment(source: Source, catalog: DataFrame, lexicon: Lexicon, sink: Sink, run: StreamRun) -> StreamingQuery:
+def _keyword_tables(catalog: DataFrame) -> tuple[KeywordIndex, DataFrame]:
+    products = listed_keywords(catalog).select(*PRODUCT, "keyword").distinct()
+    return KeywordIndex(tracked_keywords(catalog)), broadcast_if_small(products)
+
+
+def live_sentiment(source: Source, catalog: Catalog, lexicon: Lexicon, sink: Sink, run: StreamRun) -> StreamingQuery:
     """The whole live path in one stage, from the firehose to labelled product topics, with no topics in between."""
-    keywords = KeywordIndex(tracked_keywords(catalog))
-    products = broadcast_if_small(listed_keywords(catalog).select(*PRODUCT, "keyword").distinct())
+    keyword_tables = follow(catalog, _keyword_tables)
 
     def label(posts: DataFrame) -> DataFrame:
+        keywords, products = keyword_tables()
         labelled = sentiment_labels(keywords.match(posts), {"label": "text"}, lexicon)
         events = labelled.join(products, "keyword").withColumn("handler", F.lit("bluesky-posts"))
         return to_messages(events, _product_topic("product_id", F.lit(EVENT_TYPE)), normalized_event(), "label")

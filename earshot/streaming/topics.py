@@ -78,7 +78,10 @@ def to_messages(
 def publish(
     stream: DataFrame, sink: Sink, run: StreamRun, per_batch: Callable[[DataFrame], DataFrame] | None = None
 ) -> StreamingQuery:
-    """Send a stream's messages to their topics. ``per_batch`` is for last steps that may need a full batch plan."""
+    """Send a stream's messages to their topics.
+
+    ``per_batch`` is for last steps that follow a changing catalog, or that may need a full batch plan.
+    """
 
     def send(batch: DataFrame, batch_id: int) -> None:
         sink.send(per_batch(batch) if per_batch else batch, run, batch_id)

@@ -77,6 +77,15 @@ def test_a_lookback_ingests_only_the_responses_of_its_span(spark, earshot, odd_d
     assert_same_rows(landed.select("uri", "fetched_at"), expected)
 
 
+def test_tiers_and_routes_can_come_from_files(spark, earshot, tmp_path):
+    (tmp_path / "tiers.yaml").write_text('Premium: {schedule: "@daily", networks: [youtube]}')
+    (tmp_path / "routes.yaml").write_text('youtube-videos: {in_topic: "youtube-{query_hash}", out_topic: "videos"}')
+    earshot("media --data {data} --lake {work} {catalog} --tiers {work}/tiers.yaml")
+    assert [path.name for path in tmp_path.glob("exploitation/*/*")] == ["gilded"]
+    earshot("normalize-products {source} {catalog} --routes {work}/routes.yaml --sink {work}/out --checkpoint {work}/c")
+    assert set(rows_of(FileTopics(spark, f"{tmp_path}/out").read(), "topic")) == {("videos",)}
+
+
 def test_a_faulty_catalog_fails_its_check(earshot, capsys):
     with pytest.raises(SystemExit, match="13 problems"):
         earshot("check-catalog {catalog}")

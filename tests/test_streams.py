@@ -12,8 +12,10 @@ from earshot import schemas
 from earshot.operators.catalog import Route
 from earshot.queries import streams
 from earshot.queries.registry import all_queries, sql_statement
+from earshot.sources.catalog_file import read_catalog
 from earshot.sources.storage import OwnFolder
 from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing, topics
+from earshot.streaming.live_catalog import LiveCatalog
 from earshot.streaming.live_tables import LiveTable
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import FileTopics, Subscription
@@ -138,6 +140,24 @@ def test_a_continuous_run_publishes_after_each_batch(spark, broker, tmp_path):
         query.stop()
 
 
+def test_a_running_stream_follows_the_catalog_and_outlasts_a_broken_one(spark, broker, tmp_path):
+    file, sink = tmp_path / "catalog.json", FileTopics(spark, str(tmp_path / "sink"))
+    versions = [json.dumps([{"company_id": "acme", "products": [product("phone", [word])]}]) for word in ("old", "new")]
+    file.write_text(versions[0])
+    catalog = LiveCatalog(lambda: read_catalog(spark, str(file)), max_age=0)
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    query = firehose.capture_firehose(broker.topics, catalog, sink, run)
+    try:
+        for content in [*versions, "[half saved"]:
+            file.write_text(content)
+            broker.send(("firehose", event(text="old and new"), "10:00:00"))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    forwarded = rows_of(sink.read(), "headers.origin_offset", "headers.keyword")
+    assert forwarded == [("0", "old"), ("1", "new"), ("2", "new")]
+
+
 def test_a_late_earlier_copy_moves_a_like_to_its_true_hour(spark, broker, tmp_path):
     spikes, run = alerts.EngagementSpikes(spark, str(tmp_path / "hours")), StreamRun(str(tmp_path / "checkpoint"))
     likes = [event(firehose.LIKE, str(number), subject={"uri": "post"}) for number in range(10)]
