@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from earshot.operators.cleaning import CleaningRule, clean, merge_captures
 from earshot.operators.joins import fetch_if_small
+from earshot.schemas import Columns
 from earshot.sources import storage
 from earshot.sources.scratch import materialize
-from earshot.sources.tables import Table
+from earshot.sources.tables import COMMITTED, Table
 
 APPLIED = "_APPLIED"
 
@@ -29,7 +30,7 @@ def rebuild_trusted(
 
 def update_trusted(landing: Table, trusted: Table, rule: CleaningRule) -> None:
     """Merge in just the landing loads that are new since the last update. The first update is a rebuild."""
-    seen = Table(trusted.spark, f"{trusted.path}.seen", {"landing_load": "string"})
+    seen = _beside(trusted, "seen", {"landing_load": "string"})
     new = sorted(set(landing.loads()) - {row.landing_load for row in seen.read().collect()})
     if not seen.loads():
         rebuild_trusted(landing, trusted, rule)
@@ -58,6 +59,8 @@ def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) ->
     if changes.isEmpty():
         storage.touch(trusted.spark, f"{entry.path}/{APPLIED}")
     finish_merges(trusted)
+    # The commit mark goes first, so that a half-removed journal is never taken for one that is still to be applied.
+    entry.remove_files([f"{entry.path}/{COMMITTED}"])
     entry.remove()
     return changes
 
@@ -73,7 +76,11 @@ def finish_merges(trusted: Table) -> None:
 
 
 def _journal(trusted: Table) -> Table:
-    return Table(trusted.spark, f"{trusted.path}.journal", {**trusted.columns, "outcome": "string"})
+    return _beside(trusted, "journal", {**trusted.columns, "outcome": "string"})
+
+
+def _beside(trusted: Table, suffix: str, columns: Columns) -> Table:
+    return Table(trusted.spark, f"{trusted.path.rstrip('/')}.{suffix}", columns)
 
 
 def _of_keywords(table: Table, query_hashes: Sequence[str] | None) -> DataFrame:

@@ -14,13 +14,14 @@ from earshot.plans import batch, warehouse
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import KEYWORD, Lake
 from earshot.plans.landing import drain, land
-from earshot.plans.trusted import merge_into_trusted, rebuild_trusted, update_trusted
+from earshot.plans.trusted import APPLIED, finish_merges, merge_into_trusted, rebuild_trusted, update_trusted
 from earshot.queries import zones_sql
 from earshot.queries.inputs import RUN_TIME, WATCH_URL, Inputs
 from earshot.sources.jsonl import jsonl_table
+from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import Table
 from tests.odd_tables import keyword_hash, product
-from tests.support import Stop, assert_same_rows, at, frame, rows_of, run_sql, values_of
+from tests.support import Stop, assert_same_rows, at, frame, local_path, rows_of, run_sql, values_of
 
 POSTS = RULES["bluesky_posts"]
 ONE, TWO = keyword_hash("one"), keyword_hash("two")
@@ -183,6 +184,21 @@ def test_a_merge_that_stops_with_a_partition_gone_loses_no_row(spark, lake, monk
     assert values_of(trusted.read(), "uri") == ["new", "stored"]
 
 
+def test_a_journal_that_was_half_removed_is_never_applied_again(spark, lake, monkeypatch):
+    trusted = lake.trusted("bluesky_posts")
+
+    def stop_while_removing(folder):
+        (local_path(folder.path) / APPLIED).unlink()
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(OwnFolder, "remove", stop_while_removing)
+        merge_into_trusted(captures(spark, {}), trusted, POSTS)
+    merged = files_in(trusted, "*.parquet")
+    finish_merges(trusted)
+    assert merged and files_in(trusted, "*.parquet") == merged
+
+
 @pytest.fixture
 def shared_post(spark):
     """Landing tables with one Bluesky post that two keywords caught, its two likes, and a tweet of the same id."""
