@@ -105,7 +105,8 @@ def stream_files(spark: SparkSession, path: str, columns: Columns, bytes_per_bat
 class FileTopics:
     """Any number of topics in one folder, told apart by their ``topic`` column.
 
-    Several streams may publish to it while others read it. Each message is delivered exactly once.
+    Several streams may publish to it while others read it. Each message is delivered exactly once, provided that
+    the file system renames folders atomically, as HDFS does and S3 does not.
     """
 
     spark: SparkSession
