@@ -42,4 +42,5 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

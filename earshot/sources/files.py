@@ -47,9 +47,12 @@ class Folder:
             for offset in range(start, end, CHUNK_BYTES):
                 yield file.read_at(min(CHUNK_BYTES, end - offset), offset)
 
+    def open(self, path: str) -> io.BufferedReader:
+        return io.BufferedReader(self._filesystem.open_input_file(self._locate(path)), 64 * 1024)
+
     def lines(self, path: str, start: int, end: int) -> Iterator[bytes]:
         """The whole lines that begin in a range of a file's bytes."""
-        with io.BufferedReader(self._filesystem.open_input_file(self._locate(path)), 64 * 1024) as file:
+        with self.open(path) as file:
             position = start
             if start:
                 file.seek(start - 1)
