@@ -1,5 +1,7 @@
 """Text functions. White space and case follow Unicode; punctuation is ASCII's."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case the letters A to Z and no others."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def slugify(name: ColumnOrName) -> Column:
     """Turn a display name into an id: ``' Zelphi  Buds'`` becomes ``'zelphi_buds'``."""
     return F.lower(F.array_join(F.regexp_extract_all(name, F.lit(f"{_VISIBLE}+"), 0), "_"))
