@@ -1,5 +1,7 @@
 """Decoding and encoding of JSON bodies and messages."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,26 +10,36 @@ from earshot.functions.times import ISO_OUTPUT
 
 JSON_OUTPUT = {"ignoreNullFields": "false", **ISO_OUTPUT}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+    "timeZone": "UTC",
+}
+
+# A field name that no text can know.
+_MARK = f"mark_{secrets.token_hex(8)}"
 
 
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """Decode text that is exactly one JSON object into a struct of ``fields``; anything else gives null.
 
-    ``from_json`` alone keeps the start of a cut-off body and ignores whatever follows the closing brace. Parsing the
-    text as the only element of an array, followed by an end mark, exposes both. A field of an unexpected type is
-    reported as trouble too, so only those rows get a second, syntax-only look and keep their other fields.
+    ``from_json`` alone keeps the start of a cut-off body and ignores whatever follows the closing brace. So the text is
+    parsed as the first element of an array whose second and last must be an end mark. A text that closes the array
+    itself can neither supply the mark nor open the array again. A field of an unexpected type is reported as trouble
+    too, so only those rows get a second, syntax-only look and keep their other fields.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"ended":true}')),
-        f"items array<struct<{fields}>>, ended boolean, trouble string",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"{_MARK} array<struct<{fields}, {_MARK}: boolean>>, trouble string",
         _STRICT,
     )
     well_formed = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["ended"] & (F.size(parsed["items"]) == 1) & (parsed["trouble"].isNull() | well_formed)
-        return F.when(whole, parsed["items"][0])
+        items = parsed[_MARK]
+        whole = (F.size(items) == 2) & F.get(items, 1)[_MARK] & (parsed["trouble"].isNull() | well_formed)
+        return F.when(whole, items[0].dropFields(_MARK))
 
     return let(envelope, unwrap)
 

@@ -15,6 +15,9 @@ from earshot.functions.text import is_blank, tokens
 
 POSITIVE, NEUTRAL, NEGATIVE, UNKNOWN = "positive", "neutral", "negative", "unknown"
 
+# Stored labels are reused only under the same version, so raise it with any change to the rules or their weights.
+RULES_VERSION = 1
+
 # The weights of the rules.
 CAPITALS_BOOST = 0.733
 DEGREE_BOOST = 0.293

@@ -42,6 +42,11 @@ def query_hash(keyword: ColumnOrName) -> Column:
     return F.substring(F.sha2(keyword, 256), 1, 8)
 
 
+def short_digest(*texts: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for a row of texts. Null and empty texts differ."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.array(*texts)), 256), 1, 32))
+
+
 def tokens(text: ColumnOrName) -> Column:
     """Split at white space and strip punctuation from the ends of each piece, leaving out pieces that vanish."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)

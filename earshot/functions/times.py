@@ -24,6 +24,11 @@ def as_utc(moment: date | datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def whole_hour(moment: datetime) -> datetime:
+    """The start of a time's UTC hour."""
+    return as_utc(moment).replace(minute=0, second=0, microsecond=0)
+
+
 def instant(moment: date | datetime) -> Column:
     """A timestamp literal, read as :func:`as_utc` does."""
     return F.lit(as_utc(moment))

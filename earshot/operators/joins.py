@@ -1,13 +1,15 @@
 """Joins that stay safe when a dimension outgrows memory or one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024**2
+SIEVE_CELL_BITS = 20
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
@@ -16,21 +18,22 @@ def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Ta
     return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
 
 
-def _as_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
+def as_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The rows, fetched and marked for broadcast, if they are within the bounds."""
     table = fetch_if_small(rows, max_rows)
     return None if table is None else F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare a dimension for a join: broadcast if its measured size allows, else fit for a skew-proof shuffle."""
-    small = _as_broadcast(rows, max_rows)
+    small = as_broadcast(rows, max_rows)
     return _reshuffled(rows) if small is None else small
 
 
-def narrow_if_few(tables: Sequence[DataFrame], keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> list[DataFrame]:
-    """Cut large tables down to some keys before they are shuffled, if the keys are few enough to broadcast."""
-    few = _as_broadcast(keys, max_keys)
-    return [table if few is None else table.join(few, keys.columns, "left_semi") for table in tables]
+def narrowing(keys: DataFrame, max_keys: int = MAX_BROADCAST_ROWS) -> Callable[[DataFrame], DataFrame]:
+    """A step that cuts a large table down to some keys before it is shuffled, if they are few enough to broadcast."""
+    few = as_broadcast(keys, max_keys)
+    return lambda table: table if few is None else table.join(few, keys.columns, "left_semi")
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,6 +41,45 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(_reshuffled(lookup), list(keys), how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Drop, without shuffling them, most rows whose value is not among the wanted ones. No wanted row is dropped.
+
+    The wanted values set bits in a table of at most ``2 ** SIEVE_CELL_BITS`` words, which bounds the broadcast. The
+    more values there are, the more other rows get through.
+    """
+    return rows.join(*_bit_table(wanted, column), "left_semi")
+
+
+def flag_sieved(rows: DataFrame, wanted: DataFrame, column: str, flag: str) -> DataFrame:
+    """Keep all rows, and flag those that :func:`sieve` would keep."""
+    joined = rows.join(*_bit_table(wanted, column), "left")
+    return joined.withColumn(flag, F.col("_bits").isNotNull()).drop("_cell", "_bits")
+
+
+@contextmanager
+def held_in_place(stored: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Shuffle and sort a stored table once, so that each of a series of joins on the keys moves only its other side.
+
+    What a lost executor held is read again from storage.
+    """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = stored.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark relies on the partitioning only once the rows are there.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _bit_table(wanted: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    code = F.xxhash64(column)
+    cell = F.shiftrightunsigned(code, 64 - SIEVE_CELL_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    cells = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    return F.broadcast(cells), (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+
 def _reshuffled(rows: DataFrame) -> DataFrame:
     # Adaptive execution splits a hot join partition only if both inputs come straight from a shuffle. An input that
     # was just aggregated on the join keys does not, because the join reuses its partitioning, so that is given up.

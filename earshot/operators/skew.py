@@ -47,8 +47,12 @@ class HotKeys:
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, repeating the other side's rows of a hot key once per piece of the facts."""
+        return self.join_salted(self.salt(facts), other, how)
+
+    def join_salted(self, salted: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join`, for facts that have their salt already."""
         repeated = self._with_ways(other).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-        return self.salt(facts).join(repeated.drop("_ways"), [*self._keys, SALT], how).drop(SALT)
+        return salted.join(repeated.drop("_ways"), [*self._keys, SALT], how).drop(SALT)
 
     def balance(self, rows: DataFrame) -> DataFrame:
         """Group the rows by key for a partitioned write, with hot keys in several pieces."""

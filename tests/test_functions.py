@@ -104,6 +104,7 @@ def test_labels_and_scores(check):
 def test_only_one_whole_object_is_parsed(check):
     # Deliberately corrupted JSON, made up for the test.
     broken = (None, "", "null", "7", '{"a":1', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '[{"a":1}]', "{'a':1}")
+    broken += ('{"a":1}],"z":[1', '{"a":1}],"ended":true} junk', '{"a":1}]} junk', '1,1],"items":[{"a":1}')
     whole = {' {"a":1}\n': 1, '{"nested":"other type","a":2}': 2, '{"a":3,"extra":[{}]}': 3}
     check(lambda body: parse_object(body, "nested: struct<b: string>, a: int")["a"], whole | dict.fromkeys(broken))
 

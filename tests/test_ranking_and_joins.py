@@ -2,10 +2,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import broadcast_if_small, lookup_join, narrow_if_few
+from earshot.operators.joins import broadcast_if_small, flag_sieved, held_in_place, lookup_join, narrowing, sieve
 from earshot.operators.ranking import keep_greatest, number_within, top_per_group, with_previous
 from earshot.operators.skew import SALT, HotKeys
-from tests.support import assert_same_rows, executed_plan, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,10 +57,26 @@ def test_a_dimension_is_broadcast_only_within_its_bound(spark, skewed, configure
 
 
 def test_tables_are_narrowed_only_to_few_keys(spark, skewed):
-    [narrowed], [whole] = (narrow_if_few([skewed], spark.range(10), bound) for bound in (10, 9))
+    narrowed, whole = (narrowing(spark.range(10), bound)(skewed) for bound in (10, 9))
     assert (narrowed.count(), whole.count()) == (10, 6000)
 
 
+def test_a_sieve_keeps_every_wanted_row_even_when_it_is_full(spark, monkeypatch):
+    rows, wanted = spark.range(5000), spark.range(0, 5000, 7)
+    assert values_of(sieve(rows, wanted, "id"), "id") == list(range(0, 5000, 7))
+    assert rows_of(flag_sieved(rows, wanted, "id", "flag")) == [(number, number % 7 == 0) for number in range(5000)]
+    monkeypatch.setattr("earshot.operators.joins.SIEVE_CELL_BITS", 2)
+    assert set(values_of(sieve(rows, wanted, "id"), "id")) > set(range(0, 5000, 7))
+
+
+def test_a_join_to_a_held_table_shuffles_only_the_other_side(spark, skewed, configure):
+    configure(NO_BROADCAST)
+    with held_in_place(skewed, ["id"]) as held:
+        plan = executed_plan(held.join(spark.range(10).selectExpr("id * 2 AS id"), "id"))
+    assert plan.count("ENSURE_REQUIREMENTS") <= 1 and "SortMergeJoin" in plan
+    assert "Exchange" not in plan.partition("InMemoryTableScan")[0]
+
+
 def test_a_lookup_join_lets_spark_split_the_hot_key(skewed, configure):
     configure(
         {
