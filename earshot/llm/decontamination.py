@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import document_texts
-from earshot.llm.joins import salted_join, sieve
+from earshot.llm.joins import salted_join
+from earshot.operators.joins import sieve
 from earshot.llm.shingles import shingle_rows
 from earshot.sources.scratch import materialize
 

@@ -18,7 +18,8 @@ from xxhash import xxh3_64_digest
 
 from earshot.llm.batches import derive
 from earshot.llm.corpus import document_texts
-from earshot.llm.joins import salted_join, sieve, with_leader
+from earshot.llm.joins import salted_join, with_leader
+from earshot.operators.joins import sieve
 from earshot.sources.scratch import materialize
 
 ChunkHash = Callable[[bytes], bytes]

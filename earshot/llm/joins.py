@@ -9,7 +9,6 @@ from earshot.operators.joins import MAX_BROADCAST_BYTES
 
 SALT = "_salt"
 FIELD_BYTES = 32
-SIEVE_CELL_BITS = 20
 
 
 def broadcast_if_bounded(stored: DataFrame) -> DataFrame:
@@ -19,19 +18,6 @@ def broadcast_if_bounded(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Drop, without shuffling them, most rows whose value is not among the wanted ones. No wanted row is dropped.
-
-    The wanted values set bits in a table of at most ``2 ** SIEVE_CELL_BITS`` words, which bounds the broadcast. The
-    more values there are, the more other rows get through.
-    """
-    code = F.xxhash64(column)
-    cell = F.shiftrightunsigned(code, 64 - SIEVE_CELL_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
-    cells = F.broadcast(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
-    return rows.join(cells, (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
-
-
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
     """Join rows, which are read twice, to a table, dealing the rows of each key out by another column.
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import ascii_lower
-from earshot.llm.joins import salted_join, sieve
+from earshot.llm.joins import salted_join
+from earshot.operators.joins import sieve
 from earshot.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"

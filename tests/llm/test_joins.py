@@ -27,13 +27,6 @@ def test_a_key_with_most_rows_is_spread_over_tasks(spark, configure):
     assert largest_share(led.where("leader >= 0")) < 0.2 and largest_share(joined) < 0.2
 
 
-def test_a_sieve_keeps_every_wanted_row_even_when_it_is_full(spark, monkeypatch):
-    rows, wanted = spark.range(5000), spark.range(0, 5000, 7)
-    assert values_of(joins.sieve(rows, wanted, "id"), "id") == list(range(0, 5000, 7))
-    monkeypatch.setattr(joins, "SIEVE_CELL_BITS", 2)
-    assert set(values_of(joins.sieve(rows, wanted, "id"), "id")) > set(range(0, 5000, 7))
-
-
 def test_documents_are_dropped_alike_beyond_the_broadcast_bound(spark, configure, monkeypatch):
     configure(SHUFFLED)
     docs = spark.range(9).selectExpr("'text' AS text", "id AS doc_id")
