@@ -1,35 +1,140 @@
-"""Landing: from the buffer to the append-only record of everything that was captured."""
+"""Landing: from the buffer to the append-only record of everything that was captured, and keeping that record tidy."""
 
+import logging
+import math
 from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import broadcast_if_small
+from earshot.operators.ranking import keep_greatest, number_within
+from earshot.sources import scratch, storage
+from earshot.sources.jsonl import read_lines
+from earshot.sources.scratch import materialize
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import FILES, Table
+from earshot.sources.tables import FILES, FILES_PER_ROUND, LOAD, Table, in_rounds
 
+log = logging.getLogger(__name__)
 
-def land(buffer: Table, landing: Table) -> list[str]:
-    """Append the buffer files that have not landed yet, unchanged. Returns the files that are now safe to remove.
+# What a load notes about each file that it read: how many records it had by then, and their checksum.
+LANDED_FILES = {**FILES, "version": "bigint", "records": "bigint", "checksum": "decimal(38, 0)", "rejected": "bigint"}
+REJECTS = {"file": "string", "line": "string"}
 
-    A load commits together with the names, sizes and times of the files it came from, so no stop can lose a file or
-    load it twice, and a name that is used again counts as a new file. Files that arrive meanwhile wait for the next
-    load, and an empty or missing buffer changes nothing.
+TARGET_FILE_BYTES = 128 * 1024**2
+
+
+def land(buffer: Table, landing: Table, files_per_round: int = FILES_PER_ROUND) -> DataFrame:
+    """Append the buffer's records that have not landed yet, unchanged. Returns the ``FILES`` that are safe to remove.
+
+    A load commits together with what it read, so no stop can lose a record or land it twice. A file is opened again
+    only if its size or time has changed. If it still starts with the records that have landed, only those after them
+    land; otherwise its name was used again, and all do. A line that is not one whole JSON object goes to the
+    :func:`rejected_lines` instead. Files that arrive meanwhile wait, and an empty or missing buffer changes nothing.
     """
-    landed = landing.manifests(FILES).select(*FILES, F.lit(True).alias("landed"))
-    # One row per buffer file: no more than the index that Spark itself keeps in this process to read them.
-    listed = buffer.files().join(landed, list(FILES), "left").toArrow()
-    new = listed.filter(listed["landed"].is_null()).select(list(FILES))
-    if paths := new["file"].to_pylist():
-        landing.append(buffer.read_paths(paths), manifest=buffer.spark.createDataFrame(new).coalesce(1))
-    return listed["file"].to_pylist()
+    listed = materialize(buffer.files(), "files")
+    noted = landing.manifests(LANDED_FILES).dropna(subset="file")
+    known = keep_greatest(noted, ["file"], ["version", "last_modified", "size_bytes", "records", "checksum"])
+    is_same = (F.col("known.size_bytes") == F.col("size_bytes")) & (F.col("known.last_modified") == F.col("last_modified"))
+    compared = listed.join(known.select("file", F.struct("*").alias("known")), "file", "left")
+    with scratch.scope():
+        due = materialize(compared.where(F.col("known").isNull() | ~is_same), "due")
+        for files, paths in in_rounds(due, files_per_round):
+            _land_files(read_lines(buffer, paths), files, landing)
+    return listed
 
 
-def drain(buffer: Table, landing: Table, own: Iterable[OwnFolder] = ()) -> list[str]:
+def drain(buffer: Table, landing: Table, own: Iterable[OwnFolder] = ()) -> DataFrame:
     """:func:`land` the buffer, then remove the landed files from the ``own`` folders that this run filled.
 
-    Files that anyone else put in the buffer are theirs to remove. They are never loaded again, and are returned.
+    Files that anyone else put in the buffer are theirs to remove, and are returned.
     """
     landed = land(buffer, landing)
     for folder in own:
-        landed = folder.remove_files(landed)
+        is_own = F.col("file").startswith(f"{folder.path}/")
+        for _, paths in in_rounds(landed.where(is_own)):
+            folder.remove_files(paths)
+        landed = landed.where(~is_own)
     return landed
+
+
+def rejected_lines(landing: Table) -> DataFrame:
+    """Each distinct ``line`` that could not land, with its ``file``."""
+    return landing.beside("rejects", REJECTS).read().distinct()
+
+
+def compact(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the loads that have small files, until at most one file is under half the target size.
+
+    Readers see the same rows at every moment, loads that arrive meanwhile wait for the next time, and what has landed
+    stays known. Run one compaction of a table at a time. Returns the folders of replaced loads, which their owner may
+    remove once no reader is at work on them.
+    """
+    small, size, due = _small_loads(landing, landing.loads(), target_bytes)
+    files, draft = math.inf, None
+    # Tiny files shrink a lot when they are merged, so a first estimate may give too many.
+    while small > 1:
+        files = max(1, min(size // target_bytes, files - 1))
+        merged = landing.merge_loads(due, lambda rows: _in_even_files(rows, files))
+        if draft:
+            draft.remove()
+        draft = merged
+        small, size, due = _small_loads(landing, [merged.path.rpartition(LOAD)[2]], target_bytes)
+    replaced = set(landing.replaced_loads())
+    return [path for path in storage.glob(landing.spark, f"{landing.path}/{LOAD}*") if path.rpartition(LOAD)[2] in replaced]
+
+
+def small_file_counts(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """For each ``query_hash``, the number of ``small_files``, under half the target size, that hold rows of it."""
+    files = landing.read_with_file().select("query_hash", "file.file_path", "file.file_size").distinct()
+    return files.groupBy("query_hash").agg(F.count_if(2 * F.col("file_size") < target_bytes).alias("small_files"))
+
+
+@scratch.scope()
+def _land_files(lines: DataFrame, files: DataFrame, landing: Table) -> None:
+    # The lines are stored first, so that rows and manifest agree even if a file grows meanwhile.
+    is_record = F.col("record").isNotNull()
+    apart = {"hash": F.when(is_record, F.xxhash64("line")), "line": F.when(~is_record, F.col("line"))}
+    lines = materialize(lines.withColumns(apart), "lines")
+
+    rejects = lines.dropna(subset="line")
+    if count := rejects.count():
+        log.warning("%d lines for %s are not whole JSON objects and were set aside", count, landing.path)
+        landing.beside("rejects", REJECTS).append(rejects)
+    counts = lines.groupBy("file").agg(
+        F.count("hash").alias("records"), _checksum().alias("checksum"), F.count("line").alias("rejected")
+    )
+    manifest = files.join(counts, "file", "left").withColumn("version", F.zeroifnull("known.version") + 1)
+    new = _not_yet_landed(lines.dropna(subset="hash"), files.where("known.records > 0").select("file", "known"))
+    landing.append(new.select("record.*"), manifest=manifest.select(*LANDED_FILES))
+
+
+def _not_yet_landed(records: DataFrame, revisited: DataFrame) -> DataFrame:
+    """Leave out the first records of each revisited file, if they are the ones that landed from it before."""
+    if revisited.isEmpty():
+        return records
+    revisited = broadcast_if_small(revisited)
+    numbered = number_within(records.join(revisited, "file"), ["file"], ["position"])
+    starts = numbered.where("place <= known.records").groupBy("file", "known.records", "known.checksum")
+    unchanged = starts.agg(_checksum().alias("found")).where("found = checksum").select("file", "records")
+    new = numbered.join(broadcast_if_small(unchanged), "file", "left").where("place > coalesce(records, 0)")
+    return records.join(revisited, "file", "left_anti").unionByName(new.select(*records.columns))
+
+
+def _checksum() -> Column:
+    return F.sum(F.col("hash").cast(LANDED_FILES["checksum"]))
+
+
+def _small_loads(landing: Table, names: list[str], target_bytes: int) -> tuple[int, int, list[str]]:
+    """The number of small files in some loads, and the bytes and names of the loads that have any."""
+    load = F.regexp_extract("file", f".*/{LOAD}([^/]+)/", 1).alias("load")
+    small = F.count_if(2 * F.col("size_bytes") < target_bytes).alias("small")
+    files = landing.files_under([landing.load_path(name) for name in names])
+    due = files.groupBy(load).agg(small, F.sum("size_bytes").alias("size")).where("small > 0").collect()
+    return sum(row.small for row in due), sum(row.size for row in due), sorted(row.load for row in due)
+
+
+def _in_even_files(rows: DataFrame, files: int) -> DataFrame:
+    """Within a file, a keyword's rows lie together, so that they compress well and readers can skip the others."""
+    dealt, order = rows.repartition(files), [name for name in ("query_hash", "fetched_at") if name in rows.columns]
+    return dealt.sortWithinPartitions(*order) if order else dealt

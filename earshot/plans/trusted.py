@@ -1,6 +1,8 @@
 """The trusted zone: rebuilt from all of landing, or brought up to date from new rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,10 +11,8 @@ from pyspark.sql import functions as F
 
 from earshot.operators.cleaning import CleaningRule, clean, merge_captures
 from earshot.operators.joins import fetch_if_small
-from earshot.schemas import Columns
-from earshot.sources import storage
-from earshot.sources.scratch import materialize
-from earshot.sources.tables import COMMITTED, Table
+from earshot.sources import scratch, storage
+from earshot.sources.tables import COMMITTED, FILES, MERGED, Table, in_rounds
 
 APPLIED = "_APPLIED"
 
@@ -28,18 +28,39 @@ def rebuild_trusted(
     trusted.overwrite_partitions(clean(_of_keywords(landing, query_hashes), rule))
 
 
+@scratch.scope()
 def update_trusted(landing: Table, trusted: Table, rule: CleaningRule) -> None:
-    """Merge in just the landing loads that are new since the last update. The first update is a rebuild."""
-    seen = _beside(trusted, "seen", {"landing_load": "string"})
-    new = sorted(set(landing.loads()) - {row.landing_load for row in seen.read().collect()})
+    """Merge in just the loads, and the files of other writers, that are new since the last update.
+
+    The first update is a rebuild. A stop before the end only means that the same rows are merged once more, which
+    changes nothing.
+    """
+    seen = trusted.beside("seen", {"landing_load": "string", **FILES})
+    known = {row.landing_load for row in seen.read().select("landing_load").dropna().collect()}
+    noted, arrived = [], []
+    for table in filter(None, [landing, landing.predecessor]):
+        loads = sorted(set(table.loads()) - known)
+        files = scratch.materialize(table.foreign_files().join(seen.read(), list(FILES), "left_anti"), "files")
+        noted += [files, trusted.spark.createDataFrame(pa.table({"landing_load": pa.array(loads, pa.string())}))]
+        arrived.append(_new_rows(table, loads, files, known))
+    notes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), noted)
     if not seen.loads():
         rebuild_trusted(landing, trusted, rule)
-    elif new:
-        merge_into_trusted(landing.read_loads(new), trusted, rule)
-    else:
+    elif notes.isEmpty():
         return
-    # A stop before this line only means that the same loads are merged once more, which changes nothing.
-    seen.append(trusted.spark.createDataFrame(pa.table({"landing_load": pa.array(new, pa.string())})).coalesce(1))
+    else:
+        for rows in chain(*arrived):
+            merge_into_trusted(rows, trusted, rule)
+    seen.append(notes.hint("rebalance"))
+
+
+def _new_rows(table: Table, loads: list[str], files: DataFrame, known: set[str]) -> Iterator[DataFrame]:
+    if all(name in known or name.startswith(MERGED) for name in table.replaced_loads()):
+        loads = [name for name in loads if not name.startswith(MERGED)]
+    if loads:
+        yield table.read_loads(loads)
+    for _, paths in in_rounds(files):
+        yield table.read() if storage.is_file(table.spark, table.path) else table.read_paths(paths)
 
 
 def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) -> DataFrame:
@@ -55,7 +76,7 @@ def merge_into_trusted(landed: DataFrame, trusted: Table, rule: CleaningRule) ->
     entry = journal.append(merge_captures(stored, landed, rule), name)
 
     changed = journal.read_loads([name]).where(F.col("outcome") != "unchanged")
-    changes = materialize(changed.select(*rule.keys, "outcome"), "changes")
+    changes = scratch.materialize(changed.select(*rule.keys, "outcome"), "changes")
     if changes.isEmpty():
         storage.touch(trusted.spark, f"{entry.path}/{APPLIED}")
     finish_merges(trusted)
@@ -76,11 +97,7 @@ def finish_merges(trusted: Table) -> None:
 
 
 def _journal(trusted: Table) -> Table:
-    return _beside(trusted, "journal", {**trusted.columns, "outcome": "string"})
-
-
-def _beside(trusted: Table, suffix: str, columns: Columns) -> Table:
-    return Table(trusted.spark, f"{trusted.path.rstrip('/')}.{suffix}", columns)
+    return trusted.beside("journal", {**trusted.columns, "outcome": "string"})
 
 
 def _of_keywords(table: Table, query_hashes: Sequence[str] | None) -> DataFrame:

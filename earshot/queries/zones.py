@@ -7,14 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.functions.times import instant
+from earshot.functions.times import HOUR, instant, period_start
 from earshot.operators.audits import audit_cleaning, profile_landing, untracked_rows
 from earshot.operators.cleaning import RULES
+from earshot.operators.joins import broadcast_if_small
 from earshot.operators.unify import POST_TABLES
 from earshot.plans.batch import run_batch
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import Lake
-from earshot.plans.landing import drain, land
+from earshot.plans.landing import TARGET_FILE_BYTES, compact, drain, land, small_file_counts
 from earshot.plans.parallel import for_each_table
 from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.plans.warehouse import append_snapshot, backfill_warehouse, load_warehouse
@@ -58,6 +59,20 @@ def landing_load_restart(
     return landing.read()
 
 
+def compact_landing(
+    spark: SparkSession, data_dir: str, first_until: datetime = WAVE_STARTS[1], target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Land the likes as hourly loads, compact them at a given time and again at the end, and read them back."""
+    likes, landing = Inputs(spark, data_dir).read("bluesky_likes"), scratch_lake(spark).landing("bluesky_likes")
+    hour = period_start("fetched_at", HOUR)
+    is_early = F.timestamp_seconds(hour) < instant(first_until)
+    for arrived in (likes.where(is_early), likes.where(~is_early)):
+        landing.append_each(arrived, hour.cast("string"))
+        compact(landing, target_bytes)
+    counts = broadcast_if_small(small_file_counts(landing, target_bytes))
+    return landing.read().join(counts, "query_hash").select(*likes.columns, "small_files")
+
+
 def _rebuilt(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     trusted = scratch_lake(spark).trusted(table)
     rebuild_trusted(Inputs(spark, data_dir).landing(table), trusted, RULES[table])

@@ -156,6 +156,8 @@ def _audit(table: str) -> str:
 
 LANDING_LOAD = " UNION ALL ".join(map(_profile, TABLES))
 LANDING_LOAD_RESTART = f"SELECT * REPLACE ({utc('fetched_at')} AS fetched_at) FROM bluesky_posts"
+# This holds for tables under half the target size.
+COMPACT_LANDING = f"SELECT * REPLACE ({utc('fetched_at')} AS fetched_at), 1::BIGINT AS small_files FROM bluesky_likes"
 
 CLEAN_BLUESKY_POSTS = f"SELECT * EXCLUDE (run) FROM {_trusted('bluesky_posts', last_run)}"
 CLEAN_BLUESKY_LIKES = f"SELECT * EXCLUDE (run) FROM {_trusted('bluesky_likes', last_run)}"

@@ -1,13 +1,20 @@
 """JSON Lines folders, the format in which collected records wait to be landed."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
 
-from earshot.functions.payloads import JSON_OUTPUT
-from earshot.schemas import Columns
-from earshot.sources.tables import Table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot.functions.payloads import JSON_OUTPUT, parse_object
+from earshot.functions.text import is_blank
+from earshot.schemas import Columns, ddl
+from earshot.sources.tables import Table, literal_paths
 
 MAX_FILE_BYTES = 128 * 1024**2
 
+# The folder name under which Spark stores an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def jsonl_table(
     spark: SparkSession,
@@ -25,3 +32,32 @@ def jsonl_table(
     read_options = {"pathGlobFilter": "*.{jsonl,json}", "timeZone": "UTC"}
     write_options = {**JSON_OUTPUT, "maxRecordsPerFile": str(max(1, max_file_bytes // record_bytes))}
     return Table(spark, path, columns, partition_by, "json", read_options, write_options)
+
+
+def read_lines(table: Table, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some files that is not blank, with its ``file`` and its ``record``.
+
+    The record is null unless the line is one whole JSON object. ``position`` sorts the lines of a file.
+    """
+    lines = table.spark.read.text(literal_paths(paths)).select(
+        _unescaped(F.col("_metadata.file_path")).alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position"),
+        F.col("value").alias("line"),
+    )
+    if table.columns:
+        fields = ddl(table.columns)
+    else:
+        inferred = table.read_paths(paths).drop("_corrupt_record", *table.partition_by)
+        typed = inferred.withColumns(dict.fromkeys(table.partition_by, F.lit(None).cast("string")))
+        fields = typed.schema.toDDL() or "value string"
+    parsed = lines.where(~is_blank("line")).withColumn("record", F.explode(F.array(parse_object("line", fields))))
+    record = F.col("record")
+    for name in table.partition_by:
+        folder = F.regexp_extract("file", f".*/{name}=([^/]+)/", 1)
+        value = F.when(folder == _EMPTY_PARTITION, "").when(folder != "", _unescaped(folder))
+        record = record.withField(name, F.coalesce(value, f"record.{name}", F.lit("")))
+    return parsed.withColumn("record", record)
+
+
+def _unescaped(path: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,12 @@ def is_empty(spark: SparkSession, folder: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that match a pattern, sorted."""
     filesystem, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    found = filesystem.globStatus(location)
+    if not found:
+        return []
+    # The paths are joined in the JVM, as fetching them one by one would take longer than finding them.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -49,6 +55,18 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, location = _resolve(spark, source)
     if not filesystem.rename(location, _resolve(spark, target)[1]):
@@ -66,10 +84,9 @@ class OwnFolder:
         """Whether a qualified path lies inside the folder."""
         return path.startswith(f"{self.path}/") and ".." not in path.split("/")
 
-    def check_holds(self, folder: str) -> None:
-        """Raise ``PermissionError`` unless a folder is this one or lies inside it."""
-        if not self.holds(f"{qualified(self.spark, folder)}/"):
-            raise PermissionError(f"{folder} was not made by this run")
+    def holds_folder(self, folder: str) -> bool:
+        """Whether a folder is this one or lies inside it."""
+        return self.holds(f"{qualified(self.spark, folder)}/")
 
     def remove_files(self, paths: Sequence[str]) -> list[str]:
         """Remove those of the files that lie inside the folder, and sub-folders left empty. Returns the others."""

@@ -3,11 +3,14 @@
 Plain files have no transactions: an append that is stopped and retried would double rows. So each append goes to a
 folder of its own, ``load=<name>``, and counts only once its commit mark is there. A load can carry a manifest that
 says what it covers, which is how jobs remember their progress without a second store that could fall out of step.
+A load that was merged from others names them, and takes their place in the moment it commits.
 """
 
 import logging
+import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -15,7 +18,7 @@ from itertools import groupby
 from operator import and_
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,8 +31,10 @@ log = logging.getLogger(__name__)
 LOAD = "load="
 COMMITTED = "_COMMITTED"
 MANIFEST = "_manifest"
+MERGED, REPLACES = "merged-", "_replaces"
 
 FILES = {"file": "string", "size_bytes": "bigint", "last_modified": "timestamp"}
+FILES_PER_ROUND = 20_000
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -42,6 +47,15 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def in_rounds(files: DataFrame, per_round: int = FILES_PER_ROUND) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Deal a stored list of ``FILES`` into parts of about ``per_round``, and give each with its paths for a reader."""
+    rounds = math.ceil(files.count() / per_round)
+    for number in range(rounds):
+        some = files.where(F.pmod(F.xxhash64("file"), F.lit(rounds)) == number)
+        if paths := some.select("file").toArrow()["file"].to_pylist():
+            yield some, paths
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's place and layout. Without ``columns`` its schema is inferred from the files.
@@ -68,17 +82,35 @@ class Table:
             return self._scan([self.path], nested=False)
         return self.read_paths(self._visible_paths())
 
-    def read_partition(self, *values: str) -> DataFrame:
-        """The rows with the given partition values. Unlike a filter, this does not even list the other partitions."""
+    def read_partition(self, *values: str, among: Callable[[str], bool] = lambda load: True) -> DataFrame:
+        """The rows with the given partition values, from the loads whose name is ``among`` those asked for.
+
+        Unlike a filter, this does not even list the other partitions and loads.
+        """
         wanted = list(zip(self.partition_by, values, strict=True))
         # Spark escapes some characters in folder names, so those are matched loosely here and exactly by the filter.
         folder = "/".join(f"{name}={re.sub('[^A-Za-z0-9_]+', '*', value)}" for name, value in wanted)
-        parents = [self.path, *map(self.load_path, self.loads())]
-        rows = self.read_paths([path for parent in parents for path in storage.glob(self.spark, f"{parent}/{folder}")])
+        names = (path.rpartition(f"/{LOAD}")[2] for path in storage.glob(self.spark, f"{self.path}/{LOAD}*"))
+
+        def folders(load: str) -> list[str]:
+            is_committed = storage.exists(self.spark, f"{load}/{COMMITTED}")
+            return storage.glob(self.spark, f"{load}/{folder}") if is_committed else []
+
+        with ThreadPoolExecutor() as pool:
+            loaded = [path for some in pool.map(folders, map(self.load_path, filter(among, names))) for path in some]
+        rows = self.read_paths([*loaded, *storage.glob(self.spark, f"{self.path}/{folder}")])
         if self.predecessor:
             rows = rows.unionByName(self.predecessor.read())
         return rows.where(reduce(and_, (F.col(name) == value for name, value in wanted)))
 
+    def read_with_file(self) -> DataFrame:
+        """The rows of the loads, each with the ``file_path`` and ``file_size`` of its ``file``."""
+        paths = [self.load_path(name) for name in self.loads()]
+        if not paths:
+            return empty_frame(self.spark, {**self.columns, "file": "struct<file_path: string, file_size: bigint>"})
+        reader = self.spark.read.format(self.format).options(**self.read_options, basePath=self.path)
+        return reader.schema(ddl(self.columns)).load(literal_paths(paths)).withColumn("file", F.col("_metadata"))
+
     def read_loads(self, names: Iterable[str]) -> DataFrame:
         return self.read_paths([self.load_path(name) for name in names])
 
@@ -89,24 +121,35 @@ class Table:
 
     def files(self) -> DataFrame:
         """The ``FILES`` of the committed loads, and those of other writers at any depth. No content is read."""
-        paths = self._visible_paths()
+        return self.files_under(self._visible_paths())
+
+    def foreign_files(self) -> DataFrame:
+        """The ``FILES`` that other writers put beside the loads, or the table itself if it is a single file."""
+        return self.files_under([self.path] if storage.is_file(self.spark, self.path) else self._foreign_paths())
+
+    def files_under(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, FILES)
         listing = self.spark.read.format("binaryFile").options(**{**self.read_options, "recursiveFileLookup": "true"})
-        return listing.load(_literal(paths)).select("path", "length", "modificationTime").toDF(*FILES)
+        return listing.load(literal_paths(paths)).select("path", "length", "modificationTime").toDF(*FILES)
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """Read some of the table's files or folders."""
         # In one scan over several layouts, Spark would fail or silently skip the files outside partition folders.
         layouts = groupby(sorted(paths, key=_layout), _layout)
-        scans = [self._scan(_literal(alike), nested=True) for _, alike in layouts]
+        scans = [self._scan(literal_paths(alike), nested=True) for _, alike in layouts]
         if not scans:
             return empty_frame(self.spark, self.columns or {})
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
     def loads(self) -> list[str]:
-        """The names of the committed loads, sorted."""
-        return self._loads_with(COMMITTED)
+        """The names of the committed loads that no other has replaced, sorted."""
+        committed = self._loads_with(COMMITTED)
+        return sorted(set(committed).difference(self._replaced_among(committed)))
+
+    def replaced_loads(self) -> list[str]:
+        """The names of all loads that were ever merged into another."""
+        return self._replaced_among(self._loads_with(COMMITTED, MERGED))
 
     def load_path(self, name: str) -> str:
         if not re.fullmatch(r"[\w.-]+", name):
@@ -115,8 +158,7 @@ class Table:
 
     def manifests(self, columns: Columns) -> DataFrame:
         """The manifest rows of all committed loads, each with the name of its ``load``."""
-        listed = sorted(set(self.loads()) & set(self._loads_with(MANIFEST)))
-        paths = [f"{self.load_path(name)}/{MANIFEST}/rows" for name in listed]
+        paths = self._manifest_paths(self.loads())
         if not paths:
             return empty_frame(self.spark, {**columns, "load": "string"})
         load = F.regexp_extract("_metadata.file_path", f"/{LOAD}([^/]+)/{MANIFEST}/", 1)
@@ -132,7 +174,7 @@ class Table:
         """
         name = name or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
         path = self.load_path(name)
-        if storage.exists(self.spark, f"{path}/{COMMITTED}"):
+        if storage.exists(self.spark, f"{path}/{COMMITTED}") or name in self.replaced_loads():
             log.info("Skipped %s, which is committed already", path)
             return None
         self._write(rows if balanced else self._balance(rows), path, "static")
@@ -142,6 +184,38 @@ class Table:
         log.info("Committed %s", path)
         return OwnFolder(self.spark, storage.qualified(self.spark, path))
 
+    def append_each(self, rows: DataFrame, name: Column) -> None:
+        """Add rows as one load per value of ``name``, in a single job. Loads that are committed already are skipped."""
+        named = rows.withColumn("load", name)
+        names = {row.load for row in named.select("load").distinct().collect()}
+        new = sorted(names.difference(self.loads(), self.replaced_loads()))
+        marks = [f"{self.load_path(name)}/{COMMITTED}" for name in new]
+        columns = self.columns and {**self.columns, "load": "string"}
+        by_load = replace(self, columns=columns, partition_by=("load", *self.partition_by))
+        by_load._write(by_load._balance(named.where(F.col("load").isin(new))), self.path, "dynamic")
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda mark: storage.touch(self.spark, mark), marks))
+
+    def merge_loads(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame]) -> OwnFolder:
+        """Put one load, with the same rows and manifests, in the place of several. Their folders are left as they are."""
+        if self.partition_by:
+            raise ValueError(f"{self.path} has partitions")
+        earlier = self._loads_with(COMMITTED, MERGED)
+        path = self.load_path(f"{MERGED}{int(earlier[-1].removeprefix(MERGED)) + 1 if earlier else 1:09d}")
+        widest = replace(self, read_options={**self.read_options, "mergeSchema": "true"})
+        self._write(arrange(widest.read_loads(names)), path, "static")
+        if manifests := self._manifest_paths(names):
+            merged = self.spark.read.parquet(*manifests, mergeSchema=True)
+            merged.hint("rebalance").write.parquet(f"{path}/{MANIFEST}/rows")
+        storage.write_text(self.spark, f"{path}/{REPLACES}", "\n".join([*self._replaced_among(earlier), *names]))
+        storage.touch(self.spark, f"{path}/{COMMITTED}")
+        log.info("Committed %s in the place of %d loads", path, len(names))
+        return OwnFolder(self.spark, storage.qualified(self.spark, path))
+
+    def beside(self, suffix: str, columns: Columns) -> "Table":
+        """A Parquet table next to this one, for what a job keeps about it."""
+        return Table(self.spark, f"{self.path.rstrip('/')}.{suffix}", columns)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
         if not self.partition_by:
@@ -155,10 +229,18 @@ class Table:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _loads_with(self, entry: str) -> list[str]:
-        found = storage.glob(self.spark, f"{self.path}/{LOAD}*/{entry}")
+    def _loads_with(self, entry: str, prefix: str = "") -> list[str]:
+        found = storage.glob(self.spark, f"{self.path}/{LOAD}{prefix}*/{entry}")
         return [path.split("/")[-2].removeprefix(LOAD) for path in found]
 
+    def _replaced_among(self, committed: Iterable[str]) -> list[str]:
+        latest = max((name for name in committed if name.startswith(MERGED)), default=None)
+        return storage.read_text(self.spark, f"{self.load_path(latest)}/{REPLACES}").split() if latest else []
+
+    def _manifest_paths(self, names: Iterable[str]) -> list[str]:
+        listed = sorted(set(names) & set(self._loads_with(MANIFEST)))
+        return [f"{self.load_path(name)}/{MANIFEST}/rows" for name in listed]
+
     def _foreign_paths(self) -> list[str]:
         children = storage.glob(self.spark, f"{self.path}/[^_.]*")
         return [path for path in children if not path.rpartition("/")[2].startswith(LOAD)]
@@ -191,6 +273,6 @@ def _layout(path: str) -> str:
     return re.sub("=[^/]*", "=", path).rpartition("=")[0]
 
 
-def _literal(paths: Iterable[str]) -> list[str]:
+def literal_paths(paths: Iterable[str]) -> list[str]:
     """Escape what Spark's readers would take for a pattern."""
     return [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
