@@ -3,35 +3,56 @@
 import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
-from earshot.functions.sentiment import UNKNOWN, Lookup, compound_score, label_of, overall_sentiment, token_effect
-from earshot.functions.text import is_blank, tokens
+from earshot.functions.sentiment import (
+    RULES_VERSION,
+    UNKNOWN,
+    Lookup,
+    compound_score,
+    label_of,
+    overall_sentiment,
+    token_effect,
+)
+from earshot.functions.text import is_blank, short_digest, tokens
 from earshot.operators.frames import with_costly_column
-from earshot.operators.joins import fetch_if_small, lookup_join
+from earshot.operators.joins import fetch_if_small, lookup_join, sieve
 
 MAX_INLINE_TOKENS = 50_000
 
 # The texts of a post, from the one that most decides its overall sentiment.
 POST_TEXTS = ("title", "text", "description")
+_LABELLED = {f"{name}_sentiment": name for name in POST_TEXTS}
+
+# The labels of a post's texts, by the digest of those texts.
+LABELS = {"digest": "binary", **dict.fromkeys(_LABELLED, "string")}
 
 
 class Lexicon:
     """A ``(token, kind, valence)`` table, prepared once for any number of scorings.
 
     Up to ``max_inline`` tokens it becomes a constant of the plan, and scoring needs neither a join nor a shuffle.
-    A larger one is joined to the distinct words of each text.
+    A larger one is joined to the distinct words of each text. Of a repeated token's entries the greatest counts, which
+    is a word before a modifier, and then the highest valence.
     """
 
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_TOKENS) -> None:
-        self._effects = table.select("token", token_effect(F.col("kind"), F.col("valence")).alias("effect"))
+        effect = F.max(token_effect(F.col("kind"), F.col("valence"))).alias("effect")
+        self._effects = table.dropna(subset="token").groupBy("token").agg(effect)
         small = fetch_if_small(self._effects.withColumn("hash", F.hash("token")), max_inline)
         self._lookup = None if small is None else self._inline(small)
 
+    @cached_property
+    def version(self) -> str:
+        """A name that changes with the entries and the rules, and not with the order of the entries."""
+        entry = F.xxhash64(F.to_json(F.struct("token", "effect")))
+        return f"{RULES_VERSION}-{self._effects.agg(F.hex(F.zeroifnull(F.bit_xor(entry)))).first()[0]}"
+
     def score(self, rows: DataFrame, texts: Sequence[ColumnOrName], output: str) -> DataFrame:
         """Add ``output``, an array with the compound score of each of the texts."""
         prepared, lookup = (rows, self._lookup) if self._lookup else self._joined(rows, F.concat_ws(" ", *texts))
@@ -78,8 +99,31 @@ def fill_unknown(rows: DataFrame) -> DataFrame:
 
 def score_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add a label for each text of a post and its overall ``sentiment``, then fill in the missing strings."""
-    texts = {f"{name}_sentiment": name for name in POST_TEXTS}
-    return fill_unknown(sentiment_labels(posts, texts, lexicon).withColumn("sentiment", overall_sentiment(*texts)))
+    return _completed(sentiment_labels(posts, _LABELLED, lexicon))
+
+
+def label_new_texts(posts: DataFrame, lexicon: Lexicon, known: DataFrame | None = None) -> DataFrame:
+    """The ``LABELS`` of the distinct posts that are not ``known``. Hardly any other text is shuffled."""
+    texts = posts.select(_digest(), *POST_TEXTS)
+    if known is not None:
+        missing = texts.select("digest").distinct().join(known, "digest", "left_anti")
+        texts = sieve(texts, missing, "digest").distinct().join(missing, "digest", "left_semi")
+    # Scoring costs far more than its few bytes suggest, so the tasks are kept from being merged.
+    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sentiment_labels(texts.distinct().repartition(tasks, "digest"), _LABELLED, lexicon).select(*LABELS)
+
+
+def attach_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The result of :func:`score_posts`, from ``LABELS`` that cover every post once."""
+    return _completed(posts.select("*", _digest()).join(labels, "digest", "left").drop("digest"))
+
+
+def _digest() -> Column:
+    return short_digest(*POST_TEXTS).alias("digest")
+
+
+def _completed(labelled: DataFrame) -> DataFrame:
+    return fill_unknown(labelled.withColumn("sentiment", overall_sentiment(*_LABELLED)))
 
 
 def with_overall_sentiment(posts: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -1,11 +1,14 @@
 """Product snapshots and the sentiment warehouse.
 
 Both tables grow by whole snapshots, one per product and run. Each load's manifest lists its snapshots, so a job finds
-out what is still due without scanning the history.
+out what is still due without scanning the history. A warehouse load's name starts with its first and last load date, so
+a dashboard does not open the others.
 """
 
+import re
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 from earshot.functions.times import DAY, as_utc, instant
 from earshot.operators import history
 from earshot.operators.catalog import NETWORKS
-from earshot.operators.joins import broadcast_if_small
-from earshot.operators.sentiment import Lexicon, score_posts
+from earshot.operators.dashboard import filter_date_range
+from earshot.operators.joins import as_broadcast, broadcast_if_small
+from earshot.operators.sentiment import LABELS, Lexicon, attach_labels, label_new_texts, score_posts
 from earshot.operators.skew import HotKeys, is_single_wave
 from earshot.operators.unify import normalize_posts, product_posts, route_to_products, stamp_snapshot, with_attachments
 from earshot.schemas import PRODUCT
@@ -28,6 +32,10 @@ def run_name(run_time: datetime) -> str:
     return f"{as_utc(run_time):%Y%m%dT%H%M%S.%f}"
 
 
+def _dated_name(first: datetime, last: datetime, rest: str | None = None) -> str:
+    return f"{as_utc(first).date()}_{as_utc(last).date()}_{rest or uuid4().hex}"
+
+
 def stored_snapshots(table: Table) -> DataFrame:
     """The snapshots in a table, each with its ``load``, which is null for rows that came without a manifest."""
     unlisted = table.read_unlisted().select(*SNAPSHOT).distinct()
@@ -64,6 +72,7 @@ def load_warehouse(
     """Score the snapshots that the warehouse lacks and append them under one load time.
 
     With ``rescore_all``, as after a change of lexicon, every snapshot is appended again, once per load time.
+    Labels are kept beside the warehouse for each lexicon, so a text is scored once for all products and snapshots.
     """
     due = stored_snapshots(exploitation)
     if not rescore_all:
@@ -74,12 +83,15 @@ def load_warehouse(
     snapshots = due.select(*SNAPSHOT).distinct()
     candidates = exploitation.read_loads(sorted(loads - {None})).unionByName(exploitation.read_unlisted())
     posts = candidates.join(broadcast_if_small(snapshots), list(SNAPSHOT), "left_semi")
-    # The snapshots are stored by product already, so large ones go from file to file without a shuffle.
-    if is_single_wave(candidates):
-        posts = HotKeys(candidates, PRODUCT).balance(posts)
-    scored = score_posts(posts, lexicon).withColumn("transaction_timestamp", instant(load_time))
-    name = f"{run_name(load_time)}-rescored" if rescore_all else None
-    warehouse.append(scored, name, manifest=snapshots, balanced=True)
+    labels = warehouse.beside(f"labels/{lexicon.version}", LABELS)
+    labels.append(label_new_texts(posts, lexicon, labels.read() if labels.loads() else None))
+    few = as_broadcast(labels.read().distinct())
+    scored = attach_labels(posts, labels.read().distinct().hint("rebalance") if few is None else few)
+    # The snapshots are stored by product already, so unless they were shuffled, large ones go from file to file.
+    if few is None or is_single_wave(candidates):
+        scored = scored.hint("rebalance", *PRODUCT)
+    name = _dated_name(load_time, load_time, f"{run_name(load_time)}-rescored" if rescore_all else None)
+    warehouse.append(scored.withColumn("transaction_timestamp", instant(load_time)), name, snapshots, balanced=True)
 
 
 @scratch.scope()
@@ -109,9 +121,20 @@ def backfill_warehouse(
     scored = hot_products.balance(score_posts(needed, lexicon))
     rows = history.at_runs(with_attachments(scored), F.col("runs"))
     stamped = rows.withColumn("extraction_id", F.col("transaction_timestamp"))
-    warehouse.append(stamped, manifest=due.select(*SNAPSHOT), balanced=True)
+    span = (datetime.fromtimestamp(run, UTC) for run in due.agg(F.min("run"), F.max("run")).first())
+    warehouse.append(stamped, _dated_name(*span), due.select(*SNAPSHOT), balanced=True)
+
+
+def read_product(
+    warehouse: Table, company_id: str, product_id: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """One product's rows, from its own files only. A missing warehouse or product gives no rows.
+
+    If both dates are given, only the rows loaded between them are returned, and no other load is opened.
+    """
 
+    def overlaps(load: str) -> bool:
+        dated = re.match(r"(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)_", load)
+        return not (dated and start and end) or (dated[1] <= f"{end:%F}" and dated[2] >= f"{start:%F}")
 
-def read_product(warehouse: Table, company_id: str, product_id: str) -> DataFrame:
-    """One product's rows, from its own files only. A missing warehouse or product gives no rows."""
-    return warehouse.read_partition(company_id, product_id)
+    return filter_date_range(warehouse.read_partition(company_id, product_id, among=overlaps), start, end)

@@ -75,6 +75,5 @@ def recent_posts(
     end: date | None = date(2025, 3, 22),
 ) -> DataFrame:
     """One product's rows from the stored warehouse for chosen platforms and dates, newest load first."""
-    rows = read_product(backfilled_warehouse(Inputs(spark, data_dir)), company_id, product_id)
-    chosen = dashboard.filter_platforms(dashboard.filter_valid_time(rows), platforms)
-    return dashboard.recent_posts(dashboard.filter_date_range(chosen, start, end))
+    rows = read_product(backfilled_warehouse(Inputs(spark, data_dir)), company_id, product_id, start, end)
+    return dashboard.recent_posts(dashboard.filter_platforms(dashboard.filter_valid_time(rows), platforms))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.text import is_blank
 from earshot.functions.times import instant
 from earshot.operators import history
 from earshot.operators.catalog import tracking_plan
@@ -54,7 +55,15 @@ class Inputs(Dataset):
         return product_posts(self.normalized(omit, before), self.plan())
 
     def labelled_posts(self) -> DataFrame:
-        return with_overall_sentiment(self.posts(), self.lexicon())
+        """Every product's posts with their overall sentiment. A titled video comes without its captions.
+
+        They would decide neither its sentiment nor, as they break ties last, which of its captures is kept.
+        """
+        landed = self.post_tables()
+        needed = F.when(is_blank("title"), F.col("captions"))
+        landed["youtube_videos"] = landed["youtube_videos"].withColumn("captions", needed)
+        posts = normalize_posts({name: clean(rows, RULES[name]) for name, rows in landed.items()})
+        return with_overall_sentiment(product_posts(posts, self.plan()), self.lexicon())
 
     def daily_history(self, by: Sequence[str] = (), counters: Sequence[str] = ()) -> DataFrame:
         """What each past daily run saw of every product, condensed to the ``by`` columns, counters and a weight.

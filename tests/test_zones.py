@@ -1,6 +1,8 @@
 """The batch jobs: what they store, and that stopping or repeating them does no harm."""
 
 import json
+import os
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,14 +11,16 @@ from pyspark.sql import functions as F
 from earshot import schemas
 from earshot.operators.catalog import tracking_plan
 from earshot.operators.cleaning import BODIES, DETAILS, RULES, cast_columns, clean
+from earshot.operators.sentiment import Lexicon
 from earshot.operators.unify import POST_TABLES
 from earshot.plans import batch, warehouse
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import KEYWORD, Lake
-from earshot.plans.landing import drain, land
+from earshot.plans.landing import LANDED_FILES, compact, drain, land, rejected_lines
 from earshot.plans.trusted import APPLIED, finish_merges, merge_into_trusted, rebuild_trusted, update_trusted
 from earshot.queries import zones_sql
 from earshot.queries.inputs import RUN_TIME, WATCH_URL, Inputs
+from earshot.sources import storage
 from earshot.sources.jsonl import jsonl_table
 from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import Table
@@ -60,7 +64,7 @@ def test_draining_removes_only_own_files_that_were_loaded(spark, lake, monkeypat
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "append", append_as_a_file_arrives)
-        assert drain(buffer, landing, [own]) == [f"file:{foreign}"]
+        assert values_of(drain(buffer, landing, [own]), "file") == [f"file:{foreign}"]
     assert files_in(buffer, "[!.]*.json*") == {foreign, late}
     drain(buffer, landing)
     drain(buffer, landing)
@@ -73,12 +77,76 @@ def test_files_land_from_any_layout_and_a_name_may_be_used_again(spark, lake):
     for name in names:
         Path(buffer.path, name).parent.mkdir(parents=True, exist_ok=True)
         Path(buffer.path, name).write_text(json.dumps({"uri": name}))
-    assert len(land(buffer, landing)) == len(names)
+    assert land(buffer, landing, files_per_round=2).count() == len(names) and len(landing.loads()) > 1
     Path(buffer.path, names[0]).write_text(json.dumps({"uri": "same name, other record"}))
     land(buffer, landing)
     assert values_of(landing.read(), "uri") == sorted([*names, "same name, other record"])
 
 
+def test_a_file_that_is_touched_or_grows_doubles_no_row_and_a_cut_off_line_is_kept(spark, lake):
+    buffer, landing = lake.buffer("bluesky_posts"), lake.landing("bluesky_posts")
+    file = Path(buffer.path, "collector.jsonl")
+    file.parent.mkdir(parents=True)
+    # The cut-off and the broken line are made up for the test.
+    additions = ['{"uri": "a"}\n{"uri": "a"}', "", '\n\n{"uri": "b"}\n{"uri": "c', "", '"}\nnot json\n{"uri": "a"}\n']
+    for second, (addition, rows) in enumerate(zip(additions, (2, 2, 3, 3, 5)), 1):
+        with file.open("a") as collector:
+            collector.write(addition)
+        os.utime(file, (second, second))
+        land(buffer, landing)
+        assert landing.read().count() == rows
+    assert values_of(landing.read(), "uri") == ["a", "a", "a", "b", "c"]
+    assert values_of(rejected_lines(landing), "line") == ["not json", '{"uri": "c']
+    assert rows_of(landing.manifests(LANDED_FILES), "version", "records", "rejected")[-1] == (5, 5, 1)
+
+
+def test_compaction_survives_a_stop_keeps_late_loads_and_remembers_what_landed(spark, lake, monkeypatch, stop_at):
+    buffer, landing = lake.buffer("bluesky_posts"), lake.landing("bluesky_posts")
+    for uri in "ab":
+        buffer.append(captures(spark, {"uri": uri}))
+        land(buffer, landing)
+    landing.append(captures(spark, {"uri": "c"}), "named")
+    with stop_at("earshot.sources.storage.touch"):
+        compact(landing)
+    assert values_of(landing.read(), "uri") == list("abc") and len(landing.loads()) == 3
+
+    write_text = storage.write_text
+
+    def write_as_a_load_arrives(*args):
+        landing.append(captures(spark, {"uri": "d"}))
+        write_text(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_text", write_as_a_load_arrives)
+        assert len(compact(landing)) == 3
+    assert values_of(landing.read(), "uri") == list("abcd")
+
+    replaced = compact(landing)
+    assert len(replaced) == 5 and all(local_path(folder).exists() for folder in replaced)
+    for folder in replaced:
+        OwnFolder(spark, folder).remove()
+    merged = files_in(landing, "*")
+    land(buffer, landing)
+    landing.append(captures(spark, {"uri": "c"}), "named")
+    assert compact(landing) == [] and files_in(landing, "*") == merged
+    assert values_of(landing.read(), "uri") == list("abcd") and len(landing.read().inputFiles()) == 1
+
+
+def test_compaction_reaches_the_target_size_and_leaves_large_files_alone(spark, lake):
+    landing, target = Table(spark, f"{lake.root}/table", {"id": "bigint", "text": "string"}), 16_000
+    rows = spark.range(2000).withColumn("text", F.md5(F.col("id").cast("string")))
+    for _ in range(2):
+        landing.append_each(rows, (F.col("id") % 150).cast("string"))
+    compact(landing, target)
+    large = set(landing.read().inputFiles())
+    assert len(large) > 1 and min(values_of(landing.files(), "size_bytes")) >= target / 2
+    assert_same_rows(landing.read(), rows)
+
+    landing.append_each(rows.where("id < 3"), F.concat(F.lit("late"), "id"))
+    compact(landing, target)
+    assert len(set(landing.read().inputFiles()) - large) == 1 and landing.read().count() == 2003
+
+
 def test_a_failed_append_leaves_the_buffer_full(spark, lake, stop_at):
     buffer, landing = lake.buffer("bluesky_posts"), lake.landing("bluesky_posts")
     own = buffer.append(captures(spark, {}, {}))
@@ -91,7 +159,8 @@ def test_a_failed_append_leaves_the_buffer_full(spark, lake, stop_at):
 
 def test_a_missing_or_empty_buffer_changes_nothing(spark, lake, tmp_path):
     landing = lake.landing("bluesky_posts")
-    assert land(lake.buffer("bluesky_posts"), landing) == land(jsonl_table(spark, str(tmp_path)), landing) == []
+    assert land(lake.buffer("bluesky_posts"), landing).isEmpty()
+    assert land(jsonl_table(spark, str(tmp_path)), landing).isEmpty()
     assert not Path(lake.root).exists()
 
 
@@ -168,6 +237,19 @@ def test_updates_read_each_load_once_and_equal_a_rebuild(spark, lake, odd_dir):
     assert_same_rows(trusted.read(), clean(posts, POSTS))
 
 
+def test_updates_take_in_other_writers_files_and_loads_that_were_compacted_unseen(spark, lake):
+    landing, trusted = lake.landing("bluesky_posts"), lake.trusted("bluesky_posts")
+    landing.append(captures(spark, {"uri": "a"}))
+    update_trusted(landing, trusted, POSTS)
+    captures(spark, {"uri": "b"}).write.mode("append").parquet(landing.path)
+    landing.append(captures(spark, {"uri": "c"}))
+    compact(landing)
+    update_trusted(landing, trusted, POSTS)
+    merged = files_in(trusted, "*")
+    update_trusted(landing, trusted, POSTS)
+    assert values_of(trusted.read(), "uri") == list("abc") and files_in(trusted, "*") == merged
+
+
 def test_a_merge_that_stops_with_a_partition_gone_loses_no_row(spark, lake, monkeypatch):
     trusted = lake.trusted("bluesky_posts")
     trusted.overwrite_partitions(clean(captures(spark, {"uri": "stored"}), POSTS))
@@ -241,6 +323,36 @@ def test_snapshots_are_scored_once_unless_rescoring_is_asked_for(spark, lake, tr
     assert values_of(lake.warehouse.read(), "sentiment") == ["positive"] * rows
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_unchanged_texts_are_scored_again_only_under_a_new_lexicon(spark, lake, trusted, lexicon, monkeypatch, is_large):
+    def load(day: str, words: Lexicon) -> None:
+        warehouse.append_snapshot(trusted, plan_of(spark, product("phone", ["one"])), lake.exploitation, at(day))
+        warehouse.load_warehouse(lake.exploitation, lake.warehouse, words, at(day))
+
+    monkeypatch.setattr(warehouse, "is_single_wave", lambda scan: False)
+    if is_large:
+        monkeypatch.setattr(warehouse, "as_broadcast", lambda rows: None)
+    load("2025-04-01", lexicon)
+    with monkeypatch.context() as patch:
+        patch.setattr("earshot.operators.sentiment.compound_score", lambda text, _: F.raise_error(text).cast("double"))
+        load("2025-04-02", lexicon)
+    load("2025-04-03", Lexicon(frame(spark, schemas.LEXICON, [("good", "word", -2.0)])))
+    labels = rows_of(lake.warehouse.read(), "extraction_id", "sentiment")
+    assert [label for _, label in labels] == ["positive", "positive", "negative"]
+
+
+def test_reading_some_days_opens_no_other_loads(spark, lake, trusted, lexicon, monkeypatch):
+    for day in range(4):
+        time = at("2025-04-01T23:59:59") + timedelta(days=day)
+        warehouse.append_snapshot(trusted, plan_of(spark, product("phone", ["one"])), lake.exploitation, time)
+        warehouse.load_warehouse(lake.exploitation, lake.warehouse, lexicon, time)
+    asked, resolve = [], storage._resolve
+    monkeypatch.setattr(storage, "_resolve", lambda spark, path: asked.append(path) or resolve(spark, path))
+    rows = warehouse.read_product(lake.warehouse, "acme", "phone", date(2025, 4, 2), date(2025, 4, 3))
+    assert [time.day for time in values_of(rows, "transaction_timestamp")] == [2, 3]
+    assert {path.partition("load=")[2][:10] for path in asked} == {"", "*", "2025-04-02", "2025-04-03"}
+
+
 def test_snapshots_of_other_writers_are_scored_once_too(spark, lake, lexicon):
     post = {"company_id": "acme", "product_id": "phone", "extraction_id": RUN_TIME, "text": "bad"}
     frame(spark, schemas.EXPLOITATION, [post]).write.partitionBy(*schemas.PRODUCT).parquet(lake.exploitation.path)
