@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earshot.functions.templates import render_template
 from earshot.functions.text import is_blank, is_filled, query_hash, slugify
 from earshot.operators.frames import tag_matches
+from earshot.operators.schedules import check_schedule
 from earshot.schemas import PRODUCT
 
 NETWORKS = ("bluesky", "twitter", "youtube")
@@ -29,6 +30,7 @@ class Tier:
     networks: Sequence[str]
 
     def __post_init__(self) -> None:
+        check_schedule(self.schedule)
         check_networks(self.networks)
 
 

@@ -18,6 +18,10 @@ from earshot.operators.ranking import keep_greatest, top_per_group
 WATCH_URL = "https://www.youtube.com/watch?v="
 VIDEO_STATS = ("view_count", "like_count", "comment_count", "duration", "definition")
 
+# What a record keeps of the page that it came from, and what makes one report of statistics later than another.
+PAGE = ("fetched_at", "page_id")
+RECENCY = (*PAGE, "position")
+
 _VIDEO = """
     id: struct<videoId: string>,
     snippet: struct<title: string, description: string, channelTitle: string, publishedAt: string,
@@ -86,7 +90,7 @@ def flatten_bluesky_posts(pages: DataFrame) -> DataFrame:
         F.col("item.author.handle").alias("author_handle"),
         _either_spelling("item.author", "display_name").alias("author_display_name"),
         *(_either_spelling("item", name).alias(name) for name in counters),
-        "fetched_at",
+        *PAGE,
     )
 
 
@@ -99,7 +103,7 @@ def flatten_bluesky_likes(pages: DataFrame) -> DataFrame:
         F.col("item.actor.handle").alias("actor_handle"),
         _either_spelling("item.actor", "display_name").alias("actor_display_name"),
         _either_spelling("item", "created_at").alias("created_at"),
-        "fetched_at",
+        *PAGE,
     )
 
 
@@ -112,7 +116,7 @@ def flatten_tweets(pages: DataFrame) -> DataFrame:
         "item.public_metrics.like_count",
         "item.public_metrics.reply_count",
         F.col("item.public_metrics.retweet_count").alias("repost_count"),
-        "fetched_at",
+        *PAGE,
     )
 
 
@@ -133,7 +137,7 @@ def video_fields(item: Column, watch_url: str = WATCH_URL) -> list[Column]:
 
 def flatten_youtube_search(pages: DataFrame, watch_url: str = WATCH_URL) -> DataFrame:
     """Results without a video id are channels or playlists, and are left out."""
-    videos = _items(pages, "youtube_search").select("query_hash", *video_fields(F.col("item"), watch_url), "fetched_at")
+    videos = _items(pages, "youtube_search").select("query_hash", *video_fields(F.col("item"), watch_url), *PAGE)
     return videos.where(F.col("video_id").isNotNull())
 
 
@@ -149,27 +153,31 @@ def flatten_youtube_comments(pages: DataFrame) -> DataFrame:
         F.coalesce(comment["likeCount"], F.lit(0)).alias("likes"),
         F.coalesce("item.snippet.totalReplyCount", F.lit(0)).alias("replies"),
         F.coalesce(comment["publishedAt"], F.lit(PLACEHOLDER)).alias("published_at"),
-        "fetched_at",
+        *PAGE,
     )
 
 
 def latest_video_stats(pages: DataFrame) -> DataFrame:
     """Each video's last reported statistics. YouTube sends counters as text: a missing one is 0, a garbled one null."""
+    return latest_video_reports(pages).drop(*RECENCY)
+
+
+def latest_video_reports(pages: DataFrame) -> DataFrame:
+    """:func:`latest_video_stats`, with the ``RECENCY`` of each report."""
 
     def counter(name: str) -> Column:
         text = F.coalesce(f"item.statistics.{name}", F.lit("0"))
         return F.when(matches_whole(text, "[0-9]{1,18}"), text.try_cast("bigint"))
 
-    recency = ("fetched_at", "page_id", "position")
     reports = _items(pages, "youtube_stats").select(
         F.col("item.id").alias("video_id"),
-        *recency,
+        *RECENCY,
         counter("viewCount").alias("view_count"),
         counter("likeCount").alias("like_count"),
         counter("commentCount").alias("comment_count"),
         "item.contentDetails.*",
     )
-    return keep_greatest(reports.dropna(subset="video_id"), ["video_id"], [*recency, *VIDEO_STATS]).drop(*recency)
+    return keep_greatest(reports.dropna(subset="video_id"), ["video_id"], [*RECENCY, *VIDEO_STATS])
 
 
 def pick_caption_track(tracks: DataFrame) -> DataFrame:
@@ -197,17 +205,19 @@ def children_of_matches(children: DataFrame, parents: DataFrame, parent_key: str
     return lookup_join(children, found, ["query_hash", key], "left_semi")
 
 
-def likes_of_found_posts(pages: DataFrame) -> DataFrame:
-    return children_of_matches(flatten_bluesky_likes(pages), flatten_bluesky_posts(pages), "uri", "post_uri")
+def likes_of_found_posts(pages: DataFrame, archive: DataFrame) -> DataFrame:
+    """The likes on some pages whose post is anywhere in the archive."""
+    return children_of_matches(flatten_bluesky_likes(pages), flatten_bluesky_posts(archive), "uri", "post_uri")
 
 
-def comments_of_found_videos(pages: DataFrame) -> DataFrame:
-    return children_of_matches(flatten_youtube_comments(pages), flatten_youtube_search(pages), "video_id", "video_id")
+def comments_of_found_videos(pages: DataFrame, archive: DataFrame) -> DataFrame:
+    """The comments on some pages whose video is anywhere in the archive."""
+    return children_of_matches(flatten_youtube_comments(pages), flatten_youtube_search(archive), "video_id", "video_id")
 
 
-def found_videos(pages: DataFrame, tracks: DataFrame, watch_url: str = WATCH_URL) -> DataFrame:
-    """Search results with their statistics and English captions."""
-    videos = join_video_stats(flatten_youtube_search(pages, watch_url), latest_video_stats(pages))
+def found_videos(pages: DataFrame, archive: DataFrame, tracks: DataFrame, watch_url: str = WATCH_URL) -> DataFrame:
+    """The search results on some pages, with their latest statistics in the archive and their English captions."""
+    videos = join_video_stats(flatten_youtube_search(pages, watch_url), latest_video_stats(archive))
     return join_video_captions(videos, tracks)
 
 
@@ -222,10 +232,10 @@ def ingest_counts(pages: DataFrame) -> DataFrame:
         [
             tally(searches, F.substring_index("endpoint", "_", 1), "searches"),
             tally(flatten_bluesky_posts(pages), F.lit("bluesky"), "posts"),
-            tally(likes_of_found_posts(pages), F.lit("bluesky"), "likes"),
+            tally(likes_of_found_posts(pages, pages), F.lit("bluesky"), "likes"),
             tally(flatten_tweets(pages), F.lit("twitter"), "posts"),
             tally(flatten_youtube_search(pages), F.lit("youtube"), "posts"),
-            tally(comments_of_found_videos(pages), F.lit("youtube"), "comments"),
+            tally(comments_of_found_videos(pages, pages), F.lit("youtube"), "comments"),
         ]
     )
     counts = records.groupBy("network", "query_hash").agg(

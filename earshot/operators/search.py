@@ -11,9 +11,7 @@ from earshot.functions.text import link_host, tokens
 from earshot.functions.times import as_utc, format_iso, instant
 from earshot.operators.frames import all_of, tag_matches
 from earshot.operators.ranking import top_per_group
-
-# The hours that a run on each schedule looks back.
-LOOKBACK_HOURS = {"@hourly": 1, "@daily": 24, "@weekly": 168, "@monthly": 720}
+from earshot.operators.schedules import LOOKBACK_HOURS, check_schedule
 
 # The columns of each result order, all descending with nulls last. The uri, ascending, settles ties.
 SORTS = {"latest": ("created_at",), "top": ("likes", "created_at"), "relevance": ("relevance", "created_at")}
@@ -65,8 +63,7 @@ class Lookback:
     as_of: datetime
 
     def __post_init__(self) -> None:
-        if self.schedule not in LOOKBACK_HOURS:
-            raise ValueError(f"Unknown schedule {self.schedule!r}; choose from {list(LOOKBACK_HOURS)}")
+        check_schedule(self.schedule)
 
     @property
     def since(self) -> datetime:

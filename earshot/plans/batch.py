@@ -5,16 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from earshot.functions.times import whole_hour
 from earshot.operators.catalog import TIERS, Tier, tracking_plan
 from earshot.operators.cleaning import RULES
 from earshot.operators.sentiment import Lexicon
 from earshot.operators.unify import POST_TABLES
-from earshot.plans.ingest import Responses, ingest
+from earshot.plans.ingest import Responses, ingest, ingest_runs
 from earshot.plans.lake import Lake
 from earshot.plans.landing import drain
 from earshot.plans.parallel import for_each_table
 from earshot.plans.trusted import rebuild_trusted, update_trusted
 from earshot.plans.warehouse import append_snapshot, load_warehouse, run_name
+from earshot.sources import scratch
 
 
 def run_batch(
@@ -26,18 +28,23 @@ def run_batch(
     tiers: Mapping[str, Tier] = TIERS,
     rescore_all: bool = False,
     incremental: bool = False,
+    by_tier: bool = False,
 ) -> None:
     """Ingest, land, clean, unify, score and publish. Without ``archived`` responses, it starts from the buffer.
 
     Every step recognizes its own earlier work for this ``run_time``, so a run that is stopped anywhere and started
     again, or simply repeated, leaves the same rows. With ``incremental``, only new loads are cleaned and merged in,
-    which pays once landing holds many captures of each record.
+    which pays once landing holds many captures of each record. With ``by_tier``, only the products whose tier has a
+    run in this hour ingest, each from its own window.
     """
     clean = update_trusted if incremental else rebuild_trusted
+    if archived and by_tier:
+        ingest_runs(lake, archived, catalog, tiers, whole_hour(run_time), run_time)
 
+    @scratch.scope()
     def refresh(table: str) -> None:
         buffer, landing = lake.buffer(table), lake.landing(table)
-        made = ingest(archived, table, buffer, run_name(run_time)) if archived else None
+        made = ingest(archived, table, buffer, run_name(run_time)) if archived and not by_tier else None
         drain(buffer, landing, [made] if made else [])
         clean(landing, lake.trusted(table), RULES[table])
 

@@ -1,37 +1,86 @@
-"""Ingestion: from archived API responses to the buffer."""
+"""Ingestion: from archived API responses to the buffer or, run by run, straight to landing."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earshot.operators import responses
+from earshot.operators import responses, schedules
+from earshot.operators.catalog import TIERS, Tier, tracking_plan
+from earshot.operators.frames import union_all
+from earshot.plans.lake import Lake
+from earshot.plans.parallel import for_each_table
+from earshot.schemas import LANDING
+from earshot.sources import scratch
 from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import Table
 
+# What a load notes about each page whose records it holds.
+LANDED_PAGES = {"page_id": "bigint", "query_hash": "string", "fetched_at": "timestamp", "records": "bigint"}
+
 
 @dataclass(frozen=True)
 class Responses:
-    """What the collectors archived: API pages, and the caption tracks of the videos on them."""
+    """What the collectors archived: API pages, and the caption tracks of the videos on them.
+
+    If some of the pages are named as ``due``, only their records are taken. Parents and statistics are still looked up
+    in all pages, since a post and its likes may be fetched on either side of a window's edge.
+    """
 
     pages: DataFrame
     tracks: DataFrame | None = None
     watch_url: str = responses.WATCH_URL
+    due: DataFrame | None = None
 
     def records(self, table: str) -> DataFrame:
         """The records bound for one landing table."""
-        if table == "youtube_videos":
-            if self.tracks is None:
-                raise ValueError("Videos cannot be ingested without their caption tracks")
-            return responses.found_videos(self.pages, self.tracks, self.watch_url)
+        due = self.pages if self.due is None else self.due
+        if table == "youtube_videos" and self.tracks is None:
+            raise ValueError("Videos cannot be ingested without their caption tracks")
         flatten = {
-            "bluesky_posts": responses.flatten_bluesky_posts,
-            "bluesky_likes": responses.likes_of_found_posts,
-            "twitter_posts": responses.flatten_tweets,
-            "youtube_comments": responses.comments_of_found_videos,
+            "bluesky_posts": lambda: responses.flatten_bluesky_posts(due),
+            "bluesky_likes": lambda: responses.likes_of_found_posts(due, self.pages),
+            "twitter_posts": lambda: responses.flatten_tweets(due),
+            "youtube_videos": lambda: responses.found_videos(due, self.pages, self.tracks, self.watch_url),
+            "youtube_comments": lambda: responses.comments_of_found_videos(due, self.pages),
         }
-        return flatten[table](self.pages)
+        return flatten[table]()
 
 
 def ingest(archived: Responses, table: str, buffer: Table, run: str | None = None) -> OwnFolder | None:
     """Add one record type to its buffer and return the folder made for it. A named ``run`` is buffered only once."""
     return buffer.append(archived.records(table), run)
+
+
+def ingest_runs(
+    lake: Lake,
+    archived: Responses,
+    catalog: DataFrame,
+    tiers: Mapping[str, Tier] = TIERS,
+    first_run: datetime | None = None,
+    last_run: datetime | None = None,
+) -> DataFrame:
+    """Land the records of every product's runs from ``first_run`` to ``last_run``, and count them per run and table.
+
+    Each product's runs follow its tier, and an end that is not given is open. A load commits with the ids of its pages,
+    so a record lands once however many products, schedules and repeats of a run take it.
+    """
+    plan = tracking_plan(catalog, tiers)
+    due = schedules.due_pages(archived.pages, plan, first_run, last_run)
+
+    def landed_pages(table: str) -> DataFrame:
+        return lake.landing(table).manifests(LANDED_PAGES).dropna(subset="page_id")
+
+    @scratch.scope()
+    def catch_up(table: str) -> None:
+        new = replace(archived, due=due.join(landed_pages(table).select("page_id"), "page_id", "left_anti"))
+        records = scratch.materialize(new.records(table), "records")
+        if not records.isEmpty():
+            pages = records.groupBy("page_id", "query_hash", "fetched_at").agg(F.count("*").alias("records"))
+            lake.landing(table).append(records, manifest=pages)
+
+    for_each_table(lake.spark, LANDING, catch_up)
+    landed = union_all(landed_pages(table).withColumn("table_name", F.lit(table)) for table in LANDING)
+    return schedules.records_per_run(landed, plan, first_run, last_run)

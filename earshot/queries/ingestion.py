@@ -1,13 +1,19 @@
 """Queries that ingest archived API responses."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import responses
 from earshot.operators.audits import audit_responses
-from earshot.plans.ingest import Responses, ingest
+from earshot.operators.catalog import TIERS
+from earshot.plans.ingest import Responses, ingest, ingest_runs
 from earshot.queries.inputs import WATCH_URL, Inputs, scratch_lake
 from earshot.schemas import RECORDS
 
+TIER_SCHEDULES = {"premium": "@hourly", "standard": "@daily", "basic": "@weekly"}
+
 
 def _buffered(archived: Responses, table: str) -> DataFrame:
     buffer = scratch_lake(archived.pages.sparkSession).buffer(table)
@@ -45,6 +51,14 @@ def ingest_youtube_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _buffered(Responses(_pages(spark, data_dir)), "youtube_comments")
 
 
+def scheduled_ingestion(spark: SparkSession, data_dir: str, schedules: Mapping[str, str] = TIER_SCHEDULES) -> DataFrame:
+    """Land the whole archive run by run, on each product's own schedule, and count the records of each run."""
+    inputs = Inputs(spark, data_dir)
+    tiers = {name: replace(TIERS[name], schedule=schedule) for name, schedule in schedules.items()}
+    archived = Responses(inputs.read("api_pages"), inputs.read("caption_tracks"), WATCH_URL)
+    return ingest_runs(scratch_lake(spark), archived, inputs.catalog(), {**TIERS, **tiers})
+
+
 def latest_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's most recent counters, duration and definition."""
     return responses.latest_video_stats(_pages(spark, data_dir))

@@ -1,5 +1,6 @@
 """The results of the ingestion queries, in DuckDB SQL."""
 
+from earshot.queries.catalog_sql import LISTED_KEYWORDS
 from earshot.queries.common_sql import json_object, utc
 
 
@@ -91,6 +92,32 @@ INGEST_COUNTS = f"""
           WHERE endpoint IN ('bluesky_search', 'twitter_search', 'youtube_search'))
     LEFT JOIN records USING (network, query_hash) GROUP BY network, query_hash"""
 
+SCHEDULED_INGESTION = f"""
+    WITH posts AS MATERIALIZED (SELECT *, item->>'uri' AS id FROM {items("bluesky_search", "posts")}),
+    videos AS MATERIALIZED (
+        SELECT *, item->>'$.id.videoId' AS id FROM {items("youtube_search", "items")} WHERE id IS NOT NULL),
+    records AS (
+        SELECT 'bluesky_posts' AS table_name, query_hash, fetched_at FROM posts
+        UNION ALL SELECT 'youtube_videos', query_hash, fetched_at FROM videos
+        UNION ALL SELECT 'twitter_posts', query_hash, fetched_at FROM {items("twitter_search", "data")}
+        UNION ALL SELECT 'bluesky_likes', query_hash, fetched_at FROM {items("bluesky_likes", "likes")}
+                  SEMI JOIN (SELECT query_hash, id AS parent_id FROM posts) USING (query_hash, parent_id)
+        UNION ALL SELECT 'youtube_comments', query_hash, fetched_at FROM {items("youtube_comments", "items")}
+                  SEMI JOIN (SELECT query_hash, id AS parent_id FROM videos) USING (query_hash, parent_id)),
+    taken AS (
+        SELECT *, {utc("fetched_at")} AS time,
+               CASE hours WHEN 1 THEN date_trunc('hour', time) WHEN 24 THEN time::DATE
+                          ELSE time::DATE - dayofweek(time)::INT END AS window_start
+        FROM records
+        JOIN (SELECT DISTINCT company_id, product_id, query_hash, tracking_tier FROM ({LISTED_KEYWORDS}))
+            USING (query_hash)
+        JOIN (VALUES ('premium', '@hourly', 1), ('standard', '@daily', 24), ('basic', '@weekly', 168))
+            tiers(tracking_tier, schedule, hours) USING (tracking_tier)
+        WHERE tracking_tier = 'premium' OR table_name <> 'twitter_posts')
+    SELECT company_id, product_id, schedule, window_start + to_hours(hours) AS run_time, table_name, window_start,
+           count(*) AS records
+    FROM taken GROUP BY ALL"""
+
 RESPONSE_AUDIT = f"""
     SELECT endpoint, {utc("fetched_at")}::DATE AS fetch_date, count(*) AS pages, count(*) - count(n) AS unusable_pages,
            count(*) FILTER (n = 0) AS empty_pages, coalesce(sum(n), 0)::BIGINT AS results
