@@ -9,11 +9,10 @@ from earshot.functions.files import base_name, extension, human_size, mime_type
 from earshot.functions.templates import render_template
 from earshot.functions.text import matches_whole
 from earshot.operators.catalog import TIERS, Tier, listed_keywords, tracking_plan
-from earshot.operators.joins import broadcast_if_small, lookup_join
+from earshot.operators.joins import broadcast_if_small, flag_sieved, lookup_join
 from earshot.operators.ranking import keep_greatest, number_within
 from earshot.operators.unify import product_folder
 from earshot.schemas import PRODUCT
-from earshot.sources.scratch import materialize
 
 BUFFER_PATH = "buffer/youtube-{query_hash}/{kind}/{file_name}"
 
@@ -21,42 +20,42 @@ BUFFER_PATH = "buffer/youtube-{query_hash}/{kind}/{file_name}"
 KIND_FOLDERS = {"videos": "videos", "thumbnails": "images", "audios": "audios"}
 
 SAFE_NAME = r"(?=.{1,200}\z)(?:[\w-]+/)*[\w-]+\.[\w-]+"
-MAX_BROADCAST_IDS = 2_000_000
 
-_RECENCY = ("fetched_at", "download_id")
-_VERSION = ("size_bytes", "last_modified")
+RECENCY = ("fetched_at", "download_id")
+CONTENT = ("size_bytes", "sha256")
 
 
-def usable_downloads(downloads: DataFrame) -> DataFrame:
-    """The downloads that succeeded and whose names are safe to put in a path, with that ``path``."""
-    usable = downloads.where(
-        F.col("content").isNotNull()
-        & F.col("kind").isin(*KIND_FOLDERS)
+def named_downloads(downloads: DataFrame) -> DataFrame:
+    """The downloads, failed ones too, whose names are safe to put in a path, with that ``path``."""
+    named = downloads.where(
+        F.col("kind").isin(*KIND_FOLDERS)
         & matches_whole("query_hash", "[0-9a-f]{8}")
         & matches_whole("file_name", SAFE_NAME)
     )
     slots = {name: F.col(name) for name in ("query_hash", "kind", "file_name")}
-    return usable.withColumn("path", render_template(BUFFER_PATH, **slots))
+    return named.withColumn("path", render_template(BUFFER_PATH, **slots))
+
 
+def usable_downloads(downloads: DataFrame) -> DataFrame:
+    """The :func:`named_downloads` that succeeded."""
+    return named_downloads(downloads).where(F.col("content").isNotNull())
 
-def latest_downloads(downloads: DataFrame) -> DataFrame:
-    """The ``path`` and ``content`` of the last usable download of each file.
 
-    The contest is held on ids alone and only the losers are joined back, so the bytes are normally not shuffled.
-    """
-    usable = usable_downloads(downloads)
-    claims = materialize(usable.select("path", *_RECENCY), "downloads")
-    winners = keep_greatest(claims, ["path"], _RECENCY)
-    losers = materialize(claims.join(winners, "download_id", "left_anti").select("download_id"), "outdated")
-    if losers.count() <= MAX_BROADCAST_IDS:
-        losers = F.broadcast(losers)
-    return usable.join(losers, "download_id", "left_anti").select("path", "content")
+def flag_contested(downloads: DataFrame) -> DataFrame:
+    """The usable downloads, flagged as ``contested`` if another may have the same path. Only names are read for that."""
+    shared = named_downloads(downloads).groupBy("path").count().where(F.col("count") > 1)
+    return flag_sieved(usable_downloads(downloads).select("path", *RECENCY, "content"), shared, "path", "contested")
+
+
+def overlay(files: DataFrame, newer: DataFrame) -> DataFrame:
+    """The files that there are once the newer ones have replaced those with the same ``path``."""
+    return files.join(newer, "path", "left_anti").unionByName(newer)
 
 
 def buffered_sizes(downloads: DataFrame) -> DataFrame:
     """The ``path`` and ``size_bytes`` of the files that storing the downloads gives."""
     sized = usable_downloads(downloads).withColumn("size_bytes", F.length("content").cast("bigint"))
-    return keep_greatest(sized, ["path"], [*_RECENCY, "size_bytes"]).drop(*_RECENCY)
+    return keep_greatest(sized, ["path"], [*RECENCY, "size_bytes"]).drop(*RECENCY)
 
 
 def plan_copies(files: DataFrame, keep_levels: int) -> DataFrame:
@@ -77,7 +76,7 @@ def plan_publication(files: DataFrame, catalog: DataFrame, tiers: Mapping[str, T
     layout = r"\Atrusted/youtube-([^/]+)/([^/]+)/[^/]+\z"
     offered = files.select(
         F.col("path").alias("source_path"),
-        *_VERSION,
+        *CONTENT,
         F.regexp_extract("path", layout, 1).alias("query_hash"),
         F.regexp_extract("path", layout, 2).alias("folder"),
     ).replace(KIND_FOLDERS, subset="folder")
@@ -88,17 +87,10 @@ def plan_publication(files: DataFrame, catalog: DataFrame, tiers: Mapping[str, T
     takers = listings.select(*PRODUCT, "query_hash", *position)
     target = F.concat_ws("/", product_folder(), "folder", F.lit("youtube"), base_name("source_path"))
     claims = offered.join(broadcast_if_small(takers), "query_hash").withColumn("target_path", target)
-    winners = keep_greatest(claims, ["target_path"], [*position, *PRODUCT, "query_hash", "source_path", *_VERSION])
+    winners = keep_greatest(claims, ["target_path"], [*position, *PRODUCT, "query_hash", "source_path", *CONTENT])
     return winners.drop(*position)
 
 
-def still_to_copy(copies: DataFrame, done: DataFrame) -> DataFrame:
-    """The planned copies whose target was not last written from the same source, of the same size and time."""
-    origin = ["source_path", *_VERSION]
-    last = keep_greatest(done, ["target_path"], ["copied_at", *origin])
-    return copies.join(last, ["target_path", *origin], "left_anti")
-
-
 def describe_files(files: DataFrame) -> DataFrame:
     """A file listing as the lake browser shows it, with names, types and readable sizes."""
     return files.select(

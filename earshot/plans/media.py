@@ -6,103 +6,146 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.catalog import TIERS, Tier
-from earshot.operators.media import latest_downloads, plan_copies, plan_publication, still_to_copy
+from earshot.operators.frames import union_all
+from earshot.operators.media import CONTENT, RECENCY, flag_contested, overlay, plan_copies, plan_publication
+from earshot.operators.ranking import keep_greatest
 from earshot.operators.skew import is_single_wave
 from earshot.schemas import PRODUCT
 from earshot.sources import files
-from earshot.sources.scratch import new_folder
+from earshot.sources.scratch import materialize, new_folder
 from earshot.sources.storage import OwnFolder
 from earshot.sources.tables import Table
 
 # Within a zone, media lie in youtube-<query_hash>/<kind>/, next to the zone's tables.
 MEDIA_PREFIX = "youtube-"
 MEDIA_LEVELS = 2
+MEDIA_FOLDERS = (*(f"{zone}/{MEDIA_PREFIX}" for zone in ("buffer", "landing", "trusted")), "exploitation/")
 
-COPY_LOG = {
-    "target_path": "string",
-    "source_path": "string",
-    "size_bytes": "bigint",
-    "last_modified": "timestamp",
-    "copied_at": "timestamp",
-}
+CHECKSUMS = {"path": "string", "size_bytes": "bigint", "last_modified": "timestamp", "sha256": "string"}
 
 
 def store_downloads(downloads: DataFrame, lake_root: str) -> DataFrame:
-    """Write the last good download of each file into its keyword's buffer folder, and return the stored files."""
-    latest = latest_downloads(downloads)
-    return files.write_files(files.spread(latest) if is_single_wave(downloads) else latest, lake_root)
+    """Write the last good download of each file into its keyword's buffer folder, and return the stored files.
+
+    The downloads' bytes are read once. Those without a rival are written at once, and only the others are shuffled.
+    """
+    contested, content = F.col("contested"), F.col("content")
+    apart = flag_contested(downloads).withColumns(
+        {"held": F.when(contested, content), "content": F.when(~contested, content)}
+    )
+    first = files.write_files(files.spread(apart) if is_single_wave(downloads) else apart, lake_root)
+    winners = keep_greatest(first.where(contested), ["path"], [*RECENCY, "held"])
+    second = files.write_files(winners.select("path", F.col("held").alias("content")), lake_root)
+    return first.where(~contested).select(*second.columns).union(second)
 
 
 def copy_folder(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    prefix: str = MEDIA_PREFIX,
-    keep_levels: int = MEDIA_LEVELS,
-    log: Table | None = None,
+    spark: SparkSession, source: str, target: str, prefix: str = MEDIA_PREFIX, keep_levels: int = MEDIA_LEVELS
 ) -> DataFrame:
     """Copy the files under ``prefix`` at any depth, flattening all but their first ``keep_levels`` folders.
 
     Files that would share a target are all refused, since any choice would lose one. Returns every source file with
-    its target, checksum and ``status``, which is ``'copied'`` or ``'collision'``. With a ``log`` of earlier copies,
-    files that have not changed since are left out.
+    its target, checksum and ``status``, which is ``'copied'`` or ``'collision'``.
     """
-    planned = plan_copies(files.list_files(spark, source, prefix), keep_levels)
-    allowed = {"wanted_path": F.col("target_path"), "target_path": F.when(~F.col("collides"), F.col("target_path"))}
+    planned = plan_copies(files.checksum_files(files.list_files(spark, source, prefix), source), keep_levels)
+    files.copy_files(planned.where(~F.col("collides")), source, target)
     status = F.when(F.col("collides"), "collision").otherwise("copied")
-    return _copy(planned.withColumns(allowed), source, target, log).select(
-        "source_path", F.col("wanted_path").alias("target_path"), status.alias("status"), "size_bytes", "sha256"
-    )
+    return planned.select("source_path", "target_path", status.alias("status"), *CONTENT)
 
 
 def move_folder(
     spark: SparkSession,
     source: str,
     target: str,
-    own: OwnFolder,
+    own: OwnFolder | None = None,
     prefix: str = MEDIA_PREFIX,
     keep_levels: int = MEDIA_LEVELS,
 ) -> DataFrame:
     """:func:`copy_folder`, then remove the copied sources, whose ``status`` becomes ``'moved'``.
 
     Nothing is removed until every copy has succeeded, so after a stop each file is at its source, its target or both,
-    and moving again finishes the job. The source must lie in ``own``, a folder that this run made; for anyone else's
-    files, copy them and leave their removal to the owner.
+    and any process can finish the copies by moving again. Sources are removed only if they lie in ``own``, a folder
+    that this run made. Otherwise they keep the status ``'copied'``, which tells their owner that they may go.
     """
-    own.check_holds(source)
     report = copy_folder(spark, source, target, prefix, keep_levels)
+    if own is None or not own.holds_folder(source):
+        return report
     copied = report.where(F.col("status") == "copied")
     files.remove_files(copied.select(F.col("source_path").alias("path")), source, own)
     return report.replace("copied", "moved", "status")
 
 
-def publish_media(
-    catalog: DataFrame, lake_root: str, tiers: Mapping[str, Tier] = TIERS, log: Table | None = None
-) -> DataFrame:
+def publish_media(catalog: DataFrame, lake_root: str, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
     """Copy the trusted media of each product's keywords to where its attachment paths point, and return the copies."""
     trusted = files.list_files(catalog.sparkSession, lake_root, f"trusted/{MEDIA_PREFIX}")
-    copies = _copy(plan_publication(trusted, catalog, tiers), lake_root, lake_root, log)
-    return copies.select(F.col("target_path").alias("path"), *PRODUCT, "query_hash", "size_bytes", "sha256")
+    planned = plan_publication(files.checksum_files(trusted, lake_root), catalog, tiers)
+    copies = files.copy_files(planned, lake_root, lake_root)
+    return copies.select(F.col("target_path").alias("path"), *PRODUCT, "query_hash", *CONTENT)
+
+
+def stored_media(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The ``path``, size and checksum of every media file in the lake.
+
+    The lake keeps the checksums, so a file is read only if it is unknown or its size or time has changed.
+    """
+    ledger, listed = _ledger(spark, lake_root), files.list_files(spark, lake_root, MEDIA_FOLDERS)
+    compared = materialize(listed.join(ledger.read().distinct(), listed.columns, "left"), "media")
+    known, unknown = compared.dropna(subset="sha256"), compared.where(F.col("sha256").isNull())
+    if not unknown.isEmpty():
+        measured = files.checksum_files(unknown, lake_root)
+        ledger.append(measured)
+        known = known.unionByName(measured)
+    return known.select("path", *CONTENT)
 
 
 def run_media(downloads: DataFrame, catalog: DataFrame, lake_root: str, tiers: Mapping[str, Tier] = TIERS) -> DataFrame:
-    """The scheduled run: carry downloads through all zones, copying on only what is new or changed.
+    """The scheduled run: carry downloads, and whatever the lake holds already, through all zones.
 
-    Returns the report of :func:`move_folder`, which names any downloads that were refused.
+    A file is written only if it is new or its bytes differ, so a run that is repeated, or resumed after a stop, does
+    just what is missing. Downloads wait in a folder of this run's own. Those that are refused go to the lake's buffer,
+    and collide again until their owner settles it. Returns a report like that of :func:`move_folder`.
     """
-    spark = downloads.sparkSession
-    to_trusted, to_products = (Table(spark, f"{lake_root}/copies/{name}", COPY_LOG) for name in ("trusted", "products"))
-    staging = new_folder(spark, "media")
-    store_downloads(downloads, staging.path)
-    report = move_folder(spark, f"{staging.path}/buffer", f"{lake_root}/landing", staging)
-    copy_folder(spark, f"{lake_root}/landing", f"{lake_root}/trusted", log=to_trusted)
-    publish_media(catalog, lake_root, tiers, to_products)
-    return report
-
-
-def _copy(copies: DataFrame, source: str, target: str, log: Table | None) -> DataFrame:
-    if log is None:
-        return files.copy_files(copies, source, target)
-    done = files.copy_files(still_to_copy(copies, log.read()), source, target)
-    log.append(done.dropna(subset="target_path").withColumn("copied_at", F.current_timestamp()))
-    return done
+    spark, staging = downloads.sparkSession, new_folder(downloads.sparkSession, "media")
+    stored, written = stored_media(spark, lake_root), []
+
+    def zone(name: str) -> DataFrame:
+        return stored.where(F.col("path").startswith(f"{name}/"))
+
+    def bring(copies: DataFrame, source_root: str) -> None:
+        differing = copies.select("source_path", "target_path", *CONTENT).join(
+            stored.withColumnRenamed("path", "target_path"), ["target_path", "sha256"], "left_anti"
+        )
+        written.append(files.copy_files(differing, source_root, lake_root).withColumnRenamed("target_path", "path"))
+
+    fresh = store_downloads(downloads, staging.path)
+    buffered = overlay(zone("buffer").withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True)))
+    moves, collides, is_fresh = _hop(buffered, "landing"), F.col("collides"), F.col("fresh")
+    # A file left in the buffer is kept up to date, or it would later land over a newer download.
+    left = zone("buffer").select(F.col("path").alias("source_path"), F.lit(True).alias("was_left"))
+    staying = moves.join(left, "source_path", "left").where(is_fresh & (collides | F.col("was_left")))
+    to_buffer = staying.drop("was_left").withColumn("target_path", F.col("source_path"))
+    bring(moves.where(is_fresh & ~collides).unionByName(to_buffer), staging.path)
+    staging.remove()
+
+    to_trusted = _hop(overlay(zone("landing"), _targets(moves)), "trusted")
+    bring(moves.where(~is_fresh & ~collides), lake_root)
+    bring(to_trusted.where(~collides), lake_root)
+    bring(plan_publication(overlay(zone("trusted"), _targets(to_trusted)), catalog, tiers), lake_root)
+    _ledger(spark, lake_root).append(union_all(written).hint("rebalance"))
+
+    status = F.when(collides, "collision").when(is_fresh, "moved").otherwise("copied")
+    return moves.select("source_path", "target_path", status.alias("status"), *CONTENT)
+
+
+def _hop(sources: DataFrame, zone: str) -> DataFrame:
+    """Plan the copies of files, whose paths start with their zone, into the next zone."""
+    planned = plan_copies(sources, MEDIA_LEVELS + 1)
+    return materialize(planned.withColumn("target_path", F.regexp_replace("target_path", r"\A[^/]+", zone)), "copies")
+
+
+def _targets(copies: DataFrame) -> DataFrame:
+    return copies.where(~F.col("collides")).select(F.col("target_path").alias("path"), *CONTENT)
+
+
+def _ledger(spark: SparkSession, lake_root: str) -> Table:
+    return Table(spark, f"{lake_root}/checksums", CHECKSUMS)

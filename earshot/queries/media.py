@@ -1,13 +1,16 @@
 """Queries that carry the downloaded media through the zones of a fresh lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.times import instant
 from earshot.operators import media
 from earshot.operators.audits import audit_attachments
 from earshot.operators.cleaning import DETAILS
 from earshot.operators.unify import normalize_youtube, product_posts, with_attachments
-from earshot.plans.media import copy_folder, move_folder, publish_media, store_downloads
+from earshot.plans.media import copy_folder, move_folder, publish_media, run_media, store_downloads, stored_media
 from earshot.queries.inputs import Inputs
 from earshot.sources import files
 from earshot.sources.scratch import new_folder
@@ -55,6 +58,22 @@ def publish_product_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_media(Inputs(spark, data_dir).catalog(), lake.path)
 
 
+def incremental_media_run(
+    spark: SparkSession, data_dir: str, first_until: date = date(2025, 3, 23), second_from: date = date(2025, 3, 22)
+) -> DataFrame:
+    """Carry two overlapping waves of downloads through all zones, and tell what the second did to each stored file."""
+    inputs, lake = Inputs(spark, data_dir), new_folder(spark, "lake").path
+    downloads = inputs.read("media_blobs")
+    run_media(downloads.where(F.col("fetched_at") < instant(first_until)), inputs.catalog(), lake)
+    before = stored_media(spark, lake).select("path", F.col("sha256").alias("before"))
+    run_media(downloads.where(F.col("fetched_at") >= instant(second_from)), inputs.catalog(), lake)
+
+    is_same = F.col("before") == F.col("sha256")
+    change = F.when(is_same, "unchanged").when(~is_same, "changed").otherwise("new").alias("change")
+    compared = stored_media(spark, lake).join(before, "path", "left")
+    return compared.select("path", F.substring_index("path", "/", 1).alias("zone"), *media.CONTENT, change)
+
+
 def attachment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each product's attachment paths point at no published file."""
     inputs = Inputs(spark, data_dir)

@@ -3,17 +3,43 @@
 from earshot.queries.catalog_sql import LISTED_KEYWORDS, TRACKING_PLAN
 from earshot.queries.zones_sql import UNIFY_PRODUCT_POSTS
 
-_STORED = r"""(
+
+def _stored(downloads: str) -> str:
+    return rf"""(
     SELECT 'buffer/youtube-' || query_hash || '/' || kind || '/' || file_name AS path, query_hash, kind,
            split_part(file_name, '/', -1) AS base_name, octet_length(content) AS size_bytes, sha256(content) AS sha256,
            '/youtube-' || query_hash || '/' || kind || '/' || base_name AS flat_path
-    FROM media_blobs
-    WHERE content IS NOT NULL AND regexp_full_match(query_hash, '[0-9a-f]{8}')
+    FROM {downloads}
+    WHERE content IS NOT NULL AND regexp_full_match(query_hash, '[0-9a-f]{{8}}')
       AND kind IN ('videos', 'thumbnails', 'audios') AND length(file_name) <= 200
       AND regexp_full_match(file_name, '([A-Za-z0-9_-]+/)*[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+')
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, download_id DESC) = 1)"""
 
-_LANDED = f"(FROM {_STORED} QUALIFY count(*) OVER (PARTITION BY flat_path) = 1)"
+
+def _sharing_a_target(files: str, count: str) -> str:
+    return f"(FROM {files} QUALIFY count(*) OVER (PARTITION BY flat_path) {count})"
+
+
+def _published(landed: str) -> str:
+    return f"""
+    SELECT concat_ws('/', 'exploitation', company_id, product_id, if(kind = 'thumbnails', 'images', kind), 'youtube',
+                     base_name) AS path,
+           company_id, product_id, query_hash, size_bytes, sha256
+    FROM {landed} JOIN ({LISTED_KEYWORDS}) USING (query_hash)
+    SEMI JOIN (FROM ({TRACKING_PLAN}) WHERE network = 'youtube') USING (company_id, product_id, keyword)
+    QUALIFY row_number() OVER (PARTITION BY company_id, product_id, kind, base_name
+                               ORDER BY entry_no DESC, product_index DESC, keyword_index DESC) = 1"""
+
+
+def _lake(buffered: str, landed: str) -> str:
+    return f"""(
+    SELECT path, size_bytes, sha256 FROM {_sharing_a_target(buffered, "> 1")}
+    UNION ALL SELECT unnest(['landing', 'trusted']) || flat_path, size_bytes, sha256 FROM {landed}
+    UNION ALL SELECT path, size_bytes, sha256 FROM ({_published(landed)}))"""
+
+
+_STORED = _stored("media_blobs")
+_LANDED = _sharing_a_target(_STORED, "= 1")
 
 STORE_MEDIA_FILES = f"SELECT path, size_bytes, sha256 FROM {_STORED}"
 
@@ -26,14 +52,19 @@ COPY_MEDIA_TO_TRUSTED = f"""
     SELECT zone || flat_path AS path, zone, size_bytes, sha256
     FROM (SELECT *, unnest(['landing', 'trusted']) AS zone FROM {_LANDED})"""
 
-PUBLISH_PRODUCT_MEDIA = f"""
-    SELECT concat_ws('/', 'exploitation', company_id, product_id, if(kind = 'thumbnails', 'images', kind), 'youtube',
-                     base_name) AS path,
-           company_id, product_id, query_hash, size_bytes, sha256
-    FROM {_LANDED} JOIN ({LISTED_KEYWORDS}) USING (query_hash)
-    SEMI JOIN (FROM ({TRACKING_PLAN}) WHERE network = 'youtube') USING (company_id, product_id, keyword)
-    QUALIFY row_number() OVER (PARTITION BY company_id, product_id, kind, base_name
-                               ORDER BY entry_no DESC, product_index DESC, keyword_index DESC) = 1"""
+PUBLISH_PRODUCT_MEDIA = _published(_LANDED)
+
+INCREMENTAL_MEDIA_RUN = f"""
+    WITH first_wave AS {_stored("(FROM media_blobs WHERE epoch_us(fetched_at) < epoch_us(DATE '2025-03-23'))")},
+    second_wave AS {_stored("(FROM media_blobs WHERE epoch_us(fetched_at) >= epoch_us(DATE '2025-03-22'))")},
+    first_landed AS {_sharing_a_target("first_wave", "= 1")},
+    buffered AS (
+        FROM second_wave UNION ALL FROM {_sharing_a_target("first_wave", "> 1")} ANTI JOIN second_wave USING (path)),
+    moved AS {_sharing_a_target("buffered", "= 1")},
+    landed AS (FROM moved UNION ALL FROM first_landed ANTI JOIN moved USING (flat_path))
+    SELECT path, split_part(path, '/', 1) AS zone, now.size_bytes, now.sha256,
+           CASE now.sha256 = was.sha256 WHEN true THEN 'unchanged' WHEN false THEN 'changed' ELSE 'new' END AS change
+    FROM {_lake("buffered", "landed")} now LEFT JOIN {_lake("first_wave", "first_landed")} was USING (path)"""
 
 ATTACHMENT_AUDIT = f"""
     SELECT company_id, product_id, kind, count(*) AS attachments,

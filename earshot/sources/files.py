@@ -7,17 +7,21 @@ A file appears under its name only when it is complete, so a task that is lost c
 
 import hashlib
 import io
+import os
 import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 from itertools import islice
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.session import is_local
 from earshot.sources import storage
@@ -30,6 +34,9 @@ CHUNK_BYTES = 1024**2
 DRAFT = ".draft-"
 
 Checksum = tuple[int, str]
+CHECKSUM = "size_bytes bigint, sha256 string"
+
+_ENTRIES = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
 
 
 class Folder:
@@ -63,29 +70,50 @@ class Folder:
 
     def write(self, path: str, chunks: Iterable[bytes]) -> Checksum:
         """Write or replace a file, all or nothing."""
-        target, draft = self._locate(path), posixpath.join(posixpath.dirname(path), DRAFT + uuid4().hex)
-        self._filesystem.create_dir(posixpath.dirname(target))
-        try:
-            with self._filesystem.open_output_stream(self._locate(draft), compression=None) as file:
-                written = checksum(chunks, file.write)
-            self._filesystem.move(self._locate(draft), target)
-        except OSError:
-            self.remove(draft)
-            raise
-        return written
-
-    def entries(self, path: str, recursive: bool) -> Iterator[dict]:
-        """The files and folders under a folder. Only files have a size."""
-        folder = self._locate(path) if path else self._base
-        for info in self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive)):
-            if not info.base_name.startswith(DRAFT):
+        with self._draft_of(path) as draft, self._filesystem.open_output_stream(draft, compression=None) as file:
+            return checksum(chunks, file.write)
+
+    def copy(self, source: "Folder", source_path: str, path: str) -> None:
+        """Copy a file here, all or nothing. Within one store, the bytes do not pass through the task."""
+        if not self._filesystem.equals(source._filesystem):
+            self.write(path, source.read(source_path))
+            return
+        with self._draft_of(path) as draft:
+            self._filesystem.copy_file(source._locate(source_path), draft)
+
+    def entries(self, path: str) -> Iterator[dict]:
+        """The files and folders directly under a folder. Only files have a size."""
+        for info in self._children(self._locate(path) if path else self._base):
+            if info.type != fs.FileType.NotFound and not info.base_name.startswith(DRAFT):
                 yield {"path": info.path[len(self._base) + 1 :], "size_bytes": info.size, "modified_ns": info.mtime_ns}
 
+    def modified_ns(self, path: str) -> int:
+        return self._filesystem.get_file_info(self._locate(path)).mtime_ns
+
     def remove(self, path: str) -> None:
         target = self._locate(path)
         if self._filesystem.get_file_info(target).is_file:
             self._filesystem.delete_file(target)
 
+    def _children(self, folder: str) -> Iterator[fs.FileInfo]:
+        # Arrow returns a folder's entries as one list, so a mounted file system is asked directly, entry by entry.
+        if not isinstance(self._filesystem, fs.LocalFileSystem):
+            yield from self._filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                yield from (self._filesystem.get_file_info(entry.path) for entry in entries)
+
+    @contextmanager
+    def _draft_of(self, path: str) -> Iterator[str]:
+        target, draft = self._locate(path), posixpath.join(posixpath.dirname(path), DRAFT + uuid4().hex)
+        self._filesystem.create_dir(posixpath.dirname(target))
+        try:
+            yield self._locate(draft)
+            self._filesystem.move(self._locate(draft), target)
+        except BaseException:
+            self.remove(draft)
+            raise
+
     def _locate(self, path: str) -> str:
         if {"", ".", ".."} & set(path.split("/")):
             raise ValueError(f"{path!r} is not a plain path inside {self._base}")
@@ -122,77 +150,81 @@ def spread(files: DataFrame, *keys: str) -> DataFrame:
 
 
 def list_files(
-    spark: SparkSession, root: str, prefix: str = "", recursive: bool = True, with_folders: bool = False
+    spark: SparkSession, root: str, prefix: str | Sequence[str] = "", recursive: bool = True, with_folders: bool = False
 ) -> DataFrame:
-    """The ``path``, ``size_bytes`` and ``last_modified`` of the files whose path starts with a prefix.
+    """The ``path``, ``size_bytes`` and ``last_modified`` of the files whose path starts with a prefix, or with any.
 
-    The top two levels of folders are dealt out to the executors, which list what lies below. No content is read.
+    The folders of each level are dealt out to the executors, so no task lists a whole subtree. No content is read.
     The listing is taken now and stored, so it holds still while files come and go, and Spark knows how large it is.
     ``with_folders`` adds the sub-folders of a listing that does not descend, with a final slash and no size.
     """
-    root = storage.qualified(spark, root)
-
-    def open_folders(entries: DataFrame, to_any_depth: bool) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = Folder(root)
-            for batch in batches:
-                yield batch.filter(batch["size_bytes"].is_valid())
-                paths = batch.filter(batch["size_bytes"].is_null())["path"].to_pylist()
-                yield from in_batches((e for path in paths for e in folder.entries(path, to_any_depth)), batch.schema)
-
-        return entries.mapInArrow(run, entries.schema)
-
-    unknown = F.lit(None).cast("bigint")
-    start = spark.range(0, 1, 1, 1).select(
-        F.lit(posixpath.dirname(prefix)).alias("path"), unknown.alias("size_bytes"), unknown.alias("modified_ns")
-    )
-    entries = open_folders(start, False).where(F.col("path").startswith(prefix))
-    if recursive:
-        entries = open_folders(spread(open_folders(spread(entries), False)), True)
-    modified = F.timestamp_micros(F.expr("modified_ns div 1000"))
+    root, prefixes = storage.qualified(spark, root), [prefix] if isinstance(prefix, str) else list(prefix)
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(root)
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        yield from in_batches((entry for path in paths for entry in folder.entries(path)), _ENTRIES)
+
     is_file = F.col("size_bytes").isNotNull()
     path = F.when(is_file, F.col("path")).otherwise(F.concat("path", F.lit("/")))
+    leads_on = F.exists(F.lit(prefixes), lambda start: path.startswith(start) | ~is_file & start.startswith(path))
+    top = posixpath.dirname(posixpath.commonprefix(prefixes))
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit(top).alias("path")), []
+    while True:
+        entries = folders.mapInArrow(open_folders, "path string, size_bytes bigint, modified_ns bigint")
+        levels.append(materialize(entries.where(leads_on), "listing"))
+        if not recursive or levels[-1].where(~is_file).isEmpty():
+            break
+        folders = spread(levels[-1].where(~is_file).select("path"))
+    entries = reduce(lambda upper, lower: upper.union(lower), levels)
     found = entries if with_folders and not recursive else entries.where(is_file)
-    return materialize(found.select(path.alias("path"), "size_bytes", modified.alias("last_modified")), "listing")
+    return found.select(path.alias("path"), "size_bytes", _last_modified())
+
+
+def _last_modified() -> Column:
+    return F.timestamp_micros(F.expr("modified_ns div 1000")).alias("last_modified")
 
 
 def for_each_file(
-    rows: DataFrame, roots: Sequence[str], action: Callable[..., Checksum], drop: Sequence[str] = ()
+    rows: DataFrame, roots: Sequence[str], action: Callable[..., tuple], drop: Sequence[str] = (), adds: str = CHECKSUM
 ) -> DataFrame:
-    """Run ``action(row, *folders)`` for every row, now, and return the rows with their ``size_bytes`` and ``sha256``.
+    """Run ``action(row, *folders)`` for every row, now, and return the rows with the columns that it ``adds``.
 
     The outcome is stored, so reading it later does not touch the files again.
     """
     roots = [storage.qualified(rows.sparkSession, root) for root in roots]
-    kept = rows.drop(*drop, "size_bytes", "sha256").schema
-    names = kept.fieldNames()
+    added = StructType.fromDDL(adds)
+    kept = rows.drop(*drop, *added.fieldNames()).schema
+    names, fields = kept.fieldNames(), to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = [Folder(root) for root in roots]
-        for batch in batches:
-            results = [action(row, *folders) for row in batch.to_pylist()]
-            sizes = pa.array([size for size, _ in results], pa.int64())
-            digests = pa.array([digest for _, digest in results], pa.string())
-            yield batch.select(names).append_column("size_bytes", sizes).append_column("sha256", digests)
+        for batch in filter(len, batches):
+            results = zip(*(action(row, *folders) for row in batch.to_pylist()))
+            made = [pa.array(values, field.type) for values, field in zip(results, fields)]
+            yield pa.record_batch([*batch.select(names).columns, *made], [*names, *fields.names])
 
-    schema = StructType([*kept, StructField("size_bytes", LongType()), StructField("sha256", StringType())])
-    return materialize(rows.mapInArrow(run, schema), "files")
+    return materialize(rows.mapInArrow(run, StructType([*kept, *added])), "files")
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` at its ``path``, replacing any file there. Rows without content are skipped."""
-    present = files.where(F.col("content").isNotNull())
-    return for_each_file(present, [root], lambda row, folder: folder.write(row["path"], [row["content"]]), ["content"])
+    """Write each row's ``content`` at its ``path``, replacing any file there. A row without content gets no checksum."""
+
+    def write(row: dict, folder: Folder) -> tuple:
+        return (None, None) if row["content"] is None else folder.write(row["path"], [row["content"]])
+
+    return for_each_file(files, [root], write, ["content"])
 
 
 def copy_files(copies: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Copy each row's ``source_path`` to its ``target_path``. With a null target, the source is only measured."""
+    """Copy each row's ``source_path`` to its ``target_path`` inside the store, and add the copy's ``last_modified``."""
 
-    def copy(row: dict, source: Folder, target: Folder) -> Checksum:
-        chunks = source.read(row["source_path"])
-        return checksum(chunks) if row["target_path"] is None else target.write(row["target_path"], chunks)
+    def copy(row: dict, source: Folder, target: Folder) -> tuple[int]:
+        target.copy(source, row["source_path"], row["target_path"])
+        return (target.modified_ns(row["target_path"]),)
 
-    return for_each_file(spread(copies, "source_path"), [source_root, target_root], copy)
+    done = for_each_file(spread(copies, "target_path"), [source_root, target_root], copy, adds="modified_ns bigint")
+    return done.select(*copies.drop("last_modified").columns, _last_modified())
 
 
 def checksum_files(paths: DataFrame, root: str) -> DataFrame:
@@ -202,7 +234,8 @@ def checksum_files(paths: DataFrame, root: str) -> DataFrame:
 
 def remove_files(paths: DataFrame, root: str, own: OwnFolder) -> None:
     """Remove each row's ``path`` under a root that lies in a folder that this run made."""
-    own.check_holds(root)
+    if not own.holds_folder(root):
+        raise PermissionError(f"{root} was not made by this run")
     root = storage.qualified(paths.sparkSession, root)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

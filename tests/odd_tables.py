@@ -217,8 +217,18 @@ class OddRows:
         codes = [None, "a.en", "en", "en-GB", "EN", " en", "a.en-US", "de"]
         return (self.pick(IDS[1:]), self.pick([0, 1]), self.pick(codes), self.text())
 
+    def captioned_video(self, number: int) -> dict:
+        timings = ["00:00:01,000 --> 00:00:02,500", "99:99:99,999 --> 00:00:00,000", "0:00:01,000 --> 0:00:02,000"]
+        lines = self.some(lambda: self.pick([*timings, "7", "", *[self.text() or f"{timings[0]} "] * 4]), 20)
+        captions = "".join(line + self.pick(["\n", "\n", "\r\n", "\r", ""]) for line in lines)
+        video = {"video_id": f"captioned{number}", "published_at": READABLE_TIMES[0], "captions": captions}
+        return {**video, "query_hash": self.pick(HASHES), "fetched_at": FETCH_TIMES[0]}
+
+    def later_download(self, number: int) -> tuple:
+        return (*self.download(number)[:-1], at("2025-03-23") - timedelta(days=self.pick([0, 0, 1])))
+
     def tables(self) -> dict[str, list]:
-        return {
+        tables = {
             "companies": CATALOG,
             "sentiment_lexicon": LEXICON,
             **{table: self.landing(table) for table in LANDING},
@@ -228,6 +238,9 @@ class OddRows:
             "topic_records": [self.message(number) for number in range(1500)],
             "post_archive": [self.post(number) for number in range(190)],
         }
+        tables["youtube_videos"] += map(self.captioned_video, range(40))
+        tables["media_blobs"] += map(self.later_download, range(300, 450))
+        return tables
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

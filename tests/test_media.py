@@ -1,18 +1,30 @@
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from earshot import schemas
-from earshot.operators.media import folder_listing
+from earshot.operators.media import flag_contested, folder_listing
 from earshot.operators.unify import with_attachments
 from earshot.plans.media import copy_folder, move_folder, run_media, store_downloads
 from earshot.queries import media, media_sql
 from earshot.sources import files
+from earshot.sources.dataset import Dataset
 from earshot.sources.scratch import new_folder
 from tests.odd_tables import keyword_hash, product
-from tests.support import at, failing_once, frame, local_path, rows_of, run_sql, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    executed_plan,
+    failing_once,
+    frame,
+    local_path,
+    rows_of,
+    run_sql,
+    values_of,
+)
 
 HASH = keyword_hash("one")
 VIDEOS = f"youtube-{HASH}/videos"
@@ -88,13 +100,50 @@ def test_a_move_flattens_refuses_collisions_and_resumes_after_a_failed_copy(spar
     assert contents(landing) == {f"{VIDEOS}/_b.mp4": b"", f"{VIDEOS}/A.mp4": b"3"}
 
 
-def test_files_that_this_run_did_not_make_can_be_copied_but_not_moved(spark, tmp_path):
+def test_another_process_finishes_the_copies_of_a_move_and_leaves_the_sources_to_their_owner(spark, tmp_path):
     source, target = tmp_path / "source", tmp_path / "target"
-    fill(source, {"x/y/a.mp4": b"1"})
+    fill(source, {"x/y/a.mp4": b"1", "b.mp4": b"2"})
+    fill(target, {"b.mp4": b"2"})
+    for own in (None, new_folder(spark, "lake")):
+        report = move_folder(spark, str(source), str(target), own, prefix="", keep_levels=0)
+        assert rows_of(report, "source_path", "status") == [("b.mp4", "copied"), ("x/y/a.mp4", "copied")]
+    assert contents(source) == {"x/y/a.mp4": b"1", "b.mp4": b"2"} and contents(target) == {"a.mp4": b"1", "b.mp4": b"2"}
     with pytest.raises(PermissionError):
-        move_folder(spark, str(source), str(target), new_folder(spark, "lake"), prefix="", keep_levels=0)
-    copy_folder(spark, str(source), str(target), prefix="", keep_levels=0)
-    assert contents(tmp_path) == {"source/x/y/a.mp4": b"1", "target/a.mp4": b"1"}
+        files.remove_files(report.selectExpr("source_path AS path"), str(source), own)
+
+
+def test_refused_files_outlive_the_run_and_equal_bytes_are_not_written_again(spark, tmp_path, stop_at):
+    catalog = frame(spark, schemas.CATALOG, [(0, "acme", [product("phone", ["one"])])])
+    run_media(downloads(spark, ("a.mp4", b"0"), ("b.mp4", b"same")), catalog, str(tmp_path))
+    wave = downloads(spark, ("a.mp4", b"1"), ("retry/a.mp4", b"2"), ("b.mp4", b"same"), ("c.mp4", b"new"))
+    with stop_at("earshot.plans.media.plan_publication"):
+        run_media(wave, catalog, str(tmp_path))
+    times = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.mp4")}
+
+    report = run_media(downloads(spark, ("b.mp4", b"same")), catalog, str(tmp_path))
+    assert values_of(report, "status") == ["collision", "collision", "moved"]
+    assert contents(tmp_path / "buffer" / VIDEOS) == {"a.mp4": b"1", "retry/a.mp4": b"2"}
+    published = contents(tmp_path / "exploitation/acme/phone/videos/youtube")
+    assert published == {"a.mp4": b"0", "b.mp4": b"same", "c.mp4": b"new"}
+    assert {path: path.stat().st_mtime_ns for path in times} == times
+
+
+def test_contested_paths_are_found_without_reading_any_content(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = executed_plan(flag_contested(Dataset(spark, data_dir).read("media_blobs")))
+    assert sorted("content" in line for line in plan.splitlines() if "FileScan" in line) == [False, True]
+
+
+def test_a_large_scan_of_downloads_is_stored_alike_without_being_dealt_out(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("earshot.plans.media.is_single_wave", lambda scan: False)
+    assert_same_rows(media.store_media_files(spark, odd_dir), run_sql(odd_dir, media_sql.STORE_MEDIA_FILES))
+
+
+def test_a_deep_subtree_is_listed_by_many_tasks(spark, tmp_path):
+    fill(tmp_path, {f"a/b/c/{number}/file": b"" for number in range(40)})
+    listing = files.list_files(spark, str(tmp_path))
+    by_task = [len(pq.read_table(file)["size_bytes"].drop_null()) for file in listing.inputFiles()]
+    assert sum(by_task) == 40 and max(by_task) < 15
 
 
 def test_scheduled_runs_publish_where_attachments_point_and_copy_only_what_changed(spark, tmp_path):
