@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import held_in_place
 from earshot.operators.skew import HotKeys
 from earshot.sources.scratch import materialize
 
@@ -21,9 +22,8 @@ def like_links(posts: DataFrame, likes: DataFrame) -> DataFrame:
 def rank_accounts(links: DataFrame, iterations: int = 10, links_per_row: int = LINKS_PER_ROW) -> DataFrame:
     """Each linked ``account`` with its number of ``likers`` and its ``influence``; influences add up to 1.
 
-    Accounts are numbered and each one's links are packed into arrays of about ``links_per_row`` at most, so an
-    iteration moves a few bytes per link, and an account that likes everything is spread over many rows. What an
-    author receives is summed inside each task before it is shuffled.
+    Accounts are numbered and each one's links are packed into arrays of about ``links_per_row`` at most. They are
+    shuffled once, so an iteration moves only the influences, and what an author receives is summed inside each task.
     """
     links = materialize(links, "links")
     accounts = materialize(_numbered_accounts(links), "accounts")
@@ -33,12 +33,13 @@ def rank_accounts(links: DataFrame, iterations: int = 10, links_per_row: int = L
     # An influence is a base that all accounts share plus what the account received, so only authors need a row.
     base = 1 / max(count, 1)
     received = accounts.select("id", F.lit(0.0).alias("received")).limit(0)
-    for _ in range(iterations if linking else 0):
-        share = DAMPING * (base + F.zeroifnull("received")) / F.col("liked")
-        shares = outgoing.join(received, "id", "left").select(F.explode("authors").alias("id"), share.alias("share"))
-        received = materialize(shares.groupBy("id").agg(F.sum("share").alias("received")), "influence")
-        # Whatever was not passed along a link, by damping or for lack of links, is shared out evenly.
-        base = (1 - received.agg(F.sum("received")).first()[0]) / count
+    with held_in_place(outgoing, ["id"]) as held:
+        for _ in range(iterations if linking else 0):
+            share = DAMPING * (base + F.zeroifnull("received")) / F.col("liked")
+            shares = held.join(received, "id", "left").select(F.explode("authors").alias("id"), share.alias("share"))
+            received = materialize(shares.groupBy("id").agg(F.sum("share").alias("received")), "influence")
+            # Whatever was not passed along a link, by damping or for lack of links, is shared out evenly.
+            base = (1 - received.agg(F.sum("received")).first()[0]) / count
 
     influence = base + F.zeroifnull("received")
     return accounts.join(received, "id", "left").select("account", "likers", influence.alias("influence"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.frames import union_all
-from earshot.operators.joins import lookup_join
+from earshot.operators.joins import held_in_place, lookup_join
 from earshot.operators.ranking import number_within, top_per_group
+from earshot.operators.skew import MIN_PIECE_ROWS, SALT, HotKeys
 from earshot.sources.scratch import materialize
 
 # How far a post's walk to its root has got. The status is null until it has arrived.
@@ -26,25 +27,34 @@ def conversation_replies(posts: DataFrame, limit: int | None = None) -> DataFram
     return top_per_group(replies, ["root_uri"], order, limit)
 
 
-def post_thread(posts: DataFrame, anchors: DataFrame, depth: int, parent_height: int) -> DataFrame:
+def post_thread(
+    posts: DataFrame, anchors: DataFrame, depth: int, parent_height: int, min_piece_rows: int = MIN_PIECE_ROWS
+) -> DataFrame:
     """The thread around each anchor ``uri``: replies at levels 1 to ``depth``, ancestors at -1 to ``-parent_height``.
 
-    All anchors advance together, one level per join. A post that a loop reaches twice takes the level nearest 0.
+    All anchors advance together, one level per join. The links are read and shuffled once, with the replies of a hot
+    parent in pieces, and each level moves only the walkers. A post that a loop reaches twice takes the level nearest 0.
     """
-    replies = posts.where(F.col("parent_uri").isNotNull())
-    down = replies.select(F.col("parent_uri").alias("uri"), F.col("uri").alias("next"), F.lit(1).alias("step"))
-    up = replies.select("uri", F.col("parent_uri").alias("next"), F.lit(-1).alias("step"))
-
-    known = posts.join(anchors.select("uri"), "uri", "left_semi").select(F.col("uri").alias("anchor_uri"), "uri")
-    frontier = materialize(known.withColumn("step", F.explode(F.lit([-1, 1]))), "thread")
-    levels = [frontier.withColumn("distance", F.lit(0))]
-    for distance in range(1, max(depth, parent_height) + 1):
-        links = union_all(side for side, reach in ((down, depth), (up, parent_height)) if distance <= reach)
-        reached = frontier.join(links, ["uri", "step"]).select("anchor_uri", F.col("next").alias("uri"), "step")
-        frontier = materialize(reached, "thread")
-        if frontier.isEmpty():
-            break
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
+    link = ["uri", "step"]
+    # A step of 0 leads from each archived post to itself, and so tells which anchors exist.
+    steps = posts.selectExpr("stack(3, uri, 0, uri, uri, -1, parent_uri, parent_uri, 1, uri) AS (uri, step, next)")
+    links = materialize(steps.dropna(), "links")
+    hot_parents = HotKeys(links.where(F.col("step") == 1), link, min_piece_rows)
+
+    with held_in_place(hot_parents.salt(links), [*link, SALT]) as held:
+
+        def advance(walkers: DataFrame) -> DataFrame:
+            moved = hot_parents.join_salted(held, walkers).select("anchor_uri", F.col("next").alias("uri"), "step")
+            return materialize(moved, "thread")
+
+        start = advance(anchors.selectExpr("uri AS anchor_uri", "uri", "0 AS step").distinct())
+        levels, frontier = [start.withColumn("distance", F.lit(0))], start.withColumn("step", F.explode(F.lit([-1, 1])))
+        for distance in range(1, max(depth, parent_height) + 1):
+            in_reach = [step for step, reach in ((1, depth), (-1, parent_height)) if distance <= reach]
+            frontier = advance(frontier.where(F.col("step").isin(in_reach)))
+            if frontier.isEmpty():
+                break
+            levels.append(frontier.withColumn("distance", F.lit(distance)))
 
     nearest = union_all(levels).groupBy("anchor_uri", "uri").agg(F.min(F.struct("distance", "step")).alias("way"))
     level = (F.col("way.distance") * F.col("way.step")).alias("level")

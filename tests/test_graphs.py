@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.operators import influence, threads
 from earshot.schemas import POST_ARCHIVE
-from tests.support import at, frame, rows_of
+from tests.support import at, executed_plan, frame, rows_of
 
 
 def archive(spark, parents):
@@ -30,6 +31,25 @@ def test_a_thread_stops_at_its_limits_and_leaves_out_siblings(spark):
     assert rows_of(thread, "anchor_uri", "level", "uri") == expected
 
 
+def test_a_thread_scans_the_archive_three_times_and_splits_a_hot_parent(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
+    parents = {str(number): "hot" if number % 3 == 0 else str(number - 1) for number in range(3000)}
+    archive(spark, {"hot": None, **parents}).write.parquet(f"{tmp_path}/whole_archive")
+    posts, plans, shares, materialize = spark.read.parquet(f"{tmp_path}/whole_archive"), [], [], threads.materialize
+
+    def watched(rows, label):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        per_task = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+        if label == "thread" and sum(per_task) >= 1000:
+            shares.append(max(per_task) / sum(per_task))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(threads, "materialize", watched)
+    thread = threads.post_thread(posts, posts.where("uri = 'hot'"), depth=6, parent_height=10, min_piece_rows=50)
+    assert "".join([*plans, executed_plan(thread)]).count("/whole_archive") == 3
+    assert thread.count() == 3001 and len(shares) == 3 and max(shares) < 0.4
+
+
 def test_a_post_in_a_loop_takes_the_nearest_level_and_the_negative_on_a_tie(spark):
     posts = archive(spark, {"a": "d", "b": "a", "c": "b", "d": "c"})
     thread = threads.post_thread(posts, posts.where("uri = 'a'"), depth=5, parent_height=5)
