@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from earshot.sources.scratch import materialize
 # In the order in which ties are settled.
 LABELS = [NEUTRAL, POSITIVE, NEGATIVE]
 
-MAX_VOCABULARY = 2**17
+# Words are hashed into so many weights, so every word counts and no vocabulary is kept.
+FEATURES = 2**17
 MAX_ITERATIONS = 30
 
 
@@ -24,12 +25,15 @@ def is_labelled() -> Column:
     return F.col("reviewed_label").isin(LABELS)
 
 
+def _hashed(worded: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True).transform(worded)
+
+
 @dataclass(frozen=True)
 class SentimentClassifier:
     """Logistic regression on which words a text has, with negated words apart. Untrained, it says ``fallback``."""
 
     fallback: str = NEUTRAL
-    vocabulary: CountVectorizerModel | None = None
     regression: LogisticRegressionModel | None = None
 
     @classmethod
@@ -37,26 +41,22 @@ class SentimentClassifier:
         """Learn from the ``text`` of the posts whose ``reviewed_label`` is one of the three labels."""
         label = F.array_position(F.lit(LABELS), F.col("reviewed_label")) - 1
         labelled = posts.where(is_labelled()).select(signed_words("text").alias("words"), label.alias("label"))
-        examples = materialize(labelled, "examples")
+        examples = materialize(labelled.hint("rebalance"), "examples")
         counts = dict(examples.groupBy("label").count().collect())
         commonest = LABELS[max(sorted(counts), key=counts.get, default=0)]
         if len(counts) < 2:
             return cls(commonest)
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True, vocabSize=MAX_VOCABULARY)
-        vocabulary = vectorizer.fit(examples)
-        if not vocabulary.vocabulary:
-            return cls(commonest)
         # A unit Gaussian prior on the weights, which matters less as examples add up.
         learner = LogisticRegression(
             family="multinomial", regParam=1 / sum(counts.values()), standardization=False, maxIter=MAX_ITERATIONS
         )
-        return cls(commonest, vocabulary, learner.fit(vocabulary.transform(examples)))
+        return cls(commonest, learner.fit(_hashed(examples)))
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add ``predicted_label``, which depends on the ``text`` alone."""
         if self.regression is None:
             return posts.withColumn("predicted_label", F.lit(self.fallback))
-        scored = self.regression.transform(self.vocabulary.transform(posts.withColumn("words", signed_words("text"))))
+        scored = self.regression.transform(_hashed(posts.withColumn("words", signed_words("text"))))
         # The last digits of the weights depend on the order in which tasks finished, and must not settle a tie.
         margins = F.transform(vector_to_array(F.col("rawPrediction")), lambda margin: F.rint(margin * 1e6))
         best = let(margins, lambda each: F.array_position(each, F.array_max(each)).cast("int"))

@@ -1,106 +1,158 @@
 """What people discuss about each product: its battery, its price, its delivery.
 
-Short posts on one subject often share no word, so they are first projected on the main directions in which words occur
-together, and clustered there. The clusters are learned over all products, so a topic means the same for each of them
-and a small product borrows strength from the large ones; the leading words are the product's own.
+Each product gets topics of its own. Short posts on one subject often share no word, so topics start from groups of the
+product's frequent words that occur together more than chance would have it. Posts and words then place each other in
+turn: a topic's centroid is its share of the uses of every word, and a post goes to the topic that its words favour
+most. No word is too rare or too common for that. One that all topics use alike simply has no say.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.sentiment import sentiment_score
 from earshot.functions.text import tokens
+from earshot.operators.joins import broadcast_if_small, lookup_join
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sentiment import POST_TEXTS
 from earshot.schemas import PRODUCT
 from earshot.sources.scratch import materialize
 
-MAX_VOCABULARY = 500
 LEADING_WORDS = 6
-
-# A word in more than this share of the posts is small talk rather than a topic, unless there are very few posts.
-MAX_SHARE, NEVER_TOO_COMMON = 0.1, 20
-
-# Verbs and interjections that carry an opinion without naming its subject.
+SEED_WORDS_PER_TOPIC = 8
+GROUPING_PASSES, PLACING_PASSES = 2, 3
+# Seed words belong together if they meet this many times as often as chance would have it.
+MIN_LIFT = 1.4
+# A seed word without a group only gets the posts that no group claims.
+LONE_SEED_WEIGHT = 0.001
+# A post moves to a topic on this part of the evidence that one word of that topic alone would give.
+MIN_EVIDENCE = 0.25
+
+# Words that carry an opinion or a time without naming a subject.
 FILLERS = """
     seem seems seemed look looks looked feel feels felt stay stays stayed turn turns turned get gets got
-    think thought well hmm honestly fwiw imo tbh lol""".split()
+    think thought well hmm honestly fwiw imo tbh lol today tonight yesterday tomorrow last next""".split()
 
+_WORD = [*PRODUCT, "word"]
+_TOPIC = [*PRODUCT, "topic"]
 
-def assign_topics(posts: DataFrame, ignored_words: DataFrame, max_topics: int = 16, seed: int = 7) -> DataFrame:
-    """Replace each post's texts by its ``topic`` and the ``words`` that placed it there.
 
-    ``ignored_words`` has a ``word`` column, typically product names and opinion words. A post without any telling word
-    stays, with a null topic.
+def assign_topics(posts: DataFrame, ignored_words: DataFrame, max_topics: int = 16) -> DataFrame:
+    """Replace each post's texts by its ``topic``, numbered within its product, and the ``words`` that placed it there.
+
+    ``ignored_words`` has a ``word`` column, typically product names and opinion words. A post whose words point to no
+    topic stays, with a null topic.
     """
     words = F.array_distinct(tokens(F.lower(F.concat_ws(" ", *POST_TEXTS))))
-    worded = materialize(posts.withColumn("words", words).drop(*POST_TEXTS), "words")
-    vocabulary = _vocabulary(worded, ignored_words)
-    no_topic = {"topic": F.lit(None).cast("int"), "words": F.array().cast("array<string>")}
-    if not vocabulary:
-        return worded.withColumns(no_topic)
-
-    spelling = F.split(F.lit(" ".join(vocabulary)), " ")
-    known_words = F.transform(F.unwrap_udt("counts")["indices"], lambda index: F.get(spelling, index))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(worded)
-    vectors = materialize(counted.withColumn("words", known_words), "vectors")
-    telling = vectors.where(F.size("words") > 0)
-    steps = [
-        PCA(k=min(max_topics, len(vocabulary)), inputCol="counts", outputCol="projection"),
-        Normalizer(inputCol="projection", outputCol="direction"),
-        KMeans(k=max_topics, maxIter=10, seed=seed, featuresCol="direction", predictionCol="topic"),
-    ]
-    clustered = Pipeline(stages=steps).fit(telling).transform(telling).select(*worded.columns, "topic")
-    placed = _merge_lookalikes(materialize(clustered, "topics"))
-    return placed.unionByName(vectors.where(F.size("words") == 0).drop("counts").withColumns(no_topic))
-
-
-def _vocabulary(worded: DataFrame, ignored_words: DataFrame) -> list[str]:
-    too_common = max(MAX_SHARE * worded.count(), NEVER_TOO_COMMON)
-    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    candidates = counts.where(
-        F.col("count").between(2, too_common)
-        & F.col("word").rlike(r"^\p{L}{3}")
-        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english") + FILLERS)
-    ).join(ignored_words, "word", "left_anti")
-    return [row.word for row in candidates.orderBy(F.desc("count"), "word").limit(MAX_VOCABULARY).collect()]
-
-
-def _merge_lookalikes(clustered: DataFrame) -> DataFrame:
-    """k-means cuts a dominant topic into several clusters. Those that share half their leading words are one topic."""
-    themes, topic_of = [], {}
-    for cluster, words in sorted(_leading_words(clustered, []).collect()):
-        alike = (topic for topic, theme in enumerate(themes) if 2 * len(theme.intersection(words)) >= len(words))
-        topic_of[cluster] = next(alike, len(themes))
-        if topic_of[cluster] == len(themes):
-            themes.append(set(words))
-    return clustered.replace(topic_of, subset="topic")
-
-
-def _leading_words(placed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each topic in a group, the words that are frequent there and rare in the group's other topics."""
-    topic = [*by, "topic"]
-    uses = placed.select(*topic, F.explode("words").alias("word")).groupBy(*topic, "word").count()
-    in_all_topics = F.sum("count").over(Window.partitionBy(*by, "word"))
-    weighed = uses.withColumn("weight", F.col("count") / in_all_topics * F.col("count"))
+    numbered = posts.withColumns({"post": F.monotonically_increasing_id(), "words": words}).drop(*POST_TEXTS)
+    numbered = materialize(numbered, "posts")
+    is_telling = F.col("word").rlike(r"\p{L}") & ~F.col("word").isin(
+        StopWordsRemover.loadDefaultStopWords("english") + FILLERS
+    )
+    uses = numbered.select(*PRODUCT, "post", F.explode("words").alias("word")).where(is_telling)
+    uses = uses.join(broadcast_if_small(ignored_words), "word", "left_anti")
+    uses = materialize(uses.withColumn("length", F.count("*").over(Window.partitionBy("post"))), "uses")
+
+    placed = _place(uses, _seed_centroids(uses, max_topics))
+    for _ in range(PLACING_PASSES - 1):
+        placed = _place(uses, _centroids(uses.join(placed, "post", "left")))
+    worded = uses.groupBy("post").agg(F.collect_list("word").alias("words")).join(placed, "post")
+    result = numbered.drop("words").join(worded, "post", "left").drop("post")
+    return materialize(result.withColumn("words", F.coalesce("words", F.array())), "topics")
+
+
+def _place(uses: DataFrame, centroids: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Give each post the topic that has most of its words' uses, beyond what the topic's size explains.
+
+    A post without evidence enough for any topic keeps its earlier one.
+    """
+    votes = lookup_join(uses, centroids, _WORD, "inner").repartition("post").groupBy("post", "topic", "share", "length")
+    scores = votes.agg(F.round(F.sum("weight") - F.col("share") * F.col("length"), 9).alias("score"))
+    if earlier is not None:
+        convincing = scores.where(F.col("score") >= MIN_EVIDENCE * (1 - F.col("share")))
+        scores = convincing.unionByName(earlier, allowMissingColumns=True)
+    best = F.max_by("topic", F.struct("score", -F.col("topic"))).alias("topic")
+    return materialize(scores.groupBy("post").agg(best), "placed")
+
+
+def _centroids(placed_uses: DataFrame) -> DataFrame:
+    """Each topic's part of the uses of each word as ``weight``, and of all the product's words as ``share``."""
+    counts = placed_uses.groupBy(*_WORD, "topic").count()
+    sizes = counts.groupBy(*_TOPIC).agg(F.sum("count").alias("count"))
+    shares = sizes.select(*_TOPIC, _part_of("count", *PRODUCT).alias("share"))
+    # Counting one use more keeps a word that was seen once or twice from speaking with certainty.
+    weight = F.col("count") / (F.sum("count").over(Window.partitionBy(*_WORD)) + 1)
+    return lookup_join(counts.withColumn("weight", weight), shares, _TOPIC, "inner")
+
+
+def _seed_centroids(uses: DataFrame, max_topics: int) -> DataFrame:
+    """Group the most used words. Their number is bounded, and with it every window and list over them."""
+    counts = uses.groupBy(*_WORD).count()
+    frequent = top_per_group(counts, PRODUCT, [F.desc("count"), "word"], max_topics * SEED_WORDS_PER_TOPIC)
+    seeds = materialize(frequent.withColumnRenamed("place", "group"), "seeds")
+
+    in_post = lookup_join(uses, seeds, _WORD, "inner").groupBy(*PRODUCT, "post").agg(F.collect_list("group").alias("all"))
+    met = in_post.withColumn("group", F.explode("all")).withColumn("other", F.explode("all")).where("group != other")
+    pairs = met.groupBy(*PRODUCT, "group", "other").agg(F.sum(1 / (F.size("all") - 1)).alias("together"))
+    for _ in range(GROUPING_PASSES):
+        pairs = materialize(pairs, "pairs")
+        moves = materialize(_joinings(pairs), "moves")
+        seeds = _moved(seeds, moves, "group")
+        regrouped = _moved(_moved(pairs, moves, "group"), moves, "other")
+        pairs = regrouped.groupBy(*PRODUCT, "group", "other").agg(F.sum("together").alias("together"))
+
+    group = Window.partitionBy(*PRODUCT, "group")
+    sized = seeds.repartition(*PRODUCT).withColumns(
+        {"is_lone": F.count("*").over(group) == 1, "uses": F.sum("count").over(group)}
+    )
+    topic = F.dense_rank().over(Window.partitionBy(*PRODUCT).orderBy("is_lone", F.desc("uses"), "group")) - 1
+    weight = F.when(F.col("is_lone"), LONE_SEED_WEIGHT).otherwise(1.0)
+    seeded = sized.select(*_WORD, topic.alias("topic"), weight.alias("weight"), F.lit(0.0).alias("share"))
+    return seeded.where(F.col("topic") < max_topics)
+
+
+def _joinings(pairs: DataFrame) -> DataFrame:
+    """Where each group of seed words ends up if it joins the larger group that it is most closely tied to, if any."""
+
+    def total(*by: str) -> Column:
+        return F.round(F.sum("together").over(Window.partitionBy(*PRODUCT, *by)), 6)
+
+    sized = pairs.repartition(*PRODUCT).withColumns({"size": total("group"), "other_size": total("other"), "all": total()})
+    chance = F.col("size") * F.col("other_size") / F.col("all")
+    ties = sized.where("group != other").where(F.round(F.col("together") / chance, 6) >= MIN_LIFT)
+    ties = ties.withColumn("tie", F.round((F.col("together") - chance) / F.sqrt(chance), 6))
+    close = ties.withColumn("closest", F.max("tie").over(Window.partitionBy(*PRODUCT, "group")))
+    upward = close.where("2 * tie >= closest AND (other_size > size OR other_size = size AND other < group)")
+    steps = upward.groupBy(*PRODUCT, "group").agg(F.max_by("other", F.struct("tie", "other")).alias("parent"))
+    forests = steps.groupBy(*PRODUCT).agg(F.map_from_entries(F.collect_list(F.struct("group", "parent"))).alias("parents"))
+    root = F.aggregate(F.map_keys("parents"), F.col("moving"), lambda at, _: F.coalesce(F.col("parents")[at], at))
+    return forests.withColumn("moving", F.explode(F.map_keys("parents"))).select(*PRODUCT, "moving", root.alias("to"))
+
+
+def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    joined = rows.join(moves.withColumnRenamed("moving", column), [*PRODUCT, column], "left")
+    return joined.withColumn(column, F.coalesce("to", column)).drop("to")
+
+
+def _part_of(column: str, *by: str) -> Column:
+    return F.col(column) / F.sum(column).over(Window.partitionBy(*by))
+
+
+def _leading_words(placed: DataFrame) -> DataFrame:
+    """For each topic, the words that are frequent there and rare in the product's other topics."""
+    uses = placed.select(*_TOPIC, F.explode("words").alias("word")).groupBy(*_TOPIC, "word").count()
+    weighed = uses.withColumn("weight", _part_of("count", *_WORD) * F.col("count"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    leaders = top_per_group(weighed, topic, [F.desc("weight"), "word"], LEADING_WORDS)
-    return leaders.groupBy(*topic).agg(in_order.alias("leading_words"))
+    leaders = top_per_group(weighed, _TOPIC, [F.desc("weight"), "word"], LEADING_WORDS)
+    return leaders.groupBy(*_TOPIC).agg(in_order.alias("leading_words"))
 
 
 def summarize_topics(placed: DataFrame) -> DataFrame:
     """Each product's topics, with their ``leading_words``, size, share of its posts and mean ``sentiment`` score."""
-    topic = [*PRODUCT, "topic"]
-    sizes = placed.groupBy(*topic).agg(
+    sizes = placed.groupBy(*_TOPIC).agg(
         F.count("*").alias("posts"), F.avg(sentiment_score("sentiment")).alias("avg_score")
     )
-    share = F.col("posts") / F.sum("posts").over(Window.partitionBy(*PRODUCT))
-    leading_words = F.coalesce("leading_words", F.array())
-    return sizes.join(_leading_words(placed, PRODUCT), topic, "left").select(
-        *topic, leading_words.alias("leading_words"), "posts", share.alias("post_share"), "avg_score"
+    leading_words = F.coalesce("leading_words", F.array()).alias("leading_words")
+    return sizes.join(_leading_words(placed), _TOPIC, "left").select(
+        *_TOPIC, leading_words, "posts", _part_of("posts", *PRODUCT).alias("post_share"), "avg_score"
     )

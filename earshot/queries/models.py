@@ -12,7 +12,7 @@ from earshot.models.sentiment_classifier import SentimentClassifier, accuracy_re
 from earshot.models.video_likes import LikesModel, error_report, fullest_captures
 from earshot.operators.catalog import tracked_keywords
 from earshot.operators.joins import broadcast_if_small
-from earshot.operators.sentiment import POST_TEXTS
+from earshot.operators.sentiment import POST_TEXTS, with_overall_sentiment
 from earshot.queries.inputs import Inputs
 from earshot.schemas import PRODUCT, PRODUCT_POST
 from earshot.sources.scratch import materialize
@@ -61,7 +61,7 @@ def discussion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     names = tracked_keywords(inputs.catalog()).select(F.explode(tokens("keyword")).alias("word"))
     ignored = names.union(inputs.read("sentiment_lexicon").select("token"))
-    posts = inputs.labelled_posts().select(*PRODUCT, "sentiment", *POST_TEXTS)
+    posts = with_overall_sentiment(inputs.posts(), inputs.lexicon()).select(*PRODUCT, "sentiment", *POST_TEXTS)
     return topics.summarize_topics(topics.assign_topics(posts, ignored))
 
 
