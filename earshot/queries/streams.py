@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.operators import activity, responses
+from earshot.plans.lake import Lake
 from earshot.queries.inputs import WATCH_URL, Inputs
 from earshot.schemas import API_PAGES, PRODUCT, RECORDS, TOPIC_RECORDS, ddl
 from earshot.sources.scratch import new_folder
 from earshot.sources.tables import Table
-from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing
+from earshot.streaming import alerts, firehose, landing, monitors, normalize, polls, rejections, routing
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import ORIGIN, FileTopics, stream_files
 
@@ -71,8 +72,8 @@ def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_video_capture(spark: SparkSession, data_dir: str, watch_url: str = WATCH_URL) -> DataFrame:
     """Publish the new videos, with their statistics and captions, to their keywords' topics."""
     replay = _Replay(spark, data_dir)
-    stats, tracks = responses.latest_video_stats(replay.inputs.read("api_pages")), replay.inputs.read("caption_tracks")
-    query = polls.capture_videos(replay.pages(), lambda: stats, lambda: tracks, replay.sink, replay.run, watch_url)
+    tracks = replay.inputs.read("caption_tracks")
+    query = polls.capture_videos(replay.pages(), lambda: tracks, replay.sink, replay.run, watch_url)
     statistics = ddl({name: RECORDS["youtube_videos"][name] for name in responses.VIDEO_STATS})
     return _decoded(replay.published(query), polls.VIDEO_EVENT).select(
         *(_header("page_id", "bigint"), _header("list_index", "int"), "out_topic"),
@@ -107,6 +108,30 @@ def stream_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*PRODUCT, "query_hash", *_POSITION, "out_topic", "out_key", "uri", "text", "created_at")
 
 
+def stream_rejections(spark: SparkSession, data_dir: str, out_topic: str = rejections.DEAD_LETTERS) -> DataFrame:
+    """Publish every message that a handler or the sentiment router drops, with the reason, as a dead letter."""
+    replay = _Replay(spark, data_dir)
+    letters = rejections.DeadLetters(spark, f"{replay.output}-counts", out_topic)
+    letters.start(replay.source, replay.inputs.catalog(), replay.sink, replay.run).awaitTermination()
+    letter = F.from_json("msg_value", ddl(rejections.DEAD_LETTER))
+    *origin, value = rejections.DEAD_LETTER
+    sent = replay.sink.read().select(F.col("topic").alias("out_topic"), F.inline(F.array(letter)))
+    return sent.select(*origin, "out_topic", value)
+
+
+def stream_land_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the live posts and videos of all keyword topics in a lake, and read both tables back."""
+    replay = _Replay(spark, data_dir)
+    lake = Lake(spark, replay.output)
+    landing.land_live_posts(replay.source, lake, replay.run).awaitTermination()
+    posts, videos = (
+        lake.landing(table).read().withColumn("table_name", F.lit(table)) for table in ("bluesky_posts", "youtube_videos")
+    )
+    return posts.unionByName(videos, allowMissingColumns=True).select(
+        "table_name", "query_hash", "fetched_at", "uri", *landing.POST_FIELDS, *RECORDS["youtube_videos"]
+    )
+
+
 def stream_event_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages on all topics."""
     replay = _Replay(spark, data_dir)

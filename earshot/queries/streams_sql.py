@@ -74,6 +74,43 @@ STREAM_LIVE_SENTIMENT = f"""
     JOIN (SELECT DISTINCT company_id, product_id, keyword FROM ({LISTED_KEYWORDS})) USING (keyword)
     WHERE uri <> '' AND created_at IS NOT NULL"""
 
+STREAM_REJECTIONS = f"""
+    SELECT topic, msg_partition, msg_offset, msg_time, handler,
+           CASE WHEN event IS NULL THEN 'bad_json' ELSE fault END AS reason, 'dead-letters' AS out_topic, msg_value
+    FROM (SELECT * EXCLUDE (is_post, sent_time),
+                 CASE WHEN coalesce(if(is_post, event->>'did', event->>'videoId'), '') = '' THEN 'missing_id'
+                      WHEN is_post AND coalesce(event->>'$.commit.record.text', '') = '' THEN 'missing_text'
+                      WHEN coalesce(sent_time, '') = '' THEN 'missing_time'
+                      WHEN {iso_time("sent_time")} IS NULL THEN 'unreadable_time' END AS fault
+          FROM (SELECT *, handler = 'bluesky-posts' AS is_post,
+                       if(is_post, event->>'$.commit.record.createdAt', event->>'publishedAt') AS sent_time
+                FROM {_MESSAGES} JOIN (SELECT DISTINCT in_topic AS topic, handler FROM ({STREAM_ROUTES})) USING (topic))
+          UNION ALL BY NAME
+          SELECT *, 'sentiment-router' AS handler,
+                 CASE WHEN concat(event->>'$._meta.product_id', event->>'$._meta.query_hash') = '' THEN 'missing_product'
+                      WHEN coalesce(event->>'$._meta.type', '') = '' THEN 'missing_type' END AS fault
+          FROM {_MESSAGES} WHERE topic LIKE 'trusted-%-%-%')
+    WHERE reason IS NOT NULL"""
+
+STREAM_LAND_POSTS = f"""
+    SELECT 'bluesky_posts' AS table_name, topic[9:] AS query_hash, msg_time AS fetched_at,
+           'at://' || nullif(event->>'did', '') || '/' || nullif(event->>'$.commit.collection', '') || '/'
+               || nullif(event->>'$.commit.rkey', '') AS uri,
+           event->>'$.commit.record.text' AS text, event->>'$.commit.record.createdAt' AS created_at,
+           event->>'did' AS author_did
+    FROM {_MESSAGES} WHERE regexp_full_match(topic, 'bluesky-[0-9a-f]{{8}}') AND event IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'youtube_videos' AS table_name, topic[9:] AS query_hash, msg_time AS fetched_at,
+           event->>'videoId' AS video_id, event->>'title' AS title, event->>'description' AS description,
+           event->>'url' AS url, event->>'channel' AS channel, event->>'publishedAt' AS published_at,
+           event->>'tags' AS tags, event->>'thumbnail' AS thumbnail,
+           (event->>'$.statistics.viewCount')::BIGINT AS view_count,
+           (event->>'$.statistics.likeCount')::BIGINT AS like_count,
+           (event->>'$.statistics.commentCount')::BIGINT AS comment_count,
+           event->>'$.statistics.duration' AS duration, event->>'$.statistics.definition' AS definition,
+           event->>'captions' AS captions
+    FROM {_MESSAGES} WHERE regexp_full_match(topic, 'youtube-[0-9a-f]{{8}}') AND event IS NOT NULL"""
+
 STREAM_EVENT_COUNTER = "SELECT count(*) AS events FROM topic_records"
 
 STREAM_RECENT_FEED = f"""

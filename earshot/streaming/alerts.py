@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.functions.sentiment import sentiment_score
-from earshot.functions.text import is_filled
+from earshot.functions.text import is_filled, short_digest
 from earshot.functions.times import HOUR, period_start
 from earshot.operators.frames import all_of
+from earshot.operators.joins import sieve
 from earshot.operators.sentiment import Lexicon, sentiment_labels
 from earshot.schemas import PRODUCT
+from earshot.sources.scratch import materialize
 from earshot.streaming.firehose import FIREHOSE, LIKE, REPOST, creates, decode_events
 from earshot.streaming.live_catalog import Catalog
 from earshot.streaming.live_tables import LiveTable
@@ -106,7 +108,20 @@ class EngagementSpikes:
         self._hours = HourlyCounters(spark, path, ["post_uri"], ("likes", "reposts"), {"spike": spike})
 
     def start(self, source: Source, run: StreamRun) -> StreamingQuery:
-        return run.each_batch(reaction_changes(source.subscribe(FIREHOSE, run)), self._hours.add, "update")
+        """A reaction that is sent several times counts once, in its earliest hour, even if that copy arrives last."""
+        sightings = _reactions(source.subscribe(FIREHOSE, run))
+        path = f"{run.checkpoint}/reactions"
+        counted = LiveTable(sightings.sparkSession, path, {"reaction": "binary"}, {"hour": "bigint"})
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            earliest = batch.groupBy("reaction", "post_uri", "collection").agg(F.min("hour").alias("hour"))
+            earliest = materialize(earliest, "reactions")
+            before = counted.read(batch_id, lambda rows: sieve(rows, earliest, "reaction")).toDF("reaction", "counted")
+            moved = earliest.join(before, "reaction", "left").where("counted IS NULL OR hour < counted")
+            self._hours.add(_reaction_changes(moved), batch_id)
+            counted.upsert(moved, batch_id)
+
+        return run.each_batch(sightings, update)
 
     def read(self) -> DataFrame:
         busy = self._hours.read().where(F.col("likes") + F.col("reposts") > 0)
@@ -114,29 +129,23 @@ class EngagementSpikes:
         return busy.select("post_uri", "hour_start", "likes", "reposts", previous_total, "spike")
 
 
-def reaction_changes(messages: DataFrame) -> DataFrame:
-    """A stream of changes to each post's hourly likes and reposts, in update mode.
-
-    A reaction that is sent several times counts once, in its earliest hour. That copy may arrive last, so the state
-    notes which batch saw which hour; a batch that finds an earlier hour takes the reaction out of the later one.
-    """
+def _reactions(messages: DataFrame) -> DataFrame:
+    """Each like and repost with its hour, and a 16-byte digest of what identifies it as ``reaction``."""
     events = decode_events(messages, "subject: struct<uri: string>").where(creates(LIKE, REPOST))
     identity = ("did", "collection", "rkey", "post_uri")
-    this_batch = F.current_timestamp()
     sightings = events.select(
         *("event.did", "event.commit.collection", "event.commit.rkey"),
         F.col("event.commit.record.subject.uri").alias("post_uri"),
-        F.struct(period_start("msg_time", HOUR).alias("hour"), this_batch.alias("batch")).alias("sighting"),
+        period_start("msg_time", HOUR).alias("hour"),
     ).where(all_of(map(is_filled, identity)))
-    reactions = sightings.groupBy(*identity).agg(F.collect_set("sighting").alias("seen"))
+    return sightings.select(short_digest(*identity).alias("reaction"), "post_uri", "collection", "hour")
+
 
-    earliest = F.array_min("seen.hour")
-    counted = F.array_min(F.filter("seen", lambda sighting: sighting["batch"] != this_batch)["hour"])
-    moves = reactions.where(~earliest.eqNullSafe(counted)).select(
-        "post_uri", "collection", F.stack(F.lit(2), earliest, F.lit(1), counted, F.lit(-1)).alias("hour", "change")
-    )
+def _reaction_changes(moved: DataFrame) -> DataFrame:
+    """Add each reaction to its ``hour``, and take it out of the one in which it was ``counted`` before."""
+    bookings = moved.selectExpr("post_uri", "collection", "stack(2, hour, 1, counted, -1) AS (hour, change)")
     changes = {
         name: F.when(F.col("collection") == collection, F.col("change")).otherwise(0)
         for name, collection in (("likes", LIKE), ("reposts", REPOST))
     }
-    return moves.where(F.col("hour").isNotNull()).withColumns(changes).select("post_uri", "hour", *changes)
+    return bookings.where(F.col("hour").isNotNull()).withColumns(changes).select("post_uri", "hour", *changes)

@@ -17,11 +17,15 @@ class LiveTable:
     """A batch stores only the rows that it changed, and a reader takes each key's newest row.
 
     Every ``compact_after`` batches the whole table is stored instead, which bounds what a reader must merge. A batch
-    commits under its id, so replaying it changes nothing.
+    commits under its id, so replaying it changes nothing. With ``by_value``, the newest row is the one with the
+    greatest values, whichever batch brought it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Columns, values: Columns, compact_after: int = 50) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Columns, values: Columns, compact_after: int = 50, by_value: bool = False
+    ) -> None:
         self.keys, self.values = list(keys), list(values)
+        self._order = [*values, "batch_id"] if by_value else ["batch_id", *values]
         self._log = Table(spark, path, {**keys, **values, "batch_id": "bigint"})
         self._compact_after = compact_after
         self._made: dict[str, OwnFolder] = {}
@@ -50,7 +54,7 @@ class LiveTable:
         self._commit(rows.withColumn("batch_id", F.lit(batch_id)), batch_id, FULL)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_greatest(rows, self.keys, ["batch_id", *self.values])
+        return keep_greatest(rows, self.keys, self._order)
 
     def _current_loads(self, before: int | None) -> list[str]:
         """The last full load and the changes since."""

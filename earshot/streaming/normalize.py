@@ -38,12 +38,17 @@ def clean_bluesky_events(messages: DataFrame) -> DataFrame:
     return accept_events(parse_posts(messages).where(is_filled("text")))
 
 
-def clean_youtube_events(messages: DataFrame) -> DataFrame:
-    """A video's text is its captions, which it may lack."""
+def parse_videos(messages: DataFrame) -> DataFrame:
+    """Add each ``event``, and its video's id as ``uri``, its ``created_at`` as sent and its captions as ``text``."""
     event = parse_object("msg_value", "videoId: string, publishedAt: string, captions: string")
     fields = {"uri": "event.videoId", "created_at": "event.publishedAt", "text": "event.captions"}
     decoded = with_costly_column(messages, "event", event)
-    return accept_events(decoded.withColumns({name: F.col(field) for name, field in fields.items()}))
+    return decoded.withColumns({name: F.col(field) for name, field in fields.items()})
+
+
+def clean_youtube_events(messages: DataFrame) -> DataFrame:
+    """A video may lack a text."""
+    return accept_events(parse_videos(messages))
 
 
 # A handler adds uri, text and created_at to the messages that it accepts.
@@ -51,7 +56,7 @@ Handler = Callable[[DataFrame], DataFrame]
 HANDLERS = {"bluesky-posts": clean_bluesky_events, "youtube-videos": clean_youtube_events}
 
 
-def _inbox(route: Route) -> Subscription:
+def route_inbox(route: Route) -> Subscription:
     return Subscription(pattern=template_pattern(route.in_topic))
 
 
@@ -62,7 +67,7 @@ def keyword_events(
     unknown = sorted(set(routes) - set(handlers))
     if unknown:
         raise ValueError(f"Unknown handlers {unknown}; choose from {sorted(handlers)}")
-    inboxes = {name: _inbox(route) for name, route in routes.items()}
+    inboxes = {name: route_inbox(route) for name, route in routes.items()}
     messages = source.subscribe(Subscription(pattern="|".join(inbox.pattern for inbox in inboxes.values())), run)
     return union_all(
         handlers[name](messages.where(inbox.condition())).select(
@@ -101,7 +106,7 @@ def audit_messages(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per keyword topic: its archived messages, how many its handler rejects, and how many products get the rest."""
     tallies = []
     for name, route in ROUTES.items():
-        received = messages.where(_inbox(route).condition()).withColumn("handler", F.lit(name))
+        received = messages.where(route_inbox(route).condition()).withColumn("handler", F.lit(name))
         for rows, accepted in ((received, False), (HANDLERS[name](received), True)):
             tallies.append(rows.select("topic", "handler", F.lit(accepted).alias("accepted")))
     received, accepted = F.count_if(~F.col("accepted")), F.count_if("accepted")

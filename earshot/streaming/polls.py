@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from earshot.functions.payloads import to_object
 from earshot.operators import responses
 from earshot.operators.frames import with_costly_column
-from earshot.operators.joins import narrow_if_few
+from earshot.operators.joins import narrowing
 from earshot.operators.ranking import keep_greatest, with_previous
+from earshot.schemas import RECORDS
 from earshot.sources.tables import Table
 from earshot.streaming.live_tables import LiveTable
 from earshot.streaming.runs import StreamRun
@@ -28,7 +29,11 @@ VIDEO_EVENT = f"""
     videoId: string, title: string, description: string, url: string, channel: string, publishedAt: string,
     tags: string, thumbnail: string, statistics: struct<{VIDEO_STATISTICS}>, captions: string"""
 
-_POLL_ORDER = ("fetched_at", "page_id")
+_POLL_ORDER = responses.PAGE
+_REPORT = {
+    **dict(zip(responses.RECENCY, ("timestamp", "bigint", "int"))),
+    **{name: RECORDS["youtube_videos"][name] for name in responses.VIDEO_STATS},
+}
 
 
 def usable_polls(pages: DataFrame) -> DataFrame:
@@ -56,27 +61,28 @@ def new_videos(polls: DataFrame, markers: DataFrame) -> DataFrame:
     )
 
 
-def _watch(pages: DataFrame, run: StreamRun, deliver: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def _watch(pages: DataFrame, run: StreamRun, deliver: Callable[[DataFrame, DataFrame, int], None]) -> StreamingQuery:
+    """Call ``deliver`` with each batch's new videos, its pages and its id."""
     markers = LiveTable(pages.sparkSession, f"{run.checkpoint}/markers", {"query_hash": "string"}, {"marker": "string"})
 
-    def handle(polls: DataFrame, batch_id: int) -> None:
-        polls.persist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        polls = usable_polls(batch).persist()
         try:
-            deliver(new_videos(polls, markers.read(before=batch_id)), batch_id)
+            deliver(new_videos(polls, markers.read(before=batch_id)), batch, batch_id)
             markers.upsert(keep_greatest(_heads(polls), ["query_hash"], [*_POLL_ORDER, "marker"]), batch_id)
         finally:
             polls.unpersist()
 
-    return run.each_batch(usable_polls(pages), handle)
+    return run.each_batch(pages, handle)
 
 
 def detect_new_videos(pages: DataFrame, output: Table, run: StreamRun) -> StreamingQuery:
     """Append the ``NEW_VIDEOS`` of a stream of API pages, which arrive in the order in which they were fetched."""
 
-    def store(found: DataFrame, batch_id: int) -> None:
+    def store(found: DataFrame, batch: DataFrame, batch_id: int) -> None:
         output.append(found.withColumn("video_id", F.col("item.id.videoId")), run.batch_name(output.spark, batch_id))
 
-    return _watch(pages, run, store)
+    return _watch(pages.where(F.col("endpoint") == "youtube_poll"), run, store)
 
 
 def enrich_videos(videos: DataFrame, stats: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -86,17 +92,14 @@ def enrich_videos(videos: DataFrame, stats: DataFrame, tracks: DataFrame) -> Dat
 
 
 def capture_videos(
-    pages: DataFrame,
-    stats: Callable[[], DataFrame],
-    tracks: Callable[[], DataFrame],
-    sink: Sink,
-    run: StreamRun,
-    watch_url: str = responses.WATCH_URL,
+    pages: DataFrame, tracks: Callable[[], DataFrame], sink: Sink, run: StreamRun, watch_url: str = responses.WATCH_URL
 ) -> StreamingQuery:
     """Publish each new video, with its statistics and English captions, to its keyword's topic.
 
-    ``stats`` and ``tracks`` are called for each batch, because those of a new video are new as well.
+    The statistics pages in the stream are parsed once, as they arrive, into a table of each video's latest report.
+    ``tracks`` is called for each batch, because those of a new video are new as well.
     """
+    reports = LiveTable(pages.sparkSession, f"{run.checkpoint}/stats", {"video_id": "string"}, _REPORT, by_value=True)
     origin = {"page_id": "page_id", "list_index": "list_index"}
     event = to_object(
         F.col("video_id").alias("videoId"),
@@ -107,9 +110,11 @@ def capture_videos(
         "captions",
     )
 
-    def announce(found: DataFrame, batch_id: int) -> None:
+    def announce(found: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        reports.upsert(responses.latest_video_reports(batch), batch_id)
         videos = found.select("query_hash", *origin, *responses.video_fields(F.col("item"), watch_url))
-        enriched = enrich_videos(videos, *narrow_if_few([stats(), tracks()], videos.select("video_id")))
+        narrow = narrowing(videos.select("video_id"))
+        enriched = enrich_videos(videos, reports.read(narrow=narrow), narrow(tracks()))
         topic = F.concat(F.lit("youtube-"), "query_hash")
         sink.send(to_messages(enriched, topic, event, headers=origin), run, batch_id)
 

@@ -26,17 +26,18 @@ def _product_topic(product: ColumnOrName, event_type: ColumnOrName) -> Column:
     return F.concat_ws("-", F.lit("product"), product, event_type)
 
 
-def addressed_events(messages: DataFrame) -> DataFrame:
-    """The normalized events that say where they belong, with ``text`` and ``out_topic``.
-
-    An event that names no product is filed under its keyword's hash.
-    """
+def parse_addresses(messages: DataFrame) -> DataFrame:
+    """Add each normalized ``event``, its ``type`` and its ``product``, for which its keyword's hash may stand in."""
     events = with_costly_column(messages, "event", parse_object("msg_value", NORMALIZED_EVENT))
     meta = F.col("event._meta")
     product = F.when(is_filled(meta["product_id"]), meta["product_id"]).otherwise(meta["query_hash"])
-    return events.where(is_filled(product) & is_filled(meta["type"])).select(
-        *ORIGIN.values(), "msg_value", "event.text", _product_topic(product, meta["type"]).alias("out_topic")
-    )
+    return events.withColumns({"product": product, "type": meta["type"]})
+
+
+def addressed_events(messages: DataFrame) -> DataFrame:
+    """The normalized events that say where they belong, with ``text`` and ``out_topic``."""
+    addressed = parse_addresses(messages).where(is_filled("product") & is_filled("type"))
+    return addressed.select(*ORIGIN.values(), "msg_value", "event.text", _product_topic("product", "type").alias("out_topic"))
 
 
 def route_sentiment(

@@ -27,13 +27,16 @@ class StreamRun:
         if self.start not in STARTS:
             raise ValueError(f"Unknown start {self.start!r}; choose from {STARTS}")
 
-    def batch_name(self, spark: SparkSession, batch_id: int) -> str:
-        """A name that is the same when a batch is replayed, and differs between checkpoints."""
+    def identity(self, spark: SparkSession) -> str:
+        """A name that outlasts restarts, and differs between checkpoints."""
         marks = f"{self.checkpoint}/identity"
         if not storage.glob(spark, f"{marks}/*"):
             storage.make_folder(spark, f"{marks}/{uuid4().hex}")
-        identity = storage.glob(spark, f"{marks}/*")[0].rpartition("/")[2]
-        return f"{identity}-{batch_id:012d}"
+        return storage.glob(spark, f"{marks}/*")[0].rpartition("/")[2]
+
+    def batch_name(self, spark: SparkSession, batch_id: int) -> str:
+        """A name that is the same when a batch is replayed, and differs between checkpoints."""
+        return f"{self.identity(spark)}-{batch_id:012d}"
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"

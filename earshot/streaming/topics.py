@@ -3,8 +3,11 @@
 Incoming messages have the columns of ``schemas.TOPIC_RECORDS``. Outgoing ones are made by :func:`to_messages`.
 """
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +28,8 @@ ORIGIN = {"origin_topic": "topic", "origin_partition": "msg_partition", "origin_
 BYTES_PER_BATCH = 1024**4
 
 _ANY_DEPTH = {"recursiveFileLookup": "true"}
-_ROW_BITS = 33
+_ROW_BITS, _TASK_BITS = 33, 20
+_LITERAL_START = re.compile(r"(?:(?:[\w-]|\\\W)(?![?*{]))*")
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,14 @@ class Subscription:
         return [self.topics] if isinstance(self.topics, str) else list(self.topics)
 
     def condition(self) -> Column:
-        return matches_whole("topic", self.pattern) if self.pattern else F.col("topic").isin(self.names)
+        if not self.pattern:
+            return F.col("topic").isin(self.names)
+        # A scan cannot skip data by a pattern, but it can by the plain text with which each alternative starts.
+        starts = [re.sub(r"\\(.)", r"\1", _LITERAL_START.match(option)[0]) for option in self.pattern.split("|")]
+        matches = matches_whole("topic", self.pattern)
+        if "(?" in self.pattern or not all(starts):
+            return matches
+        return reduce(or_, map(F.col("topic").startswith, starts)) & matches
 
 
 ALL_TOPICS = Subscription(pattern="(?s).*")
@@ -106,7 +117,8 @@ class FileTopics:
     """Any number of topics in one folder, told apart by their ``topic`` column.
 
     Several streams may publish to it while others read it. Each message is delivered exactly once, provided that
-    the file system renames folders atomically, as HDFS does and S3 does not.
+    the file system renames folders atomically, as HDFS does and S3 does not. Each of up to 2,048 checkpoints that ever
+    publish here gets partition numbers of its own, so topic, partition and offset always identify a message.
     """
 
     spark: SparkSession
@@ -127,11 +139,12 @@ class FileTopics:
             return
         row_in_task = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         stamps = {
-            "msg_partition": F.spark_partition_id(),
+            "msg_partition": F.spark_partition_id() + (self._writer_number(run) << _TASK_BITS),
             "msg_offset": row_in_task + (batch_id << _ROW_BITS),
             "msg_time": F.current_timestamp(),
         }
-        messages.withColumns(stamps).write.mode("overwrite").parquet(f"{self.path}/_{name}")
+        by_topic = messages.withColumns(stamps).sortWithinPartitions("topic", "msg_offset")
+        by_topic.write.mode("overwrite").parquet(f"{self.path}/_{name}")
         storage.rename(self.spark, f"{self.path}/_{name}", f"{self.path}/{name}")
 
     def read(self) -> DataFrame:
@@ -139,6 +152,20 @@ class FileTopics:
         columns = {**TOPIC_RECORDS, "headers": "map<string, string>"}
         return Table(self.spark, self.path, columns, read_options=_ANY_DEPTH).read()
 
+    def _writer_number(self, run: StreamRun) -> int:
+        """Claim a number. A claim counts only if no rival is seen after it was made, so two can never both count."""
+        folder, identity = f"{self.path}/_writers", run.identity(self.spark)
+        while True:
+            claims = [path.rpartition("/")[2].split("-") for path in storage.glob(self.spark, f"{folder}/*")]
+            numbers = [int(number) for number, _ in claims]
+            for number, (_, claimant) in zip(numbers, claims):
+                if claimant == identity and numbers.count(number) == 1:
+                    return number
+            free = max(numbers, default=-1) + 1
+            if free << _TASK_BITS >= 2**31:
+                raise ValueError(f"{self.path} has no partition numbers left for another writer")
+            storage.make_folder(self.spark, f"{folder}/{free}-{identity}")
+
     def _files_at_first_start(self, run: StreamRun) -> DataFrame:
         skipped = Table(self.spark, f"{run.checkpoint}/skipped", {"file": "string"})
         present = self.spark.read.format("binaryFile").options(**_ANY_DEPTH).load(self.path)

@@ -2,6 +2,8 @@
 
 import json
 import random
+import re
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,17 +12,19 @@ from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.catalog import Route
-from earshot.queries import streams
+from earshot.plans.lake import Lake
+from earshot.queries import streams, streams_sql
+from earshot.queries.inputs import Inputs
 from earshot.queries.registry import all_queries, sql_statement
 from earshot.sources.catalog_file import read_catalog
 from earshot.sources.storage import OwnFolder
-from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing, topics
+from earshot.streaming import alerts, firehose, landing, monitors, normalize, polls, rejections, routing, topics
 from earshot.streaming.live_catalog import LiveCatalog
 from earshot.streaming.live_tables import LiveTable
 from earshot.streaming.runs import StreamRun
 from earshot.streaming.topics import FileTopics, Subscription
 from tests.odd_tables import TABLES, keyword_hash, product
-from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, run_sql, values_of
+from tests.support import arrow_table, assert_same_rows, at, executed_plan, frame, rows_of, run_sql, values_of
 
 STREAMS = {name: query for name, query in vars(streams).items() if name.startswith("stream_") and name in all_queries()}
 
@@ -125,7 +129,74 @@ def test_a_backlog_goes_in_batches_and_a_replay_is_known_under_another_spelling(
     for checkpoint in (f"{tmp_path}/checkpoint", f"file://{tmp_path}/checkpoint/"):
         firehose.parse_topics(source, sink, StreamRun(checkpoint), Subscription("a")).awaitTermination()
         forget_last_commit(tmp_path / "checkpoint")
-    assert sink.read().count() == len(list((tmp_path / "sink").iterdir())) == 2
+    assert sink.read().count() == len(list((tmp_path / "sink").glob("[!_]*"))) == 2
+
+
+def test_two_writers_never_give_messages_the_same_identity(spark, broker, tmp_path):
+    sink = FileTopics(spark, str(tmp_path / "sink"))
+    broker.send(*[("a", event(), "10:00:00")] * 3)
+    for writer in ("first", "second"):
+        firehose.parse_topics(broker.topics, sink, StreamRun(str(tmp_path / writer)), Subscription("a")).awaitTermination()
+    assert len(set(rows_of(sink.read(), "topic", "msg_partition", "msg_offset"))) == 6
+
+
+def test_the_plain_start_of_a_pattern_reaches_the_scan_and_loses_no_topic(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    either = Subscription(pattern=r"bluesky\-.*|youtube-[0-9]+").condition()
+    plan = executed_plan(Inputs(spark, data_dir).read("topic_records").where(either).select("topic"))
+    assert "Or(StringStartsWith(topic,bluesky-),StringStartsWith(topic,youtube-))" in plan
+
+    names = ["a", "ab", "abb", "ac", "acd", "a.b", "a|b", "a7", "B", "b", "c"]
+    table = frame(spark, {"topic": "string"}, zip(names))
+    for pattern in ("ab?", "ab*", "ab{0,1}", "ab+|c", "a(b|c)d?", r"a\.b", r"a\|b", r"a\d", "a[|.]b", "(?i)b", r"a\.?b"):
+        expected = sorted(name for name in names if re.fullmatch(pattern, name))
+        assert values_of(table.where(Subscription(pattern=pattern).condition()), "topic") == expected
+
+
+def test_statistics_pages_are_read_only_when_they_arrive(spark, tmp_path):
+    def stats(views: int) -> dict:
+        return {"items": [{"id": video, "statistics": {"viewCount": str(views)}} for video in "bc"]}
+
+    folder, sink = tmp_path / "pages", FileTopics(spark, str(tmp_path / "sink"))
+    folder.mkdir()
+    for wave, (video, stats_day) in enumerate((("a", 15), ("b", 11), ("c", 12))):
+        poll = {"items": [{"id": {"videoId": video}}]}
+        pages = [
+            (2 * wave, "youtube_stats", "hash", None, json.dumps(stats(stats_day)), at(f"2025-03-{stats_day}")),
+            (2 * wave + 1, "youtube_poll", "hash", None, json.dumps(poll), at(f"2025-03-2{wave}")),
+        ]
+        pq.write_table(arrow_table(schemas.API_PAGES, pages), folder / f"{wave}.parquet")
+        arrived, tracks = topics.stream_files(spark, str(folder), schemas.API_PAGES), frame(spark, schemas.CAPTION_TRACKS, [])
+        polls.capture_videos(arrived, lambda: tracks, sink, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        (folder / f"{wave}.parquet").write_text("deliberately corrupted for the test")
+    fields = (F.get_json_object("msg_value", path) for path in ("$.videoId", "$.statistics.viewCount"))
+    assert rows_of(sink.read(), *fields) == [("b", "15"), ("c", "15")]
+
+
+def test_a_message_is_passed_on_or_rejected_and_rejections_are_counted_once(spark, odd_dir, tmp_path):
+    inputs, letters = Inputs(spark, odd_dir), rejections.DeadLetters(spark, str(tmp_path / "counts"))
+    source, sink = FileTopics(spark, inputs.path("topic_records")), FileTopics(spark, str(tmp_path / "sink"))
+    for _ in range(2):
+        letters.start(source, inputs.catalog(), sink, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        forget_last_commit(tmp_path / "checkpoint")
+    rejected = [json.loads(value) for value in values_of(sink.read(), "msg_value")]
+    counts = Counter((letter["topic"], letter["reason"]) for letter in rejected)
+    assert rows_of(letters.counts()) == sorted((*key, count) for key, count in counts.items())
+
+    identity = list(topics.ORIGIN.values())
+    statements = (streams_sql.STREAM_NORMALIZE_PRODUCTS, streams_sql.STREAM_ROUTE_SENTIMENT)
+    passed = {row for statement in statements for row in rows_of(run_sql(odd_dir, statement).select(identity))}
+    both = sorted([*passed, *(tuple(letter[name] for name in identity) for letter in rejected)])
+    assert both == rows_of(inputs.read("topic_records").where(F.col("topic").isin({row[0] for row in both})), *identity)
+
+
+def test_live_posts_land_beside_batch_loads(spark, broker, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.landing("bluesky_posts").append(frame(spark, schemas.LANDING["bluesky_posts"], [{"uri": "batch"}]))
+    broker.send(*((topic, event(rkey=key), "10:00:00") for topic in ("bluesky-00ff00ff", "bluesky-x") for key in ("k", "")))
+    landing.land_live_posts(broker.topics, lake, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    expected = [(None, "00ff00ff"), ("at://ann/app.bsky.feed.post/k", "00ff00ff"), ("batch", None)]
+    assert rows_of(lake.landing("bluesky_posts").read(), "uri", "query_hash") == expected
 
 
 def test_a_continuous_run_publishes_after_each_batch(spark, broker, tmp_path):
