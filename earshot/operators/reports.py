@@ -9,10 +9,12 @@ from earshot.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, sentiment_s
 from earshot.functions.text import is_filled
 from earshot.functions.times import utc_date, week_start
 from earshot.operators.dashboard import total
+from earshot.operators.joins import broadcast_if_small
 from earshot.operators.ranking import top_per_group
 from earshot.operators.sentiment import Lexicon, sentiment_labels
 from earshot.operators.unify import like_counts, route_to_products
 from earshot.schemas import PRODUCT, PRODUCT_POST
+from earshot.sources.scratch import materialize
 
 PERCENTILES = {"likes_p50": 0.5, "likes_p90": 0.9, "likes_p99": 0.99}
 
@@ -156,6 +158,36 @@ def audience_reach(likes: DataFrame, plan: DataFrame) -> DataFrame:
     return periods.groupBy(*PRODUCT, "period").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts"))
 
 
+def audience_overlap(likes: DataFrame, plan: DataFrame) -> DataFrame:
+    """For each two products, how many accounts liked Bluesky posts about both, as a count, ``jaccard`` and ``lift``.
+
+    Accounts with the same set of products are counted first, so pairs are formed once per distinct set and no two
+    tables of likes are ever joined. A set is no larger than the catalog.
+    """
+    likers = likes.dropna(subset=["post_uri", "actor_did"]).select("query_hash", "actor_did").distinct()
+    routed = route_to_products(likers.withColumn("source", F.lit("bluesky")), plan)
+    accounts = routed.groupBy("actor_did").agg(F.sort_array(F.collect_set(F.struct(*PRODUCT))).alias("products"))
+    tastes = materialize(accounts.groupBy("products").count(), "tastes")
+    everyone = tastes.agg(F.sum("count")).first()[0]
+
+    members = tastes.withColumn("product", F.explode("products"))
+    sizes = broadcast_if_small(members.groupBy("product").agg(F.sum("count").alias("accounts")))
+    pairs = members.withColumn("other", F.explode("products")).where(F.col("product") != F.col("other"))
+    counted = pairs.groupBy("product", "other").agg(F.sum("count").alias("shared_accounts"))
+    own, other, shared = (F.col(name).cast("double") for name in ("accounts", "other_accounts", "shared_accounts"))
+    return (
+        counted.join(sizes, "product")
+        .join(sizes.toDF("other", "other_accounts"), "other")
+        .select(
+            "product.*",
+            *(F.col(f"other.{name}").alias(f"other_{name}") for name in PRODUCT),
+            *("accounts", "other_accounts", "shared_accounts"),
+            (shared / (own + other - shared)).alias("jaccard"),
+            (shared * everyone / (own * other)).alias("lift"),
+        )
+    )
+
+
 def engagement_percentiles(
     posts: DataFrame, percentiles: Mapping[str, float] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:

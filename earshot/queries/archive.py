@@ -10,6 +10,8 @@ from earshot.functions.sentiment import label_of
 from earshot.operators import search, threads
 from earshot.operators.catalog import tracked_keywords
 from earshot.operators.keywords import KeywordIndex
+from earshot.operators.requests import PAGE_SIZE, requests_table, serve_requests
+from earshot.operators.schedules import LOOKBACK_HOURS
 from earshot.operators.search import Facets, TermSearch
 from earshot.operators.sentiment import sentiment_compound
 from earshot.queries.inputs import Inputs
@@ -27,10 +29,15 @@ FILTERS = {
     4: Facets(domain="shop.example"),
     5: Facets(url="https://news.example/launch", language="en"),
 }
-SCHEDULES = tuple(search.LOOKBACK_HOURS)
+REQUESTS = {
+    1: {"term": "Zelphi", "language": "en", "since": "2025-03-05", "until": "2025-03-20", "sort": "top"},
+    2: {"term": "velk", "tags": ["review"], "limit": 5},
+    3: {"term": "orvuk", "limit": 0},
+    4: {"term": "BATTERY", "limit": 25},
+}
+SCHEDULES = tuple(LOOKBACK_HOURS)
 AS_OF = datetime(2025, 3, 23, 22, tzinfo=UTC)
 CURSOR = {"created_at": datetime(2025, 3, 17, tzinfo=UTC), "uri": "post:m"}
-PAGE_SIZE = 100
 
 _RESULT = ("keyword", "place", "uri", "created_at", "likes")
 
@@ -93,6 +100,11 @@ def search_by_relevance(spark: SparkSession, data_dir: str, limit: int = PAGE_SI
     return search.search_page(rated, ["keyword"], "relevance", limit).select(*_RESULT, "relevance")
 
 
+def serve_search_requests(spark: SparkSession, data_dir: str, requests: Mapping[int, Mapping] = REQUESTS) -> DataFrame:
+    """Every result page of each search request, with the cursor that continues after it."""
+    return serve_requests(_posts(spark, data_dir), requests_table(spark, requests))
+
+
 def conversation_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every conversation, the posts addressed to the author who started it."""
     return threads.conversation_replies(_posts(spark, data_dir))

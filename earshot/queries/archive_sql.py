@@ -53,6 +53,20 @@ SEARCH_TOP_POSTS = f"""
            uri, created_at, likes
     FROM {_MATCHES} QUALIFY place <= 100"""
 
+# A cursor's form is open, so this says only which pages have one.
+SEARCH_REQUEST_PAGES = " UNION ALL ".join(
+    f"""SELECT {number} AS request_no, before // {limit} + 1 AS page_no, (before % {limit} + 1)::INT AS place,
+               uri, created_at, author, likes, text, page_no * {limit} < total AS has_cursor
+        FROM (SELECT *, count(*) OVER () AS total,
+                     row_number() OVER (ORDER BY {first} created_at DESC NULLS LAST, uri) - 1 AS before
+              FROM {_POSTS} WHERE contains(lower(text), '{term}') AND {condition})"""
+    for number, term, condition, first, limit in [
+        (1, "zelphi", "'en' IN langs AND created_at >= '2025-03-05' AND created_at < '2025-03-20'", "likes DESC,", 100),
+        (2, "velk", "'review' IN tags", "", 5),
+        (4, "battery", "true", "", 25),
+    ]
+)
+
 CONVERSATION_REPLIES = f"""
     SELECT root.uri AS root_uri, reply.uri, reply.author, reply.created_at,
            row_number() OVER (PARTITION BY root.uri ORDER BY reply.created_at DESC NULLS LAST, reply.uri) AS place

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import influence, reports
+from earshot.operators import captions, influence, reports
 from earshot.operators.cleaning import BODIES, DETAILS
+from earshot.operators.unify import normalize_youtube, product_posts
 from earshot.queries.inputs import EARLIER_RUN_TIME, Inputs
 
 
@@ -38,6 +39,13 @@ def comment_sentiment_by_video(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.comment_sentiment(videos, inputs.trusted("youtube_comments"), inputs.lexicon())
 
 
+def caption_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every moment at which a product is named in its videos' captions, with the sentiment of what is said there."""
+    inputs = Inputs(spark, data_dir)
+    videos = product_posts(normalize_youtube(inputs.trusted("youtube_videos")), inputs.plan())
+    return captions.caption_mentions(videos, inputs.plan(), inputs.lexicon())
+
+
 def keyword_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts each keyword brings its product, and how many only it catches."""
     inputs = Inputs(spark, data_dir)
@@ -60,6 +68,12 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.rank_accounts(influence.like_links(inputs.read("bluesky_posts"), inputs.read("bluesky_likes")))
 
 
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which other products each product's audience also likes posts about."""
+    inputs = Inputs(spark, data_dir)
+    return reports.audience_overlap(inputs.read("bluesky_likes"), inputs.plan())
+
+
 def approx_audience_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the accounts that liked posts about each product, per week and overall."""
     inputs = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from earshot.queries import zones_sql as zones
 from earshot.queries.catalog_sql import TRACKING_PLAN
-from earshot.queries.common_sql import labelled, score, utc
+from earshot.queries.common_sql import blank, labelled, score, utc
 
 PRODUCT_DAILY_SENTIMENT = f"""
     SELECT company_id, product_id, created_at::DATE AS post_date, count(*) AS posts,
@@ -102,3 +102,43 @@ AUTHOR_INFLUENCE = f"""
         FROM (SELECT a AS account, 0 AS incoming FROM links UNION ALL SELECT b, 1 FROM links) GROUP BY account),
     {_PAGERANK_STEPS}
     SELECT account, likers, influence FROM ranks_10"""
+
+AUDIENCE_OVERLAP = f"""
+    WITH members AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY company_id, product_id) AS accounts
+        FROM (SELECT DISTINCT company_id, product_id, actor_did
+              FROM bluesky_likes JOIN ({TRACKING_PLAN}) USING (query_hash)
+              WHERE network = 'bluesky' AND post_uri IS NOT NULL AND actor_did IS NOT NULL))
+    SELECT *, shared_accounts / (accounts + other_accounts - shared_accounts) AS jaccard,
+           shared_accounts * (SELECT count(DISTINCT actor_did) FROM members) / (accounts * other_accounts) AS lift
+    FROM (SELECT a.company_id, a.product_id, b.company_id AS other_company_id, b.product_id AS other_product_id,
+                 a.accounts, b.accounts AS other_accounts, count(*) AS shared_accounts
+          FROM members a JOIN members b USING (actor_did)
+          WHERE a.company_id <> b.company_id OR a.product_id <> b.product_id GROUP BY ALL)"""
+
+_MENTIONING_CUES = rf"""
+    WITH lines AS (
+        SELECT *, regexp_full_match(line, '\d\d:\d\d:\d\d,\d\d\d --> \d\d:\d\d:\d\d,\d\d\d') AS is_timing
+        FROM (SELECT company_id, product_id, uri, unnest(split) AS line, generate_subscripts(split, 1) AS line_no
+              FROM (SELECT *, regexp_split_to_array(text, '\r?\n') AS split
+                    FROM ({zones.UNIFY_PRODUCT_POSTS}) WHERE source = 'youtube'))),
+    numbered AS (
+        SELECT *, (count(*) FILTER (is_timing) OVER (PARTITION BY company_id, product_id, uri ORDER BY line_no))::INT
+                      AS cue_no
+        FROM lines),
+    cues AS (
+        SELECT company_id, product_id, uri, cue_no,
+               regexp_extract_all(any_value(line) FILTER (is_timing), '\d+')::BIGINT[] AS t,
+               string_agg(line, ' ' ORDER BY line_no) FILTER (NOT is_timing) AS cue_text
+        FROM (FROM numbered WHERE cue_no > 0
+              QUALIFY NOT bool_or({blank("line")})
+                  OVER (PARTITION BY company_id, product_id, uri, cue_no ORDER BY line_no))
+        GROUP BY 1, 2, 3, 4)
+    SELECT company_id, product_id, uri, cue_no, ((t[1] * 60 + t[2]) * 60 + t[3]) * 1000 + t[4] AS start_ms,
+           ((t[5] * 60 + t[6]) * 60 + t[7]) * 1000 + t[8] AS end_ms, list_sort(list(DISTINCT keyword)) AS keywords,
+           cue_text
+    FROM cues JOIN ({TRACKING_PLAN}) USING (company_id, product_id)
+    WHERE contains(lower(cue_text), keyword) GROUP BY ALL"""
+
+CAPTION_MENTIONS = f"""
+    SELECT * EXCLUDE (compound, label), label AS sentiment FROM ({labelled(_MENTIONING_CUES, "cue_text")})"""
