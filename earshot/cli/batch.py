@@ -1,15 +1,16 @@
 """Commands that fill the lake."""
 
 from earshot import schemas
-from earshot.cli.commands import Call, command
+from earshot.cli.commands import BY_TIER, Call, command
+from earshot.functions.times import whole_hour
 from earshot.operators.cleaning import RULES
 from earshot.operators.search import Lookback
 from earshot.operators.unify import POST_TABLES
 from earshot.plans import warehouse
 from earshot.plans.batch import run_batch
-from earshot.plans.ingest import Responses, ingest
+from earshot.plans.ingest import Responses, ingest, ingest_runs
 from earshot.plans.lake import KEYWORD, Lake
-from earshot.plans.landing import land
+from earshot.plans.landing import compact, land
 from earshot.plans.media import copy_folder, run_media
 from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.sources.jsonl import jsonl_table
@@ -17,10 +18,9 @@ from earshot.sources.tables import discard
 
 
 def _archived(call: Call) -> Responses:
-    pages = call.data().read("api_pages")
-    if call.args.lookback:
-        pages = pages.where(Lookback(call.args.lookback, call.run_time).condition("fetched_at"))
-    return Responses(pages, call.data().read("caption_tracks"))
+    pages, lookback = call.data().read("api_pages"), getattr(call.args, "lookback", None)
+    due = None if lookback in (None, BY_TIER) else pages.where(Lookback(lookback, call.run_time).condition("fetched_at"))
+    return Responses(pages, call.data().read("caption_tracks"), due=due)
 
 
 @command("--lake --catalog", "--tiers --lexicon --data --lookback --run-time --rescore-all --incremental --format")
@@ -28,12 +28,15 @@ def _batch(call: Call) -> None:
     """Ingest any archived responses in --data, then land, clean, unify and score all products."""
     archived = _archived(call) if call.args.data else None
     modes = {"rescore_all": call.args.rescore_all, "incremental": call.args.incremental}
+    modes["by_tier"] = call.args.lookback == BY_TIER
     run_batch(call.lake(), call.catalog(), call.lexicon(), call.run_time, archived, call.tiers(), **modes)
 
 
 @command("--data", "--lake --lookback --run-time", table=list(RULES))
 def _ingest(call: Call) -> None:
     """Buffer one record type from archived responses. Without --lake, it is a dry run that discards the records."""
+    if call.args.lookback == BY_TIER:
+        raise SystemExit("Windows by tier need a catalog; use ingest-runs")
     table = call.args.table
     if call.args.lake:
         buffer = Lake(call.spark, call.args.lake).buffer(table)
@@ -42,12 +45,28 @@ def _ingest(call: Call) -> None:
         discard(_archived(call).records(table))
 
 
+@command("--data --lake --catalog", "--tiers --first-run --run-time --output --format")
+def _ingest_runs(call: Call) -> None:
+    """Land the runs that fall in the hour of --run-time, or all since --first-run, each with its tier's window."""
+    first = call.args.first_run or whole_hour(call.run_time)
+    call.deliver(ingest_runs(call.lake(), _archived(call), call.catalog(), call.tiers(), first, call.run_time))
+
+
 @command("--buffer --landing", "--schema-of --format")
 def _land(call: Call) -> None:
     """Append a buffer's new files to a landing table, and print the files that may now be removed."""
     columns = schemas.LANDING.get(call.args.schema_of)
     buffer = jsonl_table(call.spark, call.args.buffer, columns, KEYWORD)
-    print(*land(buffer, call.table(call.args.landing, columns)), sep="\n")
+    for landed in land(buffer, call.table(call.args.landing, columns)).toLocalIterator():
+        print(landed.file)
+
+
+@command("--landing", "--schema-of --target-mib --format")
+def _compact(call: Call) -> None:
+    """Merge a landing table's small loads into large files, and print the folders that may now be removed."""
+    landing = call.table(call.args.landing, schemas.LANDING.get(call.args.schema_of))
+    for folder in compact(landing, call.args.target_mib * 1024**2):
+        print(folder)
 
 
 @command("--landing --trusted", "--query-hashes --format", table=list(RULES))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import schemas
 from earshot.operators.catalog import NETWORKS, ROUTES, TIERS, Route, Tier, tracking_plan
 from earshot.operators.cleaning import RULES
-from earshot.operators.search import LOOKBACK_HOURS
+from earshot.operators.schedules import LOOKBACK_HOURS
 from earshot.operators.sentiment import Lexicon
 from earshot.plans.lake import KEYWORD, Lake
 from earshot.sources.catalog_file import read_catalog
@@ -23,39 +23,60 @@ from earshot.streaming.runs import STARTS, StreamRun
 from earshot.streaming.topics import ConsoleTopics, FileTopics, KafkaTopics
 
 KAFKA = "kafka://"
+BY_TIER = "tier"
 
 OPTIONS = {
+    "--archive": {"help": "the table of searchable posts"},
+    "--author": {"help": "only posts by this handle"},
     "--buffer": {"help": "a folder of JSON Lines files"},
     "--catalog": {"help": "the tracking catalog: a .json file or a Parquet table"},
     "--checkpoint": {"help": "a shared folder for this stream's progress"},
     "--company": {"help": "a company's id"},
     "--contract": {"help": "a governance contract in YAML"},
+    "--cursor": {"help": "go on after the page that gave this next_cursor"},
     "--data": {"help": "a folder of collected tables, each named <table>.parquet"},
+    "--domain": {"help": "only posts that link to this host"},
     "--exploitation": {"help": "the table of product snapshots"},
     "--first-date": {"type": date.fromisoformat, "help": "the first load date to show"},
+    "--first-run": {"type": datetime.fromisoformat, "help": "catch up all runs from this time to --run-time"},
     "--format": {"default": "parquet", "help": "the file format of the zone tables"},
     "--incremental": {"action": "store_true", "help": "merge new loads instead of cleaning all of landing"},
     "--interval": {"help": "such as '10 seconds'; without it, the stream ends when it has caught up"},
     "--lake": {"help": "the lake's root folder"},
     "--landing": {"help": "a landing table"},
+    "--language": {"help": "only posts in this language"},
     "--last-date": {"type": date.fromisoformat, "help": "the last load date to show"},
     "--lexicon": {"help": "a Parquet table or a .txt word list; without it, a small English one is used"},
-    "--lookback": {"choices": list(LOOKBACK_HOURS), "help": "only the responses fetched in this span before the run"},
+    "--limit": {"type": int, "help": "the posts on a page"},
+    "--lookback": {
+        "choices": [BY_TIER, *LOOKBACK_HOURS],
+        "help": "only the responses fetched in this span before the run, or in the span of each product's tier",
+    },
+    "--mention": {"help": "only posts that mention this handle"},
     "--networks": {"nargs": "+", "choices": NETWORKS, "default": NETWORKS, "help": "all if not given"},
     "--output": {"help": "a folder for the result"},
     "--prefix": {"default": "", "help": "only files whose path starts with this"},
     "--product": {"help": "a product's id"},
     "--query-hashes": {"nargs": "+", "help": "only these keywords"},
+    "--requests": {"help": "a JSON Lines file with one search request per line"},
     "--rescore-all": {"action": "store_true", "help": "score all snapshots again, not just the new ones"},
     "--routes": {"help": "a YAML file with each handler's in_topic and out_topic, instead of the built-in ones"},
     "--run-time": {"type": datetime.fromisoformat, "help": "now if not given; repeat it to resume a stopped run"},
     "--schema-of": {"choices": list(RULES), "help": "the record type; without it, the schema is inferred"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "the query's parameters, in YAML"},
+    "--since": {"help": "the first date or time of the posts"},
     "--sink": {"help": f"topics to publish to: a folder, {KAFKA}host:port or console"},
+    "--sort": {"help": "latest, the default, or top"},
     "--source": {"help": f"where to read from: a folder or, for topics, {KAFKA}host:port"},
     "--start": {"choices": STARTS, "default": STARTS[0]},
+    "--tags": {"nargs": "+", "help": "only posts with all these tags"},
     "--target": {"help": "a folder to write to"},
+    "--target-mib": {"type": int, "default": 128, "help": "the size of a merged file"},
+    "--term": {"help": "only posts that contain this, in any case"},
     "--tiers": {"help": "a YAML file with each tier's schedule and networks, instead of the built-in ones"},
     "--trusted": {"help": "a trusted table"},
+    "--until": {"help": "the date or time before which the posts end"},
+    "--url": {"help": "only posts with this link"},
     "--warehouse": {"help": "the sentiment warehouse"},
 }
 

@@ -3,7 +3,8 @@
 from pathlib import Path
 
 from earshot.cli.commands import Call, command
-from earshot.operators import dashboard
+from earshot.cli.parameters import parse_parameters
+from earshot.operators import dashboard, requests
 from earshot.operators.catalog import catalog_violations
 from earshot.operators.cleaning import RULES
 from earshot.operators.governance import Contract, conform_to_contract
@@ -11,6 +12,7 @@ from earshot.operators.media import describe_files, folder_listing
 from earshot.plans import exports
 from earshot.plans.warehouse import read_product
 from earshot.queries.registry import all_queries
+from earshot.schemas import POST_ARCHIVE, ddl
 from earshot.sources.csv import write_csv
 from earshot.sources.files import list_files
 
@@ -29,10 +31,22 @@ CHARTS = {
 }
 
 
-@command("--data", "--output", name=sorted(all_queries()))
+@command("--data", "--set --output", name=sorted(all_queries()))
 def _query(call: Call) -> None:
     """Run a ready-made query over a folder of collected tables."""
-    call.deliver(all_queries()[call.args.name](call.spark, call.args.data))
+    query = all_queries()[call.args.name]
+    call.deliver(query(call.spark, call.args.data, **parse_parameters(query, call.args.set)))
+
+
+@command("--archive", " ".join(["--requests --output", *(f"--{field}" for field in requests.FIELDS)]))
+def _search(call: Call) -> None:
+    """Deliver every result page of the request that the options spell out, or of each one in --requests."""
+    if call.args.requests:
+        asked = requests.read_requests(call.spark, call.args.requests)
+    else:
+        asked = requests.requests_table(call.spark, {1: {field: getattr(call.args, field) for field in requests.FIELDS}})
+    posts = call.spark.read.schema(ddl(POST_ARCHIVE)).parquet(call.args.archive)
+    call.deliver(requests.serve_requests(posts, asked).orderBy("request_no", "page_no", "place"))
 
 
 @command("--catalog", "--tiers")
@@ -54,9 +68,8 @@ def _tenants(call: Call) -> None:
 def _dashboard(call: Call) -> None:
     """Work out one chart for one product from the warehouse."""
     args = call.args
-    rows = dashboard.filter_valid_time(read_product(call.lake().warehouse, args.company, args.product))
-    chosen = dashboard.filter_platforms(rows, args.networks)
-    call.deliver(CHARTS[args.chart](dashboard.filter_date_range(chosen, args.first_date, args.last_date)))
+    rows = read_product(call.lake().warehouse, args.company, args.product, args.first_date, args.last_date)
+    call.deliver(CHARTS[args.chart](dashboard.filter_platforms(dashboard.filter_valid_time(rows), args.networks)))
 
 
 @command("--lake", "--prefix --output")

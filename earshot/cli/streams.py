@@ -4,8 +4,7 @@ from collections.abc import Callable
 
 from earshot import schemas
 from earshot.cli.commands import Call, command
-from earshot.operators.responses import latest_video_stats
-from earshot.streaming import alerts, firehose, monitors, normalize, polls, routing
+from earshot.streaming import alerts, firehose, landing, monitors, normalize, polls, rejections, routing
 from earshot.streaming.live_catalog import LiveCatalog
 from earshot.streaming.topics import stream_files
 
@@ -26,7 +25,6 @@ def _capture_videos(call: Call) -> None:
     data = call.data()
     polls.capture_videos(
         pages=stream_files(call.spark, data.path("api_pages"), schemas.API_PAGES),
-        stats=lambda: latest_video_stats(data.read("api_pages")),
         tracks=lambda: data.read("caption_tracks"),
         sink=call.sink(),
         run=call.run(),
@@ -59,6 +57,20 @@ def _live_sentiment(call: Call) -> None:
     routing.live_sentiment(call.source(), catalog, call.lexicon(), call.sink(), call.run()).awaitTermination()
 
 
+@stream("--source --catalog --sink --output", "--routes")
+def _dead_letters(call: Call) -> None:
+    """Publish rejected messages with their reason, and keep their counts per topic and reason in --output."""
+    letters = rejections.DeadLetters(call.spark, call.args.output)
+    letters.start(call.source(), LiveCatalog(call.catalog), call.sink(), call.run(), call.routes()).awaitTermination()
+    letters.counts().orderBy("rejections", ascending=False).show(truncate=False)
+
+
+@stream("--source --lake", "--format")
+def _land_live(call: Call) -> None:
+    """Append the live posts and videos of all keyword topics to the lake's landing tables."""
+    landing.land_live_posts(call.source(), call.lake(), call.run()).awaitTermination()
+
+
 @stream("--source --output")
 def _count_events(call: Call) -> None:
     """Keep a count of all messages."""

@@ -1,4 +1,5 @@
 import os
+import shlex
 
 import pytest
 
@@ -19,7 +20,7 @@ def earshot(spark, odd_dir, tmp_path):
         "lexicon": f"--lexicon {odd_dir}/sentiment_lexicon.parquet",
         "source": f"--source {odd_dir}/topic_records.parquet",
     }
-    return lambda line: cli.main(line.format(**places).split(), spark)
+    return lambda line: cli.main(shlex.split(line.format(**places)), spark)
 
 
 def test_every_query_is_listed_with_its_purpose(earshot, capsys):
@@ -35,6 +36,30 @@ def test_a_query_is_stored_or_refused(spark, earshot, odd_dir, tmp_path):
         earshot("query absent --data {data}")
 
 
+def test_a_query_takes_its_parameters(spark, earshot, odd_dir, tmp_path):
+    earshot("query search_posts --data {data} --output {work}/found --set 'searches={{7: {{term: MEH, since: 2025-03-14}}}}'")
+    expected = "SELECT 7 AS search_no, uri FROM post_archive WHERE text ILIKE '%meh%' AND created_at >= '2025-03-14 00:00:00Z'"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found").select("search_no", "uri"), run_sql(odd_dir, expected))
+    with pytest.raises(SystemExit, match="parent_height"):
+        earshot("query post_thread --data {data} --set height=2")
+
+
+def test_a_users_own_request_is_answered(spark, earshot, odd_dir, tmp_path):
+    earshot("search --archive {data}/post_archive.parquet --term good --tags review --limit 2 --output {work}/found")
+    expected = run_sql(odd_dir, "SELECT uri FROM post_archive WHERE text ILIKE '%good%' AND 'review' IN tags")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found").select("uri"), expected)
+
+
+def test_runs_and_live_posts_land_in_one_lake_that_is_then_compacted(spark, earshot, tmp_path, capsys):
+    earshot("ingest-runs --data {data} --lake {work} {catalog} --first-run 2025-03-01 --run-time 2025-04-01")
+    earshot("land-live {source} --lake {work} --checkpoint {work}/checkpoint")
+    landing = Lake(spark, str(tmp_path)).landing("bluesky_posts")
+    before = rows_of(landing.read())
+    capsys.readouterr()
+    earshot("compact --landing {work}/landing/bluesky_posts")
+    assert len(capsys.readouterr().out.splitlines()) == 2 and rows_of(landing.read()) == before
+
+
 def test_the_batch_commands_build_a_lake_that_the_dashboard_reads(spark, earshot, tmp_path):
     earshot("batch --lake {work} {catalog} {lexicon} --data {data} --run-time 2025-04-01")
     lake = Lake(spark, str(tmp_path))
@@ -128,6 +153,7 @@ def test_media_reach_the_product_folders(earshot, tmp_path, capsys):
         ("normalize-products {source} {catalog}", "STREAM_NORMALIZE_PRODUCTS"),
         ("route-sentiment {source} {lexicon}", "STREAM_ROUTE_SENTIMENT"),
         ("live-sentiment {source} {catalog} {lexicon}", "STREAM_LIVE_SENTIMENT"),
+        ("dead-letters {source} {catalog} --output {work}/counts", "STREAM_REJECTIONS"),
     ],
 )
 def test_stream_commands_publish(spark, earshot, odd_dir, tmp_path, line, statement):
