@@ -160,7 +160,10 @@ def _fit(measured: DataFrame, labels: DataFrame, max_rows: int) -> Column:
     """Fit a ridge logistic regression by Newton's method, and return its log odds as a column over ``features``."""
     quality = F.col("quality").try_cast("double")
     targets = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("target"))
-    labelled = measured.select("doc_id", "features").join(targets, "doc_id")
+    targets = materialize(targets.join(measured, "doc_id", "left_semi"), "labels")
+    # Thinning by hash first keeps the tasks' candidates for the sample from adding up in the one that picks it.
+    thinned = targets.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, targets.count() // (2 * max_rows)))) == 0)
+    labelled = measured.select("doc_id", "features").join(thinned, "doc_id")
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toArrow()
     if not sample.num_rows:
         return F.lit(0.0)
