@@ -34,10 +34,19 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of those sequences, with the documents in each."""
+    pieces = _token_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.assemble_sequences(packing.pack_pieces(pieces))
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place, with a checksum instead of its ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    pieces = packing.token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(_token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from earshot.llm import queries, queries_sql
+from earshot.llm.__main__ import main
 from tests.llm.support import BENCHMARK, DOCUMENTS, prose, words
 from tests.support import assert_same_rows, frame, rows_of, run_sql, values_of
 
@@ -78,6 +79,11 @@ def test_each_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_
     assert kept == [[3, 4, 5, 6], [1, 3, 5, 6], [1, 3, 5, 6], [1, 2, 3, 4, 6]]
 
 
+def test_the_command_line_stores_training_sequences(spark, odd_corpus, tmp_path):
+    main(["training_sequences", "--data", odd_corpus, "--output", f"{tmp_path}/out"], spark)
+    assert set(values_of(spark.read.parquet(f"{tmp_path}/out"), F.explode("doc_ids"))) == {1, 2, 3, 4, 5, 6}
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     folder = write_folder(spark, tmp_path, frame(spark, DOCUMENTS, []))
     assert all(side_by_side(lambda query: query(spark, folder).isEmpty(), [corpus_pipeline.run, *PER_DOCUMENT]))
