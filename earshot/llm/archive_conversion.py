@@ -69,7 +69,8 @@ def convert_archives(
 
     # Each file's revisits are followed by a row without a number, so a file that has none is converted too.
     orders = spread(revisits.unionByName(paths, allowMissingColumns=True))
-    return materialize(orders.sortWithinPartitions("path", F.asc_nulls_last("number")).mapInArrow(run, _MANIFEST), "warc")
+    in_order = orders.sortWithinPartitions("path", F.asc_nulls_last("number"))
+    return materialize(in_order.mapInArrow(run, _MANIFEST), "warc")
 
 
 def resolve_revisits(warc_records: DataFrame, page_id: Column) -> DataFrame:

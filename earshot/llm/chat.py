@@ -37,8 +37,8 @@ def format_conversations(
 
     A turn has ``conv_id``, ``turn``, ``role`` and either ``text`` or the array named by ``parts``. A part is a struct
     with a ``type`` (text, image, audio or document) and any of ``text``, ``uri``, ``width``, ``height``, ``seconds``
-    and ``pages``. A null type is text, and an unknown one gets a placeholder of its own. The loss covers the assistant's
-    texts and, with ``loss_on_closing``, the mark that ends its turn.
+    and ``pages``. A null type is text, and an unknown one gets a placeholder of its own. The loss covers the
+    assistant's texts and, with ``loss_on_closing``, the mark that ends its turn.
 
     A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` goes on in further rows, whose
     texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and repeated rows

@@ -34,12 +34,13 @@ class ChatTemplate:
         for control in controls:
             is_prefix = any(other != control and other.startswith(control) for other in controls)
             if len(control) < 2 or control[0] == ESCAPE or forbidden & set(control[1:]) or is_prefix:
-                raise ValueError(f"The control string {control!r} could be confused with text or another control string")
+                raise ValueError(f"The control string {control!r} could be confused with text or another one")
         if len({self.other_role[0], *(opening for opening, _ in self.roles.values())}) <= len(self.roles):
             raise ValueError("Each role needs an opening of its own")
 
     def controls(self) -> list[str]:
-        return [*(mark for marks in self.roles.values() for mark in marks), *self.other_role, *self.placeholders.values()]
+        of_roles = (mark for marks in self.roles.values() for mark in marks)
+        return [*of_roles, *self.other_role, *self.placeholders.values()]
 
     def escape(self, text: str) -> str:
         text = text.replace(ESCAPE, 2 * ESCAPE)

@@ -42,7 +42,8 @@ def find_leaks(
 
     present = sieve(_shingles(sieve(texts, candidates, "doc_id"), shingle_words), index, "shingle")
     wanted = index.select("item", "item_id", "size", "may_lack", "shingle")
-    found = salted_join(candidates, wanted, ["item"], "doc_id", "inner").join(present, ["doc_id", "shingle"], "left_semi")
+    asked = salted_join(candidates, wanted, ["item"], "doc_id", "inner")
+    found = asked.join(present, ["doc_id", "shingle"], "left_semi")
     shared = found.groupBy("doc_id", "item", "item_id", "size", "may_lack").count()
     return shared.where("count >= size - may_lack").selectExpr("doc_id", "item_id", "count / size AS containment")
 

@@ -48,7 +48,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` there. Sequences have no holes.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity; any other length is an error. Other
-    columns are carried along, and earlier places are replaced. Pieces of one length are placed in the order of their ids.
+    columns are carried along, and earlier places are replaced. Pieces of one length go in the order of their ids.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -129,7 +129,7 @@ class _Packer:
             insort(self._runs, run)
 
     def best_fit(self, length: int) -> None:
-        """Place all pieces of a length. A gap that has taken one is the tightest for the next, for as long as it fits."""
+        """Place all pieces of a length. A gap that has taken one is the tightest for the next, while that fits."""
         while left := self._left[length]:
             index = bisect_left(self._runs, (length,))
             if index < len(self._runs):

@@ -94,7 +94,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
     texts = document_texts(docs, F.coalesce(F.nanvl(order, last), last).alias("rank"))
     # A unit that its own task has seen beaten needs no verdict, so a very common one is spread out by document.
     contest = Window.partitionBy("digest", F.when(F.col("is_beaten"), F.col("doc_id")))
-    placed = _unit_rows(texts, units).withColumn("place", F.row_number().over(contest.orderBy("rank", "doc_id", "start")))
+    place = F.row_number().over(contest.orderBy("rank", "doc_id", "start"))
+    placed = _unit_rows(texts, units).withColumn("place", place)
     repeats = placed.where(F.col("is_beaten") | (F.col("place") > 1))
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "is_passage")).alias("spans"))
     return derive(texts.drop("rank").join(spans, "doc_id", "left"), ["text", "spans"], _CLEANED, _cut_out)

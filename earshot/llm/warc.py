@@ -83,7 +83,8 @@ def _read_records(stream: BinaryIO) -> Iterator[tuple]:
         if not first.startswith(b"WARC/"):
             raise ValueError(f"Expected a WARC record, but found {first[:40]!r}")
         headers = b"".join([first, *takewhile(bytes.strip, stream)]).decode(errors="replace")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in headers.split("\n"))}
+        lines = (line.partition(":") for line in headers.split("\n"))
+        fields = {name.lower(): value.strip() for name, _, value in lines}
         length = int(fields["content-length"])
         block = stream.read(length)
         if len(block) < length:

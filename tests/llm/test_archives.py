@@ -37,8 +37,10 @@ def test_header_lines_are_read_by_version_and_contents_by_length(version):
     reader = ArcReader(io.BytesIO(description(version) + odd + record("dns:a.example", b"", version)))
     first, second, third = reader
     assert (first.describes_file, second.describes_file, reader.faults) == (True, False, 0)
-    assert (second.fields["url"], second.fields["content_type"]) == ("http://a.example/my page 2.html", "text/html; charset=latin1")
-    assert (second.version, second.date, second.content, third.content) == (version, at("1996-11-04T14:21"), TRICKY, b"")
+    assert second.fields["url"] == "http://a.example/my page 2.html"
+    assert second.fields["content_type"] == "text/html; charset=latin1"
+    assert (second.version, second.date) == (version, at("1996-11-04T14:21"))
+    assert (second.content, third.content) == (TRICKY, b"")
     assert second.fields.get("location") == {1: None, 2: "http://moved.example/"}[version]
 
 
@@ -57,7 +59,8 @@ def test_damage_is_skipped_and_counted():
 
 def test_archives_round_trip_with_repeated_payloads_stored_once(spark, tmp_path):
     shared, small, huge = TRICKY.ljust(1000, b"."), b"s" * 999, bytes(range(256)) * 20_000
-    payloads = {"late": shared, "small1": small, "empty": b"", "early": shared, "small2": small, "tie": shared, "huge": huge}
+    payloads = {"early": shared, "tie": shared, "late": shared, "small1": small, "small2": small}
+    payloads |= {"empty": b"", "huge": huge}
     dates = {"early": "19950101000000", "tie": "19950101000000"}
 
     def captures(version: int, *names: str) -> list[bytes]:
@@ -85,7 +88,8 @@ def test_archives_round_trip_with_repeated_payloads_stored_once(spark, tmp_path)
     )
     digest = "sha1:" + base64.b32encode(hashlib.sha1(shared).digest()).decode()
     named = (header("headers", name) for name in ("warc-date", "WARC-Payload-Digest", "WARC-Refers-To-Date"))
-    assert rows_of(records.where(url.isin("http://late/", "ftp://a%20b")), "record_type", F.length("payload"), *named) == [
+    chosen = records.where(url.isin("http://late/", "ftp://a%20b"))
+    assert rows_of(chosen, "record_type", F.length("payload"), *named) == [
         ("resource", 1000, "1996-11-04T14:21:03Z", digest, None),
         ("revisit", 0, "2001-02-03T04:05:06Z", digest, "1995-01-01T00:00:00Z"),
     ]

@@ -15,7 +15,8 @@ TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "strin
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TEMPLATE = ChatTemplate()
 
-hostile_texts = st.lists(st.sampled_from([*TEMPLATE.controls(), "\\", "[", "INST]", "<", "/s>", "\n", "é"])).map("".join)
+FRAGMENTS = [*TEMPLATE.controls(), "\\", "[", "INST]", "<", "/s>", "\n", "é"]
+hostile_texts = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def sha256(text: str) -> str:
@@ -87,7 +88,9 @@ def test_no_turns_give_no_conversations(spark):
     assert read_back(format_conversations(frame(spark, TURNS, []))).isEmpty()
 
 
-@pytest.mark.parametrize("marks", [("[A]", "[A]x"), ("[A]", "["), ("[A[B]", "[/A]"), ("[A\\]", "[/A]"), ("[ROLE]", "[/A]")])
+@pytest.mark.parametrize(
+    "marks", [("[A]", "[A]x"), ("[A]", "["), ("[A[B]", "[/A]"), ("[A\\]", "[/A]"), ("[ROLE]", "[/A]")]
+)
 def test_a_template_that_cannot_be_read_back_is_refused(marks):
     with pytest.raises(ValueError):
         ChatTemplate(roles={"user": marks})

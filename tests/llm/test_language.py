@@ -38,7 +38,8 @@ def test_whole_texts_decide_and_unknown_scripts_are_rejected(spark):
     assert profiles.languages == ["cyrillic", "latin", "twin"]
 
     late_switch = f"{prose(1, 110_000, ALPHABETS['latin'])} {prose(2, 150_000, ALPHABETS['cyrillic'])}"
-    docs = documents(spark, [None, "", "42 !", prose(3, 20, ALPHABETS["latin"]).upper(), late_switch, prose(4, 50, "αβγδε")])
+    shouted, greek = prose(3, 20, ALPHABETS["latin"]).upper(), prose(4, 50, "αβγδε")
+    docs = documents(spark, [None, "", "42 !", shouted, late_switch, greek])
     found = rows_of(profiles.identify(docs))
     assert [name for _, name, _ in found[:5]] == ["und", "und", "und", "latin", "cyrillic"]
     assert [score > 0.2 for *_, score in found] == [False, False, False, True, True, False]

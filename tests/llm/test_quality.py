@@ -25,11 +25,12 @@ def test_hand_worked_shrinkage(spark):
 
 
 def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
-    sites = {("good", "news"): 0.85, ("good", "blog"): 0.85, ("good", "spam"): 0.15, ("bad", "a"): 0.15, ("bad", "b"): 0.15}
+    sites = dict.fromkeys([("good", "news"), ("good", "blog")], 0.85)
+    sites |= dict.fromkeys([("good", "spam"), ("bad", "a"), ("bad", "b")], 0.15)
     rows = [(*site, usual + shift) for site, usual in sites.items() for shift in (-0.1, 0.1) * 25]
     doubtful = [("good", "news"), ("tiny", ""), ("good", "new"), ("alone", ""), ("good", "spam"), ("bad", "a")]
     scored = priors(spark, [*rows, ("tiny", "", 0.85), *((*site, 0.5) for site in doubtful)])
-    scores = {(host, path): score for host, path, score in rows_of(scored.where("text_score = 0.5"), "host", "path", "score")}
+    scores = {(row.host, row.path): row.score for row in scored.where("text_score = 0.5").collect()}
     assert sorted(scores, key=scores.get, reverse=True) == doubtful
     assert scores["alone", ""] == pytest.approx(0.5) and scores["good", "news"] > 0.85 and scores["good", "spam"] < 0.25
 
@@ -44,14 +45,16 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("labels", "kept"), [([], True), ([(0, None), (None, 1), (3, 7)], True), ([(3, 0), (3, 0)], False), ([(3, 1)], True)]
+    ("labels", "kept"),
+    [([], True), ([(0, None), (None, 1), (3, 7)], True), ([(3, 0), (3, 0)], False), ([(3, 1)], True)],
 )
 def test_few_or_odd_labels_and_blank_texts(spark, labels, kept):
-    scored = score_quality(documents(spark, [None, "", " \n", "Some text."]), frame(spark, LABELS, labels), "source", "lang")
+    docs = documents(spark, [None, "", " \n", "Some text."])
+    scored = score_quality(docs, frame(spark, LABELS, labels), "source", "lang")
     assert rows_of(scored, "doc_id", "kept") == list(enumerate([False, False, False, kept]))
     assert all(0 < score < 1 for score in values_of(scored, "score"))
 
 
 def test_sites_of_urls(spark):
-    urls = frame(spark, {"url": "string"}, [("https://A.example/blog/2025/x?y=/",), ("http://b.example/x.html",), (None,)])
+    urls = frame(spark, {"url": "string"}, zip(["https://A.example/blog/2025/x?y=/", "http://b.example/x.html", None]))
     assert rows_of(urls, *site_of("url")) == [(None, None), ("a.example", "blog"), ("b.example", "")]

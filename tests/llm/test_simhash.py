@@ -24,7 +24,8 @@ def fingerprint(text: str | None, width: int) -> int:
 
 def components(prints: list[int], distance: int) -> dict[int, int]:
     ids = range(len(prints))
-    return least_reachable(ids, ((a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= distance))
+    links = ((a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= distance)
+    return least_reachable(ids, links)
 
 
 def flipped(generator: random.Random, number: int, bits: int) -> int:

@@ -42,7 +42,8 @@ def test_verdicts_equal_trying_every_rule(spark, prefix_bytes):
     def some_path() -> str:
         return ("/" + "".join(generator.choices("/xy", k=4)))[: generator.randint(0, 5)]
 
-    rules = [(some_host(1), some_path(), generator.choice(["allow", "block"])) for _ in range(60)] + [("", "/x", "allow")]
+    rules = [(some_host(1), some_path(), generator.choice(["allow", "block"])) for _ in range(60)]
+    rules.append(("", "/x", "allow"))
     urls = [(some_host(0), some_path()) for _ in range(400)]
     expected = []
     for page_id, (host, path) in enumerate(urls):
