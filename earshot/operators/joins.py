@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
@@ -14,8 +15,13 @@ SIEVE_CELL_BITS = 20
 
 def fetch_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> pa.Table | None:
     """All the rows if they are within the row and byte bounds, otherwise None. At most one row too many is fetched."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES else None
+    sized = rows.limit(max_rows + 1).withColumn("_own", F.octet_length(F.to_json(F.struct("*"))))
+    # The key is the same for all rows. It only spares a warning, since the limit has bounded the window.
+    so_far = Window.partitionBy(F.isnull("_own")).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sized.withColumn("_bytes", F.sum("_own").over(so_far))
+    table = summed.where(F.col("_bytes") - F.col("_own") <= MAX_BROADCAST_BYTES).drop("_own").toArrow()
+    is_small = table.num_rows <= max_rows and (pc.max(table["_bytes"]).as_py() or 0) <= MAX_BROADCAST_BYTES
+    return table.drop_columns("_bytes") if is_small else None
 
 
 def as_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:

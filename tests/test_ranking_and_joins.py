@@ -2,7 +2,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import broadcast_if_small, flag_sieved, held_in_place, lookup_join, narrowing, sieve
+from earshot.operators.joins import (
+    broadcast_if_small,
+    fetch_if_small,
+    flag_sieved,
+    held_in_place,
+    lookup_join,
+    narrowing,
+    sieve,
+)
 from earshot.operators.ranking import keep_greatest, number_within, top_per_group, with_previous
 from earshot.operators.skew import SALT, HotKeys
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
@@ -56,6 +64,15 @@ def test_a_dimension_is_broadcast_only_within_its_bound(spark, skewed, configure
     assert_same_rows(small, large)
 
 
+def test_no_more_is_fetched_than_shows_that_the_bytes_are_too_many(spark, monkeypatch):
+    rows, fetched = spark.range(1000).withColumn("text", F.lit("x" * 1000)), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda self: fetched.append(to_arrow(self)) or fetched[-1])
+    monkeypatch.setattr("earshot.operators.joins.MAX_BROADCAST_BYTES", 10_000)
+    assert fetch_if_small(rows) is None and fetched[0].num_rows == 10
+    assert fetch_if_small(rows.limit(9)).shape == (9, 2)
+
+
 def test_tables_are_narrowed_only_to_few_keys(spark, skewed):
     narrowed, whole = (narrowing(spark.range(10), bound)(skewed) for bound in (10, 9))
     assert (narrowed.count(), whole.count()) == (10, 6000)
