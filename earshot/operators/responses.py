@@ -177,7 +177,11 @@ def latest_video_reports(pages: DataFrame) -> DataFrame:
         counter("commentCount").alias("comment_count"),
         "item.contentDetails.*",
     )
-    return keep_greatest(reports.dropna(subset="video_id"), ["video_id"], [*RECENCY, *VIDEO_STATS])
+    return keep_latest_reports(reports.dropna(subset="video_id"))
+
+
+def keep_latest_reports(reports: DataFrame) -> DataFrame:
+    return keep_greatest(reports, ["video_id"], [*RECENCY, *VIDEO_STATS])
 
 
 def pick_caption_track(tracks: DataFrame) -> DataFrame:
@@ -199,26 +203,19 @@ def join_video_captions(videos: DataFrame, tracks: DataFrame) -> DataFrame:
     return lookup_join(videos, captions, ["video_id"])
 
 
-def children_of_matches(children: DataFrame, parents: DataFrame, parent_key: str, key: str) -> DataFrame:
-    """Keep the children whose ``key`` names a parent that the same keyword found, however often it did."""
-    found = parents.select("query_hash", F.col(parent_key).alias(key)).distinct()
-    return lookup_join(children, found, ["query_hash", key], "left_semi")
-
-
-def likes_of_found_posts(pages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The likes on some pages whose post is anywhere in the archive."""
-    return children_of_matches(flatten_bluesky_likes(pages), flatten_bluesky_posts(archive), "uri", "post_uri")
+def found_post_keys(pages: DataFrame) -> DataFrame:
+    """The posts that each keyword found, as its likes name them."""
+    return flatten_bluesky_posts(pages).select("query_hash", F.col("uri").alias("post_uri")).distinct()
 
 
-def comments_of_found_videos(pages: DataFrame, archive: DataFrame) -> DataFrame:
-    """The comments on some pages whose video is anywhere in the archive."""
-    return children_of_matches(flatten_youtube_comments(pages), flatten_youtube_search(archive), "video_id", "video_id")
+def found_video_keys(pages: DataFrame) -> DataFrame:
+    """The videos that each keyword found, as its comments name them."""
+    return flatten_youtube_search(pages).select("query_hash", "video_id").distinct()
 
 
-def found_videos(pages: DataFrame, archive: DataFrame, tracks: DataFrame, watch_url: str = WATCH_URL) -> DataFrame:
-    """The search results on some pages, with their latest statistics in the archive and their English captions."""
-    videos = join_video_stats(flatten_youtube_search(pages, watch_url), latest_video_stats(archive))
-    return join_video_captions(videos, tracks)
+def children_of_matches(children: DataFrame, found_keys: DataFrame) -> DataFrame:
+    """Keep the likes or comments whose parent the same keyword found, however often it did."""
+    return lookup_join(children, found_keys, found_keys.columns, "left_semi")
 
 
 def ingest_counts(pages: DataFrame) -> DataFrame:
@@ -228,14 +225,16 @@ def ingest_counts(pages: DataFrame) -> DataFrame:
         return records.select(network.alias("network"), "query_hash", F.lit(kind).alias("kind"))
 
     searches = pages.where(F.col("endpoint").isin([f"{network}_search" for network in NETWORKS]))
+    likes = children_of_matches(flatten_bluesky_likes(pages), found_post_keys(pages))
+    comments = children_of_matches(flatten_youtube_comments(pages), found_video_keys(pages))
     records = union_all(
         [
             tally(searches, F.substring_index("endpoint", "_", 1), "searches"),
             tally(flatten_bluesky_posts(pages), F.lit("bluesky"), "posts"),
-            tally(likes_of_found_posts(pages, pages), F.lit("bluesky"), "likes"),
+            tally(likes, F.lit("bluesky"), "likes"),
             tally(flatten_tweets(pages), F.lit("twitter"), "posts"),
             tally(flatten_youtube_search(pages), F.lit("youtube"), "posts"),
-            tally(comments_of_found_videos(pages, pages), F.lit("youtube"), "comments"),
+            tally(comments, F.lit("youtube"), "comments"),
         ]
     )
     counts = records.groupBy("network", "query_hash").agg(

@@ -1,6 +1,6 @@
 """Ingestion: from archived API responses to the buffer or, run by run, straight to landing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from earshot.operators import responses, schedules
 from earshot.operators.catalog import TIERS, Tier, tracking_plan
 from earshot.operators.frames import union_all
+from earshot.operators.joins import sieve
 from earshot.plans.lake import Lake
 from earshot.plans.parallel import for_each_table
 from earshot.schemas import LANDING
@@ -26,27 +27,54 @@ class Responses:
     """What the collectors archived: API pages, and the caption tracks of the videos on them.
 
     If some of the pages are named as ``due``, only their records are taken. Parents and statistics are still looked up
-    in all pages, since a post and its likes may be fetched on either side of a window's edge.
+    in all pages, since a post and its likes may be fetched on either side of a window's edge. With an ``index`` folder,
+    they are kept there, so that a run parses only the pages that have arrived since the last.
     """
 
     pages: DataFrame
     tracks: DataFrame | None = None
     watch_url: str = responses.WATCH_URL
     due: DataFrame | None = None
+    index: str | None = None
 
     def records(self, table: str) -> DataFrame:
         """The records bound for one landing table."""
         due = self.pages if self.due is None else self.due
-        if table == "youtube_videos" and self.tracks is None:
+        if table == "bluesky_likes":
+            found = self._looked_up("bluesky_search", responses.found_post_keys)
+            return responses.children_of_matches(responses.flatten_bluesky_likes(due), found)
+        if table == "youtube_comments":
+            found = self._looked_up("youtube_search", responses.found_video_keys)
+            return responses.children_of_matches(responses.flatten_youtube_comments(due), found)
+        if table == "youtube_videos":
+            return self._with_stats_and_captions(responses.flatten_youtube_search(due, self.watch_url))
+        return {"bluesky_posts": responses.flatten_bluesky_posts, "twitter_posts": responses.flatten_tweets}[table](due)
+
+    def _with_stats_and_captions(self, videos: DataFrame) -> DataFrame:
+        if self.tracks is None:
             raise ValueError("Videos cannot be ingested without their caption tracks")
-        flatten = {
-            "bluesky_posts": lambda: responses.flatten_bluesky_posts(due),
-            "bluesky_likes": lambda: responses.likes_of_found_posts(due, self.pages),
-            "twitter_posts": lambda: responses.flatten_tweets(due),
-            "youtube_videos": lambda: responses.found_videos(due, self.pages, self.tracks, self.watch_url),
-            "youtube_comments": lambda: responses.comments_of_found_videos(due, self.pages),
-        }
-        return flatten[table]()
+        reports, tracks = self._looked_up("youtube_stats", responses.latest_video_reports), self.tracks
+        if self.due is not None:
+            reports, tracks = (sieve(rows, videos, "video_id") for rows in (reports, tracks))
+        stats = (responses.keep_latest_reports(reports) if self.index else reports).drop(*responses.RECENCY)
+        return responses.join_video_captions(responses.join_video_stats(videos, stats), tracks)
+
+    def _looked_up(self, endpoint: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What a function extracts from all pages of an endpoint; with an index, once for each batch of new pages."""
+        if self.index is None:
+            return extract(self.pages)
+        kept = Table(self.pages.sparkSession, f"{self.index}/{endpoint}", dict(extract(self.pages).dtypes))
+        new = _unlisted(self.pages.where(F.col("endpoint") == endpoint), kept.manifests({"page_id": "bigint"}))
+        if new is not None:
+            kept.append(extract(new), manifest=new.select("page_id"))
+        return kept.read()
+
+
+def _unlisted(pages: DataFrame, listed: DataFrame) -> DataFrame | None:
+    """The pages whose id is not listed, if any. They are found by id first, so the scan can skip all older bodies."""
+    unlisted = pages.join(listed.select("page_id"), "page_id", "left_anti")
+    earliest = unlisted.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    return None if earliest is None else unlisted.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(earliest)))
 
 
 def ingest(archived: Responses, table: str, buffer: Table, run: str | None = None) -> OwnFolder | None:
@@ -75,8 +103,8 @@ def ingest_runs(
 
     @scratch.scope()
     def catch_up(table: str) -> None:
-        new = replace(archived, due=due.join(landed_pages(table).select("page_id"), "page_id", "left_anti"))
-        records = scratch.materialize(new.records(table), "records")
+        new = due.join(landed_pages(table).select("page_id"), "page_id", "left_anti")
+        records = scratch.materialize(replace(archived, due=new, index=lake.index).records(table), "records")
         if not records.isEmpty():
             pages = records.groupBy("page_id", "query_hash", "fetched_at").agg(F.count("*").alias("records"))
             lake.landing(table).append(records, manifest=pages)

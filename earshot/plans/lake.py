@@ -53,6 +53,11 @@ class Lake:
         """One typed row per keyword and record."""
         return Table(self.spark, f"{self.root}/trusted/{name}", RULES[name].trusted_columns, KEYWORD, self.format)
 
+    @property
+    def index(self) -> str:
+        """The folder in which ingestion keeps the found posts and videos, and their statistics."""
+        return f"{self.root}/index"
+
     @property
     def exploitation(self) -> Table:
         """A snapshot of each product's posts per run."""

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot import schemas
 from earshot.operators.catalog import Tier
@@ -28,7 +29,10 @@ def archived(spark):
         ("youtube_comments", "v", {"items": [{"id": "t"}]}, after),
         ("twitter_search", None, {"data": [{"id": "not in any tier"}]}, after),
     ]
-    rows = [(n, kind, keyword_hash("one"), parent, json.dumps(body), time) for n, (kind, parent, body, time) in enumerate(pages)]
+    rows = [
+        (number, endpoint, keyword_hash("one"), parent, json.dumps(body), time)
+        for number, (endpoint, parent, body, time) in enumerate(pages)
+    ]
     return Responses(frame(spark, schemas.API_PAGES, rows), frame(spark, schemas.CAPTION_TRACKS, []))
 
 
@@ -46,6 +50,13 @@ def test_a_window_takes_children_and_statistics_from_beyond_its_edge(archived):
     assert [within(hour).records("youtube_comments").count() for hour in (11, 12)] == [0, 1]
 
 
+def test_pages_that_are_in_the_index_are_not_parsed_again(archived, tmp_path):
+    is_due = F.col("page_id") >= 2
+    blanked = archived.pages.withColumn("body", F.when(is_due, F.col("body")))
+    for pages in (archived.pages, blanked):
+        assert Responses(pages, due=pages.where(is_due), index=str(tmp_path)).records("bluesky_likes").count() == 2
+
+
 def test_a_record_lands_once_whichever_runs_take_it(spark, tmp_path, archived):
     lake, catalog, noon = Lake(spark, str(tmp_path)), catalog_of(spark, *TIERS), at("2025-03-10T12:00")
     one_run = ingest_runs(lake, archived, catalog, TIERS, noon, noon)
