@@ -8,9 +8,10 @@ from earshot.operators.search import Lookback
 from earshot.operators.unify import POST_TABLES
 from earshot.plans import warehouse
 from earshot.plans.batch import run_batch
+from earshot.plans.compaction import compact
 from earshot.plans.ingest import Responses, ingest, ingest_runs
 from earshot.plans.lake import KEYWORD, Lake
-from earshot.plans.landing import compact, land
+from earshot.plans.landing import land
 from earshot.plans.media import copy_folder, run_media
 from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.sources.jsonl import jsonl_table
@@ -19,8 +20,10 @@ from earshot.sources.tables import discard
 
 def _archived(call: Call) -> Responses:
     pages, lookback = call.data().read("api_pages"), getattr(call.args, "lookback", None)
-    due = None if lookback in (None, BY_TIER) else pages.where(Lookback(lookback, call.run_time).condition("fetched_at"))
-    return Responses(pages, call.data().read("caption_tracks"), due=due)
+    is_fixed = lookback not in (None, BY_TIER)
+    due = pages.where(Lookback(lookback, call.run_time).condition("fetched_at")) if is_fixed else None
+    index = Lake(call.spark, call.args.lake).index if is_fixed and call.args.lake else None
+    return Responses(pages, call.data().read("caption_tracks"), due=due, index=index)
 
 
 @command("--lake --catalog", "--tiers --lexicon --data --lookback --run-time --rescore-all --incremental --format")

@@ -44,7 +44,8 @@ def _search(call: Call) -> None:
     if call.args.requests:
         asked = requests.read_requests(call.spark, call.args.requests)
     else:
-        asked = requests.requests_table(call.spark, {1: {field: getattr(call.args, field) for field in requests.FIELDS}})
+        request = {field: getattr(call.args, field) for field in requests.FIELDS}
+        asked = requests.requests_table(call.spark, {1: request})
     posts = call.spark.read.schema(ddl(POST_ARCHIVE)).parquet(call.args.archive)
     call.deliver(requests.serve_requests(posts, asked).orderBy("request_no", "page_no", "place"))
 

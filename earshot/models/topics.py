@@ -91,7 +91,8 @@ def _seed_centroids(uses: DataFrame, max_topics: int) -> DataFrame:
     frequent = top_per_group(counts, PRODUCT, [F.desc("count"), "word"], max_topics * SEED_WORDS_PER_TOPIC)
     seeds = materialize(frequent.withColumnRenamed("place", "group"), "seeds")
 
-    in_post = lookup_join(uses, seeds, _WORD, "inner").groupBy(*PRODUCT, "post").agg(F.collect_list("group").alias("all"))
+    seed_uses = lookup_join(uses, seeds, _WORD, "inner")
+    in_post = seed_uses.groupBy(*PRODUCT, "post").agg(F.collect_list("group").alias("all"))
     met = in_post.withColumn("group", F.explode("all")).withColumn("other", F.explode("all")).where("group != other")
     pairs = met.groupBy(*PRODUCT, "group", "other").agg(F.sum(1 / (F.size("all") - 1)).alias("together"))
     for _ in range(GROUPING_PASSES):
@@ -117,14 +118,16 @@ def _joinings(pairs: DataFrame) -> DataFrame:
     def total(*by: str) -> Column:
         return F.round(F.sum("together").over(Window.partitionBy(*PRODUCT, *by)), 6)
 
-    sized = pairs.repartition(*PRODUCT).withColumns({"size": total("group"), "other_size": total("other"), "all": total()})
+    totals = {"size": total("group"), "other_size": total("other"), "all": total()}
+    sized = pairs.repartition(*PRODUCT).withColumns(totals)
     chance = F.col("size") * F.col("other_size") / F.col("all")
     ties = sized.where("group != other").where(F.round(F.col("together") / chance, 6) >= MIN_LIFT)
     ties = ties.withColumn("tie", F.round((F.col("together") - chance) / F.sqrt(chance), 6))
     close = ties.withColumn("closest", F.max("tie").over(Window.partitionBy(*PRODUCT, "group")))
     upward = close.where("2 * tie >= closest AND (other_size > size OR other_size = size AND other < group)")
     steps = upward.groupBy(*PRODUCT, "group").agg(F.max_by("other", F.struct("tie", "other")).alias("parent"))
-    forests = steps.groupBy(*PRODUCT).agg(F.map_from_entries(F.collect_list(F.struct("group", "parent"))).alias("parents"))
+    parents = F.map_from_entries(F.collect_list(F.struct("group", "parent")))
+    forests = steps.groupBy(*PRODUCT).agg(parents.alias("parents"))
     root = F.aggregate(F.map_keys("parents"), F.col("moving"), lambda at, _: F.coalesce(F.col("parents")[at], at))
     return forests.withColumn("moving", F.explode(F.map_keys("parents"))).select(*PRODUCT, "moving", root.alias("to"))
 

@@ -31,7 +31,7 @@ def caption_cues(videos: DataFrame, captions: str = "text") -> DataFrame:
 
 
 def caption_mentions(videos: DataFrame, plan: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The cues of each product's videos that contain any of its ``keywords``, with the ``sentiment`` of the cue alone."""
+    """The cues of each product's videos that contain any of its ``keywords``, each with its own ``sentiment``."""
     tracked = plan.groupBy(*PRODUCT).agg(F.sort_array(F.collect_set("keyword")).alias("tracked"))
     cues = caption_cues(videos.select(*PRODUCT, "uri", "text"))
     lowered = with_costly_column(cues, "lowered", F.lower("cue_text")).join(broadcast_if_small(tracked), list(PRODUCT))
@@ -42,4 +42,5 @@ def caption_mentions(videos: DataFrame, plan: DataFrame, lexicon: Lexicon) -> Da
 
 
 def _milliseconds(start: int) -> Column:
-    return sum(F.substring("cue", start + place, digits).try_cast("bigint") * worth for place, digits, worth in _TIME_PARTS)
+    parts = (F.substring("cue", start + at, digits).try_cast("bigint") * worth for at, digits, worth in _TIME_PARTS)
+    return sum(parts)

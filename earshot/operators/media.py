@@ -42,7 +42,7 @@ def usable_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def flag_contested(downloads: DataFrame) -> DataFrame:
-    """The usable downloads, flagged as ``contested`` if another may have the same path. Only names are read for that."""
+    """The usable downloads, flagged as ``contested`` if, by their names alone, another may share the path."""
     shared = named_downloads(downloads).groupBy("path").count().where(F.col("count") > 1)
     return flag_sieved(usable_downloads(downloads).select("path", *RECENCY, "content"), shared, "path", "contested")
 

@@ -76,7 +76,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "limit below 1": F.col("limit") < 1,
         "unknown sort": ~F.col("sort").isin(*SORTS),
         "unreadable time": is_unread("since", F.col("since")) | is_unread("until", F.col("until")),
-        "no cursor of this sort": is_unread("cursor", F.when(F.col("cursor.sort") == F.col("sort"), F.col("cursor.uri"))),
+        "no cursor of this sort": is_unread("cursor", F.expr("if(cursor.sort = sort, cursor.uri, NULL)")),
     }
     problem = F.coalesce(*(F.when(applies, reason) for reason, applies in problems.items()))
     return typed.select("request_no", *FIELDS, problem.alias("problem"))
@@ -149,6 +149,7 @@ def _candidates(posts: DataFrame, valid: DataFrame) -> DataFrame:
 
 def _meets_request() -> Column:
     since, until, created = F.col("request.since"), F.col("request.until"), F.col("created_at")
-    lacking = (F.array_except(F.array_compact(wanted), F.coalesce(had, F.array())) for wanted, had in _facets().values())
+    facets = _facets().values()
+    lacking = (F.array_except(F.array_compact(wanted), F.coalesce(had, F.array())) for wanted, had in facets)
     in_time = (since.isNull() | (created >= since)) & (until.isNull() | (created < until))
     return in_time & all_of(F.get(values, 0).isNull() for values in lacking)

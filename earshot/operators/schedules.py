@@ -37,7 +37,9 @@ def due_pages(pages: DataFrame, plan: DataFrame, first_run: datetime | None, las
     return pages.join(takers, is_planned & _in_span(first_run, last_run), "left_semi")
 
 
-def records_per_run(pages: DataFrame, plan: DataFrame, first_run: datetime | None, last_run: datetime | None) -> DataFrame:
+def records_per_run(
+    pages: DataFrame, plan: DataFrame, first_run: datetime | None, last_run: datetime | None
+) -> DataFrame:
     """Add up the ``records`` of pages for each product, schedule, run of the span and ``table_name``."""
     takers = broadcast_if_small(plan.select(*PRODUCT, "query_hash", "network", "schedule").distinct())
     taken = pages.withColumn("network", F.substring_index("table_name", "_", 1)).join(takers, ["query_hash", "network"])

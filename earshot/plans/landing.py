@@ -1,7 +1,6 @@
-"""Landing: from the buffer to the append-only record of everything that was captured, and keeping that record tidy."""
+"""Landing: from the buffer to the append-only record of everything that was captured."""
 
 import logging
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.ranking import keep_greatest, number_within
-from earshot.sources import scratch, storage
+from earshot.sources import scratch
 from earshot.sources.jsonl import read_lines
 from earshot.sources.scratch import materialize
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import FILES, FILES_PER_ROUND, LOAD, Table, in_rounds
+from earshot.sources.tables import FILES, FILES_PER_ROUND, Table, in_rounds
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +20,6 @@ log = logging.getLogger(__name__)
 LANDED_FILES = {**FILES, "version": "bigint", "records": "bigint", "checksum": "decimal(38, 0)", "rejected": "bigint"}
 REJECTS = {"file": "string", "line": "string"}
 
-TARGET_FILE_BYTES = 128 * 1024**2
-
 
 def land(buffer: Table, landing: Table, files_per_round: int = FILES_PER_ROUND) -> DataFrame:
     """Append the buffer's records that have not landed yet, unchanged. Returns the ``FILES`` that are safe to remove.
@@ -35,7 +32,7 @@ def land(buffer: Table, landing: Table, files_per_round: int = FILES_PER_ROUND)
     listed = materialize(buffer.files(), "files")
     noted = landing.manifests(LANDED_FILES).dropna(subset="file")
     known = keep_greatest(noted, ["file"], ["version", "last_modified", "size_bytes", "records", "checksum"])
-    is_same = (F.col("known.size_bytes") == F.col("size_bytes")) & (F.col("known.last_modified") == F.col("last_modified"))
+    is_same = F.expr("known.size_bytes = size_bytes AND known.last_modified = last_modified")
     compared = listed.join(known.select("file", F.struct("*").alias("known")), "file", "left")
     with scratch.scope():
         due = materialize(compared.where(F.col("known").isNull() | ~is_same), "due")
@@ -63,33 +60,6 @@ def rejected_lines(landing: Table) -> DataFrame:
     return landing.beside("rejects", REJECTS).read().distinct()
 
 
-def compact(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Merge the loads that have small files, until at most one file is under half the target size.
-
-    Readers see the same rows at every moment, loads that arrive meanwhile wait for the next time, and what has landed
-    stays known. Run one compaction of a table at a time. Returns the folders of replaced loads, which their owner may
-    remove once no reader is at work on them.
-    """
-    small, size, due = _small_loads(landing, landing.loads(), target_bytes)
-    files, draft = math.inf, None
-    # Tiny files shrink a lot when they are merged, so a first estimate may give too many.
-    while small > 1:
-        files = max(1, min(size // target_bytes, files - 1))
-        merged = landing.merge_loads(due, lambda rows: _in_even_files(rows, files))
-        if draft:
-            draft.remove()
-        draft = merged
-        small, size, due = _small_loads(landing, [merged.path.rpartition(LOAD)[2]], target_bytes)
-    replaced = set(landing.replaced_loads())
-    return [path for path in storage.glob(landing.spark, f"{landing.path}/{LOAD}*") if path.rpartition(LOAD)[2] in replaced]
-
-
-def small_file_counts(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """For each ``query_hash``, the number of ``small_files``, under half the target size, that hold rows of it."""
-    files = landing.read_with_file().select("query_hash", "file.file_path", "file.file_size").distinct()
-    return files.groupBy("query_hash").agg(F.count_if(2 * F.col("file_size") < target_bytes).alias("small_files"))
-
-
 @scratch.scope()
 def _land_files(lines: DataFrame, files: DataFrame, landing: Table) -> None:
     # The lines are stored first, so that rows and manifest agree even if a file grows meanwhile.
@@ -123,18 +93,3 @@ def _not_yet_landed(records: DataFrame, revisited: DataFrame) -> DataFrame:
 
 def _checksum() -> Column:
     return F.sum(F.col("hash").cast(LANDED_FILES["checksum"]))
-
-
-def _small_loads(landing: Table, names: list[str], target_bytes: int) -> tuple[int, int, list[str]]:
-    """The number of small files in some loads, and the bytes and names of the loads that have any."""
-    load = F.regexp_extract("file", f".*/{LOAD}([^/]+)/", 1).alias("load")
-    small = F.count_if(2 * F.col("size_bytes") < target_bytes).alias("small")
-    files = landing.files_under([landing.load_path(name) for name in names])
-    due = files.groupBy(load).agg(small, F.sum("size_bytes").alias("size")).where("small > 0").collect()
-    return sum(row.small for row in due), sum(row.size for row in due), sorted(row.load for row in due)
-
-
-def _in_even_files(rows: DataFrame, files: int) -> DataFrame:
-    """Within a file, a keyword's rows lie together, so that they compress well and readers can skip the others."""
-    dealt, order = rows.repartition(files), [name for name in ("query_hash", "fetched_at") if name in rows.columns]
-    return dealt.sortWithinPartitions(*order) if order else dealt

@@ -124,9 +124,8 @@ def stream_land_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = _Replay(spark, data_dir)
     lake = Lake(spark, replay.output)
     landing.land_live_posts(replay.source, lake, replay.run).awaitTermination()
-    posts, videos = (
-        lake.landing(table).read().withColumn("table_name", F.lit(table)) for table in ("bluesky_posts", "youtube_videos")
-    )
+    tables = ("bluesky_posts", "youtube_videos")
+    posts, videos = (lake.landing(table).read().withColumn("table_name", F.lit(table)) for table in tables)
     return posts.unionByName(videos, allowMissingColumns=True).select(
         "table_name", "query_hash", "fetched_at", "uri", *landing.POST_FIELDS, *RECORDS["youtube_videos"]
     )

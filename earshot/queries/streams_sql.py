@@ -87,7 +87,8 @@ STREAM_REJECTIONS = f"""
                 FROM {_MESSAGES} JOIN (SELECT DISTINCT in_topic AS topic, handler FROM ({STREAM_ROUTES})) USING (topic))
           UNION ALL BY NAME
           SELECT *, 'sentiment-router' AS handler,
-                 CASE WHEN concat(event->>'$._meta.product_id', event->>'$._meta.query_hash') = '' THEN 'missing_product'
+                 CASE WHEN concat(event->>'$._meta.product_id', event->>'$._meta.query_hash') = ''
+                          THEN 'missing_product'
                       WHEN coalesce(event->>'$._meta.type', '') = '' THEN 'missing_type' END AS fault
           FROM {_MESSAGES} WHERE topic LIKE 'trusted-%-%-%')
     WHERE reason IS NOT NULL"""

@@ -13,9 +13,10 @@ from earshot.operators.cleaning import RULES
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.unify import POST_TABLES
 from earshot.plans.batch import run_batch
+from earshot.plans.compaction import TARGET_FILE_BYTES, compact, small_file_counts
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import Lake
-from earshot.plans.landing import TARGET_FILE_BYTES, compact, drain, land, small_file_counts
+from earshot.plans.landing import drain, land
 from earshot.plans.parallel import for_each_table
 from earshot.plans.trusted import merge_into_trusted, rebuild_trusted
 from earshot.plans.warehouse import append_snapshot, backfill_warehouse, load_warehouse

@@ -208,7 +208,7 @@ def for_each_file(
 
 
 def write_files(files: DataFrame, root: str) -> DataFrame:
-    """Write each row's ``content`` at its ``path``, replacing any file there. A row without content gets no checksum."""
+    """Write each row's ``content`` at its ``path``, replacing any file there. Null content gets no checksum."""
 
     def write(row: dict, folder: Folder) -> tuple:
         return (None, None) if row["content"] is None else folder.write(row["path"], [row["content"]])

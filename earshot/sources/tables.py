@@ -90,14 +90,14 @@ class Table:
         wanted = list(zip(self.partition_by, values, strict=True))
         # Spark escapes some characters in folder names, so those are matched loosely here and exactly by the filter.
         folder = "/".join(f"{name}={re.sub('[^A-Za-z0-9_]+', '*', value)}" for name, value in wanted)
-        names = (path.rpartition(f"/{LOAD}")[2] for path in storage.glob(self.spark, f"{self.path}/{LOAD}*"))
+        chosen = [self.load_path(name) for name in self.load_folders() if among(name)]
 
         def folders(load: str) -> list[str]:
             is_committed = storage.exists(self.spark, f"{load}/{COMMITTED}")
             return storage.glob(self.spark, f"{load}/{folder}") if is_committed else []
 
         with ThreadPoolExecutor() as pool:
-            loaded = [path for some in pool.map(folders, map(self.load_path, filter(among, names))) for path in some]
+            loaded = [path for some in pool.map(folders, chosen) for path in some]
         rows = self.read_paths([*loaded, *storage.glob(self.spark, f"{self.path}/{folder}")])
         if self.predecessor:
             rows = rows.unionByName(self.predecessor.read())
@@ -144,12 +144,17 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the committed loads that no other has replaced, sorted."""
-        committed = self._loads_with(COMMITTED)
-        return sorted(set(committed).difference(self._replaced_among(committed)))
+        replaced = self.replaced_loads()
+        return self._loads_with(COMMITTED, _any_of(set(self.load_folders()).difference(replaced)) if replaced else "*")
+
+    def load_folders(self) -> list[str]:
+        """The names of all loads that have a folder, from a single listing."""
+        return [path.rpartition(f"/{LOAD}")[2] for path in storage.glob(self.spark, f"{self.path}/{LOAD}*")]
 
     def replaced_loads(self) -> list[str]:
         """The names of all loads that were ever merged into another."""
-        return self._replaced_among(self._loads_with(COMMITTED, MERGED))
+        merged = self._loads_with(COMMITTED, f"{MERGED}*")
+        return storage.read_text(self.spark, f"{self.load_path(merged[-1])}/{REPLACES}").split() if merged else []
 
     def load_path(self, name: str) -> str:
         if not re.fullmatch(r"[\w.-]+", name):
@@ -197,17 +202,17 @@ class Table:
             list(pool.map(lambda mark: storage.touch(self.spark, mark), marks))
 
     def merge_loads(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame]) -> OwnFolder:
-        """Put one load, with the same rows and manifests, in the place of several. Their folders are left as they are."""
+        """Put one load, with the same rows and manifests, in the place of several. Their folders stay."""
         if self.partition_by:
             raise ValueError(f"{self.path} has partitions")
-        earlier = self._loads_with(COMMITTED, MERGED)
+        earlier = self._loads_with(COMMITTED, f"{MERGED}*")
         path = self.load_path(f"{MERGED}{int(earlier[-1].removeprefix(MERGED)) + 1 if earlier else 1:09d}")
         widest = replace(self, read_options={**self.read_options, "mergeSchema": "true"})
         self._write(arrange(widest.read_loads(names)), path, "static")
         if manifests := self._manifest_paths(names):
             merged = self.spark.read.parquet(*manifests, mergeSchema=True)
             merged.hint("rebalance").write.parquet(f"{path}/{MANIFEST}/rows")
-        storage.write_text(self.spark, f"{path}/{REPLACES}", "\n".join([*self._replaced_among(earlier), *names]))
+        storage.write_text(self.spark, f"{path}/{REPLACES}", "\n".join([*self.replaced_loads(), *names]))
         storage.touch(self.spark, f"{path}/{COMMITTED}")
         log.info("Committed %s in the place of %d loads", path, len(names))
         return OwnFolder(self.spark, storage.qualified(self.spark, path))
@@ -229,17 +234,12 @@ class Table:
         """Bring each partition's rows together for few, large files, splitting a hot partition over many tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _loads_with(self, entry: str, prefix: str = "") -> list[str]:
-        found = storage.glob(self.spark, f"{self.path}/{LOAD}{prefix}*/{entry}")
-        return [path.split("/")[-2].removeprefix(LOAD) for path in found]
-
-    def _replaced_among(self, committed: Iterable[str]) -> list[str]:
-        latest = max((name for name in committed if name.startswith(MERGED)), default=None)
-        return storage.read_text(self.spark, f"{self.load_path(latest)}/{REPLACES}").split() if latest else []
+    def _loads_with(self, entry: str, pattern: str = "*") -> list[str]:
+        found = storage.glob(self.spark, f"{self.path}/{LOAD}{pattern}/{entry}")
+        return sorted(path.split("/")[-2].removeprefix(LOAD) for path in found)
 
     def _manifest_paths(self, names: Iterable[str]) -> list[str]:
-        listed = sorted(set(names) & set(self._loads_with(MANIFEST)))
-        return [f"{self.load_path(name)}/{MANIFEST}/rows" for name in listed]
+        return [f"{self.load_path(name)}/{MANIFEST}/rows" for name in self._loads_with(MANIFEST, _any_of(names))]
 
     def _foreign_paths(self) -> list[str]:
         children = storage.glob(self.spark, f"{self.path}/[^_.]*")
@@ -268,6 +268,10 @@ class Table:
         writer.mode("overwrite").partitionBy(*self.partition_by).save(path)
 
 
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def _layout(path: str) -> str:
     """A path up to its last partition folder, without the partition values."""
     return re.sub("=[^/]*", "=", path).rpartition("=")[0]

@@ -31,14 +31,16 @@ VIDEO_FIELDS = {
 
 def post_captures(messages: DataFrame) -> DataFrame:
     """The messages of Bluesky keyword topics as landing rows. A post's ``uri`` is null if a part of it is missing."""
-    did, collection, key = (F.nullif(f"event.{part}", F.lit("")) for part in ("did", "commit.collection", "commit.rkey"))
+    parts = ("event.did", "event.commit.collection", "event.commit.rkey")
+    did, collection, key = (F.nullif(part, F.lit("")) for part in parts)
     uri = F.concat(F.lit("at://"), did, F.lit("/"), collection, F.lit("/"), key)
     return _captures(decode_events(messages.where(KEYWORD_TOPICS.condition())), "bluesky_posts", POST_FIELDS, uri=uri)
 
 
 def video_captures(messages: DataFrame) -> DataFrame:
     """The messages of YouTube keyword topics as landing rows."""
-    events = with_costly_column(messages.where(VIDEO_TOPICS.condition()), "event", parse_object("msg_value", VIDEO_EVENT))
+    announced = messages.where(VIDEO_TOPICS.condition())
+    events = with_costly_column(announced, "event", parse_object("msg_value", VIDEO_EVENT))
     return _captures(events, "youtube_videos", VIDEO_FIELDS)
 
 

@@ -22,7 +22,13 @@ class LiveTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Columns, values: Columns, compact_after: int = 50, by_value: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Columns,
+        values: Columns,
+        compact_after: int = 50,
+        by_value: bool = False,
     ) -> None:
         self.keys, self.values = list(keys), list(values)
         self._order = [*values, "batch_id"] if by_value else ["batch_id", *values]

@@ -64,7 +64,7 @@ class DeadLetters:
             known = batch.join(routed(), ["topic", "handler"], "left")
             letters = materialize(known.where(F.col("is_routed") | (F.col("handler") == ROUTER)), "rejections")
             sink.send(to_messages(letters, F.lit(self._topic), to_object(*DEAD_LETTER), "reason"), run, batch_id)
-            tallies = letters.select(*self._counts.keys, F.lit(1).alias("rejections")).union(self._counts.read(batch_id))
+            tallies = self._counts.read(before=batch_id).union(letters.select(*self._counts.keys, F.lit(1)))
             totals = tallies.groupBy(*self._counts.keys).agg(F.sum("rejections").alias("rejections"))
             self._counts.replace(totals, batch_id)
 
@@ -86,7 +86,8 @@ def _time_needs() -> dict[str, Column]:
 
 
 def _judge_posts(messages: DataFrame) -> DataFrame:
-    return _with_reason(parse_posts(messages), missing_id=is_filled("uri"), missing_text=is_filled("text"), **_time_needs())
+    posts = parse_posts(messages)
+    return _with_reason(posts, missing_id=is_filled("uri"), missing_text=is_filled("text"), **_time_needs())
 
 
 def _judge_videos(messages: DataFrame) -> DataFrame:

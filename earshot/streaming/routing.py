@@ -37,7 +37,8 @@ def parse_addresses(messages: DataFrame) -> DataFrame:
 def addressed_events(messages: DataFrame) -> DataFrame:
     """The normalized events that say where they belong, with ``text`` and ``out_topic``."""
     addressed = parse_addresses(messages).where(is_filled("product") & is_filled("type"))
-    return addressed.select(*ORIGIN.values(), "msg_value", "event.text", _product_topic("product", "type").alias("out_topic"))
+    out_topic = _product_topic("product", "type").alias("out_topic")
+    return addressed.select(*ORIGIN.values(), "msg_value", "event.text", out_topic)
 
 
 def route_sentiment(

@@ -37,8 +37,10 @@ def test_a_query_is_stored_or_refused(spark, earshot, odd_dir, tmp_path):
 
 
 def test_a_query_takes_its_parameters(spark, earshot, odd_dir, tmp_path):
-    earshot("query search_posts --data {data} --output {work}/found --set 'searches={{7: {{term: MEH, since: 2025-03-14}}}}'")
-    expected = "SELECT 7 AS search_no, uri FROM post_archive WHERE text ILIKE '%meh%' AND created_at >= '2025-03-14 00:00:00Z'"
+    searches = "'searches={{7: {{term: MEH, since: 2025-03-14}}}}'"
+    earshot("query search_posts --data {data} --output {work}/found --set " + searches)
+    expected = """SELECT 7 AS search_no, uri FROM post_archive
+                  WHERE text ILIKE '%meh%' AND created_at >= '2025-03-14 00:00:00Z'"""
     assert_same_rows(spark.read.parquet(f"{tmp_path}/found").select("search_no", "uri"), run_sql(odd_dir, expected))
     with pytest.raises(SystemExit, match="parent_height"):
         earshot("query post_thread --data {data} --set height=2")

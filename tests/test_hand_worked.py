@@ -19,7 +19,7 @@ PHONE, LAMP = ("acme", "phone"), ("acme", "lamp")
 CAPTIONS = (
     "1\r\n00:00:01,500 --> 00:01:00,000\r\nTwo is\r\ngood, ONE too\r\n \r\none after a blank line\n"
     "00:01:00,000 --> 00:02:00,000\n"
-    "99:00:00,001 --> 99:00:00,002\nbad phone\n00:00:00,000 --> 00:00:01,000 no cue"
+    "99:00:00,001 --> 99:00:00,002\nbad phone\n00:00:00,000 --> 00:00:01,000 x"
 )
 
 RESPONSES = [
@@ -149,7 +149,7 @@ EXPECTED = {
     "audience_overlap": [(*PHONE, *LAMP, 3, 2, 2, 2 / 3, 1.0), (*LAMP, *PHONE, 2, 3, 2, 2 / 3, 1.0)],
     "caption_mentions": [
         (*PHONE, "v", 1, 1500, 60_000, ["one", "two"], "Two is good, ONE too", "positive"),
-        (*PHONE, "v", 3, 356_400_001, 356_400_002, ["one"], "bad phone 00:00:00,000 --> 00:00:01,000 no cue", "negative"),
+        (*PHONE, "v", 3, 356_400_001, 356_400_002, ["one"], "bad phone 00:00:00,000 --> 00:00:01,000 x", "negative"),
     ],
     "publish_product_media": [
         ("exploitation/acme/phone/videos/youtube/v.mp4", *PHONE, ONE, 4, hashlib.sha256(b"film").hexdigest())

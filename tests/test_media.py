@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from earshot import schemas
 from earshot.operators.media import flag_contested, folder_listing
 from earshot.operators.unify import with_attachments
-from earshot.plans.media import copy_folder, move_folder, run_media, store_downloads
+from earshot.plans.media import move_folder, run_media, store_downloads
 from earshot.queries import media, media_sql
 from earshot.sources import files
 from earshot.sources.dataset import Dataset

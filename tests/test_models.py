@@ -97,15 +97,14 @@ def test_a_small_product_keeps_its_own_topics_and_a_dominant_theme_is_found(spar
     generator = random.Random(3)
     chatter = [f"w{number}" for number in range(6000)]
     themes = [["5g", "antenna", "modem", "roaming", "signal"], ["4k", "glare", "panel", "pixel", "ui"]]
-    rows = [
-        {"product_id": "large", "text": " ".join(generator.sample(chatter, 4)) + " battery fire recall" * (number < 2400)}
-        for number in range(8000)
-    ]
+    stories = [["battery", "fire", "recall"]] * 2400 + [[]] * 5600
+    rows = [{"product_id": "large", "text": " ".join(generator.sample(chatter, 4) + story)} for story in stories]
     rows += [{"product_id": "small", "text": " ".join(generator.sample(words, 3))} for words in themes * 20]
     posts = frame(spark, POSTS, [{"company_id": "acme", **row} for row in rows])
     summary = topics.summarize_topics(topics.assign_topics(posts, frame(spark, {"word": "string"}, [])))
     found = rows_of(summary, "product_id", "posts", "leading_words")
-    assert sorted((sorted(words), size) for name, size, words in found if name == "small") == sorted(zip(themes, [20, 20]))
+    small = sorted((sorted(words), size) for name, size, words in found if name == "small")
+    assert small == sorted(zip(themes, [20, 20]))
     [size] = [size for _, size, words in found if sorted(words[:3]) == ["battery", "fire", "recall"]]
     assert 2400 <= size <= 2500
 

@@ -29,7 +29,8 @@ def test_every_cursor_continues_right_after_its_page(spark, posts, sort):
     cursors = {page: cursor for page, _, _, cursor in whole if cursor}
     assert len(whole) == posts.count() and len(cursors) == whole[-1][0] - 1
 
-    resumed = serve_requests(posts, requests_table(spark, {page: {**asked, "cursor": at} for page, at in cursors.items()}))
+    again = {page: {**asked, "cursor": cursor} for page, cursor in cursors.items()}
+    resumed = serve_requests(posts, requests_table(spark, again))
     expected = [(seen, page - seen, place, uri) for seen in cursors for page, place, uri, _ in whole if page > seen]
     assert rows_of(resumed, "request_no", "page_no", "place", "uri") == expected
 
@@ -42,9 +43,11 @@ def test_requests_without_a_term_go_by_their_facets(spark, posts):
         ({"domain": "shop.example", "tags": []}, Facets(domain="shop.example")),
         ({"url": "https://news.example/launch"}, Facets(url="https://news.example/launch")),
     ]
-    served = rows_of(serve_requests(posts, requests_table(spark, dict(enumerate(asked for asked, _ in cases)))), "request_no", "uri")
+    requests = requests_table(spark, dict(enumerate(asked for asked, _ in cases)))
+    served = rows_of(serve_requests(posts, requests), "request_no", "uri")
     for number, (_, facets) in enumerate(cases):
-        assert [uri for request_no, uri in served if request_no == number] == values_of(find_posts(posts, facets), "uri") != []
+        found = [uri for request_no, uri in served if request_no == number]
+        assert found == values_of(find_posts(posts, facets), "uri") != []
 
 
 def test_invalid_requests_in_a_file_are_reported_and_the_others_answered(spark, posts, tmp_path, caplog):

@@ -118,4 +118,5 @@ def test_the_title_decides_and_nulls_are_filled_only_after_scoring(spark, lexico
 def test_a_repeated_token_is_settled_alike_in_small_and_large_lexicons(spark, max_inline):
     entries = [("fine", "word", -1.0), ("fine", "word", 2.0), ("fine", "negator", None), (None, "word", 1.0)]
     lexicon = Lexicon(frame(spark, schemas.LEXICON, entries), max_inline)
-    assert values_of(sentiment_compound(frame(spark, {"text": "string"}, [("fine",)]), "text", lexicon), "compound") == [0.4588]
+    scored = sentiment_compound(frame(spark, {"text": "string"}, [("fine",)]), "text", lexicon)
+    assert values_of(scored, "compound") == [squash(2.0)]

@@ -136,7 +136,8 @@ def test_two_writers_never_give_messages_the_same_identity(spark, broker, tmp_pa
     sink = FileTopics(spark, str(tmp_path / "sink"))
     broker.send(*[("a", event(), "10:00:00")] * 3)
     for writer in ("first", "second"):
-        firehose.parse_topics(broker.topics, sink, StreamRun(str(tmp_path / writer)), Subscription("a")).awaitTermination()
+        run = StreamRun(str(tmp_path / writer))
+        firehose.parse_topics(broker.topics, sink, run, Subscription("a")).awaitTermination()
     assert len(set(rows_of(sink.read(), "topic", "msg_partition", "msg_offset"))) == 6
 
 
@@ -148,7 +149,8 @@ def test_the_plain_start_of_a_pattern_reaches_the_scan_and_loses_no_topic(spark,
 
     names = ["a", "ab", "abb", "ac", "acd", "a.b", "a|b", "a7", "B", "b", "c"]
     table = frame(spark, {"topic": "string"}, zip(names))
-    for pattern in ("ab?", "ab*", "ab{0,1}", "ab+|c", "a(b|c)d?", r"a\.b", r"a\|b", r"a\d", "a[|.]b", "(?i)b", r"a\.?b"):
+    escaped = (r"a\.b", r"a\|b", r"a\d", r"a\.?b")
+    for pattern in ("ab?", "ab*", "ab{0,1}", "ab+|c", "a(b|c)d?", "a[|.]b", "(?i)b", *escaped):
         expected = sorted(name for name in names if re.fullmatch(pattern, name))
         assert values_of(table.where(Subscription(pattern=pattern).condition()), "topic") == expected
 
@@ -159,6 +161,7 @@ def test_statistics_pages_are_read_only_when_they_arrive(spark, tmp_path):
 
     folder, sink = tmp_path / "pages", FileTopics(spark, str(tmp_path / "sink"))
     folder.mkdir()
+    tracks = frame(spark, schemas.CAPTION_TRACKS, [])
     for wave, (video, stats_day) in enumerate((("a", 15), ("b", 11), ("c", 12))):
         poll = {"items": [{"id": {"videoId": video}}]}
         pages = [
@@ -166,7 +169,7 @@ def test_statistics_pages_are_read_only_when_they_arrive(spark, tmp_path):
             (2 * wave + 1, "youtube_poll", "hash", None, json.dumps(poll), at(f"2025-03-2{wave}")),
         ]
         pq.write_table(arrow_table(schemas.API_PAGES, pages), folder / f"{wave}.parquet")
-        arrived, tracks = topics.stream_files(spark, str(folder), schemas.API_PAGES), frame(spark, schemas.CAPTION_TRACKS, [])
+        arrived = topics.stream_files(spark, str(folder), schemas.API_PAGES)
         polls.capture_videos(arrived, lambda: tracks, sink, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
         (folder / f"{wave}.parquet").write_text("deliberately corrupted for the test")
     fields = (F.get_json_object("msg_value", path) for path in ("$.videoId", "$.statistics.viewCount"))
@@ -193,7 +196,8 @@ def test_a_message_is_passed_on_or_rejected_and_rejections_are_counted_once(spar
 def test_live_posts_land_beside_batch_loads(spark, broker, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.landing("bluesky_posts").append(frame(spark, schemas.LANDING["bluesky_posts"], [{"uri": "batch"}]))
-    broker.send(*((topic, event(rkey=key), "10:00:00") for topic in ("bluesky-00ff00ff", "bluesky-x") for key in ("k", "")))
+    for topic in ("bluesky-00ff00ff", "bluesky-x"):
+        broker.send(*((topic, event(rkey=key), "10:00:00") for key in ("k", "")))
     landing.land_live_posts(broker.topics, lake, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
     expected = [(None, "00ff00ff"), ("at://ann/app.bsky.feed.post/k", "00ff00ff"), ("batch", None)]
     assert rows_of(lake.landing("bluesky_posts").read(), "uri", "query_hash") == expected

@@ -14,9 +14,10 @@ from earshot.operators.cleaning import BODIES, DETAILS, RULES, cast_columns, cle
 from earshot.operators.sentiment import Lexicon
 from earshot.operators.unify import POST_TABLES
 from earshot.plans import batch, warehouse
+from earshot.plans.compaction import compact
 from earshot.plans.ingest import Responses
 from earshot.plans.lake import KEYWORD, Lake
-from earshot.plans.landing import LANDED_FILES, compact, drain, land, rejected_lines
+from earshot.plans.landing import LANDED_FILES, drain, land, rejected_lines
 from earshot.plans.trusted import APPLIED, finish_merges, merge_into_trusted, rebuild_trusted, update_trusted
 from earshot.queries import zones_sql
 from earshot.queries.inputs import RUN_TIME, WATCH_URL, Inputs
@@ -324,7 +325,7 @@ def test_snapshots_are_scored_once_unless_rescoring_is_asked_for(spark, lake, tr
 
 
 @pytest.mark.parametrize("is_large", [False, True])
-def test_unchanged_texts_are_scored_again_only_under_a_new_lexicon(spark, lake, trusted, lexicon, monkeypatch, is_large):
+def test_unchanged_texts_are_scored_once_per_lexicon(spark, lake, trusted, lexicon, monkeypatch, is_large):
     def load(day: str, words: Lexicon) -> None:
         warehouse.append_snapshot(trusted, plan_of(spark, product("phone", ["one"])), lake.exploitation, at(day))
         warehouse.load_warehouse(lake.exploitation, lake.warehouse, words, at(day))
