@@ -1,5 +1,5 @@
 """Operators that turn raw documents, web archives and conversations into training data for language models.
 
 Document operators read ``doc_id`` and ``text`` and ignore other columns, whatever their names. They share the rules of
-:func:`earshot.llm.corpus.unique_documents` for missing and repeated ids, and an empty table gives an empty result.
+:func:`earshot.llm.corpus.unique_documents` for missing and repeated ids.
 """

@@ -48,7 +48,8 @@ def convert_archives(
     whole HTTP captures with equal payloads of ``min_revisit_bytes`` or more, the least by ``original_first`` stays a
     response and the others become a ``revisit`` of it. That column may use ``url``, ``date`` and ``http_head``; ties go
     by file and place. ``faults`` counts skipped lines and cut-off ends. Null and repeated paths are ignored, an empty
-    payload is a payload like any other, and a task holds one record at a time.
+    payload is a payload like any other, and a task holds one record at a time, however large the file. Other columns
+    are ignored, and no rows give no rows.
     """
     spark = files.sparkSession
     source_root, target_root = (storage.qualified(spark, root) for root in (source_root, target_root))

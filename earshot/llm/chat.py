@@ -43,6 +43,7 @@ def format_conversations(
     A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` goes on in further rows, whose
     texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and repeated rows
     all appear. A null role or text is empty, null parts are skipped, and rows without an id form one conversation.
+    Other columns are ignored, and no rows give no rows.
     """
 
     def visit(entries: list[dict]) -> tuple:

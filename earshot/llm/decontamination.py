@@ -33,6 +33,7 @@ def find_leaks(
     runs of letters and digits in any case. A text without words, null included, matches nothing, and one shorter than a
     shingle matches only a text with just those words. Repeated benchmark rows count once; different texts under one id,
     even a null one, are searched separately.
+    Documents without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

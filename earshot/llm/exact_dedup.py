@@ -40,6 +40,7 @@ def exact_duplicates(docs: DataFrame, chunk_hash: ChunkHash = xxh3_64_digest) ->
     Texts are equal if they are identical once each run of ASCII white space is one space, and the least ``doc_id``
     stays. A null text equals an empty one, but not a blank one. Texts are read whole. ``chunk_hash`` returns a fixed
     number of bytes; a weak one costs time but changes no result.
+    Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     texts = document_texts(docs).withColumn("text", F.col("text").cast("binary"))
     recipes = derive(texts, ["text"], "recipe binary, text_sha256 string", partial(_recipe, chunk_hash=chunk_hash))

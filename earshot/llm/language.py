@@ -130,6 +130,7 @@ class LanguageProfiles:
 
         Ties go to the first name. A null text, one without a letter, and any text if no language was learned, is
         ``und`` with score 0.
+        Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
         """
         vectors = self.vectors
         languages = pa.array(self.languages or [UNDETERMINED])

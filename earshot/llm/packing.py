@@ -32,6 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     A row has ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text gives one piece that holds only ``end_id``.
+    Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     encode, end = TextEncoder(tokenizer_path), pack_ids([end_id])
 

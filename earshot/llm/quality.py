@@ -53,6 +53,7 @@ def score_quality(
     classifier is fitted on at most ``max_training_rows`` of them, picked by hash; site statistics cover all documents,
     and texts are read whole. Without labels every text scores one half, and a score at the threshold is kept. A null or
     blank text is scored but never kept. A null host or path counts as an empty name.
+    Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     site = (F.coalesce(as_column(part).cast("string"), F.lit("")) for part in (host, path))
     texts = document_texts(docs, *site).toDF("doc_id", "text", "host", "path")

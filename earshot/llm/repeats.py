@@ -88,6 +88,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
     Earlier means by the numeric ``rank`` (nulls last), then by ``doc_id``, then by position. ``removed`` lists what was
     cut, as half-open code point offsets into the original text; ``removed_chars`` is its total, and ``passage_chars``
     the part of it found as long passages. A null text comes back empty. Texts are read whole.
+    Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     order = F.lit(0.0) if rank is None else as_column(rank).cast("double")
     last = F.lit(float("inf"))

@@ -34,6 +34,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no link is missed. Equal
     fingerprints are searched once. ``tile_size`` bounds how many one task compares at a time and changes no result.
     Null, empty and blank texts have fingerprint zero and are linked like any other. Texts are read whole.
+    Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The keys find fingerprints at distances from 0 to {golay.MAX_DISTANCE}")

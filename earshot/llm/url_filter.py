@@ -28,6 +28,7 @@ def judge_urls(
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, port included, with ASCII letters
     lower-cased. A null URL, or one without ``://``, has an empty host and path. Repeated rows are judged alike.
+    Other columns are ignored, and no rows give no rows.
     """
     rules = materialize(_usable(rules, prefix_bytes), "rules")
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
