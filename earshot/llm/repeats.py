@@ -103,25 +103,23 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
 
 
 def _unit_rows(texts: DataFrame, units: Units) -> DataFrame:
+    """Each task takes its documents from the earliest on, so it sends a common unit to the contest only rarely."""
     schema = arrow_schema(_UNITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest: dict[bytes, tuple] = {}
+        seen: set[bytes] = set()
         for some in slices(batches):
             rows = []
             for doc_id, text, rank in zip(*some.to_pydict().values()):
                 for digest, start, end, is_passage in units.of(text):
-                    place = rank, doc_id, start
-                    is_beaten = earliest.get(digest, place) < place
-                    if not is_beaten:
-                        earliest[digest] = place
-                    rows.append((digest, *place, end, is_passage, is_beaten))
-            if len(earliest) > MAX_REMEMBERED_UNITS:
-                earliest.clear()
+                    rows.append((digest, rank, doc_id, start, end, is_passage, digest in seen))
+                    seen.add(digest)
+            if len(seen) > MAX_REMEMBERED_UNITS:
+                seen.clear()
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return texts.mapInArrow(run, _UNITS)
+    return texts.sortWithinPartitions("rank", "doc_id").mapInArrow(run, _UNITS)
 
 
 def _cut_out(text: str, spans: list[dict] | None) -> tuple[str, list[Span], int, int]:
