@@ -4,7 +4,8 @@ Resemblance is useless here: a short item that lies whole in a long document har
 read from bottom-k MinHash sketches instead, as each of an item's least hashes is in a document about as often as any of
 its shingles. Items are partitioned by size, in powers of two, and each partition's sketches are longer than the number
 of shingles its largest item may lack. So no item that reaches the threshold is missed. A document's sketch is its
-hashes up to the greatest one in any item's sketch, and so grows with the document.
+hashes up to the greatest one in any item's sketch, and so grows with the document. Shingles that several items share,
+such as an instruction, enter a sketch last, or each document with them would be paired with all those items.
 
 Everything runs in DataFrame operations, and no document's text is shuffled.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.corpus import document_texts
-from earshot.llm.joins import salted_join
+from earshot.llm.joins import salted_join, with_leader
 from earshot.operators.joins import sieve
 from earshot.llm.shingles import shingle_rows
 from earshot.sources.scratch import materialize
@@ -56,11 +57,12 @@ def index_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> D
         return size - F.ceil(size * F.lit(str(threshold)).cast("decimal(10, 9)")).cast("bigint")
 
     items = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").cast("string"))
-    shingles = _shingles(items, shingle_words).where(F.col("shingle") != "").repartition("item").distinct()
+    shingles = _shingles(items, shingle_words).where(F.col("shingle") != "").distinct()
     item = Window.partitionBy("item")
-    place = F.row_number().over(item.orderBy("hash", "shingle"))
+    place = F.row_number().over(item.orderBy("group_size", "hash", "shingle"))
     return (
-        shingles.withColumns({"hash": F.xxhash64("shingle"), "size": F.count("*").over(item)})
+        with_leader(materialize(shingles, "benchmark"), ["shingle"], "item")
+        .withColumns({"hash": F.xxhash64("shingle"), "size": F.count("*").over(item)})
         .withColumn("partition_size", F.pow(2, F.ceil(F.log2("size"))).cast("bigint"))
         .withColumn("sketch_size", F.least("size", may_lack(F.col("partition_size")) + SPARE_VALUES))
         .withColumns({"may_lack": may_lack(F.col("size")), "in_sketch": place <= F.col("sketch_size")})

@@ -54,3 +54,10 @@ def test_each_size_partition_has_its_own_sketch_length(spark):
     benchmark = frame(spark, BENCHMARK, [(size, prose(size, size + 4)) for size in (1, 9, 16, 17, 100)])
     sketches = index_items(benchmark, 0.8, 5).where("in_sketch").groupBy("item_id", "partition_size").count()
     assert rows_of(sketches) == [(1, 1, 1), (9, 16, 5), (16, 16, 5), (17, 32, 8), (100, 128, 27)]
+
+
+def test_an_instruction_that_all_items_share_stays_out_of_their_sketches(spark):
+    instruction = prose("instruction", 30)
+    benchmark = frame(spark, BENCHMARK, [(number, f"{instruction} {prose(number, 20)}") for number in range(5)])
+    sketched = rows_of(index_items(benchmark, 0.8, 5).where("in_sketch"), "shingle")
+    assert len(sketched) == 5 * 14 and not any(shingle in instruction for (shingle,) in sketched)
