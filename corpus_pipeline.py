@@ -5,6 +5,8 @@ ones included, with one row per ``doc_id``: rows without an id go, and of rows t
 A null text counts as empty, texts are read whole, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from earshot.llm.exact_dedup import exact_duplicates
 from earshot.llm.language import LanguageProfiles
 from earshot.llm.queries import packing_layout, read_table
 from earshot.llm.simhash import near_duplicates
+from earshot.session import build_session
 from earshot.sources.scratch import materialize
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
