@@ -1,6 +1,7 @@
 """Merging the many small loads of an append-only table into large files."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +20,12 @@ def compact(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     remove once no reader is at work on them.
     """
     small, size, due = _small_loads(landing, landing.loads(), target_bytes)
-    files, draft = math.inf, None
+    files = math.inf
     # Tiny files shrink a lot when they are merged, so a first estimate may give too many.
     while small > 1:
         files = max(1, min(size // target_bytes, files - 1))
-        merged = landing.merge_loads(due, lambda rows: _in_even_files(rows, files))
-        if draft:
-            draft.remove()
-        draft = merged
-        small, size, due = _small_loads(landing, [merged.path.rpartition(LOAD)[2]], target_bytes)
+        merged = landing.merge_loads(due, partial(_in_even_files, files=files))
+        small, size, due = _small_loads(landing, [merged], target_bytes)
     left = set(landing.replaced_loads()).intersection(landing.load_folders())
     root = storage.qualified(landing.spark, landing.path)
     return [f"{root}/{LOAD}{name}" for name in sorted(left)]

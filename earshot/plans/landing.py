@@ -12,7 +12,7 @@ from earshot.sources import scratch
 from earshot.sources.jsonl import read_lines
 from earshot.sources.scratch import materialize
 from earshot.sources.storage import OwnFolder
-from earshot.sources.tables import FILES, FILES_PER_ROUND, Table, in_rounds
+from earshot.sources.tables import FILES, FILES_PER_READ, Table, in_portions
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ LANDED_FILES = {**FILES, "version": "bigint", "records": "bigint", "checksum": "
 REJECTS = {"file": "string", "line": "string"}
 
 
-def land(buffer: Table, landing: Table, files_per_round: int = FILES_PER_ROUND) -> DataFrame:
+def land(buffer: Table, landing: Table, files_per_load: int = FILES_PER_READ) -> DataFrame:
     """Append the buffer's records that have not landed yet, unchanged. Returns the ``FILES`` that are safe to remove.
 
     A load commits together with what it read, so no stop can lose a record or land it twice. A file is opened again
@@ -36,7 +36,7 @@ def land(buffer: Table, landing: Table, files_per_round: int = FILES_PER_ROUND)
     compared = listed.join(known.select("file", F.struct("*").alias("known")), "file", "left")
     with scratch.scope():
         due = materialize(compared.where(F.col("known").isNull() | ~is_same), "due")
-        for files, paths in in_rounds(due, files_per_round):
+        for files, paths in in_portions(due, files_per_load):
             _land_files(read_lines(buffer, paths), files, landing)
     return listed
 
@@ -49,7 +49,7 @@ def drain(buffer: Table, landing: Table, own: Iterable[OwnFolder] = ()) -> DataF
     landed = land(buffer, landing)
     for folder in own:
         is_own = F.col("file").startswith(f"{folder.path}/")
-        for _, paths in in_rounds(landed.where(is_own)):
+        for _, paths in in_portions(landed.where(is_own)):
             folder.remove_files(paths)
         landed = landed.where(~is_own)
     return landed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.operators.cleaning import CleaningRule, clean, merge_captures
 from earshot.operators.joins import fetch_if_small
 from earshot.sources import scratch, storage
-from earshot.sources.tables import COMMITTED, FILES, MERGED, Table, in_rounds
+from earshot.sources.tables import COMMITTED, FILES, MERGED, Table, in_portions
 
 APPLIED = "_APPLIED"
 
@@ -39,10 +39,11 @@ def update_trusted(landing: Table, trusted: Table, rule: CleaningRule) -> None:
     known = {row.landing_load for row in seen.read().select("landing_load").dropna().collect()}
     noted, arrived = [], []
     for table in filter(None, [landing, landing.predecessor]):
-        loads = sorted(set(table.loads()) - known)
+        unseen = [name for name in (*table.replaced_loads(), *table.loads()) if table.load_path(name) not in known]
         files = scratch.materialize(table.foreign_files().join(seen.read(), list(FILES), "left_anti"), "files")
-        noted += [files, trusted.spark.createDataFrame(pa.table({"landing_load": pa.array(loads, pa.string())}))]
-        arrived.append(_new_rows(table, loads, files, known))
+        paths = pa.array(map(table.load_path, unseen), pa.string())
+        noted += [files, trusted.spark.createDataFrame(pa.table({"landing_load": paths}))]
+        arrived.append(_new_rows(table, files, known))
     notes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), noted)
     if not seen.loads():
         rebuild_trusted(landing, trusted, rule)
@@ -54,12 +55,14 @@ def update_trusted(landing: Table, trusted: Table, rule: CleaningRule) -> None:
     seen.append(notes.hint("rebalance"))
 
 
-def _new_rows(table: Table, loads: list[str], files: DataFrame, known: set[str]) -> Iterator[DataFrame]:
-    if all(name in known or name.startswith(MERGED) for name in table.replaced_loads()):
+def _new_rows(table: Table, files: DataFrame, known: set[str]) -> Iterator[DataFrame]:
+    # A merged load is news only if some load went into one before it was seen.
+    loads = [name for name in table.loads() if table.load_path(name) not in known]
+    if all(name.startswith(MERGED) or table.load_path(name) in known for name in table.replaced_loads()):
         loads = [name for name in loads if not name.startswith(MERGED)]
     if loads:
         yield table.read_loads(loads)
-    for _, paths in in_rounds(files):
+    for _, paths in in_portions(files):
         yield table.read() if storage.is_file(table.spark, table.path) else table.read_paths(paths)
 
 

@@ -34,7 +34,7 @@ MANIFEST = "_manifest"
 MERGED, REPLACES = "merged-", "_replaces"
 
 FILES = {"file": "string", "size_bytes": "bigint", "last_modified": "timestamp"}
-FILES_PER_ROUND = 20_000
+FILES_PER_READ = 20_000
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -47,11 +47,11 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def in_rounds(files: DataFrame, per_round: int = FILES_PER_ROUND) -> Iterator[tuple[DataFrame, list[str]]]:
-    """Deal a stored list of ``FILES`` into parts of about ``per_round``, and give each with its paths for a reader."""
-    rounds = math.ceil(files.count() / per_round)
-    for number in range(rounds):
-        some = files.where(F.pmod(F.xxhash64("file"), F.lit(rounds)) == number)
+def in_portions(files: DataFrame, size: int = FILES_PER_READ) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Deal a stored list of ``FILES`` into portions of about a size, and give each with its paths for a reader."""
+    portions = math.ceil(files.count() / size)
+    for number in range(portions):
+        some = files.where(F.pmod(F.xxhash64("file"), F.lit(portions)) == number)
         if paths := some.select("file").toArrow()["file"].to_pylist():
             yield some, paths
 
@@ -144,8 +144,10 @@ class Table:
 
     def loads(self) -> list[str]:
         """The names of the committed loads that no other has replaced, sorted."""
-        replaced = self.replaced_loads()
-        return self._loads_with(COMMITTED, _any_of(set(self.load_folders()).difference(replaced)) if replaced else "*")
+        merge = self._last_merge()
+        pattern = _any_of(set(self.load_folders()).difference(self._replaced_by(merge))) if merge else "*"
+        # A merge that has committed in the meantime must not count beside the loads that it replaces.
+        return [name for name in self._loads_with(COMMITTED, pattern) if not name.startswith(MERGED) or name <= merge]
 
     def load_folders(self) -> list[str]:
         """The names of all loads that have a folder, from a single listing."""
@@ -153,8 +155,7 @@ class Table:
 
     def replaced_loads(self) -> list[str]:
         """The names of all loads that were ever merged into another."""
-        merged = self._loads_with(COMMITTED, f"{MERGED}*")
-        return storage.read_text(self.spark, f"{self.load_path(merged[-1])}/{REPLACES}").split() if merged else []
+        return self._replaced_by(self._last_merge())
 
     def load_path(self, name: str) -> str:
         if not re.fullmatch(r"[\w.-]+", name):
@@ -201,12 +202,11 @@ class Table:
         with ThreadPoolExecutor() as pool:
             list(pool.map(lambda mark: storage.touch(self.spark, mark), marks))
 
-    def merge_loads(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame]) -> OwnFolder:
-        """Put one load, with the same rows and manifests, in the place of several. Their folders stay."""
+    def merge_loads(self, names: Sequence[str], arrange: Callable[[DataFrame], DataFrame]) -> str:
+        """Put one load with the same rows and manifests in the place of several, whose folders stay, and name it."""
         if self.partition_by:
             raise ValueError(f"{self.path} has partitions")
-        earlier = self._loads_with(COMMITTED, f"{MERGED}*")
-        path = self.load_path(f"{MERGED}{int(earlier[-1].removeprefix(MERGED)) + 1 if earlier else 1:09d}")
+        path = self.load_path(f"{MERGED}{int(self._last_merge().removeprefix(MERGED) or 0) + 1:09d}")
         widest = replace(self, read_options={**self.read_options, "mergeSchema": "true"})
         self._write(arrange(widest.read_loads(names)), path, "static")
         if manifests := self._manifest_paths(names):
@@ -215,7 +215,7 @@ class Table:
         storage.write_text(self.spark, f"{path}/{REPLACES}", "\n".join([*self.replaced_loads(), *names]))
         storage.touch(self.spark, f"{path}/{COMMITTED}")
         log.info("Committed %s in the place of %d loads", path, len(names))
-        return OwnFolder(self.spark, storage.qualified(self.spark, path))
+        return path.rpartition(LOAD)[2]
 
     def beside(self, suffix: str, columns: Columns) -> "Table":
         """A Parquet table next to this one, for what a job keeps about it."""
@@ -238,6 +238,12 @@ class Table:
         found = storage.glob(self.spark, f"{self.path}/{LOAD}{pattern}/{entry}")
         return sorted(path.split("/")[-2].removeprefix(LOAD) for path in found)
 
+    def _last_merge(self) -> str:
+        return max(self._loads_with(COMMITTED, f"{MERGED}*"), default="")
+
+    def _replaced_by(self, merge: str) -> list[str]:
+        return storage.read_text(self.spark, f"{self.load_path(merge)}/{REPLACES}").split() if merge else []
+
     def _manifest_paths(self, names: Iterable[str]) -> list[str]:
         return [f"{self.load_path(name)}/{MANIFEST}/rows" for name in self._loads_with(MANIFEST, _any_of(names))]
 

@@ -78,7 +78,7 @@ def test_files_land_from_any_layout_and_a_name_may_be_used_again(spark, lake):
     for name in names:
         Path(buffer.path, name).parent.mkdir(parents=True, exist_ok=True)
         Path(buffer.path, name).write_text(json.dumps({"uri": name}))
-    assert land(buffer, landing, files_per_round=2).count() == len(names) and len(landing.loads()) > 1
+    assert land(buffer, landing, files_per_load=2).count() == len(names) and len(landing.loads()) > 1
     Path(buffer.path, names[0]).write_text(json.dumps({"uri": "same name, other record"}))
     land(buffer, landing)
     assert values_of(landing.read(), "uri") == sorted([*names, "same name, other record"])
