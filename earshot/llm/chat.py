@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +21,8 @@ SEGMENT_TURNS = 1024
 
 _FORMATTED = """n_turns bigint, text string, loss_spans array<struct<start bigint, end bigint>>,
     attachments array<struct<type string, uri string, offset bigint, tokens bigint>>, attachment_tokens bigint"""
-_DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-    formatted_chars bigint, attachment_tokens bigint"""
+_DIGESTS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
+    attachment_tokens bigint"""
 
 
 def format_conversations(
@@ -40,10 +40,10 @@ def format_conversations(
     and ``pages``. A null type is text, and an unknown one gets a placeholder of its own. The loss covers the
     assistant's texts and, with ``loss_on_closing``, the mark that ends its turn.
 
-    A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` goes on in further rows, whose
-    texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and repeated rows
-    all appear. A null role or text is empty, null parts are skipped, and rows without an id form one conversation.
-    Other columns are ignored, and no rows give no rows.
+    A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` ``is_split`` over further
+    rows, whose texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and
+    repeated rows all appear. A null role or text is empty, null parts are skipped, and rows without an id form one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
 
     def visit(entries: list[dict]) -> tuple:
@@ -57,7 +57,8 @@ def format_conversations(
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     entry = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), content.alias("parts"))
     segmented = _segmented(turns.select(F.col("conv_id").cast("bigint"), entry.alias("entry")), segment_turns)
-    gathered = segmented.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    gathered = segmented.groupBy("conv_id", "segment", "is_split").agg(in_order)
     return derive(gathered, ["entries"], _FORMATTED, visit)
 
 
@@ -65,12 +66,12 @@ def _segmented(entries: DataFrame, segment_turns: int) -> DataFrame:
     """Number the segments. Only the turns of long conversations are sorted for that, over many tasks."""
     counts = entries.groupBy("conv_id").count()
     long = materialize(counts.where(F.col("count") > segment_turns).select(F.col("conv_id").alias("long_id")), "long")
-    first = entries.withColumn("segment", F.lit(0).cast("bigint"))
+    first = entries.selectExpr("*", "0L AS segment", "false AS is_split")
     if long.isEmpty():
         return first
     long, is_long = broadcast_if_bounded(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
     numbered = number_within(entries.join(long, is_long, "left_semi"), ["conv_id"], ["entry"])
-    split = numbered.selectExpr("conv_id", "entry", f"(place - 1) div {segment_turns} AS segment")
+    split = numbered.selectExpr("conv_id", "entry", f"(place - 1) div {segment_turns} AS segment", "true AS is_split")
     return first.join(long, is_long, "left_anti").unionByName(split)
 
 
@@ -78,11 +79,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Parse formatted conversations, and digest each one's turns and its text under the loss, to audit an export.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line break. A digest takes its input in order,
-    so a conversation's segments stream through one task, one at a time.
+    so the segments of a split conversation stream through one task, one at a time. No other text is shuffled.
     """
-    schema = arrow_schema(_DIGESTS)
+    columns = f"conv_id bigint, {_DIGESTS}"
+    schema = arrow_schema(columns)
 
-    def digest(conv_id: int | None, segments: Iterable[dict]) -> dict:
+    def digest(segments: Iterable[dict]) -> dict:
         said, learned = hashlib.sha256(), hashlib.sha256()
         turns = loss_chars = chars = tokens = 0
         for segment in segments:
@@ -95,10 +97,20 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 loss_chars += len(text)
             chars += len(segment["text"])
             tokens += segment["attachment_tokens"]
-        values = conv_id, turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, tokens
-        return dict(zip(schema.names, values))
+        return dict(zip(schema.names[1:], (turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars, tokens)))
+
+    def digest_if_whole(is_split: bool, content: dict) -> tuple:
+        return (None, content) if is_split else (digest([content]), None)
+
+    def finish(conv_id: int | None, rows: Iterator[dict]) -> dict:
+        first = next(rows)
+        return {"conv_id": conv_id, **(first["digests"] or digest(row["content"] for row in chain([first], rows)))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from in_batches((digest(*group) for group in groupby(records(batches), itemgetter("conv_id"))), schema)
+        yield from in_batches((finish(*group) for group in groupby(records(batches), itemgetter("conv_id"))), schema)
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment").mapInArrow(run, _DIGESTS)
+    content = F.struct(*arrow_schema(_FORMATTED).names).alias("content")
+    either = f"digests struct<{_DIGESTS}>, content struct<{_FORMATTED}>"
+    segments = formatted.select("conv_id", "segment", "is_split", content)
+    begun = derive(segments, ["is_split", "content"], either, digest_if_whole)
+    return begun.repartition("conv_id").sortWithinPartitions("conv_id", "segment").mapInArrow(run, columns)
