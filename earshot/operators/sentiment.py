@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName
@@ -21,7 +21,9 @@ from earshot.functions.sentiment import (
 )
 from earshot.functions.text import is_blank, short_digest, tokens
 from earshot.operators.frames import with_costly_column
-from earshot.operators.joins import fetch_if_small, lookup_join, sieve
+from earshot.operators.joins import fetch_if_small, lookup_join
+from earshot.operators.skew import SALT, HotKeys
+from earshot.schemas import PRODUCT
 
 MAX_INLINE_TOKENS = 50_000
 
@@ -29,9 +31,6 @@ MAX_INLINE_TOKENS = 50_000
 POST_TEXTS = ("title", "text", "description")
 _LABELLED = {f"{name}_sentiment": name for name in POST_TEXTS}
 
-# The labels of a post's texts, by the digest of those texts.
-LABELS = {"digest": "binary", **dict.fromkeys(_LABELLED, "string")}
-
 
 class Lexicon:
     """A ``(token, kind, valence)`` table, prepared once for any number of scorings.
@@ -102,24 +101,26 @@ def score_posts(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _completed(sentiment_labels(posts, _LABELLED, lexicon))
 
 
-def label_new_texts(posts: DataFrame, lexicon: Lexicon, known: DataFrame | None = None) -> DataFrame:
-    """The ``LABELS`` of the distinct posts that are not ``known``. Hardly any other text is shuffled."""
-    texts = posts.select(_digest(), *POST_TEXTS)
-    if known is not None:
-        missing = texts.select("digest").distinct().join(known, "digest", "left_anti")
-        texts = sieve(texts, missing, "digest").distinct().join(missing, "digest", "left_semi")
-    # Scoring costs far more than its few bytes suggest, so the tasks are kept from being merged.
-    tasks = int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sentiment_labels(texts.distinct().repartition(tasks, "digest"), _LABELLED, lexicon).select(*LABELS)
-
+def with_digest(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add a ``digest`` that stays the same for as long as a post, its texts and the lexicon do."""
+    return posts.withColumn("digest", short_digest(F.lit(lexicon.version), "source", "uri", *POST_TEXTS))
 
-def attach_labels(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """The result of :func:`score_posts`, from ``LABELS`` that cover every post once."""
-    return _completed(posts.select("*", _digest()).join(labels, "digest", "left").drop("digest"))
 
+def score_changed_posts(posts: DataFrame, earlier: DataFrame, lexicon: Lexicon, hot_products: HotKeys) -> DataFrame:
+    """:func:`score_posts`, except that a post takes the labels of an ``earlier`` one of its product and ``digest``.
 
-def _digest() -> Column:
-    return short_digest(*POST_TEXTS).alias("digest")
+    Both are sorted together instead of joined, which leaves the rows grouped by product, ready to be written.
+    """
+    known = earlier.select(*PRODUCT, "digest", F.struct("digest", *_LABELLED).alias("known"))
+    both = hot_products.salt(posts.unionByName(known, allowMissingColumns=True), by=["digest"])
+    in_order = Window.partitionBy(*PRODUCT, SALT).orderBy("digest", F.isnull("known"))
+    nearest = F.last("known", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    met = both.withColumn("nearest", nearest).where(F.isnull("known"))
+
+    is_new = ~F.col("nearest.digest").eqNullSafe(F.col("digest"))
+    scored = sentiment_labels(met, {label: F.when(is_new, F.col(text)) for label, text in _LABELLED.items()}, lexicon)
+    labels = (F.when(is_new, F.col(label)).otherwise(F.col("nearest")[label]).alias(label) for label in _LABELLED)
+    return _completed(scored.select(*posts.columns, *labels))
 
 
 def _completed(labelled: DataFrame) -> DataFrame:

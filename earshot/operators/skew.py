@@ -41,9 +41,10 @@ class HotKeys:
         self._hot = F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
         self._keys = list(keys)
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Add ``SALT``, which deals a hot key's rows out by their content and is 0 for other keys."""
-        return self._with_ways(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), "_ways")).drop("_ways")
+    def salt(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add ``SALT``, which deals a hot key's rows out by some columns, or by all, and is 0 for other keys."""
+        salt = F.pmod(F.xxhash64(*(by or rows.columns)), "_ways")
+        return self._with_ways(rows).withColumn(SALT, salt).drop("_ways")
 
     def join(self, facts: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, repeating the other side's rows of a hot key once per piece of the facts."""

@@ -7,6 +7,7 @@ a dashboard does not open the others.
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
@@ -17,8 +18,9 @@ from earshot.functions.times import DAY, as_utc, instant
 from earshot.operators import history
 from earshot.operators.catalog import NETWORKS
 from earshot.operators.dashboard import filter_date_range
-from earshot.operators.joins import as_broadcast, broadcast_if_small
-from earshot.operators.sentiment import LABELS, Lexicon, attach_labels, label_new_texts, score_posts
+from earshot.operators.joins import broadcast_if_small
+from earshot.operators.ranking import keep_greatest
+from earshot.operators.sentiment import Lexicon, score_changed_posts, score_posts, with_digest
 from earshot.operators.skew import HotKeys, is_single_wave
 from earshot.operators.unify import normalize_posts, product_posts, route_to_products, stamp_snapshot, with_attachments
 from earshot.schemas import PRODUCT
@@ -33,7 +35,7 @@ def run_name(run_time: datetime) -> str:
 
 
 def _dated_name(first: datetime, last: datetime, rest: str | None = None) -> str:
-    return f"{as_utc(first).date()}_{as_utc(last).date()}_{rest or uuid4().hex}"
+    return f"{as_utc(first).date()}_{as_utc(last).date()}_{run_name(last)}-{rest or uuid4().hex[:12]}"
 
 
 def stored_snapshots(table: Table) -> DataFrame:
@@ -72,7 +74,7 @@ def load_warehouse(
     """Score the snapshots that the warehouse lacks and append them under one load time.
 
     With ``rescore_all``, as after a change of lexicon, every snapshot is appended again, once per load time.
-    Labels are kept beside the warehouse for each lexicon, so a text is scored once for all products and snapshots.
+    The files keep a digest of each post and the lexicon, so a post that has not changed is not scored again.
     """
     due = stored_snapshots(exploitation)
     if not rescore_all:
@@ -83,15 +85,25 @@ def load_warehouse(
     snapshots = due.select(*SNAPSHOT).distinct()
     candidates = exploitation.read_loads(sorted(loads - {None})).unionByName(exploitation.read_unlisted())
     posts = candidates.join(broadcast_if_small(snapshots), list(SNAPSHOT), "left_semi")
-    labels = warehouse.beside(f"labels/{lexicon.version}", LABELS)
-    labels.append(label_new_texts(posts, lexicon, labels.read() if labels.loads() else None))
-    few = as_broadcast(labels.read().distinct())
-    scored = attach_labels(posts, labels.read().distinct().hint("rebalance") if few is None else few)
-    # The snapshots are stored by product already, so unless they were shuffled, large ones go from file to file.
-    if few is None or is_single_wave(candidates):
-        scored = scored.hint("rebalance", *PRODUCT)
-    name = _dated_name(load_time, load_time, f"{run_name(load_time)}-rescored" if rescore_all else None)
-    warehouse.append(scored.withColumn("transaction_timestamp", instant(load_time)), name, snapshots, balanced=True)
+    posts, stored = with_digest(posts, lexicon), replace(warehouse, columns={**warehouse.columns, "digest": "binary"})
+    if earlier := _latest_loads(warehouse, snapshots):
+        scored = score_changed_posts(posts, stored.read_loads(earlier), lexicon, HotKeys(candidates, PRODUCT))
+    elif is_single_wave(candidates):
+        scored = score_posts(HotKeys(candidates, PRODUCT).balance(posts), lexicon)
+    else:
+        # The snapshots are stored by product already, so large ones go from file to file without a shuffle.
+        scored = score_posts(posts, lexicon)
+    name = _dated_name(load_time, load_time, "rescored" if rescore_all else None)
+    stored.append(scored.withColumn("transaction_timestamp", instant(load_time)), name, snapshots, balanced=True)
+
+
+def _latest_loads(warehouse: Table, products: DataFrame) -> list[str]:
+    """The loads that hold the latest snapshots of some products: usually one, and at most one per product."""
+    if not warehouse.load_folders():
+        return []
+    listed = warehouse.manifests(SNAPSHOT).join(products, list(PRODUCT), "left_semi")
+    latest = keep_greatest(listed, PRODUCT, ["extraction_id", "load"])
+    return [row.load for row in latest.select("load").distinct().collect()]
 
 
 @scratch.scope()

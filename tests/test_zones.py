@@ -324,22 +324,24 @@ def test_snapshots_are_scored_once_unless_rescoring_is_asked_for(spark, lake, tr
     assert values_of(lake.warehouse.read(), "sentiment") == ["positive"] * rows
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_unchanged_texts_are_scored_once_per_lexicon(spark, lake, trusted, lexicon, monkeypatch, is_large):
-    def load(day: str, words: Lexicon) -> None:
-        warehouse.append_snapshot(trusted, plan_of(spark, product("phone", ["one"])), lake.exploitation, at(day))
-        warehouse.load_warehouse(lake.exploitation, lake.warehouse, words, at(day))
-
-    monkeypatch.setattr(warehouse, "is_single_wave", lambda scan: False)
-    if is_large:
-        monkeypatch.setattr(warehouse, "as_broadcast", lambda rows: None)
-    load("2025-04-01", lexicon)
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_post_is_scored_again_only_if_it_or_the_lexicon_changes(spark, lake, trusted, lexicon, monkeypatch, is_small):
+    def load(day: int, text: str, words: Lexicon) -> None:
+        edited = {**trusted, "bluesky_posts": trusted["bluesky_posts"].withColumn("text", F.lit(text))}
+        plan, time = plan_of(spark, product("phone", ["one"], "premium")), at(f"2025-04-0{day}")
+        warehouse.append_snapshot(edited, plan, lake.exploitation, time)
+        warehouse.load_warehouse(lake.exploitation, lake.warehouse, words, time)
+
+    monkeypatch.setattr(warehouse, "is_single_wave", lambda scan: is_small)
+    load(1, "good", lexicon)
     with monkeypatch.context() as patch:
-        patch.setattr("earshot.operators.sentiment.compound_score", lambda text, _: F.raise_error(text).cast("double"))
-        load("2025-04-02", lexicon)
-    load("2025-04-03", Lexicon(frame(spark, schemas.LEXICON, [("good", "word", -2.0)])))
-    labels = rows_of(lake.warehouse.read(), "extraction_id", "sentiment")
-    assert [label for _, label in labels] == ["positive", "positive", "negative"]
+        # This scorer fails on any text that it is given.
+        patch.setattr("earshot.operators.sentiment.compound_score", lambda text, _: text.cast("double"))
+        load(2, "good", lexicon)
+    load(3, "bad", lexicon)
+    load(4, "bad", Lexicon(frame(spark, schemas.LEXICON, [("bad", "word", 2.0)])))
+    labels = [label for *_, label in rows_of(lake.warehouse.read(), "source", "extraction_id", "sentiment")]
+    assert labels == ["positive", "positive", "negative", "positive", *["positive"] * 3, "neutral"]
 
 
 def test_reading_some_days_opens_no_other_loads(spark, lake, trusted, lexicon, monkeypatch):
