@@ -48,9 +48,10 @@ def exact_duplicates(docs: DataFrame, chunk_hash: ChunkHash = xxh3_64_digest) ->
 
     suspects = sieve(texts, grouped.where(F.col("group_size") > 1), "doc_id")
     chunks = _chunk_rows(suspects, chunk_hash)
-    variants = materialize(_variants(chunks), "variants")
-    if not variants.isEmpty():
-        grouped = with_leader(_amended(grouped, chunks, variants), ["recipe", "variants"], "doc_id")
+    colliding = materialize(_colliding_hashes(chunks), "collisions")
+    if not colliding.isEmpty():
+        amended = _amended(grouped, materialize(sieve(chunks, colliding, "hash"), "chunks"))
+        grouped = with_leader(amended, ["recipe", "variants"], "doc_id")
     is_leader = F.col("doc_id") == F.col("leader")
     return grouped.select(
         "doc_id", F.col("leader").alias("keep_id"), "group_size", is_leader.alias("kept"), "text_sha256"
@@ -89,15 +90,16 @@ def _chunk_rows(texts: DataFrame, chunk_hash: ChunkHash) -> DataFrame:
     return listed.select("doc_id", F.inline("chunks"))
 
 
-def _variants(chunks: DataFrame) -> DataFrame:
-    """The chunks that share their hash with a lesser, different chunk, numbered. Each task sends a chunk only once."""
-    variant = F.row_number().over(Window.partitionBy("hash").orderBy("chunk"))
-    return chunks.select("hash", "chunk").distinct().withColumn("variant", variant).where(F.col("variant") > 1)
+def _colliding_hashes(chunks: DataFrame) -> DataFrame:
+    """The hashes that stand for different bytes. A task sends a chunk once, however many copies it has read."""
+    return chunks.select("hash", "chunk").distinct().groupBy("hash").count().where(F.col("count") > 1)
 
 
-def _amended(grouped: DataFrame, chunks: DataFrame, variants: DataFrame) -> DataFrame:
-    """The recipes, each with the places at which a hash stands for a variant."""
-    found = salted_join(sieve(chunks, variants, "hash"), variants, ["hash", "chunk"], "doc_id", "inner")
+def _amended(grouped: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The recipes, each with the places at which it has another chunk than the least one with that hash."""
+    variant = F.row_number().over(Window.partitionBy("hash").orderBy("chunk"))
+    variants = chunks.select("hash", "chunk").distinct().withColumn("variant", variant).where(F.col("variant") > 1)
+    found = salted_join(chunks, variants, ["hash", "chunk"], "doc_id", "inner")
     listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.array("place", "variant"))).alias("variants"))
     joined = grouped.drop("leader", "group_size").join(listed, "doc_id", "left")
     return materialize(joined.withColumn("variants", F.coalesce("variants", F.array())), "recipes")
