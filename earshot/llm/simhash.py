@@ -73,7 +73,12 @@ def spanning_links(prints: DataFrame, max_distance: int, tile_size: int = TILE_S
             columns = (tiles[name].to_numpy() for name in ("tile", "doc_id", "fingerprint"))
             yield pa.record_batch(list(_forest(*columns, max_distance)), ["node", "root"])
 
-    tiled = _tiled(_keyed(prints), tile_size)
+    keyed = _keyed(prints)
+    crowded = _crowded_keys(keyed, tile_size)
+    if not crowded.isEmpty():
+        keyed = _lengthened(keyed, crowded, max_distance)
+        crowded = _crowded_keys(keyed, tile_size)
+    tiled = _tiled(keyed, crowded)
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "node bigint, root bigint")
 
 
@@ -86,13 +91,30 @@ def _keyed(prints: DataFrame) -> DataFrame:
     return prints.mapInArrow(run, "doc_id bigint, fingerprint bigint, key bigint")
 
 
-def _tiled(keyed: DataFrame, tile_size: int) -> DataFrame:
-    """A key's fingerprints form one tile. Too many are dealt into blocks, and each pair of blocks forms a tile."""
+def _crowded_keys(keyed: DataFrame, tile_size: int) -> DataFrame:
+    """The keys with more fingerprints than a tile takes, and how many ``blocks`` of half a tile these fill."""
     crowded = keyed.groupBy("key").count().where(F.col("count") > tile_size)
-    blocks = materialize(crowded.select("key", F.ceil(2 * F.col("count") / tile_size).alias("blocks")), "crowded")
+    return materialize(crowded.select("key", F.ceil(2 * F.col("count") / tile_size).alias("blocks")), "crowded")
+
+
+def _lengthened(keyed: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """Replace a crowded key by one per set of bits, out of so many sets that close fingerprints agree on one.
+
+    Among billions of fingerprints every key is crowded by chance, and this makes it a few hundred times less so.
+    """
+    sets = max_distance + 1
+    masks = (sum(1 << bit for bit in range(first, 63, sets)) for first in range(sets))
+    longer = F.array(*(F.xxhash64("key", F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
+    keys = F.when(F.isnull("blocks"), F.array("key")).otherwise(longer)
+    flagged = keyed.join(broadcast_if_bounded(crowded), "key", "left")
+    return flagged.select("doc_id", "fingerprint", F.explode(keys).alias("key"))
+
+
+def _tiled(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A key's fingerprints form one tile. Too many are dealt into blocks, and each pair of blocks forms a tile."""
     own, other = F.col("own"), F.col("other")
     return (
-        keyed.join(broadcast_if_bounded(blocks), "key", "left")
+        keyed.join(broadcast_if_bounded(crowded), "key", "left")
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
         .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)))
         .select(F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("tile"), "doc_id", "fingerprint")
