@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.payloads import parse_object
 from earshot.functions.text import matches_whole
-from earshot.operators.catalog import NETWORKS
 from earshot.operators.cleaning import PLACEHOLDER
-from earshot.operators.frames import union_all
 from earshot.operators.joins import lookup_join
 from earshot.operators.ranking import keep_greatest, top_per_group
 
@@ -219,25 +217,36 @@ def children_of_matches(children: DataFrame, found_keys: DataFrame) -> DataFrame
 
 
 def ingest_counts(pages: DataFrame) -> DataFrame:
-    """A dry run: how many records each searched network and keyword would produce. Likes are reported apart."""
-
-    def tally(records: DataFrame, network: Column, kind: str) -> DataFrame:
-        return records.select(network.alias("network"), "query_hash", F.lit(kind).alias("kind"))
-
-    searches = pages.where(F.col("endpoint").isin([f"{network}_search" for network in NETWORKS]))
-    likes = children_of_matches(flatten_bluesky_likes(pages), found_post_keys(pages))
-    comments = children_of_matches(flatten_youtube_comments(pages), found_video_keys(pages))
-    records = union_all(
-        [
-            tally(searches, F.substring_index("endpoint", "_", 1), "searches"),
-            tally(flatten_bluesky_posts(pages), F.lit("bluesky"), "posts"),
-            tally(likes, F.lit("bluesky"), "likes"),
-            tally(flatten_tweets(pages), F.lit("twitter"), "posts"),
-            tally(flatten_youtube_search(pages), F.lit("youtube"), "posts"),
-            tally(comments, F.lit("youtube"), "comments"),
-        ]
+    """A dry run: how many records each searched network and keyword would produce. Likes are reported apart.
+
+    Each page is read once. A post's sightings and the sizes of the pages about it are added up under its id.
+    """
+    endpoint = F.col("endpoint")
+    ids = {
+        "bluesky_search": page_items("bluesky_search")["uri"],
+        "twitter_search": page_items("twitter_search")["id"],
+        "youtube_search": F.array_compact(page_items("youtube_search")["id"]["videoId"]),
+    }
+    children = {"likes": "bluesky_likes", "comments": "youtube_comments"}
+    is_search = endpoint.isin(*ids)
+    named = F.coalesce(*(F.when(endpoint == name, found) for name, found in ids.items()))
+    sizes = (F.when(endpoint == name, F.array_size(page_items(name))).alias(kind) for kind, name in children.items())
+    mentions = pages.where(endpoint.isin(*ids, *children.values())).select(
+        F.substring_index(endpoint, "_", 1).alias("network"),
+        "query_hash",
+        is_search.alias("searched"),
+        *sizes,
+        F.posexplode_outer(F.when(is_search, named).otherwise(F.array("parent_id"))).alias("position", "id"),
+    )
+    per_id = mentions.groupBy("network", "query_hash", "id").agg(
+        F.max("searched").alias("searched"),
+        F.count_if(F.col("searched") & F.isnotnull("position")).alias("posts"),
+        *(F.sum(kind).alias(kind) for kind in children),
     )
-    counts = records.groupBy("network", "query_hash").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("posts", "likes", "comments"))
+    is_found = F.isnotnull("id") & (F.col("posts") > 0)
+    counts = per_id.groupBy("network", "query_hash").agg(
+        F.max("searched").alias("searched"),
+        F.sum("posts").alias("posts"),
+        *(F.zeroifnull(F.sum(F.when(is_found, F.col(kind)))).alias(kind) for kind in children),
     )
-    return counts.withColumn("produced", F.col("posts") + F.col("comments"))
+    return counts.where("searched").drop("searched").withColumn("produced", F.col("posts") + F.col("comments"))

@@ -56,6 +56,27 @@ def test_a_post_in_a_loop_takes_the_nearest_level_and_the_negative_on_a_tie(spar
     assert rows_of(thread, "uri", "level") == [("a", 0), ("b", 1), ("c", -2), ("d", -1)]
 
 
+def test_adaptive_execution_splits_a_hot_conversation_and_a_hot_parent(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    top = F.expr("md5(string(if(id % 3 = 0, 0, id - 1)))")
+    posts = spark.range(9000).withColumns(
+        {
+            **dict.fromkeys(["uri", "author"], F.expr("md5(string(id))")),
+            **dict.fromkeys(["parent_uri", "conversation_id", "reply_to_author", "root_uri"], top),
+            **dict.fromkeys(["created_at", "depth", "status"], F.col("id")),
+        }
+    )
+    for joined in (threads.conversation_replies(posts, 5), threads._first_step(posts), threads._jump(posts, posts)):
+        assert "skew=true" in executed_plan(joined)
+
+
 def test_a_limit_keeps_the_newest_replies(spark):
     conversation = {"conversation_id": "root", "author": "ann", "reply_to_author": "ann"}
     replies = [{"uri": f"reply{day}", "created_at": at(f"2025-03-0{day}"), **conversation} for day in (1, 2, 3)]

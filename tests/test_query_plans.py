@@ -39,6 +39,11 @@ def test_a_response_body_is_parsed_once(plan_of):
     assert plan_of("latest_video_stats").count("from_json(") == 1
 
 
+def test_the_dry_run_of_ingestion_reads_the_pages_once(plan_of):
+    plan = plan_of("ingest_counts")
+    assert len(scans(plan, "api_pages")) == 1 and "Join" not in plan
+
+
 def test_counter_reports_read_no_captions(plan_of):
     [videos] = scans(plan_of("engagement_kpis"), "youtube_videos")
     assert "captions" not in videos and "description" not in videos
