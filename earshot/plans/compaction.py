@@ -22,7 +22,7 @@ def compact(landing: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     small, size, due = _small_loads(landing, landing.loads(), target_bytes)
     files = math.inf
     # Tiny files shrink a lot when they are merged, so a first estimate may give too many.
-    while small > 1:
+    while small > 1 and files > 1:
         files = max(1, min(size // target_bytes, files - 1))
         merged = landing.merge_loads(due, partial(_in_even_files, files=files))
         small, size, due = _small_loads(landing, [merged], target_bytes)
