@@ -2,12 +2,14 @@
 
 The units are lines or paragraphs. A passage that was pasted into the middle of a line changes that line's hash, so
 runs of words count as units too. They are picked by winnowing (Schleimer et al., 2003), which picks the same runs in
-every copy of a passage wherever it starts.
+every copy of a passage wherever it starts. The runs stop short of a passage's ends, so the cut then grows outwards for
+as long as the words agree with those around the earliest occurrence.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +22,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from earshot.functions.columns import ColumnOrName, as_column
 from earshot.llm.batches import arrow_schema, derive, slices
 from earshot.llm.corpus import document_texts
+from earshot.llm.joins import salted_join
+from earshot.operators.joins import sieve
+from earshot.sources.scratch import materialize
 
 LINE_END = r"\n"
 PARAGRAPH_END = r"\n(?:[^\S\n]*\n)+"
@@ -27,20 +32,40 @@ PARAGRAPH_END = r"\n(?:[^\S\n]*\n)+"
 MAX_REMEMBERED_UNITS = 200_000
 
 _UNITS = "digest binary, rank double, doc_id bigint, start int, end int, is_passage boolean, is_beaten boolean"
-_CLEANED = "text string, removed array<struct<start int, end int>>, removed_chars bigint, passage_chars bigint"
+_SPANS = "array<struct<start int, end int>>"
+_PASSAGES = f"passages {_SPANS}, edges array<struct<digest binary, is_start boolean, offset int>>"
+_NEIGHBOURS = "neighbours array<struct<digest binary, is_start boolean, words array<int>>>"
+_CLEANED = f"text string, removed {_SPANS}, removed_chars bigint, passage_chars bigint"
 # No white space comes after the ideographic space, so the last entry stands for all higher code points.
 _IS_VISIBLE = np.array([not chr(point).isspace() for point in range(0x3002)])
 
 Span = tuple[int, int]
 
 
+class _Words:
+    """The words of a text: their hashes, which ignore case, and where each starts and ends."""
+
+    def __init__(self, text: str) -> None:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        edges = np.flatnonzero(np.diff(_IS_VISIBLE.take(points, mode="clip"), prepend=False, append=False))
+        self.starts, self.ends = edges[::2].copy(), edges[1::2]
+        self.hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.casefold().split())), "<u8")
+
+    def beyond(self, edge: dict, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and short hashes of the words just outside a run's edge, nearest first."""
+        after = int(np.searchsorted(self.starts, edge["offset"]))
+        places = after - 1 - np.arange(reach) if edge["is_start"] else after + np.arange(reach)
+        places = places[(places >= 0) & (places < len(self.hashes))]
+        return places, self.hashes[places].astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Units:
     """How a text is cut into units. Units are equal if their words are, whatever the case and the white space.
 
-    A line ends with ``separator`` and counts only from ``min_words`` on, as shorter ones repeat by chance. Of any
-    repeated passage of ``passage_words`` or more, runs of ``run_words`` are found, which leave at most the difference
-    between the two at either end. With ``passage_words=None``, only whole lines are compared.
+    A line ends with ``separator`` and counts only from ``min_words`` on, as shorter ones repeat by chance. Any repeated
+    passage of ``passage_words`` or more is found, by runs of ``run_words`` that cover all but its ``reach`` at either
+    end. With ``passage_words=None``, only whole lines are compared.
     """
 
     separator: str = LINE_END
@@ -52,25 +77,25 @@ class Units:
         if self.min_words < 1 or not 2 <= self.run_words <= (self.passage_words or self.run_words):
             raise ValueError("A line needs a word, and a run from two words up to the length of a passage")
 
+    @property
+    def reach(self) -> int:
+        return (self.passage_words or self.run_words) - self.run_words
+
     def of(self, text: str) -> Iterator[tuple[bytes, int, int, bool]]:
         """Each unit's digest, its start and end in the text, and whether it is a run of a passage."""
-        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        edges = np.flatnonzero(np.diff(_IS_VISIBLE.take(points, mode="clip"), prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
-        words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.casefold().split())), "<u8")
-
+        words = _Words(text)
         cuts = [0, *(match.end() for match in re.finditer(self.separator, text)), len(text)]
-        for (start, end), (first, stop) in zip(pairwise(cuts), pairwise(np.searchsorted(starts, cuts).tolist())):
+        for (start, end), (first, stop) in zip(pairwise(cuts), pairwise(np.searchsorted(words.starts, cuts).tolist())):
             if stop - first >= self.min_words:
-                yield xxh3_128_digest(words[first:stop]), start, end, False
+                yield xxh3_128_digest(words.hashes[first:stop]), start, end, False
         # In text that repeats itself, a run that overlaps its own earlier copy must not eat into that copy.
         free_from: dict[bytes, int] = {}
-        for first in self._winnowed(words):
+        for first in self._winnowed(words.hashes):
             stop = first + self.run_words
-            digest = xxh3_128_digest(words[first:stop], seed=1)
+            digest = xxh3_128_digest(words.hashes[first:stop], seed=1)
             if first >= free_from.get(digest, 0):
                 free_from[digest] = stop
-                yield digest, int(starts[first]), int(ends[stop - 1]), True
+                yield digest, int(words.starts[first]), int(words.ends[stop - 1]), True
 
     def _winnowed(self, words: np.ndarray) -> list[int]:
         """Of the runs inside each stretch of ``passage_words``, the start of the one with the least hash."""
@@ -78,7 +103,7 @@ class Units:
             return []
         runs = len(words) - self.run_words + 1
         hashes = words[:runs] + words[1 : runs + 1] * np.uint64(3) + words[-runs:] * np.uint64(5)
-        least = sliding_window_view(hashes, self.passage_words - self.run_words + 1).argmin(axis=1)
+        least = sliding_window_view(hashes, self.reach + 1).argmin(axis=1)
         return np.unique(least + np.arange(len(least))).tolist()
 
 
@@ -93,46 +118,106 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
     order = F.lit(0.0) if rank is None else as_column(rank).cast("double")
     last = F.lit(float("inf"))
     texts = document_texts(docs, F.coalesce(F.nanvl(order, last), last).alias("rank"))
+    found = materialize(derive(_repeated_units(texts, units), ["runs"], _PASSAGES, _passages), "repeats")
+    texts = texts.drop("rank")
+    cuts = found.select("doc_id", "lines", "passages").join(_guided_edges(found, texts, units.reach), "doc_id", "left")
+    return derive(texts.join(cuts, "doc_id", "left"), ["text", "lines", "passages", "edges"], _CLEANED, _cut_out)
+
+
+def _repeated_units(texts: DataFrame, units: Units) -> DataFrame:
+    """Per document, the ``lines`` and ``runs`` that occur earlier, and the ``originals`` of runs that occur later."""
     # A unit that its own task has seen beaten needs no verdict, so a very common one is spread out by document.
     contest = Window.partitionBy("digest", F.when(F.col("is_beaten"), F.col("doc_id")))
-    place = F.row_number().over(contest.orderBy("rank", "doc_id", "start"))
-    placed = _unit_rows(texts, units).withColumn("place", place)
-    repeats = placed.where(F.col("is_beaten") | (F.col("place") > 1))
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "is_passage")).alias("spans"))
-    return derive(texts.drop("rank").join(spans, "doc_id", "left"), ["text", "spans"], _CLEANED, _cut_out)
+    in_order = contest.orderBy("rank", "doc_id", "start")
+    verdicts = {
+        "is_copy": F.col("is_beaten") | (F.row_number().over(in_order) > 1),
+        "is_copied": F.lead("doc_id").over(in_order).isNotNull(),
+    }
+    repeated = _unit_rows(texts, units).withColumns(verdicts).where("is_copy OR is_copied AND is_passage")
+    is_copy, is_run, run = F.col("is_copy"), F.col("is_passage"), F.struct("start", "end", "digest")
+    return repeated.groupBy("doc_id").agg(
+        F.collect_list(F.when(is_copy & ~is_run, F.struct("start", "end"))).alias("lines"),
+        F.collect_list(F.when(is_copy & is_run, run)).alias("runs"),
+        F.collect_list(F.when(~is_copy, run)).alias("originals"),
+    )
 
 
 def _unit_rows(texts: DataFrame, units: Units) -> DataFrame:
-    """Each task takes its documents from the earliest on, so it sends a common unit to the contest only rarely."""
+    """Each task takes its documents from the earliest on, so it sends a common unit to the contest only rarely.
+
+    It sends the first two, since a winner learns from the runner-up that it has been copied.
+    """
     schema = arrow_schema(_UNITS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
+        has_repeated: dict[bytes, bool] = {}
         for some in slices(batches):
             rows = []
             for doc_id, text, rank in zip(*some.to_pydict().values()):
                 for digest, start, end, is_passage in units.of(text):
-                    rows.append((digest, rank, doc_id, start, end, is_passage, digest in seen))
-                    seen.add(digest)
-            if len(seen) > MAX_REMEMBERED_UNITS:
-                seen.clear()
+                    rows.append((digest, rank, doc_id, start, end, is_passage, has_repeated.get(digest, False)))
+                    has_repeated[digest] = digest in has_repeated
+            if len(has_repeated) > MAX_REMEMBERED_UNITS:
+                has_repeated.clear()
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=schema)
 
     return texts.sortWithinPartitions("rank", "doc_id").mapInArrow(run, _UNITS)
 
 
-def _cut_out(text: str, spans: list[dict] | None) -> tuple[str, list[Span], int, int]:
-    removed = _merged(spans or [])
-    passages = _merged([span for span in spans or [] if span["is_passage"]])
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    left = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return left, removed, len(text) - len(left), sum(end - start for start, end in passages)
+def _passages(runs: list[dict]) -> tuple[list[Span], list[tuple[bytes, bool, int]]]:
+    """Join overlapping runs into passages, and name the run at each edge of a passage."""
+    passages = _merged(_spans(runs))
+    first, last = ({run[side]: run["digest"] for run in runs} for side in ("start", "end"))
+    edges = [edge for start, end in passages for edge in ((first[start], True, start), (last[end], False, end))]
+    return passages, edges
+
+
+def _guided_edges(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """Each document's ``edges``, with the ``words`` that lie beyond the same edge of the run's earliest occurrence."""
+    edges = found.select("doc_id", F.inline("edges"))
+    originals = sieve(found.select("doc_id", F.inline("originals")), edges, "digest")
+    wanted = originals.join(edges.select("digest", "is_start").distinct(), "digest")
+    listed = F.collect_list(F.struct("digest", "is_start", F.expr("if(is_start, start, end) AS offset")))
+    asked = materialize(wanted.groupBy("doc_id").agg(listed.alias("edges")), "edges")
+    sources = sieve(texts, asked, "doc_id").join(asked, "doc_id")
+    told = derive(sources, ["text", "edges"], _NEIGHBOURS, partial(_neighbours, reach=reach))
+    guided = salted_join(edges, told.select(F.inline("neighbours")), ["digest", "is_start"], "doc_id", "inner")
+    return guided.groupBy("doc_id").agg(F.collect_list(F.struct("is_start", "offset", "words")).alias("edges"))
+
+
+def _neighbours(text: str, edges: list[dict], reach: int) -> tuple[list]:
+    words = _Words(text)
+    beyond = ((edge, words.beyond(edge, reach)[1].tolist()) for edge in edges)
+    return ([(edge["digest"], edge["is_start"], hashes) for edge, hashes in beyond if hashes],)
+
+
+def _cut_out(
+    text: str, lines: list[dict] | None, passages: list[dict] | None, edges: list[dict] | None
+) -> tuple[str, list[Span], int, int]:
+    grown = _merged([*_spans(passages), *(_margins(_Words(text), edges) if edges else ())])
+    removed = _merged([*_spans(lines), *grown])
+    bounds = [0, *(bound for span in removed for bound in span), len(text)]
+    left = "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return left, removed, len(text) - len(left), sum(end - start for start, end in grown)
+
+
+def _margins(words: _Words, edges: list[dict]) -> Iterator[Span]:
+    """The stretch beyond each edge over which the text still agrees with the earliest occurrence."""
+    for edge in edges:
+        places, hashes = words.beyond(edge, len(edge["words"]))
+        shared = places[np.logical_and.accumulate(hashes == edge["words"][: len(hashes)])]
+        if len(shared):
+            yield min(edge["offset"], int(words.starts[shared[-1]])), max(edge["offset"], int(words.ends[shared[-1]]))
+
+
+def _spans(units: list[dict] | None) -> list[Span]:
+    return [(unit["start"], unit["end"]) for unit in units or ()]
 
 
-def _merged(spans: list[dict]) -> list[Span]:
+def _merged(spans: Iterable[Span]) -> list[Span]:
     merged: list[Span] = []
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:

@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import takewhile
 
 from pyspark.sql import functions as F
 
@@ -7,13 +9,32 @@ from tests.llm.support import documents, prose, words
 from tests.support import rows_of
 
 
+def agreeing(text: str, offset: int, source: str, source_offset: int, is_start: bool, reach: int) -> range:
+    """The characters beyond an offset over which two texts have the same words."""
+
+    def outwards(whole: str, edge: int) -> list[re.Match]:
+        found = [word for word in re.finditer(r"\S+", whole) if (word.start() < edge) == is_start]
+        return (found[::-1] if is_start else found)[:reach]
+
+    pairs = zip(outwards(text, offset), outwards(source, source_offset))
+    bounds = [offset, *(at for own, _ in takewhile(lambda pair: pair[0][0] == pair[1][0], pairs) for at in own.span())]
+    return range(min(bounds), max(bounds))
+
+
 def brute_force(texts: list[str], units: Units) -> list[str]:
-    seen, cleaned = set(), []
+    earliest, cleaned = {}, []
     for text in texts:
-        gone = set()
-        for digest, start, end, _ in sorted(units.of(text), key=lambda unit: unit[1]):
-            gone.update(range(start, end) if digest in seen else ())
-            seen.add(digest)
+        gone, in_runs, edges = set(), set(), []
+        for digest, start, end, is_run in sorted(units.of(text), key=lambda unit: unit[1]):
+            if digest in earliest:
+                source, source_start, source_end = earliest[digest]
+                (in_runs if is_run else gone).update(range(start, end))
+                edges += [(start, source, source_start, True), (end, source, source_end, False)] * is_run
+            earliest.setdefault(digest, (text, start, end))
+        for offset, source, source_offset, is_start in edges:
+            if offset - is_start not in in_runs:
+                gone.update(agreeing(text, offset, source, source_offset, is_start, units.reach))
+        gone |= in_runs
         cleaned.append("".join(char for place, char in enumerate(text) if place not in gone))
     return cleaned
 
@@ -45,18 +66,27 @@ def test_paragraphs_are_compared_whole(spark):
     assert rows_of(cleaned, "doc_id", "text") == [(0, texts[0]), (1, "a b c\nx y z\n \n\n")]
 
 
-def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
+def test_a_passage_inside_a_line_is_cut_whole_from_all_but_its_first_document(spark):
     passages = [prose(("passage", number), 50 + number) for number in range(20)]
     texts = [f"{prose(('before', n), n)} {passages[n % 20]} {prose(('after', n), 70)}" for n in range(60)]
     texts += [f"{prose(('clean', n), 80)} {prose('short quote', 31)}" for n in range(10)]
     for doc_id, text, removed, _, passage_chars in rows_of(remove_repeats(documents(spark, texts))):
         if 20 <= doc_id < 60:
             [cut] = [texts[doc_id][span["start"] : span["end"]] for span in removed]
-            assert cut in passages[doc_id % 20] and len(cut.split()) >= 32 and passage_chars == len(cut)
+            assert cut == passages[doc_id % 20] and passage_chars == len(cut)
         else:
             assert text == texts[doc_id]
 
 
+def test_a_very_common_passage_is_cut_to_its_ends_in_any_case_and_spacing(spark):
+    passage = prose("common", 55)
+    spellings = [passage, passage.upper(), passage.replace(" ", "\t\u3000")]
+    texts = [f"😀{n} {spellings[n % 3]} {n}" for n in range(600)] + [passage, f"{passage} {passage}"]
+    cleaned = remove_repeats(documents(spark, texts), Units(min_words=1000))
+    expected = [texts[0], *(f"😀{n}  {n}" for n in range(1, 600)), "", " "]
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_a_text_that_repeats_itself_keeps_its_start(spark):
     [(text,)] = rows_of(remove_repeats(documents(spark, ["spam " * 50_000])), "text")
     assert text.startswith("spam " * 32) and len(text.split()) < 100
