@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.joins import held_in_place
 from earshot.operators.skew import HotKeys
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import Passes, materialize
 
 DAMPING = 0.85
 LINKS_PER_ROW = 10_000
@@ -33,11 +33,12 @@ def rank_accounts(links: DataFrame, iterations: int = 10, links_per_row: int = L
     # An influence is a base that all accounts share plus what the account received, so only authors need a row.
     base = 1 / max(count, 1)
     received = accounts.select("id", F.lit(0.0).alias("received")).limit(0)
+    passes = Passes("influence")
     with held_in_place(outgoing, ["id"]) as held:
         for _ in range(iterations if linking else 0):
             share = DAMPING * (base + F.zeroifnull("received")) / F.col("liked")
             shares = held.join(received, "id", "left").select(F.explode("authors").alias("id"), share.alias("share"))
-            received = materialize(shares.groupBy("id").agg(F.sum("share").alias("received")), "influence")
+            received = passes.store(shares.groupBy("id").agg(F.sum("share").alias("received")))
             # Whatever was not passed along a link, by damping or for lack of links, is shared out evenly.
             base = (1 - received.agg(F.sum("received")).first()[0]) / count
 

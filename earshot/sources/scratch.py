@@ -58,7 +58,27 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts lineage in a way that survives lost executors. Unlike ``checkpoint()``, the result can still be pruned by
     column and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, label).path}/rows"
+    return _stored_in(new_folder(rows.sparkSession, label), rows)
+
+
+class Passes:
+    """The results of an iteration in which each pass needs only the one before, so that at most two take up space."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` a pass, and then free the one before it, which can no longer be read."""
+        folder = new_folder(rows.sparkSession, self._label)
+        stored = _stored_in(folder, rows)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
+def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
