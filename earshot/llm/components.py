@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.joins import salted_join
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import Passes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one link per node, to the least node it can reach.
 
     The least nodes themselves get no row. The number of passes grows with the logarithm of a component's size, the
-    number of links never grows, and each pass is stored in the shared folder.
+    number of links never grows, and each pass is stored in the shared folder until the next one is.
     """
-    links = materialize(links.withColumn("changed", F.lit(True)), "links")
+    passes = Passes("links")
+    links = passes.store(links.withColumn("changed", F.lit(True)))
     while not links.where("changed").isEmpty():
-        links = materialize(_merge_roots(_follow_roots(links)), "links")
+        links = passes.store(_merge_roots(_follow_roots(links)))
     return links.drop("changed")
 
 
