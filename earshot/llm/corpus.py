@@ -1,6 +1,6 @@
 """What counts as a document, and how documents are taken out of a corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.joins import broadcast_if_bounded
@@ -17,8 +17,7 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     repeated = named.select("doc_id").groupBy("doc_id").count().where(F.col("count") > 1)
     if repeated.isEmpty():
         return named
-    ids = _stored_ids(repeated)
-    is_repeated = named["doc_id"] == ids["doc_id"]
+    ids, is_repeated = _id_set(repeated, named)
     row = F.struct("*")
     contested = named.join(ids, is_repeated, "left_semi").select("doc_id", "text", row.alias("row"))
     winners = contested.groupBy("doc_id").agg(F.max_by("row", F.struct("text", F.to_json("row"))).alias("row"))
@@ -33,9 +32,23 @@ def document_texts(docs: DataFrame, *others) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not among the unwanted rows, with their columns as they were."""
-    unique, ids = unique_documents(docs), _stored_ids(unwanted)
-    return unique.join(ids, unique["doc_id"] == ids["doc_id"], "left_anti")
+    unique = unique_documents(docs)
+    return unique.join(*_id_set(unwanted, unique), "left_anti")
 
 
-def _stored_ids(rows: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(materialize(rows.select("doc_id"), "ids"))
+def _id_set(rows: DataFrame, docs: DataFrame) -> tuple[DataFrame, Column]:
+    """The ids of some rows as a stored bitmap, and the condition on which the documents with those ids join it.
+
+    With 64 ids to a row, any choice from some 30 million consecutive ids can still be broadcast, so no text moves.
+    """
+    block, bit = _place(F.col("doc_id"))
+    packed = rows.select("doc_id").groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    bitmap = broadcast_if_bounded(materialize(packed, "ids"))
+    block, bit = _place(docs["doc_id"])
+    return bitmap, (block == bitmap["block"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+
+
+def _place(doc_id: Column) -> tuple[Column, Column]:
+    number = doc_id.cast("bigint")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), bit

@@ -5,7 +5,7 @@ from earshot.llm import joins
 from earshot.llm.batches import whole_groups
 from earshot.llm.components import component_roots
 from earshot.llm.corpus import unique_documents, without
-from tests.llm.support import least_reachable
+from tests.llm.support import documents, least_reachable
 from tests.support import executed_plan, frame, rows_of, values_of
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -36,6 +36,22 @@ def test_documents_are_dropped_alike_beyond_the_broadcast_bound(spark, configure
         assert rows_of(kept) == [("text", 0), ("text", 1)] and ("Broadcast" in executed_plan(kept)) == is_broadcast
 
 
+def test_ids_of_any_size_are_dropped_exactly(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 127, 2**32, 2**63 - 2, 2**63 - 1]
+    docs = documents(spark, dict.fromkeys(ids)).withColumns(dict.fromkeys(["block", "bits"], F.lit("extra")))
+    for parity in (0, 1):
+        unwanted = documents(spark, dict.fromkeys([*ids[parity::2], None, 5]))
+        assert values_of(without(docs, unwanted), "doc_id") == ids[1 - parity :: 2]
+
+
+def test_more_ids_than_could_be_listed_in_a_broadcast_still_move_no_text(spark, configure, monkeypatch):
+    configure(SHUFFLED)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8000)
+    docs = spark.range(6400).selectExpr("'text' AS text", "id AS doc_id")
+    kept = without(docs, docs.where("doc_id % 3 = 0"))
+    assert kept.count() == 4266 and "Exchange hashpartitioning" not in executed_plan(kept)
+
+
 def test_one_row_stands_for_each_id(spark):
     columns = {"text": "string", "doc_id": "bigint", "row": "map<string, int>"}
     rows = [("a", 1, {}), ("b", 1, {"k": 1}), (None, 1, {}), ("c", 2, None), ("c", 2, None), ("d", None, {})]
