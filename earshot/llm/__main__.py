@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from earshot.llm import queries
+from earshot.llm.archive_conversion import convert_folder
 from earshot.session import build_session
 
 QUERIES = {
@@ -20,6 +21,8 @@ QUERIES = {
         queries.benchmark_leaks,
         queries.packed_documents,
         queries.training_sequences,
+        queries.chat_transcripts,
+        convert_folder,
     )
 }
 
@@ -28,10 +31,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     listing = "\n".join(f"{name:26}{query.__doc__}" for name, query in QUERIES.items())
     parser = argparse.ArgumentParser("earshot.llm", epilog=listing, formatter_class=argparse.RawTextHelpFormatter)
     parser.add_argument("query", choices=QUERIES, metavar="query", help="one of those below")
-    parser.add_argument("--data", required=True, help="a folder of tables, each named <table>.parquet")
+    parser.add_argument("--data", required=True, help="a folder of tables, each named <table>.parquet, or of ARC files")
     parser.add_argument("--output", required=True, help="a new folder for the result")
     args = parser.parse_args(argv)
-    QUERIES[args.query](spark or build_session(), args.data).write.parquet(args.output)
+    query, spark = QUERIES[args.query], spark or build_session()
+    if query is convert_folder:
+        convert_folder(spark, args.data, f"{args.output}/archives").write.parquet(f"{args.output}/manifest")
+    else:
+        query(spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":

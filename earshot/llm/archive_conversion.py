@@ -14,7 +14,7 @@ from operator import itemgetter
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName, as_column
@@ -23,7 +23,7 @@ from earshot.llm.batches import arrow_schema, records
 from earshot.llm.joins import salted_join, with_leader
 from earshot.llm.warc import header, labelled_digest, open_archive, split_http, write_record
 from earshot.sources import storage
-from earshot.sources.files import Folder, in_batches, spread
+from earshot.sources.files import Folder, in_batches, list_files, spread
 from earshot.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -34,6 +34,12 @@ _CAPTURES = "path string, number bigint, record_id string, url string, date stri
 _MANIFEST = "source_path string, path string, records bigint, revisits bigint, faults bigint, size_bytes bigint"
 
 
+def convert_folder(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """WARC files for all the .arc and .arc.gz files in a folder and below it, with one row about each."""
+    files = list_files(spark, source_root).where(F.col("path").rlike(r"(?i)\.arc(\.gz)?\z"))
+    return convert_archives(files, source_root, target_root)
+
+
 def convert_archives(
     files: DataFrame,
     source_root: str,

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm import decontamination, exact_dedup, packing, quality, repeats, simhash, url_filter
+from earshot.llm import chat, decontamination, exact_dedup, packing, quality, repeats, simhash, url_filter
 from earshot.llm.language import LanguageProfiles
 from earshot.llm.url_filter import ALLOW, BLOCK
 
@@ -49,6 +49,13 @@ def _token_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     return packing.token_pieces(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text with its loss mask, from the turns' ``parts`` if they have any."""
+    turns = read_table(spark, data_dir, "conversations")
+    has_parts = dict(turns.dtypes).get("parts", "").startswith("array<struct<")
+    return chat.format_conversations(turns, "parts" if has_parts else None)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with each item that they contain."""
     return decontamination.find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))

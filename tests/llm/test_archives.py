@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from earshot.llm.__main__ import main
 from earshot.llm.arc import ArcReader
 from earshot.llm.archive_conversion import convert_archives, resolve_revisits
 from earshot.llm.warc import header, read_warc
@@ -100,6 +101,17 @@ def test_archives_round_trip_with_repeated_payloads_stored_once(spark, tmp_path)
     assert {path: path.read_bytes() for path in target.rglob("*") if path.is_file()} == written
 
 
+def test_the_command_line_converts_every_archive_in_a_tree(spark, tmp_path):
+    archive = description(1) + record("http://a.example/", HEAD + b"." * 1000)
+    (tmp_path / "in/1996").mkdir(parents=True)
+    for name, content in {"a.ARC": archive, "1996/b.arc.gz": gzip.compress(archive), "a.arc.md5": b"other"}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    main(["convert_folder", "--data", f"{tmp_path}/in", "--output", f"{tmp_path}/out"], spark)
+    manifest = spark.read.parquet(f"{tmp_path}/out/manifest")
+    assert rows_of(manifest, "source_path", "records", "revisits") == [("1996/b.arc.gz", 2, 0), ("a.ARC", 2, 1)]
+    assert read_warc(manifest, f"{tmp_path}/out/archives").count() == 4
+
+
 def test_no_files_give_no_records_and_a_damaged_warc_file_is_an_error(spark, tmp_path):
     manifest = convert_archives(listing(spark), str(tmp_path), str(tmp_path))
     assert resolve_revisits(read_warc(manifest, str(tmp_path)), F.col("record_id")).isEmpty()

@@ -84,6 +84,22 @@ def test_the_command_line_stores_training_sequences(spark, odd_corpus, tmp_path)
     assert set(values_of(spark.read.parquet(f"{tmp_path}/out"), F.explode("doc_ids"))) == {1, 2, 3, 4, 5, 6}
 
 
+@pytest.mark.parametrize(
+    ("parts", "expected"),
+    [
+        ("'extra'", "[INST]plain[/INST]"),
+        ("from_json('[{\"type\": \"image\"}]', 'array<struct<type string>>')", "[INST][IMAGE][/INST]"),
+    ],
+    ids=["texts", "typed parts"],
+)
+def test_the_command_line_stores_chat_transcripts(spark, tmp_path, parts, expected):
+    # The turn is made up for the test.
+    turns = spark.sql(f"SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, 'plain' AS text, {parts} AS parts")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    main(["chat_transcripts", "--data", str(tmp_path), "--output", f"{tmp_path}/out"], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "conv_id", "text") == [(1, expected)]
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     folder = write_folder(spark, tmp_path, frame(spark, DOCUMENTS, []))
     assert all(side_by_side(lambda query: query(spark, folder).isEmpty(), [corpus_pipeline.run, *PER_DOCUMENT]))
