@@ -6,7 +6,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import ColumnOrName, as_column
@@ -43,7 +43,8 @@ def format_conversations(
     A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` ``is_split`` over further
     rows, whose texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and
     repeated rows all appear. A null role or text is empty, null parts are skipped, and rows without an id form one
-    conversation. Other columns are ignored, and no rows give no rows.
+    conversation. Broken UTF-8 in ``role`` or ``text`` becomes U+FFFD; the strings of typed parts must be valid. Other
+    columns are ignored, and no rows give no rows.
     """
 
     def visit(entries: list[dict]) -> tuple:
@@ -53,8 +54,11 @@ def format_conversations(
         tokens = sum(tokens for *_, tokens in visitor.attachments)
         return len(entries), visitor.text(), visitor.loss_spans, visitor.attachments, tokens
 
-    content = F.array(F.struct(F.col("text").cast("string").alias("text"))) if parts is None else as_column(parts)
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    def decodable(name: str) -> Column:
+        return F.make_valid_utf8(F.col(name).cast("string"))
+
+    content = F.array(F.struct(decodable("text").alias("text"))) if parts is None else as_column(parts)
+    role = F.coalesce(decodable("role"), F.lit(""))
     entry = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), content.alias("parts"))
     segmented = _segmented(turns.select(F.col("conv_id").cast("bigint"), entry.alias("entry")), segment_turns)
     in_order = F.sort_array(F.collect_list("entry")).alias("entries")

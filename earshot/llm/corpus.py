@@ -30,6 +30,11 @@ def document_texts(docs: DataFrame, *others) -> DataFrame:
     return unique_documents(docs).select(F.col("doc_id").cast("bigint"), text.alias("text"), *others)
 
 
+def decodable_texts(docs: DataFrame, *others) -> DataFrame:
+    """:func:`document_texts` with U+FFFD for bytes that are not UTF-8, which Spark passes on but Python refuses."""
+    return document_texts(docs, *others).withColumn("text", F.make_valid_utf8("text"))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not among the unwanted rows, with their columns as they were."""
     unique = unique_documents(docs)

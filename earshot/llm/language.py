@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import slices
-from earshot.llm.corpus import document_texts
+from earshot.llm.corpus import decodable_texts, document_texts
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2048
@@ -112,7 +112,8 @@ class LanguageProfiles:
                 yield pa.record_batch([labels.dictionary.take(language), axis, sums[language, axis]], names)
 
         names = ["lang", "axis", "value"]
-        labelled = document_texts(docs, F.col("lang").cast("string")).where(F.col("lang") != UNDETERMINED)
+        label = F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
+        labelled = decodable_texts(docs, label).where(F.col("lang") != UNDETERMINED)
         parts = labelled.mapInArrow(run, "lang string, axis bigint, value bigint")
         totals = parts.groupBy("lang", "axis").agg(F.sum("value").alias("value"))
         listed = totals.groupBy("lang").agg(F.collect_list(F.array("axis", "value")))
@@ -129,7 +130,7 @@ class LanguageProfiles:
         """Each document's ``lang_pred``, from its whole text alone, and as ``score`` the cosine, or 0 if negative.
 
         Ties go to the first name. A null text, one without a letter, and any text if no language was learned, is
-        ``und`` with score 0.
+        ``und`` with score 0. Bytes that are not UTF-8 count as no letter.
         Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
         """
         vectors = self.vectors
@@ -143,7 +144,7 @@ class LanguageProfiles:
                 found = some.drop_columns("text").append_column("best", languages.take(cosines.argmax(axis=1)))
                 yield found.append_column("cosine", pa.array(cosines.max(axis=1).clip(0, 1)))
 
-        texts = document_texts(docs).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
+        texts = decodable_texts(docs).withColumn("has_letter", F.col("text").rlike(r"\p{L}"))
         return texts.mapInArrow(run, "doc_id bigint, has_letter boolean, best string, cosine double").select(
             "doc_id",
             F.when(F.col("has_letter"), F.col("best")).otherwise(UNDETERMINED).alias("lang_pred"),

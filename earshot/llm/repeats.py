@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from earshot.functions.columns import ColumnOrName, as_column
 from earshot.llm.batches import arrow_schema, derive, slices
-from earshot.llm.corpus import document_texts
+from earshot.llm.corpus import decodable_texts
 from earshot.llm.joins import salted_join
 from earshot.operators.joins import sieve
 from earshot.sources.scratch import materialize
@@ -112,12 +112,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: ColumnOrName |
 
     Earlier means by the numeric ``rank`` (nulls last), then by ``doc_id``, then by position. ``removed`` lists what was
     cut, as half-open code point offsets into the original text; ``removed_chars`` is its total, and ``passage_chars``
-    the part of it found as long passages. A null text comes back empty. Texts are read whole.
+    the part of it found as long passages. Texts are read whole. Null comes back empty, and broken UTF-8 as U+FFFD.
     Rows without an id are skipped, an id counts once, other columns are ignored, and no rows give no rows.
     """
     order = F.lit(0.0) if rank is None else as_column(rank).cast("double")
     last = F.lit(float("inf"))
-    texts = document_texts(docs, F.coalesce(F.nanvl(order, last), last).alias("rank"))
+    texts = decodable_texts(docs, F.coalesce(F.nanvl(order, last), last).alias("rank"))
     found = materialize(derive(_repeated_units(texts, units), ["runs"], _PASSAGES, _passages), "repeats")
     texts = texts.drop("rank")
     cuts = found.select("doc_id", "lines", "passages").join(_guided_edges(found, texts, units.reach), "doc_id", "left")

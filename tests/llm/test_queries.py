@@ -71,6 +71,19 @@ def test_odd_rows_give_one_result_per_document(spark, odd_corpus):
     assert [sorted(set(pieces)), *others] == [[1, 2, 3, 4, 5, 6]] * 6 and leaks == [5]
 
 
+def test_bytes_that_are_not_utf8_stop_nothing(spark, tmp_path):
+    # The text is made up for the test, and deliberately corrupted.
+    text = prose("broken", 60)
+    broken = F.lit(text.encode() + b" \xff").cast("string")
+    rows = spark.range(1).select("id", *(broken.alias(name) for name in ("text", "lang", "source", "role")))
+    folder = write_folder(spark, tmp_path, rows.withColumnRenamed("id", "doc_id"))
+    rows.selectExpr("id AS conv_id", "id AS turn", "role", "text").write.parquet(f"{folder}/conversations.parquet")
+    results = side_by_side(lambda query: rows_of(query(spark, folder)), [corpus_pipeline.run, *PER_DOCUMENT])
+    assert list(map(len, results)) == [1] * 6
+    assert values_of(queries.without_repeats(spark, folder), "text") == [f"{text} \ufffd"]
+    assert values_of(queries.chat_transcripts(spark, folder), "text")[0].count(f"{text} \ufffd") == 2
+
+
 def test_each_filtering_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_corpus):
     docs = queries.read_table(spark, odd_corpus, "documents")
     results = side_by_side(lambda stage: stage[1](spark, docs, odd_corpus), corpus_pipeline.STAGES[:-1])
