@@ -23,7 +23,6 @@ from earshot.functions.columns import ColumnOrName, as_column
 from earshot.llm.batches import arrow_schema, derive, slices
 from earshot.llm.corpus import decodable_texts
 from earshot.llm.joins import salted_join
-from earshot.operators.joins import sieve
 from earshot.sources.scratch import materialize
 
 LINE_END = r"\n"
@@ -176,11 +175,10 @@ def _passages(runs: list[dict]) -> tuple[list[Span], list[tuple[bytes, bool, int
 def _guided_edges(found: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     """Each document's ``edges``, with the ``words`` that lie beyond the same edge of the run's earliest occurrence."""
     edges = found.select("doc_id", F.inline("edges"))
-    originals = sieve(found.select("doc_id", F.inline("originals")), edges, "digest")
-    wanted = originals.join(edges.select("digest", "is_start").distinct(), "digest")
+    wanted = found.select("doc_id", F.inline("originals")).join(edges.select("digest", "is_start").distinct(), "digest")
     listed = F.collect_list(F.struct("digest", "is_start", F.expr("if(is_start, start, end) AS offset")))
-    asked = materialize(wanted.groupBy("doc_id").agg(listed.alias("edges")), "edges")
-    sources = sieve(texts, asked, "doc_id").join(asked, "doc_id")
+    # This join and the one that cuts are in one plan, so they share a single shuffle of the texts.
+    sources = texts.join(wanted.groupBy("doc_id").agg(listed.alias("edges")), "doc_id")
     told = derive(sources, ["text", "edges"], _NEIGHBOURS, partial(_neighbours, reach=reach))
     guided = salted_join(edges, told.select(F.inline("neighbours")), ["digest", "is_start"], "doc_id", "inner")
     return guided.groupBy("doc_id").agg(F.collect_list(F.struct("is_start", "offset", "words")).alias("edges"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.repeats import PARAGRAPH_END, Units, remove_repeats
 from tests.llm.support import documents, prose, words
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def agreeing(text: str, offset: int, source: str, source_offset: int, is_start: bool, reach: int) -> range:
@@ -87,6 +87,13 @@ def test_a_very_common_passage_is_cut_to_its_ends_in_any_case_and_spacing(spark)
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_the_texts_are_shuffled_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents(spark, [f"{n} {prose('shared', 60)} {n}" for n in range(9)]).write.parquet(f"{tmp_path}/docs")
+    plan = executed_plan(remove_repeats(spark.read.parquet(f"{tmp_path}/docs")))
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", plan)) == 1
+
+
 def test_a_text_that_repeats_itself_keeps_its_start(spark):
     [(text,)] = rows_of(remove_repeats(documents(spark, ["spam " * 50_000])), "text")
     assert text.startswith("spam " * 32) and len(text.split()) < 100
