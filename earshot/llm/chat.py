@@ -19,6 +19,7 @@ from earshot.sources.scratch import materialize
 
 SEGMENT_TURNS = 1024
 
+_PART_STRINGS, _PART_SIZES = ("type", "text", "uri"), ("width", "height", "seconds", "pages")
 _FORMATTED = """n_turns bigint, text string, loss_spans array<struct<start bigint, end bigint>>,
     attachments array<struct<type string, uri string, offset bigint, tokens bigint>>, attachment_tokens bigint"""
 _DIGESTS = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint,
@@ -43,8 +44,8 @@ def format_conversations(
     A conversation is one row, with ``segment`` 0. A longer one than ``segment_turns`` ``is_split`` over further
     rows, whose texts join up to the whole. Turns are ordered by ``turn``, nulls last, then by role and content, and
     repeated rows all appear. A null role or text is empty, null parts are skipped, and rows without an id form one
-    conversation. Broken UTF-8 in ``role`` or ``text`` becomes U+FFFD; the strings of typed parts must be valid. Other
-    columns are ignored, and no rows give no rows.
+    conversation. Broken UTF-8 becomes U+FFFD, and a size that is no number counts as unknown. Other columns and other
+    fields of a part are ignored, and no rows give no rows.
     """
 
     def visit(entries: list[dict]) -> tuple:
@@ -54,11 +55,8 @@ def format_conversations(
         tokens = sum(tokens for *_, tokens in visitor.attachments)
         return len(entries), visitor.text(), visitor.loss_spans, visitor.attachments, tokens
 
-    def decodable(name: str) -> Column:
-        return F.make_valid_utf8(F.col(name).cast("string"))
-
-    content = F.array(F.struct(decodable("text").alias("text"))) if parts is None else as_column(parts)
-    role = F.coalesce(decodable("role"), F.lit(""))
+    content = F.array(F.struct(_decodable("text").alias("text"))) if parts is None else _visited_fields(turns, parts)
+    role = F.coalesce(_decodable("role"), F.lit(""))
     entry = F.struct(F.isnull("turn").alias("is_last"), "turn", role.alias("role"), content.alias("parts"))
     segmented = _segmented(turns.select(F.col("conv_id").cast("bigint"), entry.alias("entry")), segment_turns)
     in_order = F.sort_array(F.collect_list("entry")).alias("entries")
@@ -66,6 +64,26 @@ def format_conversations(
     return derive(gathered, ["entries"], _FORMATTED, visit)
 
 
+def _decodable(text: ColumnOrName) -> Column:
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
+def _visited_fields(turns: DataFrame, parts: ColumnOrName) -> Column:
+    """The parts with only the fields that the visitor needs, so that inline media are neither read nor shuffled."""
+    given = turns.select(F.inline(parts)).columns
+    strings, sizes = ([name for name in names if name in given] for names in (_PART_STRINGS, _PART_SIZES))
+    if not strings:
+        raise ValueError(f"Parts need one of the fields {_PART_STRINGS}, but have {given}")
+
+    def cleaned(part: Column) -> Column:
+        numbers = (part[name].try_cast("double").alias(name) for name in sizes)
+        return F.struct(*(_decodable(part[name]).alias(name) for name in strings), *numbers)
+
+    # A scan is pruned to the fields picked from an array, but not to those picked inside a lambda.
+    picked = F.arrays_zip(*(as_column(parts)[name].alias(name) for name in strings + sizes))
+    return F.transform(picked, cleaned)
+
+
 def _segmented(entries: DataFrame, segment_turns: int) -> DataFrame:
     """Number the segments. Only the turns of long conversations are sorted for that, over many tasks."""
     counts = entries.groupBy("conv_id").count()

@@ -1,6 +1,7 @@
 """Chat formatting. All turns are made up for the tests."""
 
 import hashlib
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.chat import format_conversations, read_back
 from earshot.llm.chat_template import ChatTemplate, PartVisitor, TokenCosts
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
@@ -63,6 +64,25 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     assert [row.text[start:end] for start, end in row.loss_spans] == ["A cat", "!", "</s>"]
 
 
+def test_inline_media_stay_on_disk_and_odd_fields_of_parts_stop_nothing(spark, tmp_path):
+    # The text and the address are deliberately corrupted.
+    part = """named_struct(
+        'data', x'FFD8', 'tags', map('alt', 'cat'), 'type', kind, 'text', string(x'61FF'), 'uri', string(x'62FF'),
+        'pages', if(kind = 'document', '2', 'n/a'))"""
+    parts = f"transform(array('text', 'document'), kind -> {part})"
+    spark.sql(f"SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, {parts} AS parts").write.parquet(f"{tmp_path}/turns")
+    formatted = format_conversations(spark.read.parquet(f"{tmp_path}/turns"), "parts")
+    [row] = formatted.collect()
+    assert row.text == "[INST]a\ufffd[DOCUMENT][/INST]"
+    assert list(map(tuple, row.attachments)) == [("document", "b\ufffd", 8, 1024)]
+    assert set(re.findall(r"ReadSchema: .*parts:array<struct<(\w+)", executed_plan(formatted))) == {"type"}
+
+
+def test_parts_without_any_known_field_are_refused(spark):
+    with pytest.raises(ValueError, match="Parts need"):
+        format_conversations(frame(spark, {**TURNS, "parts": "array<struct<body: string>>"}, []), "parts")
+
+
 @pytest.mark.parametrize("segment_turns", [1024, 3])
 def test_odd_turns_read_back_alike_however_they_are_segmented(spark, segment_turns):
     conversations = {
