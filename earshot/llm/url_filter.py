@@ -17,7 +17,11 @@ PREFIX_BYTES = 4
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = PREFIX_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    prefix_bytes: int = PREFIX_BYTES,
+    bare_hosts: bool = False,
 ) -> DataFrame:
     """For each row's ``page_id`` and ``url``: its ``host`` and ``path``, the winning ``rule`` and the ``verdict``.
 
@@ -27,16 +31,12 @@ def judge_urls(
     null host or another verdict is ignored.
 
     The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, port included, with ASCII letters
-    lower-cased. A null URL, or one without ``://``, has an empty host and path. Repeated rows are judged alike.
-    Other columns are ignored, and no rows give no rows.
+    lower-cased. With ``bare_hosts`` it loses its user, port and closing dots, and its empty path counts as ``/``, so
+    that none of these spellings slips past a rule. A null URL, or one without ``://``, has an empty host and path.
+    Repeated rows are judged alike. Other columns are ignored, and no rows give no rows.
     """
     rules = materialize(_usable(rules, prefix_bytes), "rules")
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    split = pages.select(
-        "page_id",
-        ascii_lower(F.regexp_extract(url, "://([^/?#]*)", 1)).alias("host"),
-        F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1).alias("path"),
-    )
+    split = pages.select("page_id", *_host_and_path(F.coalesce(F.col("url").cast("string"), F.lit("")), bare_hosts))
     page = F.struct("page_id", "host", "path").alias("page")
 
     expressions = _hashed(_expressions(split.select(page), rules), prefix_bytes).select("page", "digest", "prefix")
@@ -48,6 +48,15 @@ def judge_urls(
     return split.select(page).join(winners, "page", "left").select("page.*", "winner.rule", verdict.alias("verdict"))
 
 
+def _host_and_path(url: Column, bare_hosts: bool) -> tuple[Column, Column]:
+    host = F.regexp_extract(url, "://([^/?#]*)", 1)
+    path = F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1)
+    if bare_hosts:
+        path = F.when((host != "") & (path == ""), "/").otherwise(path)
+        host = F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", ""), F.lit("."))
+    return ascii_lower(host).alias("host"), path.alias("path")
+
+
 def _usable(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     known = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     plain = known.select(ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")

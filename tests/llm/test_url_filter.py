@@ -32,6 +32,22 @@ def test_hand_worked_urls(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", executed_plan(judged))
 
 
+def test_bare_hosts_meet_their_rules_however_they_are_spelled(spark):
+    # The user names and the password are made up for the test.
+    expected = {
+        "https://Example.NET:443/x": ("example.net", "/x", "net/", "block"),
+        "http://a.org:p@ss@example.net.:/x": ("example.net", "/x", "net/", "block"),
+        "http://example.net?q": ("example.net", "/", "net/", "block"),
+        "http://example.net@a.org/b@c.net/": ("a.org", "/b@c.net/", None, "allow"),
+        "http://[::1]:8080": ("[::1]", "/", "[::1]", "block"),
+        "http://[::1]/": ("[::1]", "/", "[::1]", "block"),
+        None: ("", "", None, "allow"),
+    }
+    rules = frame(spark, RULES, [("net", "/", "block"), ("[::1]", None, "block")])
+    judged = judge_urls(frame(spark, PAGES, list(enumerate(expected))), rules, bare_hosts=True)
+    assert rows_of(judged) == [(page_id, *row) for page_id, row in enumerate(expected.values())]
+
+
 @pytest.mark.parametrize("prefix_bytes", [4, 0], ids=["short prefixes", "all prefixes collide"])
 def test_verdicts_equal_trying_every_rule(spark, prefix_bytes):
     generator = random.Random(6)
