@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.llm.joins import salted_join
+from earshot.llm.joins import SALT, salted_join, with_salt
 from earshot.sources.scratch import Passes
 
 
@@ -14,27 +14,33 @@ def component_roots(links: DataFrame) -> DataFrame:
     number of links never grows, and each pass is stored in the shared folder until the next one is.
     """
     passes = Passes("links")
-    links = passes.store(links.withColumn("changed", F.lit(True)))
+    links = passes.store(links.withColumns({"origin": F.hash("node", "root"), "changed": F.lit(True)}))
     while not links.where("changed").isEmpty():
         links = passes.store(_merge_roots(_follow_roots(links)))
-    return links.drop("changed")
+    return links.drop("origin", "changed")
 
 
 def _follow_roots(links: DataFrame) -> DataFrame:
     """Move each link on to its root's own least root."""
     parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("parent"))
-    return salted_join(links, parents, ["root"], "node").select(
+    return salted_join(links, parents, ["root"], "origin").select(
         "node", F.coalesce("parent", "root").alias("root"), F.col("parent").isNotNull().alias("changed")
     )
 
 
 def _merge_roots(links: DataFrame) -> DataFrame:
-    """Keep each node's least root, and hang its other roots under that one."""
-    roots = Window.partitionBy("node").orderBy("root")
-    least = F.first("root").over(roots.rowsBetween(Window.unboundedPreceding, 0))
-    placed = links.withColumns({"least": least, "previous": F.lag("root").over(roots)})
-    is_other = F.col("previous").isNotNull()
-    return placed.where(~F.col("root").eqNullSafe(F.col("previous"))).select(
+    """Keep each node's least root, and hang its other roots under that one.
+
+    Roots are dealt into pieces and hung under the first of their piece, so only a hub's firsts meet in one task.
+    Many nodes may yield the same link. Its copies differ in their ``origin``, which spreads them in the next join.
+    """
+    gathered = F.collect_set("root").alias("roots"), F.max("changed").alias("changed")
+    pieces = with_salt(links, "root").groupBy("node", SALT).agg(*gathered)
+    roots = pieces.select("node", "changed", F.array_min("roots").alias("first"), F.explode("roots").alias("root"))
+    placed = roots.withColumn("least", F.min("first").over(Window.partitionBy("node", F.nullif("root", "first"))))
+    is_other = F.col("root") != F.col("least")
+    return placed.select(
+        F.hash("node", "root").alias("origin"),
         F.when(is_other, F.col("root")).otherwise(F.col("node")).alias("node"),
         F.col("least").alias("root"),
         (F.col("changed") | is_other).alias("changed"),

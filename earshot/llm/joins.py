@@ -23,7 +23,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_b
 
     A row of the table is repeated only for the salts that its key has drawn, so rare keys cost nothing extra.
     """
-    salted = _salted(rows, spread_by)
+    salted = with_salt(rows, spread_by)
     repeated = salted.select(*keys, SALT).distinct().join(table, list(keys))
     return salted.join(repeated, [*keys, SALT], how).drop(SALT)
 
@@ -33,7 +33,7 @@ def with_leader(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
 
     Groups are summed up in salted pieces first, so no task sees more than one row per piece of a large group.
     """
-    salted = _salted(rows, rank)
+    salted = with_salt(rows, rank)
     pieces = salted.groupBy(*keys, SALT).agg(F.min(rank).alias("leader"), F.count("*").alias("group_size"))
     group = Window.partitionBy(*keys)
     totals = pieces.withColumns({"leader": F.min("leader").over(group), "group_size": F.sum("group_size").over(group)})
@@ -41,6 +41,7 @@ def with_leader(rows: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
     return joined.withColumns({"leader": F.coalesce("leader", rank), "group_size": F.coalesce("group_size", F.lit(1))})
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add a ``SALT`` that a column decides, with as many values as a shuffle has partitions."""
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(ways)))
