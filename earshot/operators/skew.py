@@ -4,23 +4,59 @@ Adaptive execution splits a partition only once it holds many bytes. Where each
 being copied to every past run, a hot key holds up the job well before that, so it is split by its share of the rows.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.joins import broadcast_if_small
+
 SALT = "_salt"
 
 # No key is split into pieces smaller than this, and no job is planned for more tasks than this.
 MIN_PIECE_ROWS = 20_000
 MAX_PIECES = 20_000
 
+# The uncompressed size of the copies that one task makes. Between these bounds, each core gets one task.
+MIN_TASK_BYTES = 8 * 1024**2
+MAX_TASK_BYTES = 128 * 1024**2
+
 
 def is_single_wave(scan: DataFrame) -> bool:
     """Whether a scan gives each core one task at most. Its largest file then sets the pace, and a shuffle is cheap."""
     return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
+def balance_copies(
+    stored: DataFrame, keys: Sequence[str], copies: Column, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
+    """Group stored rows by key for a partitioned write, before which each will be repeated ``copies`` times.
+
+    A writing task sorts all its copies, of which adaptive execution sees only the compressed originals. So the keys
+    are laid end to end by the size of their copies and cut into even tasks of about ``max_task_bytes`` at most: a hot
+    key spans several, and small keys share one. The copies of a single row stay together.
+    """
+    keyed = stored.withColumn("_key", F.struct(*keys))
+    sizes = keyed.groupBy("_key").agg(F.greatest(F.sum(copies * _row_bytes(stored)), F.lit(1)).alias("_size"))
+    # The window holds one row per key. Its partition is the same for all, and only spares a warning.
+    so_far = Window.partitionBy(F.col("_size") > 0).orderBy("_key")
+    extents = broadcast_if_small(sizes.withColumn("_start", F.sum("_size").over(so_far) - F.col("_size")))
+    total = extents.agg(F.sum("_size")).first()[0] or 1
+
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / max_task_bytes), min(math.ceil(total / MIN_TASK_BYTES), cores))
+    place = F.col("_start") + F.pmod(F.xxhash64(*stored.columns), "_size")
+    task = (place / math.ceil(total / tasks)).cast("int")
+    return keyed.join(extents, "_key").select(*stored.columns, task.alias(SALT)).repartitionById(tasks, SALT).drop(SALT)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes up in memory: its texts, and a slot with padding for each column."""
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "array<string>"))
+    return F.octet_length(F.concat_ws("", *texts)).cast("bigint") + 12 * len(rows.columns)
+
+
 class HotKeys:
     """The keys that hold more than one task's share of some rows, and how many ways to split each.
 

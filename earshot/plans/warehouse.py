@@ -21,8 +21,8 @@ from earshot.operators.dashboard import filter_date_range
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.ranking import keep_greatest
 from earshot.operators.sentiment import Lexicon, score_changed_posts, score_posts, with_digest
-from earshot.operators.skew import HotKeys, is_single_wave
-from earshot.operators.unify import normalize_posts, product_posts, route_to_products, stamp_snapshot, with_attachments
+from earshot.operators.skew import HotKeys, balance_copies, is_single_wave
+from earshot.operators.unify import normalize_posts, product_posts, stamp_snapshot, with_attachments
 from earshot.schemas import PRODUCT
 from earshot.sources import scratch
 from earshot.sources.tables import Table
@@ -129,9 +129,9 @@ def backfill_warehouse(
     needed = spans.withColumn("runs", history.covered_runs(F.col("runs"))).where(F.size("runs") > 0)
 
     # Spans are balanced for writing before they are copied out to their runs, so the copies are never shuffled.
-    hot_products = HotKeys(route_to_products(history.post_sightings(landing, period), plan), PRODUCT)
-    scored = hot_products.balance(score_posts(needed, lexicon))
-    rows = history.at_runs(with_attachments(scored), F.col("runs"))
+    # Balancing measures them first, so they are stored, or each would be cleaned and scored twice.
+    scored = scratch.materialize(with_attachments(score_posts(needed, lexicon)), "spans")
+    rows = history.at_runs(balance_copies(scored, PRODUCT, F.size("runs")), F.col("runs"))
     stamped = rows.withColumn("extraction_id", F.col("transaction_timestamp"))
     span = (datetime.fromtimestamp(run, UTC) for run in due.agg(F.min("run"), F.max("run")).first())
     warehouse.append(stamped, _dated_name(*span), due.select(*SNAPSHOT), balanced=True)

@@ -12,7 +12,7 @@ from earshot.operators.joins import (
     sieve,
 )
 from earshot.operators.ranking import keep_greatest, number_within, top_per_group, with_previous
-from earshot.operators.skew import SALT, HotKeys
+from earshot.operators.skew import SALT, HotKeys, balance_copies
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -120,3 +120,21 @@ def test_a_salted_join_equals_a_plain_one_and_is_even(spark, skewed, configure,
     salted = HotKeys(skewed, ["group"], min_piece_rows=10).join(skewed, other, how)
     assert_same_rows(salted, skewed.join(other, "group", how))
     assert largest_share(salted) < 0.4
+
+
+def test_copies_are_dealt_into_tasks_of_bounded_size_however_many_there_are(spark):
+    columns = {"key": "string", "number": "int", "text": "string", "copies": "int"}
+    shapes = [("wide", 2000, 2), ("old", 0, 80), (None, 100, 10), ("unwanted", 100, 0)]
+    for count in (500, 2000):
+        given = [(key, number, "x" * width, copies) for key, width, copies in shapes for number in range(count)]
+        given += [(f"small {number % 50}", number, None, 1) for number in range(count)]
+        rows = frame(spark, columns, [*given, given[0]])
+        dealt = balance_copies(rows, ["key"], F.col("copies"), max_task_bytes=500_000)
+        assert rows_of(dealt) == rows_of(rows)
+
+        placed = dealt.withColumn("task", F.spark_partition_id())
+        size = F.sum(F.col("copies") * (F.zeroifnull(F.length("text")) + 50)).alias("size")
+        sizes = values_of(placed.groupBy("task").agg(size), "size")
+        assert 350_000 < min(sizes) and max(sizes) < 650_000
+        assert placed.select("key", "task").distinct().count() < len(shapes) + 50 + len(sizes)
+    assert balance_copies(frame(spark, columns, []), ["key"], F.col("copies")).isEmpty()

@@ -380,6 +380,19 @@ def test_a_backfill_adds_only_missing_runs_and_never_changes_the_past(spark, lak
     assert stored == [(at("2025-03-03"), at("2025-03-03"), 2), (at("2025-03-06"), at("2025-03-06"), 3)]
 
 
+def test_a_backfill_spreads_the_long_history_of_a_few_posts_over_tasks(spark, lake, lexicon):
+    # Made up for the test: 4 MB of posts, which 100 runs turn into 400 MB.
+    posts = [{"uri": str(number), "text": "x" * 10_000} for number in range(400)]
+    days = [{"fetched_at": at("2025-03-02") + timedelta(days=day)} for day in range(100)]
+    landed = {"bluesky_posts": posts, "bluesky_likes": days}
+    landing = {name: captures(spark, *landed.get(name, []), table=name) for name in POST_TABLES}
+    warehouse.backfill_warehouse(landing, plan_of(spark, product("phone", ["one"])), lake.warehouse, lexicon)
+
+    stored = lake.warehouse.read_with_file()
+    assert stored.count() == stored.select("uri", "extraction_id").distinct().count() == 400 * 100
+    assert max(values_of(stored.groupBy("file.file_path").count(), "count")) * 10_000 <= 128 * 1024**2
+
+
 def test_reading_one_product_opens_no_other_products_files(spark, lake):
     assert warehouse.read_product(lake.warehouse, "acme", "phone").isEmpty()
     rows = [{"company_id": "acme", "product_id": name, "uri": name} for name in ("phone", "lamp", "é/[1]", "1")]
